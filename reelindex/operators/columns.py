@@ -1,0 +1,14 @@
+"""Adding columns that are expensive to compute."""
+
+from pyspark.sql import DataFrame
+
+
+def with_computed(rows: DataFrame, **columns: str) -> DataFrame:
+    """Add columns, given as SQL, that are evaluated once per row.
+
+    When Spark pushes a filter through a projection, it pastes in the definition of every column
+    that the filter names, and would parse the same JSON many times over. A filter on the output
+    of a generator stays where it is.
+    """
+    fields = ", ".join(f"'{name}', {value}" for name, value in columns.items())
+    return rows.selectExpr("*", f"inline(array(named_struct({fields})))")
