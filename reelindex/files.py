@@ -2,6 +2,7 @@
 
 import uuid
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -10,10 +11,13 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._jvm = spark._jvm
-        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._hadoop_path(self.path).getFileSystem(settings)
+        # Hadoop's checksum side files on local disks go stale when another program edits a file.
+        gateway = spark.sparkContext._gateway
+        if is_instance_of(gateway, self._fs, "org.apache.hadoop.fs.ChecksumFileSystem"):
+            self._fs = self._fs.getRawFileSystem()
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -11,6 +11,11 @@ from reelindex.model import TABLE_SCHEMAS
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
+def read_table(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """The Parquet file or folder at ``path``, with a table's declared schema."""
+    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)
+
+
 @dataclass(frozen=True)
 class ParquetTables:
     """Reads tables with their declared schemas. Each access lists the files anew."""
@@ -19,7 +24,7 @@ class ParquetTables:
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return read_table(self.spark, name, f"{self.folder}/{name}.parquet")
 
     def spread(self, name: str) -> DataFrame:
         """The table, over all cores, for work that is heavy per row such as text analysis.

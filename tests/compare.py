@@ -1,7 +1,9 @@
 """Comparing results from Spark, DuckDB and plain Python, whatever their row order."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow.parquet as pq
@@ -14,6 +16,16 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def ids_of(frame: DataFrame) -> list[str]:
+    return sorted(row.id for row in frame.select("id").collect())
+
+
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def table_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 

@@ -5,7 +5,10 @@ import os
 import pytest
 
 from reelindex.session import build_session
-from tests.tables import random_tables, write_tables
+from reelindex.sinks.marks import MarkStore
+from reelindex.sinks.table import Table
+from reelindex.sources.parquet import ParquetTables
+from tests.tables import SMALL_CATALOGUE, random_tables, write_tables
 
 # Without broadcasts and merged partitions, a few rows take the paths that large tables would.
 LARGE_DATA_SETTINGS = {
@@ -76,3 +79,18 @@ def data_dir(request, configure):
 def make_tables(spark, tmp_path_factory):
     """Write the given tables, and empty ones for the rest; return their folder."""
     return lambda **tables: write_tables(tmp_path_factory.mktemp("tables"), **tables)
+
+
+@pytest.fixture(scope="session")
+def catalogue(spark, tmp_path_factory):
+    return ParquetTables(spark, write_tables(tmp_path_factory.mktemp("small"), **SMALL_CATALOGUE))
+
+
+@pytest.fixture
+def target(spark, tmp_path):
+    return Table(spark, tmp_path / "target")
+
+
+@pytest.fixture
+def state(spark, tmp_path):
+    return MarkStore(spark, tmp_path / "state")
