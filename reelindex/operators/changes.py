@@ -92,11 +92,16 @@ def affected_reasons(catalogue: Catalogue, changes: DataFrame) -> DataFrame:
     return flags.join(films, "id", "left").fillna({"in_catalogue": False})
 
 
-def film_links(catalogue: Catalogue) -> DataFrame:
+def film_links(catalogue: Catalogue, records: DataFrame | None = None) -> DataFrame:
     """``(source, id, film_id)``: the existing films that an edit of each record would reach.
 
-    A film reaches itself. Links come with their repeats, and their child need not exist.
+    A film reaches itself. Links come with their repeats, and their child need not exist. Given
+    distinct ``records``, only theirs are returned, with the records' further columns.
     """
+
+    def of_records(rows: DataFrame) -> DataFrame:
+        return rows if records is None else skew_join(rows, records, ["source", "id"])
+
     films = catalogue[ROOT].selectExpr("id AS film_id")
     links = union_all(
         catalogue[link.table].selectExpr(
@@ -104,8 +109,9 @@ def film_links(catalogue: Catalogue) -> DataFrame:
         )
         for source, link in LINKS.items()
     )
-    existing = skew_join(links.where("id IS NOT NULL"), films, "film_id", "left_semi")
-    return existing.unionByName(films.selectExpr(f"'{ROOT}' AS source", "film_id AS id", "film_id"))
+    linked = skew_join(of_records(links.where("id IS NOT NULL")), films, "film_id")
+    own = films.selectExpr(f"'{ROOT}' AS source", "film_id AS id", "film_id")
+    return of_records(own).unionByName(linked)
 
 
 def numbered(changes: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from reelindex.model import ROOT, Catalogue
 from reelindex.operators.changes import union_all
 from reelindex.operators.graph import connected_components, page_rank
 from reelindex.operators.skew import skew_join
-from reelindex.workspace import checkpointed, stored
+from reelindex.workspace import stored
 
 
 def existing_credits(catalogue: Catalogue) -> DataFrame:
@@ -22,24 +22,23 @@ def existing_credits(catalogue: Catalogue) -> DataFrame:
 
 def film_groups(catalogue: Catalogue) -> DataFrame:
     """Each film with the group that shared people connect it to, and the group's size."""
-    credits = existing_credits(catalogue)
-    # Each person is stood for by one of their films, to which all their other films are tied.
-    anchors = checkpointed(credits.groupBy("person_id").agg(F.expr("min(filmwork_id) AS anchor")))
-    edges = credits.join(anchors, "person_id").selectExpr("filmwork_id AS a", "anchor AS b")
-    anchored = anchors.groupBy(F.expr("anchor AS id")).agg(F.expr("count(*) AS people"))
-    films = checkpointed(
-        catalogue[ROOT]
-        .select("id")
-        .join(connected_components(edges).withColumnRenamed("node", "id"), "id", "left")
-        .join(anchored, "id", "left")
-        .selectExpr("id", "coalesce(label, id) AS label", "coalesce(people, 0) AS people")
+    # A leading letter keeps a film and a person with the same id apart.
+    edges = existing_credits(catalogue).selectExpr("'f' || filmwork_id AS a", "'p' || person_id AS b")
+    nodes = connected_components(edges).selectExpr(
+        "label", "if(startswith(node, 'f'), substr(node, 2), NULL) AS id"
     )
-    groups = films.groupBy("label").agg(
+    groups = nodes.groupBy("label").agg(
         F.expr("min(id) AS group_id"),
-        F.expr("count(*) AS group_films"),
-        F.expr("sum(people) AS group_people"),
+        F.expr("count(id) AS group_films"),
+        F.expr("count_if(id IS NULL) AS group_people"),
+    )
+    credited = skew_join(nodes.where("id IS NOT NULL"), groups, "label")
+    return catalogue[ROOT].join(credited, "id", "left").selectExpr(
+        "id",
+        "coalesce(group_id, id) AS group_id",
+        "coalesce(group_films, 1) AS group_films",
+        "coalesce(group_people, 0) AS group_people",
     )
-    return skew_join(films, groups, "label").drop("label", "people")
 
 
 def prominence(catalogue: Catalogue, iterations: int = 20, damping: float = 0.85) -> DataFrame:

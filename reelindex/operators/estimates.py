@@ -40,7 +40,7 @@ def weekly_rebuilds(feed: DataFrame, catalogue: Catalogue, days: int = 7) -> Dat
     )
     edited = dated_notices(feed).select(*record).distinct()
     sketches = (
-        skew_join(film_links(catalogue), edited, record, "left_semi")
+        film_links(catalogue, edited)
         .groupBy(*record)
         .agg(F.expr(f"hll_sketch_agg(xxhash64(film_id), {SKETCH_PRECISION}) AS films"))
     )

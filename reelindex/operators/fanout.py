@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelindex.model import DEFAULT_BATCH_SIZE, LINKS, ROOT, Catalogue
 from reelindex.operators.changes import batched, film_links, union_all
 from reelindex.operators.skew import skew_join
+from reelindex.workspace import checkpointed
 
 RECORD = ["source", "id"]
 HOUR = ["source", "hour_start"]
@@ -14,7 +15,7 @@ HOUR = ["source", "hour_start"]
 def fanout_per_change(catalogue: Catalogue, changes: DataFrame) -> DataFrame:
     """For each changed person or genre, the films it reaches, and those that only it reaches."""
     records = changes.select(*RECORD)
-    reached = film_links(catalogue).join(records, RECORD, "left_semi").distinct()
+    reached = checkpointed(film_links(catalogue, records).distinct())
     alone = (
         reached.groupBy("film_id")
         .agg(F.expr("count(*) AS causes"), *(F.expr(f"any_value({c}) AS {c}") for c in RECORD))
@@ -38,7 +39,7 @@ def sends_per_film(
 ) -> DataFrame:
     """How often each film would be sent if every batch of changes were loaded on its own."""
     batches = batched(changes, batch_size).select(*RECORD, "batch_no")
-    sends = film_links(catalogue).join(batches, RECORD).select("film_id", "source", "batch_no")
+    sends = film_links(catalogue, batches).select("film_id", "source", "batch_no")
     return (
         sends.distinct()
         .groupBy(F.expr("film_id AS id"))
@@ -63,6 +64,7 @@ def hourly_rebuilds(tallies: DataFrame, links: DataFrame) -> DataFrame:
     films each time would be quadratic. Each hour's widest record is therefore only counted, and
     the other records' films are listed and looked up against its links.
     """
+    links = skew_join(links, tallies.select(*RECORD).distinct(), RECORD, "left_semi")
     hours = tallies.groupBy(*HOUR).agg(
         F.expr("sum(edits) AS edits"),
         F.expr("sum(edits * reach) AS rebuilds"),

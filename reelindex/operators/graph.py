@@ -1,13 +1,19 @@
 """Connected components and PageRank as DataFrame jobs, for graphs with very large hubs."""
 
-from itertools import count
+from collections.abc import Iterable, Iterator
+from itertools import count, islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelindex.operators.skew import skew_join
 from reelindex.workspace import checkpointed, stored
 
+# Arrow batches of edges that a task holds in memory at a time.
+_BATCHES_PER_CHUNK = 100
+
 
 def star_edges(memberships: DataFrame, node: str, group: list[str]) -> DataFrame:
     """Edges ``(a, b)`` from every member of a group to its least member.
@@ -18,9 +24,35 @@ def star_edges(memberships: DataFrame, node: str, group: list[str]) -> DataFrame
     return skew_join(memberships, hubs, group).selectExpr(f"{node} AS a", "b")
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return stored(ordered.distinct())
+def _lowest_connected(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each node number below ``size``, the lowest number that these edges connect it to."""
+    root = np.arange(size)
+    while (apart := root[one] != root[other]).any():
+        one, other = root[one[apart]], root[other[apart]]
+        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
+def _local_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each chunk of edges by one edge per node, to the lowest-hashing node it reaches."""
+    batches = iter(batches)
+    while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+        ends, hashes = (
+            pa.concat_arrays([batch[column] for column in columns for batch in chunk])
+            for columns in (("a", "b"), ("a_hash", "b_hash"))
+        )
+        encoded = ends.dictionary_encode()
+        node_hashes = np.empty(len(encoded.dictionary), np.int64)
+        node_hashes[encoded.indices.to_numpy()] = hashes.to_numpy()
+        by_hash = np.argsort(node_hashes)
+        ranks = np.argsort(by_hash)[encoded.indices.to_numpy()]
+        roots = by_hash[_lowest_connected(len(by_hash), *np.split(ranks, 2))]
+        names = encoded.dictionary
+        yield pa.record_batch(
+            {"a": names.take(by_hash), "b": names.take(roots), "b_hash": node_hashes[roots]}
+        )
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -33,23 +65,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, label)`` for the nodes that have an edge to another node; equal labels connect.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). Every node merges into the lowest-hashing node of its neighbourhood, until
-    no edge is left. Each pass shrinks the graph by a constant factor, so even a long chain takes
-    only a logarithmic number of passes, and the number of edges never grows.
+    analysis", 2020): every node merges into the lowest-hashing node near it, until no edge is
+    left. The graph shrinks geometrically, so even a long chain takes few passes. Like a map-side
+    combiner, each task first connects the edges it happens to hold, which also thins out hubs.
     """
-    edges, merges = _simple(edges), []
+    edges, merges = edges.where("a != b"), []
     for seed in count():
-        hashed = ", ".join(f"struct(xxhash64({end}, {seed}) AS hash, {end} AS node)" for end in "ab")
-        ends = edges.selectExpr("explode(array(a, b)) AS node", f"least({hashed}) AS lower")
-        merges.append(checkpointed(ends.groupBy("node").agg(F.expr("min(lower).node AS label"))))
-        edges = _simple(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1]))
-        if edges.isEmpty():
+        hashed = edges.selectExpr("a", "b", *(f"xxhash64({e}, {seed}) AS {e}_hash" for e in "ab"))
+        stars = stored(hashed.mapInArrow(_local_stars, "a string, b string, b_hash bigint"))
+        nodes = checkpointed(
+            stars.groupBy(F.expr("a AS node")).agg(
+                F.expr("min_by(b, b_hash) AS label"), F.expr("min(b) != max(b) AS joins_stars")
+            )
+        )
+        merges.append(nodes.drop("joins_stars"))
+        if nodes.where("joins_stars").isEmpty():
             break
+        contracted = _relabel(_relabel(stars, "a", merges[-1]), "b", merges[-1])
+        edges = contracted.where("a != b").select("a", "b").distinct()
 
     labels = merges.pop()
     for merge in reversed(merges):
         labels = _relabel(merge, "label", labels)
-    return labels
+    return checkpointed(labels) if merges else labels
 
 
 def page_rank(

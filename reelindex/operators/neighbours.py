@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from reelindex.operators.skew import skew_join, top_per_group
 
-# Chance partners that a vector may have per band before the bands are made longer.
-_CHANCE_PARTNERS = 16
+# By band length, the chance partners per vector and band at which one more hash becomes cheaper
+# than comparing them.
+_CHANCE_PARTNERS = {1: 0.25, 2: 16, 3: math.inf}
 _MIN_BANDS = 24
-_MAX_BAND_LENGTH = 3
 
 # Features multiplied at a time, which bounds the memory of a tile with very long vectors.
 _FEATURE_STRIDE = 4096
@@ -61,20 +61,14 @@ class NeighbourSearch:
         size, chance = masses.selectExpr(
             "coalesce(sum(mass), 0)", "coalesce(sum(mass * mass) / pow(sum(mass), 2), 0)"
         ).first()
-        lengths = range(1, _MAX_BAND_LENGTH)
-        length = next((n for n in lengths if size * chance**n <= _CHANCE_PARTNERS), _MAX_BAND_LENGTH)
+        length = next(n for n, limit in _CHANCE_PARTNERS.items() if size * chance**n <= limit)
         agreement = self.threshold ** (2 * length)
         return max(_MIN_BANDS, math.ceil(math.log(1 - self.recall, 1 - agreement))), length
 
     def _buckets(self, vectors: DataFrame) -> DataFrame:
         bands, length = self._band_shape(vectors)
-        uniform = "(shiftrightunsigned(xxhash64(feature, band, draw), 12) + 0.5D) / pow(2, 52)"
-        entrant = f"struct(-ln({uniform}) / (weight * weight) AS time, feature AS feature)"
-        winner = f"array_min(zip_with(features, weights, (feature, weight) -> {entrant})).feature"
-        bucket = f"xxhash64(band, transform(sequence(1, {length}), draw -> {winner}))"
-        return vectors.selectExpr(
-            "node", f"explode(transform(sequence(1, {bands}), band -> {bucket})) AS bucket"
-        )
+        hashes = F.arrow_udf(lambda f, w: _band_hashes(f, w, bands, length), "array<bigint>")
+        return vectors.select("node", F.explode(hashes("features", "weights")).alias("bucket"))
 
     def _tiles(self, vectors: DataFrame, buckets: DataFrame) -> DataFrame:
         """One row of ``members`` per tile: one block of a bucket, or two different blocks."""
@@ -118,6 +112,35 @@ class NeighbourSearch:
         return first + rows[close], first + columns[close], dots[rows, columns][close]
 
 
+def _mix(values: np.ndarray) -> np.ndarray:
+    """A 64-bit hash; the constants are those of the SplitMix64 generator."""
+    values = values + np.uint64(0x9E3779B97F4A7C15)
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
+
+
+def _band_hashes(features: pa.Array, weights: pa.Array, bands: int, length: int) -> pa.Array:
+    """Each vector's bucket in every band.
+
+    A min-hash is the feature that wins a race: all vectors give a feature the same random
+    distance, and it runs at the square of its weight.
+    """
+    sizes = features.value_lengths().to_numpy()
+    starts = np.cumsum(sizes) - sizes
+    names = _mix(features.flatten().to_numpy().view(np.uint64))
+    speeds = weights.flatten().to_numpy() ** 2
+    buckets = np.zeros((len(sizes), bands), np.uint64)
+    for race in range(bands * length):
+        draws = _mix(names + np.uint64(race))
+        times = -np.log(((draws >> np.uint64(12)) + 0.5) / 2**52) / speeds
+        has_won = times == np.repeat(np.minimum.reduceat(times, starts), sizes)
+        winners = np.maximum.reduceat(draws * has_won, starts)
+        buckets[:, race % bands] = _mix(buckets[:, race % bands] ^ winners)
+    offsets = pa.array(np.arange(len(sizes) + 1) * bands, pa.int32())
+    return pa.ListArray.from_arrays(offsets, buckets.ravel().view(np.int64))
+
+
 def _dot_products(rows: np.ndarray, features: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The products of different rows of a sparse matrix, over the features that rows share."""
     _, columns, counts = np.unique(features, return_inverse=True, return_counts=True)

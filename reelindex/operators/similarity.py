@@ -55,40 +55,36 @@ def similar_documents(
     """
     texts = checkpointed(description_terms(documents, analyzer).where("size(terms) > 0"))
     members = checkpointed(_weighted(texts))
-    closest = checkpointed(top_per_group(members, ["family"], ["norm", "id"], top + 1))
+    closest = checkpointed(
+        top_per_group(members, ["family"], ["norm", "id"], top + 1).selectExpr(
+            "*", "min(norm) OVER (PARTITION BY family) AS leader_norm"
+        )
+    )
     leaders = closest.where("rank = 1").selectExpr(
         "family AS node",
-        "norm",
         "entries.feature AS features",
         "transform(entries, entry -> entry.weight / norm) AS weights",
     )
-    neighbours = NeighbourSearch(top, threshold - _TOLERANCE).run(leaders.drop("norm"))
-
-    # Between families, and within one, what counts is the dot product before normalization.
-    between = (
-        neighbours.join(leaders.select("node", "norm"), "node")
-        .join(leaders.selectExpr("node AS other", "norm AS other_norm"), "other")
-        .selectExpr("node AS family", "other", "dot * norm * other_norm AS dot")
-    )
-    within = closest.where("rank = 2").selectExpr(
-        "family",
-        "family AS other",
-        "aggregate(entries.weight, 0D, (total, weight) -> total + weight * weight) AS dot",
+    to_others = NeighbourSearch(top, threshold - _TOLERANCE).run(leaders)
+    to_itself = leaders.selectExpr(
+        "node", "node", "aggregate(weights, 0D, (total, weight) -> total + weight * weight)"
     )
-    partners = closest.selectExpr("family AS other", "id AS other_id", "norm AS other_norm")
-    offers = top_per_group(
-        between.union(within).join(partners, "other"),
-        ["family"],
-        ["dot / other_norm DESC", "other_id"],
-        top + 1,
-    )
-    lists = offers.groupBy("family").agg(
-        F.expr("sort_array(collect_list(struct(rank, other_id, dot / other_norm AS pull))) AS offers")
+
+    # A member's vector is its leader's, scaled by the ratio of their norms.
+    offer = "struct(-dot * leader_norm / norm AS rank, id AS other_id)"
+    offers = (
+        to_others.union(to_itself)
+        .join(closest.withColumnRenamed("family", "other"), "other")
+        .groupBy(F.expr("node AS family"))
+        .agg(
+            F.expr(f"slice(sort_array(collect_list({offer})), 1, {top + 1}) AS offers"),
+            F.expr("max(if(node = other, leader_norm, NULL)) AS leader_norm"),
+        )
     )
     chosen = f"slice(filter(offers, offer -> offer.other_id != id), 1, {top})"
     return (
-        skew_join(members.select("id", "family", "norm"), lists, "family")
-        .selectExpr("id", "norm", f"inline({chosen})")
-        .where(f"pull / norm >= {threshold - _TOLERANCE}D")
-        .selectExpr("id", "other_id", f"least(greatest(pull / norm, {threshold}D), 1D) AS similarity")
+        skew_join(members.select("id", "family", "norm"), offers, "family")
+        .selectExpr("id", "leader_norm / norm AS scale", f"inline({chosen})")
+        .where(f"-rank * scale >= {threshold - _TOLERANCE}D")
+        .selectExpr("id", "other_id", f"least(greatest(-rank * scale, {threshold}D), 1D) AS similarity")
     )

@@ -38,7 +38,7 @@ class SearchIndex:
                 return self.spark.read.schema(rows.schema).parquet(f"{folder}/{part}")
 
             written = write("documents", documents)
-            write("keyword_postings", exact_postings(written).sortWithinPartitions("field", "value"))
+            write("keyword_postings", exact_postings(written).sortWithinPartitions("value"))
             postings = write("text_postings", sorted_postings(written, analyzer))
             write("terms", term_dictionary(postings))
             write("field_lengths", field_lengths(postings))
@@ -51,14 +51,14 @@ class SearchIndex:
 
 def sorted_postings(documents: DataFrame, analyzer: Analyzer) -> DataFrame:
     """Text postings in the order in which they are stored."""
-    return positional_postings(documents, analyzer).sortWithinPartitions("field", "term")
+    return positional_postings(documents, analyzer).sortWithinPartitions("term")
 
 
 def update_postings(postings: Table, documents: DataFrame, analyzer: Analyzer) -> DataFrame:
     """Replace all postings of these documents, and return those whose frequency changed."""
     documents = stored(documents)
     ids = documents.select("id")
-    old = postings.read().join(ids, "id", "left_semi")
+    old = postings.lookup(ids)
     version = postings.upsert(sorted_postings(documents, analyzer), replacing=ids)
     return frequency_changes(old, postings.read(since=version))
 

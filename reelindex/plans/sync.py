@@ -135,7 +135,7 @@ def run_minimal_sync(
     """
     target.create(DOCUMENT_SCHEMA)
     pending = find_pending(catalogue, state.load(), scan)
-    current = target.read().join(pending.ids, "id", "left_semi")
+    current = target.lookup(pending.ids)
     compared = checkpointed(reconcile(pending.documents, current).where("action != 'delete'"))
     version = updates.upsert(compared.where("action != 'keep'").selectExpr(*DOCUMENT_FIELDS))
     target.upsert(updates.read(since=version))

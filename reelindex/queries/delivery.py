@@ -1,7 +1,7 @@
 """Queries on bulk files, bulk requests and the answers to them."""
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,12 +32,13 @@ class RehearsalService:
     It fails the first attempt at every body, and rejects titles too long to index exactly.
     """
 
-    refused: bytes | None = None
+    refused: set[bytes] = field(default_factory=set)
 
     def __call__(self, body: bytes) -> str:
-        if body != self.refused:
-            self.refused = body
+        if body not in self.refused:
+            self.refused.add(body)
             raise ConnectionError("the rehearsal service refuses every first attempt")
+        self.refused.discard(body)
         lines = [json.loads(line) for line in body.splitlines()]
         items = [self._verdict(*pair) for pair in zip(lines[::2], lines[1::2], strict=True)]
         errors = any("error" in item for item in items)

@@ -25,7 +25,7 @@ from reelindex.streaming.responses import alert_unconfirmed, watch_failures
 def sync_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the documents current from the notices. Returns the target, marking what was rebuilt."""
     tables = ParquetTables(spark, data_dir)
-    target, replay = copy_of_documents(tables), Replay(spark, tables)
+    target, replay = copy_of_documents(tables), Replay(tables)
     copied = target.version()
     replay.run(sync_from_notices(replay.stream("change_feed"), tables, target))
     rows = target.read(with_version=True)
@@ -39,7 +39,7 @@ SYNC_STREAM_SQL = REBUILT_TARGET_SQL.format(
 
 def stream_latest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the repeating, out-of-order notices into one current row per edited record."""
-    replay = Replay(spark, ParquetTables(spark, data_dir))
+    replay = Replay(ParquetTables(spark, data_dir))
     latest = new_table(spark, "latest-changes", RECORD)
     replay.run(compact_notices(replay.stream("change_feed"), latest))
     return latest.read()
@@ -56,7 +56,7 @@ FROM ({TRACKED_NOTICES_SQL}) GROUP BY source, id
 
 def stream_edit_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each record's edits into bursts, with at most ten minutes between two edits."""
-    replay = Replay(spark, ParquetTables(spark, data_dir))
+    replay = Replay(ParquetTables(spark, data_dir))
     bursts = new_table(spark, "bursts", RECORD)
     replay.run(debounce_edits(replay.stream("change_feed"), bursts))
     return bursts.read()
@@ -79,8 +79,8 @@ FROM numbered GROUP BY source, id, burst
 def stream_rebuild_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, how many documents the edits of each table force to be rebuilt."""
     tables = ParquetTables(spark, data_dir)
-    replay, hours = Replay(spark, tables), new_table(spark, "hourly-rebuilds", HOUR)
-    tallies = new_table(spark, "edit-tallies")
+    replay, hours = Replay(tables), new_table(spark, "hourly-rebuilds", HOUR)
+    tallies = new_table(spark, "edit-tallies", HOUR)
     replay.run(monitor_rebuilds(replay.stream("change_feed"), tables, tallies, hours))
     return hours.read()
 
@@ -95,7 +95,7 @@ FROM ({EDITS_SQL}) LEFT JOIN ({FILM_LINKS_SQL}) USING (source, id) GROUP BY ALL
 
 def stream_ingest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and upsert the messages, never letting a late old version replace a newer one."""
-    replay, target = Replay(spark, ParquetTables(spark, data_dir)), new_table(spark, "documents")
+    replay, target = Replay(ParquetTables(spark, data_dir)), new_table(spark, "documents")
     replay.run(ingest_stream(replay.stream("incoming_docs"), target, new_table(spark, "quarantine")))
     return target.read()
 
@@ -103,7 +103,7 @@ def stream_ingest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents per genre and per person, kept current while messages replace documents."""
     tables = ParquetTables(spark, data_dir)
-    replay, counts = Replay(spark, tables), new_table(spark, "keyword-counts", KEYWORD)
+    replay, counts = Replay(tables), new_table(spark, "keyword-counts", KEYWORD)
     current = new_table(spark, "current-keywords")
     replay.run(count_keywords(replay.stream("incoming_docs"), tables["movies"], current, counts))
     return counts.read().where("docs > 0")
@@ -111,7 +111,7 @@ def stream_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_bulk_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failure rates of bulk loads over a sliding hour, every quarter of an hour."""
-    replay = Replay(spark, ParquetTables(spark, data_dir))
+    replay = Replay(ParquetTables(spark, data_dir))
     rates = new_table(spark, "failure-rates", ["window_start"])
     replay.run(watch_failures(replay.stream("bulk_responses"), rates))
     return rates.read()
@@ -135,7 +135,7 @@ FROM windows LEFT JOIN ({RESPONSE_ITEMS_SQL}) USING (response_id) GROUP BY windo
 
 def stream_unconfirmed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for the film notices that no accepted load followed within an hour."""
-    replay, alerts = Replay(spark, ParquetTables(spark, data_dir)), new_table(spark, "alerts")
+    replay, alerts = Replay(ParquetTables(spark, data_dir)), new_table(spark, "alerts")
     feed, responses = replay.stream("change_feed"), replay.stream("bulk_responses")
     replay.run(alert_unconfirmed(feed, responses, new_table(spark, "loads"), alerts))
     return alerts.read()

@@ -4,14 +4,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# No result depends on these. Adaptive execution splits the hot keys of joins, and RocksDB keeps
-# stream state on disk, where it can outgrow the executors' heaps.
+# No result depends on these. Adaptive execution splits the hot keys of joins; beyond 2000
+# partitions it needs the accurate block sizes to see them. RocksDB keeps stream state on disk,
+# where it can outgrow the executors' heaps.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

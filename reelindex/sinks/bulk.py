@@ -3,7 +3,9 @@
 import hashlib
 import json
 import urllib.request
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import partial
@@ -97,13 +99,16 @@ class HttpSender:
 class BulkLoader:
     """Sends documents in bodies of at most ``batch_size`` documents and ``max_body_bytes``.
 
-    A single document above the byte limit goes in a body of its own.
+    A single document above the byte limit goes in a body of its own. Each task keeps up to
+    ``requests_per_task`` requests open, so that it does not idle while the service works; the
+    sender must be safe to call from several threads.
     """
 
     sender: Sender
     index_name: str = DEFAULT_INDEX_NAME
     batch_size: int = DEFAULT_BATCH_SIZE
     max_body_bytes: int = 50 * 1024 * 1024
+    requests_per_task: int = 4
     retry: RetryPolicy = DEFAULT_RETRY
 
     def __post_init__(self) -> None:
@@ -122,12 +127,20 @@ class BulkLoader:
 
     def _send_all(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = (f"{pair}\n".encode() for batch in batches for pair in batch["pair"].to_pylist())
-        for group in self._groups(pairs):
-            request = b"".join(group)
-            answer, attempts = self.retry.call(partial(self._exchange, request, len(group)))
-            now = datetime.now(timezone.utc).replace(tzinfo=None)
-            row = [hashlib.sha256(request).hexdigest(), len(group), attempts, now, answer]
-            yield pa.record_batch([[value] for value in row], schema=_ANSWER_COLUMNS)
+        with ThreadPoolExecutor(self.requests_per_task) as pool:
+            waiting = deque()
+            for group in self._groups(pairs):
+                waiting.append(pool.submit(self._send_one, group))
+                if len(waiting) == self.requests_per_task:
+                    yield waiting.popleft().result()
+            yield from (request.result() for request in waiting)
+
+    def _send_one(self, group: list[bytes]) -> pa.RecordBatch:
+        request = b"".join(group)
+        answer, attempts = self.retry.call(partial(self._exchange, request, len(group)))
+        now = datetime.now(timezone.utc).replace(tzinfo=None)
+        row = [hashlib.sha256(request).hexdigest(), len(group), attempts, now, answer]
+        return pa.record_batch([[value] for value in row], schema=_ANSWER_COLUMNS)
 
     def _exchange(self, request: bytes, documents: int) -> str:
         """An answer that does not account for every document is a failed attempt."""

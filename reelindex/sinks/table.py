@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelindex.files import Folder
+from reelindex.operators.skew import skew_join
 from reelindex.sinks.journal import Journal, new_data_folder
 
 # The version of the table that wrote a row.
@@ -81,15 +82,18 @@ class Table:
 
     def read(self, since: int = 0, with_version: bool = False) -> DataFrame:
         """The current rows, or only those written by version ``since`` or a later one."""
-        manifest = self._manifest()
-        if manifest.schema is None:
-            raise FileNotFoundError(f"there is no table at {self.path}")
+        manifest = self._existing_manifest()
         segments = [segment for segment in manifest.segments if segment.version >= since]
         rows = self._live_rows(manifest.schema, segments)
         if since:
             rows = rows.where(f"{VERSION} >= {since}")
         return rows if with_version else rows.drop(VERSION)
 
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current rows with these distinct keys. A few keys cost a scan, but no shuffle."""
+        manifest = self._existing_manifest()
+        return self._live_rows(manifest.schema, manifest.segments, keys).drop(VERSION)
+
     def overwrite(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table."""
         version = self._manifest().version + 1
@@ -136,6 +140,12 @@ class Table:
         segments = tuple(_Segment(**segment) for segment in entry.get("segments", ()))
         return _Manifest(version, entry.get("schema"), segments, entry.get("batch"))
 
+    def _existing_manifest(self) -> _Manifest:
+        manifest = self._manifest()
+        if manifest.schema is None:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return manifest
+
     def _commit(self, manifest: _Manifest) -> int:
         self._journal.commit(manifest.version, asdict(manifest))
         return manifest.version
@@ -161,23 +171,29 @@ class Table:
             self._fold(manifest, self._first_to_fold(manifest.segments))
         return manifest.version
 
-    def _scan(self, schema: str, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, schema: str, folders: Sequence[str], keys: DataFrame | None) -> DataFrame:
         reader = self.spark.read.schema(f"{schema}, {VERSION} bigint")
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return rows if keys is None else skew_join(rows, keys, self.key, "left_semi")
 
-    def _replaced_keys(self, schema: str, segments: Sequence[_Segment]) -> DataFrame:
+    def _replaced_keys(
+        self, schema: str, segments: Sequence[_Segment], keys: DataFrame | None = None
+    ) -> DataFrame:
         folders = [segment.replaces for segment in segments if segment.replaces]
-        return self._scan(schema, folders).select(*self.key, VERSION)
+        return self._scan(schema, folders, keys).select(*self.key, VERSION)
 
-    def _live_rows(self, schema: str, segments: Sequence[_Segment]) -> DataFrame:
+    def _live_rows(
+        self, schema: str, segments: Sequence[_Segment], keys: DataFrame | None = None
+    ) -> DataFrame:
         folders = [segment.rows for segment in segments]
         if not any(segment.replaces for segment in segments[1:]):
-            return self._scan(schema, folders)
-        older = self._scan(schema, folders[:-1]).alias("older")
-        later = self._replaced_keys(schema, segments[1:]).alias("later")
+            return self._scan(schema, folders, keys)
+        older = self._scan(schema, folders[:-1], keys).alias("older")
+        later = self._replaced_keys(schema, segments[1:], keys).alias("later")
         same_key = " AND ".join(f"older.{column} = later.{column}" for column in self.key)
         is_replaced = F.expr(f"{same_key} AND older.{VERSION} < later.{VERSION}")
-        return older.join(later, is_replaced, "left_anti").union(self._scan(schema, folders[-1:]))
+        newest = self._scan(schema, folders[-1:], keys)
+        return older.join(later, is_replaced, "left_anti").union(newest)
 
     def _first_to_fold(self, segments: Sequence[_Segment]) -> int:
         """Fold the newest segments, and reach an older one only once they have grown to its size.

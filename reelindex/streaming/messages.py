@@ -19,7 +19,7 @@ from reelindex.operators.validation import (
 )
 from reelindex.sinks.table import Table
 from reelindex.streaming.batches import each_batch
-from reelindex.workspace import checkpointed
+from reelindex.workspace import stored
 
 KEYWORD = ["field", "value"]
 
@@ -33,7 +33,7 @@ def ingest_stream(messages: DataFrame, target: Table, quarantine: Table) -> Data
             quarantine.append(unusable(screened), batch)
         if not target.has_batch(batch):
             arrived = usable(screened).selectExpr("*", "1L AS accepted")
-            known = target.read().join(arrived.select("id").distinct(), "id", "left_semi")
+            known = target.lookup(arrived.select("id").distinct())
             merged = latest_per_document(known.union(arrived), count="sum(accepted)")
             target.upsert(merged, batch=batch)
 
@@ -61,15 +61,15 @@ def count_keywords(
         return latest_per_document(arrived).selectExpr("id", f"{MESSAGE_ORDER} AS sent", "keywords")
 
     def handle(arrived: DataFrame, batch: str) -> None:
-        known = current.read().selectExpr("id", "sent AS old_sent", "keywords AS old_keywords")
-        newer = checkpointed(
+        known = current.lookup(arrived.select("id")).toDF("id", "old_sent", "old_keywords")
+        newer = stored(
             arrived.join(known, "id", "left").where("old_sent IS NULL OR sent > old_sent")
         )
         # The counts go first: once the old keywords are replaced, they cannot be taken back.
         if not counts.has_batch(batch):
             signed = newer.selectExpr("stack(2, 1L, keywords, -1L, old_keywords) AS (docs, list)")
             steps = signed.selectExpr("inline(list)", "docs")
-            before = counts.read().join(steps.select(*KEYWORD).distinct(), KEYWORD, "left_semi")
+            before = counts.lookup(steps.select(*KEYWORD).distinct())
             totals = before.union(steps).groupBy(*KEYWORD).agg(F.expr("sum(docs) AS docs"))
             counts.upsert(totals, batch=batch)
         current.upsert(newer.select("id", "sent", "keywords"))

@@ -16,7 +16,6 @@ from reelindex.operators.changes import affected_ids, film_links
 from reelindex.operators.documents import film_documents
 from reelindex.operators.fanout import HOUR, RECORD, hourly_rebuilds, reach_per_record
 from reelindex.operators.feed import distinct_edits, merge_bursts, tracked_notices
-from reelindex.operators.skew import skew_join
 from reelindex.sinks.table import Table
 from reelindex.streaming.batches import each_batch, upsert_updates
 from reelindex.workspace import stored
@@ -71,8 +70,8 @@ def debounce_edits(
     def handle(edits: DataFrame, batch: str) -> None:
         if not bursts.has_batch(batch):
             records = edits.select(*RECORD).distinct()
-            known = skew_join(bursts.read(), records, RECORD, "left_semi")
-            bursts.upsert(merge_bursts(known, edits, gap), replacing=records, batch=batch)
+            merged = merge_bursts(bursts.lookup(records), edits, gap)
+            bursts.upsert(merged, replacing=records, batch=batch)
 
     return each_batch(distinct_edits(feed), handle)
 
@@ -80,10 +79,10 @@ def debounce_edits(
 def monitor_rebuilds(
     feed: DataFrame, catalogue: Catalogue, tallies: Table, hours: Table
 ) -> DataStreamWriter:
-    """Keep the rebuilds per source and hour in ``hours``, a table keyed by `HOUR`.
+    """Keep the rebuilds per source and hour in ``hours``.
 
     The links are read once, at the start. ``tallies`` remembers which records each hour had, so
-    that an hour can be counted again when a late edit falls into it.
+    that an hour can be counted again when a late edit falls into it. Both are keyed by `HOUR`.
     """
     hours.create(HOURLY_SCHEMA)
     links = stored(film_links(catalogue).distinct())
@@ -96,7 +95,7 @@ def monitor_rebuilds(
     def handle(new: DataFrame, batch: str) -> None:
         if not tallies.has_batch(batch):
             tallies.append(new.join(reach, RECORD, "left").fillna({"reach": 0}), batch)
-        touched = skew_join(tallies.read(), new.select(*HOUR).distinct(), HOUR, "left_semi")
+        touched = stored(tallies.lookup(new.select(*HOUR).distinct()))
         hours.upsert(hourly_rebuilds(touched, links))
 
     return each_batch(distinct_edits(feed), handle, reduce=tally)

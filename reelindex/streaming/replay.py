@@ -1,12 +1,11 @@
 """Running a streaming job over archived tables, to backfill its output or to try it out."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelindex.files import Folder
 from reelindex.functions import literals
-from reelindex.model import Catalogue
-from reelindex.sources.parquet import arriving_files
+from reelindex.sources.parquet import ParquetTables, arriving_files
 from reelindex.streaming.batches import run_available
 from reelindex.workspace import new_folder
 
@@ -25,18 +24,17 @@ class Replay:
     would under a scheduler.
     """
 
-    def __init__(self, spark: SparkSession, archive: Catalogue, deliveries: int = 3) -> None:
+    def __init__(self, archive: ParquetTables, deliveries: int = 3) -> None:
         if deliveries < 2:
             raise ValueError("a replay needs at least two deliveries")
-        self.spark = spark
         self.archive = archive
         self.deliveries = deliveries
-        self._folder = Folder(spark, new_folder(spark, "replay"))
+        self._folder = Folder(archive.spark, new_folder(archive.spark, "replay"))
         self._tables: list[str] = []
 
     def stream(self, table: str) -> DataFrame:
         """Set a table's rows aside for delivery and return the stream in which they will arrive."""
-        rows, arrival = self.archive[table], ARRIVAL_TIMES[table]
+        rows, arrival = self.archive.spread(table), ARRIVAL_TIMES[table]
         shares = ", ".join(f"{part} / {self.deliveries}" for part in range(1, self.deliveries))
         cuts = rows.selectExpr(f"percentile_approx({arrival}, array({shares}))").first()[0] or []
         passed = (f" + if({arrival} > {literals.timestamp(cut)}, 1, 0)" for cut in cuts)
@@ -44,7 +42,7 @@ class Replay:
         sorted_out.write.partitionBy("delivery").parquet(f"{self._folder.path}/waiting/{table}")
         self._folder.make(f"inbox/{table}")
         self._tables.append(table)
-        return arriving_files(self.spark, table, f"{self._folder.path}/inbox/{table}")
+        return arriving_files(self.archive.spark, table, f"{self._folder.path}/inbox/{table}")
 
     def run(self, job: DataStreamWriter) -> None:
         """Make the deliveries one by one, running the job after each."""

@@ -10,7 +10,6 @@ from reelindex.model import ROOT
 from reelindex.operators.changes import union_all
 from reelindex.operators.feed import tracked_notices, unconfirmed
 from reelindex.operators.responses import response_counts, response_items
-from reelindex.operators.skew import skew_join
 from reelindex.sinks.table import Table
 from reelindex.streaming.batches import each_batch, upsert_updates
 
@@ -61,9 +60,9 @@ def alert_unconfirmed(
             loads.append(events.where("change_id IS NULL").select(*load), batch)
         if not alerts.has_batch(batch):
             films = events.select("id").distinct()
-            still_open = skew_join(alerts.read(), films, "id", "left_semi").select(*notice)
+            still_open = alerts.lookup(films).select(*notice)
             waiting = still_open.union(events.where("change_id IS NOT NULL").select(*notice))
-            answers = skew_join(loads.read(), films, "id", "left_semi")
+            answers = loads.lookup(films)
             alerts.upsert(unconfirmed(waiting, answers, deadline), replacing=films, batch=batch)
 
     return each_batch(union_all([notices, items]), handle)

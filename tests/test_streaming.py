@@ -72,7 +72,7 @@ def test_batch_replayed_after_a_crash_counts_once(spark, odd_dir, crash_second_b
 def test_unusable_messages_are_quarantined_once(spark, make_tables, crash_second_batch, target, tmp_path):
     # Cut-off bodies, made up for this test.
     folder = make_tables(incoming_docs=[(number, day(number), '{"id":') for number in range(1, 7)])
-    replay, quarantine = Replay(spark, ParquetTables(spark, folder)), Table(spark, tmp_path / "kept")
+    replay, quarantine = Replay(ParquetTables(spark, folder)), Table(spark, tmp_path / "kept")
     crash_second_batch(after_write=1)
     replay.run(ingest_stream(replay.stream("incoming_docs"), target, quarantine))
     assert sorted(row.message_id for row in quarantine.read().collect()) == [1, 2, 3, 4, 5, 6]

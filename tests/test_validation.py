@@ -36,6 +36,8 @@ TRICKY_BODIES = [
     '{"id":"tab\there"}',
     '{"id":"v","id":"v"}',
     '{"id":"v","\\u0069d":"w"}',
+    '{"id: STRING, title":"a key that looks like part of a type"}',
+    '{"id":"v","rating":7.25,"genres":["a",null],"actors":[{"id":"p"},null,{"full_name":"n"},{}]}',
     '{"extra":{"a":1,"a":2}}',
     '{"\\u0069d":"escaped \\"12\\" \\\\","title":"\\ud83c\\udfac $1 ${x}"}',
     '{"ID":"v","year":null,"":1,"actors.age":2,"actors":[{"age":"4"},{"age":4}]}',
