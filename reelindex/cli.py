@@ -129,11 +129,10 @@ def _export(spark: SparkSession, args: Arguments) -> None:
 
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Send the changed documents to a search service, then advance the marks."""
+    sender = HttpSender(args.url, _from_environment(_SEARCH_SECRETS))
     verdicts = load_changes(
         _catalogue(spark, args),
-        BulkLoader(
-            HttpSender(args.url, _from_environment(_SEARCH_SECRETS)), args.index_name, args.batch_size
-        ),
+        BulkLoader(sender, args.index_name, args.batch_size),
         answers=Table(spark, f"{args.log}/answers"),
         rejects=Table(spark, f"{args.log}/rejects"),
         state=MarkStore(spark, args.state),

@@ -29,7 +29,7 @@ def text_fields(*names: str) -> Fields:
 
 def field_values(documents: DataFrame, fields: Fields) -> DataFrame:
     """One row per document and field, with the field's strings in the array ``texts``."""
-    cells = ", ".join(f"'{name}', cast({values} AS array<string>)" for name, values in fields.items())
+    cells = ", ".join(f"'{name}', {values}" for name, values in fields.items())
     return documents.selectExpr("id", f"stack({len(fields)}, {cells}) AS (field, texts)")
 
 
@@ -63,7 +63,8 @@ def vocabulary(documents: DataFrame) -> DataFrame:
 def stems(words: DataFrame, analyzer: Analyzer, language: str) -> DataFrame:
     """One language's part of a `vocabulary`, without its stop words, with each token's stem."""
     letters, stem = _STEMMERS[language]
-    own = words.where(f"token RLIKE '{letters}' AND NOT {analyzer.is_stop_word('token', [language])}")
+    is_stop_word = analyzer.is_stop_word("token", [language])
+    own = words.where(f"token RLIKE '{letters}' AND NOT {is_stop_word}")
     return own.selectExpr("token", f"{stem('token')} AS stem", "occurrences")
 
 

@@ -22,8 +22,9 @@ def existing_credits(catalogue: Catalogue) -> DataFrame:
 
 def film_groups(catalogue: Catalogue) -> DataFrame:
     """Each film with the group that shared people connect it to, and the group's size."""
+    credits = existing_credits(catalogue)
     # A leading letter keeps a film and a person with the same id apart.
-    edges = existing_credits(catalogue).selectExpr("'f' || filmwork_id AS a", "'p' || person_id AS b")
+    edges = credits.selectExpr("'f' || filmwork_id AS a", "'p' || person_id AS b")
     nodes = connected_components(edges).selectExpr(
         "label", "if(startswith(node, 'f'), substr(node, 2), NULL) AS id"
     )
@@ -33,7 +34,8 @@ def film_groups(catalogue: Catalogue) -> DataFrame:
         F.expr("count_if(id IS NULL) AS group_people"),
     )
     credited = skew_join(nodes.where("id IS NOT NULL"), groups, "label")
-    return catalogue[ROOT].join(credited, "id", "left").selectExpr(
+    films = catalogue[ROOT].join(credited, "id", "left")
+    return films.selectExpr(
         "id",
         "coalesce(group_id, id) AS group_id",
         "coalesce(group_films, 1) AS group_films",

@@ -80,7 +80,7 @@ def films_with_credits(catalogue: Catalogue) -> DataFrame:
 
 
 def _keep_all_films(catalogue: Catalogue, children: DataFrame) -> DataFrame:
-    """A left join from the films, in two parts: Spark cannot split the outer side's hot keys."""
+    """A left join from the films, in two parts: whole, it could not split a film's many links."""
     films = catalogue[ROOT].select("id", *FILM_COLUMNS)
     childless = films.join(children.select("id").distinct(), "id", "left_anti")
     return films.join(children, "id").unionByName(childless, allowMissingColumns=True)
@@ -88,8 +88,11 @@ def _keep_all_films(catalogue: Catalogue, children: DataFrame) -> DataFrame:
 
 def _people_by_role() -> list[Column]:
     person = person_pair("person_id", "full_name")
-    lists = (f"sort_array(collect_set(if(role = '{role}', {person}, NULL)))" for role in ROLES)
-    return [F.expr(f"{null_if_empty(people)} AS {name}") for people, name in zip(lists, PEOPLE_FIELDS)]
+    lists = {
+        field: f"sort_array(collect_set({person}) FILTER (WHERE role = '{role}'))"
+        for role, field in zip(ROLES, PEOPLE_FIELDS)
+    }
+    return [F.expr(f"{null_if_empty(people)} AS {field}") for field, people in lists.items()]
 
 
 def genres_per_film(catalogue: Catalogue) -> DataFrame:

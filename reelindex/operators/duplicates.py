@@ -19,11 +19,13 @@ def namesakes_in_one_film(catalogue: Catalogue, block_size: int = 256) -> DataFr
     blocks of about ``block_size``.
     """
     meeting = ["filmwork_id", "name_key"]
-    names = catalogue["person"].selectExpr("id AS person_id", f"{match_key('full_name')} AS name_key")
-    credits = (
+    name_key = f"{match_key('full_name')} AS name_key"
+    names = catalogue["person"].selectExpr("id AS person_id", name_key).where("name_key != ''")
+    shared_names = names.groupBy("name_key").count().where("count > 1")
+    credits = checkpointed(
         catalogue["persons_filmworks"]
         .where("filmwork_id IS NOT NULL")
-        .join(names.where("name_key != ''"), "person_id")
+        .join(skew_join(names, shared_names, "name_key", "left_semi"), "person_id")
         .select(*meeting, "person_id")
         .distinct()
     )
@@ -35,7 +37,7 @@ def namesakes_in_one_film(catalogue: Catalogue, block_size: int = 256) -> DataFr
         .selectExpr(*meeting, f"int(ceil(count / {block_size})) AS blocks")
     )
     members = checkpointed(skew_join(credits, crowded, meeting))
-    in_one_block = members.selectExpr(*meeting, "person_id", "pmod(hash(person_id), blocks) AS block")
+    in_one_block = members.selectExpr("*", "pmod(hash(person_id), blocks) AS block")
     in_every_block = members.selectExpr(
         *meeting, "person_id AS other_id", "explode(sequence(0, blocks - 1)) AS block"
     )
@@ -60,9 +62,8 @@ def repeated_films(catalogue: Catalogue) -> DataFrame:
         .select("filmwork_id", "title_key", "person_id")
     )
     labels = connected_components(star_edges(directed, "filmwork_id", ["title_key", "person_id"]))
-    members = checkpointed(
-        labels.withColumnRenamed("node", "id").join(catalogue[ROOT].select("id", "updated_at"), "id")
-    )
+    edit_times = catalogue[ROOT].select("id", "updated_at")
+    members = checkpointed(labels.withColumnRenamed("node", "id").join(edit_times, "id"))
     age = "TIMESTAMP_NTZ '1970-01-01' - updated_at"
     groups = members.groupBy("label").agg(
         F.expr(f"min(struct(updated_at IS NULL, {age}, id)).id AS keep_id"),

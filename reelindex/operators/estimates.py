@@ -16,7 +16,6 @@ from reelindex.model import (
 from reelindex.operators.analysis import tokens
 from reelindex.operators.changes import film_links, union_all
 from reelindex.operators.feed import dated_notices
-from reelindex.operators.skew import skew_join
 
 # HyperLogLog sketches with 2^14 registers are off by less than 1% on average.
 SKETCH_PRECISION = 14
@@ -118,7 +117,9 @@ def size_quantiles(
             F.expr(f"percentile_approx(value, array({fractions}), {QUANTILE_ACCURACY}) AS found"),
         )
         .selectExpr("*", f"posexplode(array({', '.join(map(str, permilles))})) AS (i, permille)")
-        .selectExpr("measure", "permille", "docs", "if(permille = 1000, largest, found[i]) AS estimate")
+        .selectExpr(
+            "measure", "permille", "docs", "if(permille = 1000, largest, found[i]) AS estimate"
+        )
     )
 
 

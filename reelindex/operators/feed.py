@@ -33,7 +33,7 @@ def distinct_edits(feed: DataFrame, sources: Sequence[str] = TRACKED) -> DataFra
 
 
 def late_edits(feed: DataFrame) -> DataFrame:
-    """The edits that arrived after a newer edit of the same table, with how far behind they were."""
+    """The edits that arrived after a newer edit of their table, and how far behind they were."""
     arrivals = (
         dated_notices(feed)
         .groupBy("source", "id", "updated_at")
@@ -49,11 +49,8 @@ def late_edits(feed: DataFrame) -> DataFrame:
 
 def gaps_between(feed: DataFrame, catalogue: Catalogue, feed_start: datetime) -> DataFrame:
     """The records on which the feed and the tables disagree: deleted, unannounced or ahead."""
-    announced = (
-        tracked_notices(feed)
-        .groupBy("source", "id")
-        .agg(F.expr("max(updated_at) AS feed_time"))
-    )
+    notices = tracked_notices(feed)
+    announced = notices.groupBy("source", "id").agg(F.expr("max(updated_at) AS feed_time"))
     stored = union_all(
         catalogue[source].selectExpr(
             f"'{source}' AS source", "id", "updated_at AS table_time", "true AS present"
@@ -99,10 +96,8 @@ def unconfirmed(notices: DataFrame, items: DataFrame, deadline: timedelta) -> Da
     difference between its film's running counts at the two ends of its time span.
     """
     # At equal times a span opens (side -1) before the answers (0) and closes (1) after them.
-    ends = notices.selectExpr(
-        "*",
-        f"stack(2, -1, received_at, 1, received_at + {literals.interval(deadline)}) AS (side, time)",
-    )
+    due = f"received_at + {literals.interval(deadline)}"
+    ends = notices.selectExpr("*", f"stack(2, -1, received_at, 1, {due}) AS (side, time)")
     answers = items.groupBy("id", F.expr("received_at AS time")).agg(
         F.expr("0 AS side"),
         F.expr("count_if(failed) AS failed"),

@@ -105,6 +105,7 @@ def page_rank(
     arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
     degrees = stored(arcs.groupBy("node").agg(F.expr("count(*) AS degree")))
     chunks = f"int(ceil(degree / {chunk_size}))"
+    every_chunk = f"explode(sequence(0, {chunks} - 1)) AS chunk"
     lists = (
         arcs.join(degrees.toDF("neighbour", "neighbour_degree"), "neighbour")
         .transform(skew_join, degrees, "node")
@@ -116,9 +117,7 @@ def page_rank(
         scores = degrees.selectExpr("*", "1D AS score")
         for iteration in range(1, iterations + 1):
             scores = (
-                scores.selectExpr(
-                    "node", "score / degree AS share", f"explode(sequence(0, {chunks} - 1)) AS chunk"
-                )
+                scores.selectExpr("node", "score / degree AS share", every_chunk)
                 .join(lists, ["node", "chunk"])
                 .selectExpr("inline(neighbours) AS (node, degree)", "share")
                 .groupBy("node", "degree")

@@ -6,7 +6,7 @@ joins. Each result has a ``split``; test films are held out, and only ever used
 
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelindex.functions import literals
@@ -34,6 +34,10 @@ def _split(is_unknown: str, name: str) -> str:
     return f"CASE WHEN {is_unknown} THEN '{name}' WHEN {HELD_OUT} THEN 'test' ELSE 'train' END"
 
 
+def _on_test_films(predictions: DataFrame, measure: str) -> tuple[float | None, int]:
+    return tuple(predictions.where("split = 'test'").selectExpr(measure, "count(*)").first())
+
+
 def _log_odds(probability: str) -> str:
     return f"ln(({probability}) / (1 - ({probability})))"
 
@@ -48,10 +52,11 @@ def _word_evidence(labelled: DataFrame, priors: DataFrame) -> DataFrame:
     )
     by_chance = f"films * prior + {_SIGNIFICANCE} * sqrt(films * prior * (1 - prior))"
     smoothed = f"(together + {_WORD_SMOOTHING} * prior) / (films + {_WORD_SMOOTHING})"
+    weight = f"{_log_odds(smoothed)} - {_log_odds('prior')}"
     return (
         skew_join(counts.where("together > 1"), priors, "label")
         .where(f"together > {by_chance}")
-        .selectExpr("word", "label", "prior", f"{_log_odds(smoothed)} - {_log_odds('prior')} AS weight")
+        .selectExpr("word", "label", "prior", f"{weight} AS weight")
     )
 
 
@@ -104,15 +109,9 @@ def genre_suggestions(catalogue: Catalogue) -> DataFrame:
     )
 
 
-def genre_accuracy(suggestions: DataFrame) -> Row:
-    """The number of ``test_films``, and the ``accuracy`` of `genre_suggestions` on them."""
-    return (
-        suggestions.where("split = 'test'")
-        .selectExpr(
-            "count(*) AS test_films", "avg(int(array_contains(labels, suggested_genre))) AS accuracy"
-        )
-        .first()
-    )
+def genre_accuracy(suggestions: DataFrame) -> tuple[float | None, int]:
+    """The share of test films whose suggestion is one of their genres, and their number."""
+    return _on_test_films(suggestions, "avg(int(array_contains(labels, suggested_genre)))")
 
 
 def _with_genre_estimate(films: DataFrame, train_films: int) -> DataFrame:
@@ -127,7 +126,8 @@ def _with_genre_estimate(films: DataFrame, train_films: int) -> DataFrame:
         standardization=False,
         solver="normal",
     )
-    return ridge.fit(featured.where("split = 'train'")).transform(featured).drop("counts", "features")
+    model = ridge.fit(featured.where("split = 'train'"))
+    return model.transform(featured).drop("counts", "features")
 
 
 def rating_estimates(documents: DataFrame) -> DataFrame:
@@ -174,10 +174,6 @@ def rating_estimates(documents: DataFrame) -> DataFrame:
     )
 
 
-def rating_error(estimates: DataFrame) -> Row:
-    """The number of ``test_films``, and the ``rmse`` of `rating_estimates` on them."""
-    return (
-        estimates.where("split = 'test'")
-        .selectExpr("count(*) AS test_films", "sqrt(avg(pow(estimate - rating, 2))) AS rmse")
-        .first()
-    )
+def rating_error(estimates: DataFrame) -> tuple[float | None, int]:
+    """The root mean squared error on the test films, and their number."""
+    return _on_test_films(estimates, "sqrt(avg(pow(estimate - rating, 2)))")

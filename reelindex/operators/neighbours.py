@@ -45,9 +45,10 @@ class NeighbourSearch:
             raise ValueError("threshold and recall must lie between 0 and 1")
 
     def run(self, vectors: DataFrame) -> DataFrame:
-        """``(node, other, dot)`` from ``(node string, features array<bigint>, weights array<double>)``.
+        """``(node, other, dot)`` for each vector's neighbours.
 
-        The input is read several times, so it should be checkpointed.
+        Vectors are ``(node string, features array<bigint>, weights array<double>)``. They are
+        read several times, so they should be checkpointed.
         """
         tiles = self._tiles(vectors, self._buckets(vectors))
         matches = tiles.mapInArrow(self._search_tiles, "node string, other string, dot double")
@@ -81,26 +82,31 @@ class NeighbourSearch:
         return (
             skew_join(buckets, shared, "bucket")
             .join(vectors, "node")
-            .selectExpr("*", "pmod(hash(node), blocks) AS own", "explode(sequence(0, blocks - 1)) AS to")
-            .groupBy("bucket", F.expr("least(own, to)"), F.expr("greatest(own, to)"))
+            .selectExpr("*", "pmod(hash(node), blocks) AS own")
+            .selectExpr("*", "explode(sequence(0, blocks - 1)) AS partner")
+            .groupBy("bucket", F.expr("least(own, partner)"), F.expr("greatest(own, partner)"))
             .agg(F.expr("collect_list(struct(node, features, weights)) AS members"))
             .select("members")
         )
 
     def _search_tiles(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, features, weights = batch["members"].flatten().flatten()
+            members = batch["members"]
+            nodes, features, weights = members.flatten().flatten()
             sizes = features.value_lengths().to_numpy()
             owners = np.repeat(np.arange(len(nodes)), sizes)
-            tile_ends = np.cumsum(sizes)[np.cumsum(batch["members"].value_lengths().to_numpy()) - 1]
+            tile_ends = np.cumsum(sizes)[np.cumsum(members.value_lengths().to_numpy()) - 1]
             entries = (owners, features.flatten().to_numpy(), weights.flatten().to_numpy())
             tiles = zip(*(np.split(column, tile_ends[:-1]) for column in entries))
             left, right, dots = map(np.concatenate, zip(*(self._search_tile(*t) for t in tiles)))
-            yield pa.record_batch({"node": nodes.take(left), "other": nodes.take(right), "dot": dots})
+            yield pa.record_batch(
+                {"node": nodes.take(left), "other": nodes.take(right), "dot": dots}
+            )
 
     def _search_tile(
         self, owners: np.ndarray, features: np.ndarray, weights: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each member's best matches, from the tile's (member, feature, weight) entries."""
         first = owners[0]
         dots = _dot_products(owners - first, features, weights)
         np.fill_diagonal(dots, 0)

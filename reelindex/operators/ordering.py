@@ -75,4 +75,5 @@ class SlicedWindow:
             .selectExpr(*piece, *carried)
             .where(" OR ".join(f"_carried_{name} IS NOT NULL" for name in aggregates))
         )
-        return sliced.join(F.broadcast(carries), piece, "left").selectExpr(*sliced.columns, *results)
+        with_carries = sliced.join(F.broadcast(carries), piece, "left")
+        return with_carries.selectExpr(*sliced.columns, *results)

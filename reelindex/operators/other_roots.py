@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelindex.functions.arrays import labels_where, null_if_empty
+from reelindex.functions.arrays import labels_where
 from reelindex.functions.documents import known_rating
 from reelindex.model import ROLES, ROOT, Catalogue
 from reelindex.operators.changes import changed_keys
 from reelindex.operators.documents import role_links
 from reelindex.operators.skew import skew_join, top_per_group
+from reelindex.workspace import checkpointed
 
 
 def people_documents(
@@ -31,7 +32,7 @@ def people_documents(
     pairs = links.groupBy("id", "filmwork_id").agg(
         *(F.expr(f"bool_or(role = '{role}') AS {role}") for role in ROLES)
     )
-    credits = pairs.join(films, "filmwork_id")
+    credits = checkpointed(pairs.join(films, "filmwork_id"))
 
     roles = labels_where({role: f"bool_or({role})" for role in sorted(ROLES)})
     careers = credits.groupBy("id").agg(F.expr(f"{roles} AS roles"), F.expr("count(*) AS films"))
@@ -48,7 +49,7 @@ def people_documents(
         .selectExpr(
             "id",
             "full_name",
-            f"{null_if_empty('roles')} AS roles",
+            "roles",
             "coalesce(films, 0) AS film_count",
             "known_for",
             *people.columns[2:],
@@ -57,7 +58,7 @@ def people_documents(
 
 
 def affected_people(catalogue: Catalogue, changes: DataFrame) -> DataFrame:
-    """``(id, by_person, by_film)`` for the person ids whose own row or one of whose films changed."""
+    """``(id, by_person, by_film)`` for the people who changed, or one of whose films did."""
     own = changed_keys(changes, "person").selectExpr("id", "true AS is_own")
     credited = (
         catalogue["persons_filmworks"]

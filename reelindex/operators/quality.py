@@ -25,7 +25,10 @@ def _faulty_links(catalogue: Catalogue, child: str) -> DataFrame:
         faults[f"unknown_{name}"] = f"{key} IS NOT NULL AND {name}_exists IS NULL"
     faults["repeated"] = "copies > 1"
     return rows.where(" OR ".join(faults.values())).selectExpr(
-        f"'{link.table}' AS link_table", *links.columns, "copies", f"{labels_where(faults)} AS faults"
+        f"'{link.table}' AS link_table",
+        *links.columns,
+        "copies",
+        f"{labels_where(faults)} AS faults",
     )
 
 
@@ -42,7 +45,9 @@ def incomplete_films(catalogue: Catalogue) -> DataFrame:
     roles = literals.strings(ROLES)
     scanned = f"{is_changed(None)} AS scanned"
     genres = catalogue["genre"].selectExpr("id AS genre_id", "name IS NOT NULL AS named", scanned)
-    people = catalogue["person"].selectExpr("id AS person_id", "full_name IS NULL AS nameless", scanned)
+    people = catalogue["person"].selectExpr(
+        "id AS person_id", "full_name IS NULL AS nameless", scanned
+    )
     careers = catalogue["career"].selectExpr(
         "id AS role_id", f"name IN ({roles}) AS listed", f"trim(lower(name)) IN ({roles}) AS alike"
     )

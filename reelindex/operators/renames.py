@@ -14,7 +14,7 @@ def _patched(people: str, patches: str) -> str:
     The patches, sorted by place, are spaced out with nulls until they line up with the list.
     """
     gap = f"patch.value_no - coalesce(get({patches}, i - 1).value_no, -1) - 1"
-    spaced = f"transform(sequence({gap}, 0, -1), left -> if(left = 0, patch.person, NULL))"
+    spaced = f"transform(sequence({gap}, 0, -1), ahead -> if(ahead = 0, patch.person, NULL))"
     aligned = f"flatten(transform({patches}, (patch, i) -> {spaced}))"
     return f"zip_with({people}, {aligned}, (old, new) -> coalesce(new, old))"
 
@@ -25,14 +25,13 @@ def renamed_documents(documents: DataFrame, people: DataFrame) -> DataFrame:
     A role's name list is made anew only if its list of people changed.
     """
     current = people.selectExpr("id AS person_id", "lower(full_name) AS new_name")
-    outdated = nested_people(documents).join(current, "person_id").where("NOT full_name <=> new_name")
+    listed = nested_people(documents).join(current, "person_id")
     patch = f"struct(value_no, {person_pair('person_id', 'new_name')} AS person)"
-    patches = outdated.groupBy("id").agg(
-        *(
-            F.expr(f"sort_array(collect_list(if(path = '{path}', {patch}, NULL))) AS {path}_patches")
-            for path in PEOPLE_FIELDS
-        )
+    per_list = (
+        f"sort_array(collect_list({patch}) FILTER (WHERE path = '{path}')) AS {path}_patches"
+        for path in PEOPLE_FIELDS
     )
+    patches = listed.where("NOT full_name <=> new_name").groupBy("id").agg(*map(F.expr, per_list))
     lists = {path: F.expr(_patched(path, f"{path}_patches")) for path in PEOPLE_FIELDS}
     names = {
         field: F.expr(f"if(size({path}_patches) > 0, {names_of(path)}, {field})")

@@ -91,7 +91,10 @@ def open_failures(responses: DataFrame, films: DataFrame) -> DataFrame:
         skew_join(loads.where("failed"), last_accepted, "id", "left")
         .where("accepted IS NULL OR moment > accepted")
         .groupBy("id")
-        .agg(F.expr("max(struct(moment, status, error_type)) AS last"), F.expr("count(*) AS failures"))
+        .agg(
+            F.expr("max(struct(moment, status, error_type)) AS last"),
+            F.expr("count(*) AS failures"),
+        )
     )
     return failing.join(films.selectExpr("id", "true AS film_exists"), "id", "left").selectExpr(
         "id",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelindex.functions import literals
-from reelindex.functions.arrays import lower_each
+from reelindex.functions.arrays import let, lower_each
 from reelindex.functions.documents import is_finite
 from reelindex.functions.text import Analyzer, raw_tokens
 from reelindex.model import PEOPLE_FIELDS
@@ -63,7 +63,8 @@ class Searches:
             distinct = sorted({term for _, term in placed})
             for term in distinct:
                 offsets = ", ".join(str(pos - placed[0][0]) for pos, t in placed if t == term)
-                rows.append(f"struct({literals.strings([text, term])}, array({offsets}), {len(distinct)})")
+                names = literals.strings([text, term])
+                rows.append(f"struct({names}, array({offsets}), {len(distinct)})")
         shape = "array<struct<search_text:string,term:string,offsets:array<int>,term_count:int>>"
         wanted = self.spark.sql(f"SELECT inline(cast(array({', '.join(rows)}) AS {shape}))")
         return self.relevant(postings, fields).join(F.broadcast(wanted), "term")
@@ -97,11 +98,14 @@ def ranked_hits(
     return best.select("search_text", "hit_no", "id", "score")
 
 
-def _in_all_terms(matched: DataFrame, values: str) -> DataFrame:
-    """For each field that has all of a search's terms, the ``values`` they have in ``common``."""
+def _in_all_terms(matched: DataFrame, lists: str) -> DataFrame:
+    """The fields that have all of a search's terms, with what all their ``lists`` have in common.
+
+    ``lists`` gives an array of arrays for each matched posting.
+    """
     return (
         matched.groupBy("search_text", "id", "field", "term_count")
-        .agg(F.expr(f"collect_list({values}) AS lists"))
+        .agg(F.expr(f"collect_list({lists}) AS lists"))
         .where("size(lists) = term_count")
         .selectExpr("search_text", "id", "field", "flatten(lists) AS lists")
         .selectExpr(
@@ -129,15 +133,16 @@ def person_hits(postings: DataFrame, documents: DataFrame, searches: Searches) -
     """The lists of people that hold all of a name's terms, and who has them all in one name."""
     lists = _in_all_terms(searches.match(postings, PERSON_NAME_FIELDS), "array(places.value_no)")
     by_path = " ".join(f"WHEN '{people}' THEN {people}.id" for people in PEOPLE_FIELDS)
+    ids = let("listed", f"CASE path {by_path} END", "transform(common, i -> listed[i])")
     return (
         lists.withColumn("path", F.expr("substring_index(field, '.', 1)"))
         .join(documents.select("id", *PEOPLE_FIELDS), "id")
-        .selectExpr("search_text", "id", "path", "common", f"array(CASE path {by_path} END) AS ids")
         .selectExpr(
-            "* EXCEPT (common, ids)",
+            "search_text",
+            "id",
+            "path",
             "bigint(size(common)) AS matching_people",
-            """sort_array(array_distinct(array_compact(
-                transform(ids, list -> transform(common, i -> list[i]))[0]))) AS person_ids""",
+            f"sort_array(array_distinct(array_compact({ids}))) AS person_ids",
         )
     )
 

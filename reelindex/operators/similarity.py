@@ -28,17 +28,17 @@ def _weighted(texts: DataFrame) -> DataFrame:
     of a text, and texts that differ only in such terms, are therefore one family.
     """
     run = "named_struct('feature', xxhash64(sorted[first]), 'freq', last - first + 1)"
-    bags = texts.selectExpr("id", f"inline({let('sorted', 'sort_array(terms)', map_runs('sorted', run))})")
+    counted = let("sorted", "sort_array(terms)", map_runs("sorted", run))
+    bags = texts.selectExpr("id", f"inline({counted})")
     spread = bags.groupBy("feature").agg(F.expr("count(*) AS docs"))
+    shared = "collect_list(struct(feature, freq, weight)) FILTER (WHERE docs > 1)"
     return (
         skew_join(bags, spread, "feature")
         .selectExpr("*", f"freq * ln(1 + {texts.count()} / docs) AS weight")
         .groupBy("id")
         .agg(
             F.expr("sqrt(sum(weight * weight)) AS norm"),
-            F.expr(
-                "sort_array(collect_list(if(docs > 1, struct(feature, freq, weight), NULL))) AS entries"
-            ),
+            F.expr(f"sort_array({shared}) AS entries"),
         )
         .where("size(entries) > 0")
         .selectExpr("*", "md5(to_json(struct(entries.feature, entries.freq))) AS family")
@@ -82,9 +82,10 @@ def similar_documents(
         )
     )
     chosen = f"slice(filter(offers, offer -> offer.other_id != id), 1, {top})"
+    cosine = f"least(greatest(-rank * scale, {threshold}D), 1D)"
     return (
         skew_join(members.select("id", "family", "norm"), offers, "family")
         .selectExpr("id", "leader_norm / norm AS scale", f"inline({chosen})")
         .where(f"-rank * scale >= {threshold - _TOLERANCE}D")
-        .selectExpr("id", "other_id", f"least(greatest(-rank * scale, {threshold}D), 1D) AS similarity")
+        .selectExpr("id", "other_id", f"{cosine} AS similarity")
     )

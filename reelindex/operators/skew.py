@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def skew_join(
@@ -16,10 +17,11 @@ def skew_join(
     such neighbours. A small side is still broadcast, and null keys match nothing, as usual.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    wrapped = f"struct({', '.join(keys)}) AS _join_key"
-    complete = " AND ".join(f"{key} IS NOT NULL" for key in keys)
-    right = lookup.where(complete).selectExpr("*", wrapped).drop(*keys)
-    return rows.selectExpr("*", wrapped).join(right, "_join_key", how).drop("_join_key")
+    copies = [f"_lookup_{key}" for key in keys]
+    conditions = [f"{copy} IS NOT NULL" for copy in copies]
+    conditions.append(f"struct({', '.join(keys)}) = struct({', '.join(copies)})")
+    right = lookup.withColumnsRenamed(dict(zip(keys, copies)))
+    return rows.join(right, F.expr(" AND ".join(conditions)), how).drop(*copies)
 
 
 def top_per_group(
@@ -31,4 +33,5 @@ def top_per_group(
     sends at most ``count`` rows per group, however large the group is.
     """
     window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
-    return rows.selectExpr("*", f"row_number() OVER ({window}) AS {rank}").where(f"{rank} <= {count}")
+    ranked = rows.selectExpr("*", f"row_number() OVER ({window}) AS {rank}")
+    return ranked.where(f"{rank} <= {count}")

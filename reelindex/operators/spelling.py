@@ -17,10 +17,11 @@ from reelindex.workspace import checkpointed
 _HEAD = "left(token, i - 1)"
 _THIS = "substr(token, i, 1)"
 _NEXT = "substr(token, i + 1, 1)"
+_TAIL = "substr(token, i + 2)"
 
 # Deleting either of two equal neighbours gives one word, and swapping them changes nothing.
 _DELETED = f"if({_THIS} = {_NEXT}, NULL, {_HEAD} || substr(token, i + 1))"
-_SWAPPED = f"if({_NEXT} IN ('', {_THIS}), NULL, {_HEAD} || {_NEXT} || {_THIS} || substr(token, i + 2))"
+_SWAPPED = f"if({_NEXT} IN ('', {_THIS}), NULL, {_HEAD} || {_NEXT} || {_THIS} || {_TAIL})"
 _MASKED = f"{_HEAD} || '?' || substr(token, i + 1)"
 _WHOLE = "if(i = 1, token, NULL)"
 

@@ -59,7 +59,8 @@ class Themes:
             return cls(terms, docs, np.ones((len(terms), 1)))
 
         counter = CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="counts")
-        vectors = Normalizer(inputCol="counts", outputCol="vector").transform(counter.transform(texts))
+        scaler = Normalizer(inputCol="counts", outputCol="vector")
+        vectors = scaler.transform(counter.transform(texts))
         correlations = np.nan_to_num(Correlation.corr(vectors, "vector").first()[0].toArray())
         _, components = np.linalg.eigh(correlations)
         loadings = _varimax(components[:, -count:])
@@ -93,7 +94,7 @@ def _distinct_terms(texts: DataFrame) -> DataFrame:
 
 
 def tag_with_themes(texts: DataFrame, count: int = 24) -> DataFrame:
-    """Each ``(id, terms)`` row's strongest ``topic`` and its ``topic_terms``; null if it has none."""
+    """Each ``(id, terms)`` row's strongest ``topic`` and its ``topic_terms``, if it has any."""
     texts = _distinct_terms(texts)
     themes = Themes.learn(texts, count)
     names = ", ".join(f"array({literals.strings(terms)})" for terms in themes.top_terms(5))

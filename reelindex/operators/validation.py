@@ -96,7 +96,8 @@ def _coercion(field: str) -> tuple[str, str]:
 
 def validate(messages: DataFrame) -> DataFrame:
     """Add ``verdict`` (malformed, undeclared or accepted) and the sorted ``unknown_fields``."""
-    checked = with_computed(_parsed(messages, "body", PEOPLE_FIELDS), unknown_fields=_unknown_fields())
+    parsed = _parsed(messages, "body", PEOPLE_FIELDS)
+    checked = with_computed(parsed, unknown_fields=_unknown_fields())
     return checked.selectExpr(*messages.columns, f"{_VERDICT} AS verdict", "unknown_fields")
 
 

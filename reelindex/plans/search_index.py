@@ -63,7 +63,9 @@ def update_postings(postings: Table, documents: DataFrame, analyzer: Analyzer) -
     return frequency_changes(old, postings.read(since=version))
 
 
-def plan_reanalysis(documents: DataFrame, old: Analyzer, new: Analyzer, to_index: Table) -> DataFrame:
+def plan_reanalysis(
+    documents: DataFrame, old: Analyzer, new: Analyzer, to_index: Table
+) -> DataFrame:
     """Write the ids of the documents that a new analyzer would index differently.
 
     Returns the tokens that cause it, with both results and how widely each is used.
@@ -72,4 +74,5 @@ def plan_reanalysis(documents: DataFrame, old: Analyzer, new: Analyzer, to_index
     holders = checkpointed(documents_holding(documents, changed))
     to_index.overwrite(holders.select("id").distinct())
     reach = holders.groupBy("token").agg(F.expr("count(*) AS docs"))
-    return changed.join(reach, "token").select("token", "old_term", "new_term", "docs", "occurrences")
+    impact = changed.join(reach, "token")
+    return impact.select("token", "old_term", "new_term", "docs", "occurrences")

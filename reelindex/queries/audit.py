@@ -25,7 +25,8 @@ def index_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _STALE_FIELDS = ", ".join(
-    f"if(built.{field} IS DISTINCT FROM movies.{field}, '{field}', NULL)" for field in DOCUMENT_FIELDS
+    f"if(built.{field} IS DISTINCT FROM movies.{field}, '{field}', NULL)"
+    for field in DOCUMENT_FIELDS
 )
 
 INDEX_DRIFT_SQL = f"""
@@ -92,7 +93,8 @@ SELECT id, [gap FOR gap IN found IF gap IS NOT NULL] AS gaps FROM checked WHERE
 """
 
 TRACKED_NOTICES_SQL = """
-SELECT DISTINCT * FROM change_feed WHERE source IN ('filmwork', 'person', 'genre') AND id IS NOT NULL
+SELECT DISTINCT * FROM change_feed
+WHERE source IN ('filmwork', 'person', 'genre') AND id IS NOT NULL
 """
 
 EDITS_SQL = f"""

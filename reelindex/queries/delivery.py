@@ -114,7 +114,8 @@ WITH loads AS (
     SELECT *, count(*) FILTER (NOT failed) OVER newest_first AS accepted_since,
            row_number() OVER newest_first AS age
     FROM ({RESPONSE_ITEMS_SQL}) WHERE id IS NOT NULL
-    WINDOW newest_first AS (PARTITION BY id ORDER BY received_at DESC, response_id DESC, item_no DESC)
+    WINDOW newest_first
+        AS (PARTITION BY id ORDER BY received_at DESC, response_id DESC, item_no DESC)
 )
 SELECT loads.id, status, error_type, received_at AS failed_at,
        count(*) OVER (PARTITION BY loads.id) AS failures,

@@ -176,7 +176,8 @@ WITH credits AS (
 ), careers AS (
     SELECT person_id AS id, list(DISTINCT role ORDER BY role) AS roles FROM credits GROUP BY 1
 ), films AS (
-    SELECT person_id AS id, list(struct_pack(id, title) ORDER BY rating DESC NULLS LAST, id) AS films
+    SELECT person_id AS id,
+           list(struct_pack(id, title) ORDER BY rating DESC NULLS LAST, id) AS films
     FROM (SELECT DISTINCT * EXCLUDE (role) FROM credits) GROUP BY 1
 )
 SELECT id, lower(full_name) AS full_name, roles, coalesce(len(films.films), 0) AS film_count,

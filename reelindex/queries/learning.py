@@ -28,14 +28,14 @@ def similar_films(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """A genre for every film from its texts. Logs the accuracy on the held-out films."""
     suggestions = checkpointed(genre_suggestions(ParquetTables(spark, data_dir)))
-    logger.info("genre suggestions: %s", genre_accuracy(suggestions).asDict())
+    logger.info("genre accuracy %s on %d test films", *genre_accuracy(suggestions))
     return suggestions.drop("labels")
 
 
 def estimate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A rating for every film from its genres and people. Logs the error on the held-out films."""
     estimates = checkpointed(rating_estimates(film_documents(ParquetTables(spark, data_dir))))
-    logger.info("rating estimates: %s", rating_error(estimates).asDict())
+    logger.info("rating error %s on %d test films", *rating_error(estimates))
     return estimates
 
 

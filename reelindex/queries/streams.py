@@ -64,7 +64,8 @@ def stream_edit_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_EDIT_BURSTS_SQL = f"""
 WITH pauses AS (
-    SELECT *, updated_at - lag(updated_at) OVER (PARTITION BY source, id ORDER BY updated_at) AS pause
+    SELECT *,
+           updated_at - lag(updated_at) OVER (PARTITION BY source, id ORDER BY updated_at) AS pause
     FROM ({EDITS_SQL})
 ), numbered AS (
     SELECT *, count(*) FILTER (pause > INTERVAL 10 MINUTE)
@@ -96,7 +97,8 @@ FROM ({EDITS_SQL}) LEFT JOIN ({FILM_LINKS_SQL}) USING (source, id) GROUP BY ALL
 def stream_ingest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and upsert the messages, never letting a late old version replace a newer one."""
     replay, target = Replay(ParquetTables(spark, data_dir)), new_table(spark, "documents")
-    replay.run(ingest_stream(replay.stream("incoming_docs"), target, new_table(spark, "quarantine")))
+    quarantine = new_table(spark, "quarantine")
+    replay.run(ingest_stream(replay.stream("incoming_docs"), target, quarantine))
     return target.read()
 
 

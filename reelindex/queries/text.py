@@ -134,7 +134,9 @@ def strip_possessive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STRIP_POSSESSIVE_SQL = f"""
 SELECT *, (sum(occurrences) OVER (PARTITION BY base))::BIGINT AS base_occurrences
-FROM (SELECT token, regexp_replace(token, '[''’]s$', '') AS base, occurrences FROM ({VOCABULARY_SQL}))
+FROM (
+    SELECT token, regexp_replace(token, '[''’]s$', '') AS base, occurrences FROM ({VOCABULARY_SQL})
+)
 """
 
 # The term of each token in words (token) that is not dropped. The possessive pattern is left

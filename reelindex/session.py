@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 # No result depends on these. Adaptive execution splits the hot keys of joins; beyond 2000
 # partitions it needs the accurate block sizes to see them. RocksDB keeps stream state on disk,
-# where it can outgrow the executors' heaps.
+# where it can outgrow the executors' heaps. The last two are for jobs that run for days.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -18,6 +18,7 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

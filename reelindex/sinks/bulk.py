@@ -72,7 +72,10 @@ class BulkExport:
             "lines[1] AS source_line",
         )
         return parsed.selectExpr(
-            "action._id AS id", "document.* EXCEPT (id)", "action._index AS index_name", "source_line"
+            "action._id AS id",
+            "document.* EXCEPT (id)",
+            "action._index AS index_name",
+            "source_line",
         )
 
 

@@ -50,11 +50,13 @@ class StateFiles:
 
     def read(self) -> Marks:
         """The marks in the files. A missing file means no mark."""
-        present = [source for source in TRACKED if self._folder.exists(self._name(source))]
-        states = {source: json.loads(self._folder.read_text(self._name(source))) for source in present}
-        return {
-            source: _parse_mark(state[source]) for source, state in states.items() if source in state
-        }
+        marks = {}
+        for source in TRACKED:
+            name = self._name(source)
+            state = json.loads(self._folder.read_text(name)) if self._folder.exists(name) else {}
+            if state.get(source):
+                marks[source] = _parse_mark(state[source])
+        return marks
 
     @staticmethod
     def _name(source: str) -> str:

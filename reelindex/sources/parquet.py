@@ -26,6 +26,10 @@ class ParquetTables:
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, name, f"{self.folder}/{name}.parquet")
 
+    def size(self, name: str) -> int:
+        """A table's bytes on disk."""
+        return Folder(self.spark, self.folder).size(f"{name}.parquet")
+
     def spread(self, name: str) -> DataFrame:
         """The table, over all cores, for work that is heavy per row such as text analysis.
 
@@ -33,8 +37,7 @@ class ParquetTables:
         """
         rows = self[name]
         cores = self.spark.sparkContext.defaultParallelism
-        size = Folder(self.spark, self.folder).size(f"{name}.parquet")
-        if size >= cores * _ROW_GROUP_BYTES or len(rows.inputFiles()) >= cores:
+        if self.size(name) >= cores * _ROW_GROUP_BYTES or len(rows.inputFiles()) >= cores:
             return rows
         return rows.repartition(cores, rows.columns[0])
 

@@ -7,7 +7,7 @@ and a trigger, or uses `run_available`.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelindex.sinks.table import Table
 from reelindex.workspace import scratch_scope, stored
@@ -41,10 +41,11 @@ def upsert_updates(aggregate: DataFrame, table: Table) -> DataStreamWriter:
     )
 
 
+def start_available(job: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Start a job that resumes from the checkpoint, works off what has arrived, and stops."""
+    return job.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
 def run_available(job: DataStreamWriter, checkpoint: str) -> None:
-    """Resume from the checkpoint, work off what has arrived, and stop."""
-    query = job.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    """`start_available`, and wait for the end."""
+    start_available(job, checkpoint).awaitTermination()

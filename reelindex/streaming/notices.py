@@ -23,7 +23,9 @@ from reelindex.workspace import stored
 BURST_SCHEMA = (
     "source string, id string, first_edit timestamp_ntz, last_edit timestamp_ntz, edits bigint"
 )
-HOURLY_SCHEMA = "source string, hour_start timestamp_ntz, edits bigint, rebuilds bigint, films bigint"
+HOURLY_SCHEMA = (
+    "source string, hour_start timestamp_ntz, edits bigint, rebuilds bigint, films bigint"
+)
 
 
 def sync_from_notices(feed: DataFrame, catalogue: Catalogue, target: Table) -> DataStreamWriter:

@@ -1,12 +1,12 @@
 """Running a streaming job over archived tables, to backfill its output or to try it out."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelindex.files import Folder
 from reelindex.functions import literals
 from reelindex.sources.parquet import ParquetTables, arriving_files
-from reelindex.streaming.batches import run_available
+from reelindex.streaming.batches import start_available
 from reelindex.workspace import new_folder
 
 # The tables that can be replayed, each with the column that says when a row arrived.
@@ -16,6 +16,9 @@ ARRIVAL_TIMES = {
     "incoming_docs": "sent_at",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_BYTES_PER_PARTITION = 64 * 1024 * 1024
+
 
 class Replay:
     """Hands tables to a job in a few deliveries of about equal size, in order of arrival.
@@ -51,4 +54,20 @@ class Replay:
                 delivery = f"{table}/delivery={number}"
                 if self._folder.exists(f"waiting/{delivery}"):
                     self._folder.rename(f"waiting/{delivery}", f"inbox/{delivery}")
-            run_available(job, f"{self._folder.path}/checkpoint")
+            self._start(job).awaitTermination()
+
+    def _start(self, job: DataStreamWriter) -> StreamingQuery:
+        """Start the job with no more state partitions than the archive's size calls for.
+
+        A stream copies the session's shuffle partitions when it starts and never merges them, and
+        each one writes files in every batch.
+        """
+        spark = self.archive.spark
+        configured = spark.conf.get(_PARTITIONS)
+        size = sum(map(self.archive.size, self._tables))
+        needed = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_PARTITION)
+        spark.conf.set(_PARTITIONS, min(int(configured), needed))
+        try:
+            return start_available(job, f"{self._folder.path}/checkpoint")
+        finally:
+            spark.conf.set(_PARTITIONS, configured)

@@ -26,7 +26,9 @@ def watch_failures(
         .agg(
             F.expr("count(*) AS responses"),
             F.expr("count_if(item_count IS NULL) AS unreadable"),
-            *(F.expr(f"coalesce(sum({c}), 0) AS {c}") for c in ("item_count", "failed", "throttled")),
+            F.expr("coalesce(sum(item_count), 0) AS item_count"),
+            F.expr("coalesce(sum(failed), 0) AS failed"),
+            F.expr("coalesce(sum(throttled), 0) AS throttled"),
         )
         .selectExpr(
             "window.start AS window_start",

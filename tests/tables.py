@@ -17,7 +17,10 @@ def write_tables(folder, **tables) -> str:
     """Write every declared table. A row is a tuple, or a dict that may leave columns out."""
     for name, ddl in TABLE_SCHEMAS.items():
         schema = to_arrow_schema(StructType.fromDDL(ddl))
-        rows = [r if isinstance(r, dict) else dict(zip(schema.names, r)) for r in tables.get(name, ())]
+        rows = [
+            row if isinstance(row, dict) else dict(zip(schema.names, row))
+            for row in tables.get(name, ())
+        ]
         pq.write_table(pa.Table.from_pylist(rows, schema), f"{folder}/{name}.parquet")
     return str(folder)
 
@@ -38,7 +41,7 @@ SMALL_CATALOGUE = {
         ("f1", "The Running Dogs", "The director's cut", Decimal("8.6"), day(1)),
         ("f2", "Новые книги", None, Decimal("0.0"), day(2)),
         ("f3", "No Links", "", None, day(2)),
-        ("f4", "Writer Only", 'a "quoted"\r\nline ', Decimal("5.0"), day(3)),
+        ("f4", "Writer Only", 'a "quoted"\r\nline\u2028', Decimal("5.0"), day(3)),
         ("f5", "Null Name", None, Decimal("7.0"), day(4)),
         ("f6", "No Timestamp", None, Decimal("6.0"), None),
     ],
@@ -73,7 +76,7 @@ SMALL_CATALOGUE = {
 _PHRASES = (
     "The Running Dogs|secret of the island|SECRETS, at an Island|running|dog dogs|family|war|"
     "it's|director's|Director’s|don't|ponies|relational|тайна старого города|Новые книги и фильмы|"
-    "её|ёлки|и's|sci-fi 3.14|été|été|森の星|🎬|_x_|\"\\\n|islnad|secrt|familly|runming"
+    "её|ёлки|и's|sci-fi 3.14|e\u0301te\u0301|été|森の星|🎬|_x_|\"\\\n|islnad|secrt|familly|runming"
 ).split("|")
 _NAMES = (
     "Orvel Taskany|orvel  taskany |Orvel Brindow|Mira Taskany|Taskany Orvel|Велмира Долвинская|"
@@ -128,11 +131,12 @@ def random_tables(seed: int) -> dict[str, list]:
     flaws += [{"title": 12}, {"actors": {"id": "p1", "age": [4]}}, {"genres": "drama"}, {"id": ""}]
 
     def message() -> str:
-        fields = {"id": maybe(key("f", 12)), **rng.choice(contents), **rng.choice(flaws + [{}] * 16)}
+        fields = {"id": maybe(key("f", 12))} | rng.choice(contents) | rng.choice(flaws + [{}] * 16)
         return json.dumps(fields, ensure_ascii=rng.random() < 0.5)
 
     def response() -> str:
-        errors = [None, None, None, "", {}, [], 0, False, "boom", {"type": "t", "reason": 5}, [1], 7]
+        no_errors = [None, None, None, "", {}, [], 0, False]
+        errors = [*no_errors, "boom", {"type": "t", "reason": 5}, [1], 7]
 
         def item():
             answer = {"_id": maybe(key("f", 12)), "status": rng.choice([200, 400, 429, 503, "x"])}

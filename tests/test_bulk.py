@@ -40,7 +40,8 @@ def test_files_hold_whole_pairs_of_lines(spark, catalogue, tmp_path):
         assert after_last_newline == b"" and b"\r" not in b"".join(lines)
         for action, source in zip(lines[::2], lines[1::2], strict=True):
             sources.append(json.loads(source))
-            assert json.loads(action) == {"index": {"_index": 'new "films"', "_id": sources[-1]["id"]}}
+            address = {"_index": 'new "films"', "_id": sources[-1]["id"]}
+            assert json.loads(action) == {"index": address}
     assert_same_rows(sources, documents)
 
 
@@ -135,7 +136,8 @@ def test_http_sender_posts_newline_delimited_json(monkeypatch):
     assert HttpSender("https://search.example/")(b"{}\n{}\n") == '{"items": []}'
     (request,) = requests
     assert (request.get_method(), request.full_url) == ("POST", "https://search.example/_bulk")
-    assert (request.get_header("Content-type"), request.data) == ("application/x-ndjson", b"{}\n{}\n")
+    assert request.get_header("Content-type") == "application/x-ndjson"
+    assert request.data == b"{}\n{}\n"
     with pytest.raises(ValueError, match="http"):
         HttpSender("search.example:9200")
 
@@ -144,8 +146,10 @@ def test_unreadable_responses_are_quarantined_whole(spark, make_tables, target,
     # Deliberately broken responses, made up for this test.
     good = '{"items":[7,{"index":{"_id":"f","status":429.5,"error":true}}]}'
     broken = [None, "", "<html>", good[:-1], good + "x", '{"items":{}}', f"[{good}]"]
-    folder = make_tables(bulk_responses=[(n, day(1), 200, b) for n, b in enumerate([*broken, good])])
+    responses = [(number, day(1), 200, body) for number, body in enumerate([*broken, good])]
+    folder = make_tables(bulk_responses=responses)
     quarantine = Table(spark, tmp_path / "quarantine")
     sort_out_responses(ParquetTables(spark, folder)["bulk_responses"], target, quarantine)
     assert [row.body for row in quarantine.read().orderBy("response_id").collect()] == broken
-    assert target.read().select("item_no", "id", "status", "reason").collect() == [(1, "f", None, None)]
+    rejects = target.read().select("item_no", "id", "status", "reason")
+    assert rejects.collect() == [(1, "f", None, None)]

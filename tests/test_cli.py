@@ -17,7 +17,8 @@ def run(capsys):
     """Run a command with keyword options and return the lines it printed."""
 
     def run_command(command: str, **options) -> list[str]:
-        cli.main([command, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
+        flags = [f"--{name.replace('_', '-')}={value}" for name, value in options.items()]
+        cli.main([command, *flags])
         return capsys.readouterr().out.splitlines()
 
     return run_command

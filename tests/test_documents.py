@@ -58,6 +58,7 @@ def test_links_to_a_missing_film_give_no_document(documents):
 
 
 def test_names_from_actors_fills_all_three_lists(spark, catalogue):
-    older = {row["id"]: row for row in rows_of(build_documents_actor_names(spark, catalogue.folder))}
+    rows = rows_of(build_documents_actor_names(spark, catalogue.folder))
+    older = {row["id"]: row for row in rows}
     assert [older["f1"][field] for field in NAME_FIELDS] == [["ann lee", "ann lee"]] * 3
     assert older["f4"]["writers_names"] is None and older["f4"]["writers"] == [IVAN]

@@ -7,6 +7,7 @@ from reelindex.operators.graph import connected_components, page_rank
 from reelindex.queries.graph import CREDITS_SQL, DUPLICATE_PERSONS_SQL, credit_prominence
 from reelindex.sources.parquet import ParquetTables
 from tests.compare import assert_same_rows, sql_rows, table_rows
+from tests.conftest import LARGE_DATA_SETTINGS
 
 
 def plain_page_rank(edges, iterations: int) -> dict:
@@ -43,8 +44,10 @@ def test_salting_a_hub_does_not_change_page_rank(spark):
     assert_same_rows(ranks, [{"node": n, **rank} for n, rank in plain_page_rank(edges, 3).items()])
 
 
-def test_long_chains_are_closed(spark):
-    links = spark.range(3000).where("id != 1999").selectExpr("string(id) AS a", "string(id + 1) AS b")
+def test_long_chains_scattered_over_tasks_are_closed(spark, configure):
+    configure(LARGE_DATA_SETTINGS)
+    starts = spark.range(3000).where("id != 1999").repartition(8)
+    links = starts.selectExpr("string(id) AS a", "string(id + 1) AS b")
     members = defaultdict(list)
     for row in connected_components(links).collect():
         members[row.label].append(int(row.node))

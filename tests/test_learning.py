@@ -34,9 +34,10 @@ def test_genre_suggestions_beat_the_commonest_genre(spark, large_sample_dir):
 
 def test_rating_estimates_beat_the_mean(spark, large_sample_dir):
     rows = learning.estimate_ratings(spark, large_sample_dir).collect()
+    films = table_rows(large_sample_dir, "filmwork")
+    ratings = {film["id"]: float(film["rating"] or 0) or None for film in films}
     assert sorted(row[:3] for row in rows) == sorted(
-        (film["id"], split_of(film["id"], film["rating"], "unrated"), float(film["rating"] or 0) or None)
-        for film in table_rows(large_sample_dir, "filmwork")
+        (key, split_of(key, bool(rating), "unrated"), rating) for key, rating in ratings.items()
     )
     taught = [row.rating for row in rows if row.split == "train"]
     lowest, mean, highest = min(taught), fmean(taught), max(taught)
@@ -89,9 +90,10 @@ def planted_dir(make_tables):
 
 def test_planted_themes_are_found(spark, planted_dir):
     rows = learning.description_topics(spark, planted_dir).collect()
-    assert len(rows) == 2401 and [row for row in rows if row.topic is None] == [("empty", None, None)]
-    tagged = [row for row in rows if row.topic is not None]
-    assert fmean(row.topic_terms[0].startswith(f"t{row.id.split('-')[0]}w") for row in tagged) > 0.95
+    assert len(rows) == 2401
+    assert [row for row in rows if row.topic is None] == [("empty", None, None)]
+    tagged = [(row.id.split("-")[0], row.topic_terms[0]) for row in rows if row.topic is not None]
+    assert fmean(term.startswith(f"t{theme}w") for theme, term in tagged) > 0.95
 
 
 def test_related_terms_share_their_planted_theme(spark, planted_dir):

@@ -1,8 +1,12 @@
 """The properties of the physical plans that the jobs rely on at scale."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from reelindex.model import TABLE_SCHEMAS
+from reelindex.operators.documents import film_documents
 from reelindex.operators.ordering import SLICE, SlicedWindow
 from reelindex.operators.postings import exact_postings, positional_postings
 from reelindex.operators.responses import response_items
@@ -15,6 +19,14 @@ from reelindex.queries.text import declared_analyzer
 from tests.compare import assert_same_rows, plan_of
 from tests.conftest import LARGE_DATA_SETTINGS
 
+# Spark's thresholds for a skewed partition, scaled down to the size of a test.
+SKEW_SETTINGS = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+}
+
 
 @pytest.fixture
 def skewed(spark, configure):
@@ -45,7 +57,8 @@ def test_postings_need_no_shuffle_and_tokenize_once(spark, catalogue):
 
 def test_filters_do_not_make_spark_parse_json_again(catalogue):
     assert plan_of(usable(screen(catalogue["incoming_docs"]))).count("parseJson") == 1
-    assert plan_of(response_items(catalogue["bulk_responses"]).where("failed")).count("parseJson") == 1
+    failed = response_items(catalogue["bulk_responses"]).where("failed")
+    assert plan_of(failed).count("parseJson") == 1
 
 
 def test_top_rows_are_picked_before_the_shuffle(spark, sample_dir):
@@ -54,14 +67,7 @@ def test_top_rows_are_picked_before_the_shuffle(spark, sample_dir):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_hot_key_is_split_even_between_two_aggregations(skewed, configure, how):
-    configure(
-        {
-            "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-        }
-    )
+    configure(SKEW_SETTINGS)
     sizes = skewed.groupBy("key").count()
     totals = skew_join(skewed, sizes, "key", how).groupBy("key").agg(F.expr("sum(hash(*)) AS sum"))
     rows = [row.asDict() for row in totals.collect()]
@@ -70,13 +76,26 @@ def test_hot_key_is_split_even_between_two_aggregations(skewed, configure, how):
     assert_same_rows(rows, plain.groupBy("key").agg(F.expr("sum(hash(*)) AS sum")))
 
 
+def test_document_build_splits_a_person_with_a_third_of_all_credits(skewed, configure, catalogue):
+    configure(SKEW_SETTINGS)
+    tables = {name: catalogue[name] for name in TABLE_SCHEMAS}
+    tables["persons_filmworks"] = skewed.selectExpr(
+        "'f' || id AS filmwork_id", "'p' || (key + 1) AS person_id", "'c1' AS role_id"
+    )
+    documents = film_documents(tables)
+    documents.collect()
+    assert re.search(r"skew=true\).*\nLeft keys \[1\]: \[person_id", plan_of(documents))
+
+
 def test_sliced_window_equals_a_plain_one_and_spreads_the_hot_key(skewed):
     window = SlicedWindow(keys=["key"], order=["id"])
     sliced = window.slice(skewed)
     assert sliced.where("key = 0").select(SLICE).distinct().count() > 1
 
     earlier = window.before(sliced, total=("sum", "value"), highest=("max", "value"))
-    frame = "OVER (PARTITION BY key ORDER BY id {} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    frame = (
+        "OVER (PARTITION BY key ORDER BY id {} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    )
     assert_same_rows(
         window.after(earlier, lowest=("min", "value")).drop(SLICE),
         skewed.selectExpr(

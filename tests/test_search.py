@@ -21,8 +21,8 @@ def places_by_field(folder: str) -> dict[tuple[str, str], dict[str, list[dict]]]
 
 def search_terms(folder: str, text: str) -> dict[int, str]:
     words = text.lower().split()
-    rows = sql_rows(folder, f"WITH words AS (SELECT unnest({words}) AS token) FROM ({DECLARED_TERMS_SQL})")
-    terms = {row["token"]: row["term"] for row in rows}
+    sql = f"WITH words AS (SELECT unnest({words}) AS token) FROM ({DECLARED_TERMS_SQL})"
+    terms = {row["token"]: row["term"] for row in sql_rows(folder, sql)}
     return {pos: terms[word] for pos, word in enumerate(words) if word in terms}
 
 

@@ -27,7 +27,8 @@ def all_cosines(folder: str) -> tuple[dict[str, int], np.ndarray]:
 def share_of_exact_answer(spark, folder: str) -> float:
     """Check that every link is true, and return how many of the best links were found."""
     row_of, cosines = all_cosines(folder)
-    links = [(row_of[a], row_of[b], value) for a, b, value in similar_films(spark, folder).collect()]
+    found = similar_films(spark, folder).collect()
+    links = [(row_of[one], row_of[other], value) for one, other, value in found]
     assert len({link[:2] for link in links}) == len(links)
     assert np.bincount([one for one, _, _ in links]).max() <= 5
     assert all(0.5 <= value == pytest.approx(cosines[one, other]) for one, other, value in links)

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from reelindex.queries import streams
 from reelindex.sinks.table import Table
 from reelindex.sources.parquet import ParquetTables, arriving_files
-from reelindex.streaming.batches import run_available
+from reelindex.streaming.batches import run_available, start_available
 from reelindex.streaming.messages import ingest_stream
 from reelindex.streaming.notices import sync_from_notices
 from reelindex.streaming.replay import Replay
@@ -35,16 +35,16 @@ def crash_second_batch(monkeypatch):
 
             return write_then_crash
 
-        def run_with_restart(job, checkpoint):
+        def start_after_crash(job, checkpoint):
             runs.append(checkpoint)
             if len(runs) == 2:
                 with pytest.raises(StreamingQueryException, match="power cut"):
                     run_available(job, checkpoint)
-            run_available(job, checkpoint)
+            return start_available(job, checkpoint)
 
         monkeypatch.setattr(Table, "upsert", crashing(Table.upsert))
         monkeypatch.setattr(Table, "append", crashing(Table.append))
-        monkeypatch.setattr("reelindex.streaming.replay.run_available", run_with_restart)
+        monkeypatch.setattr("reelindex.streaming.replay.start_available", start_after_crash)
 
     return arrange
 
@@ -63,13 +63,17 @@ def crash_second_batch(monkeypatch):
         (streams.stream_unconfirmed_changes, 2),
     ],
 )
-def test_batch_replayed_after_a_crash_counts_once(spark, odd_dir, crash_second_batch, query, after_write):
+def test_batch_replayed_after_a_crash_counts_once(
+    spark, odd_dir, crash_second_batch, query, after_write
+):
     undisturbed = rows_of(query(spark, odd_dir))
     crash_second_batch(after_write)
     assert_same_rows(query(spark, odd_dir), undisturbed)
 
 
-def test_unusable_messages_are_quarantined_once(spark, make_tables, crash_second_batch, target, tmp_path):
+def test_unusable_messages_are_quarantined_once(
+    spark, make_tables, crash_second_batch, target, tmp_path
+):
     # Cut-off bodies, made up for this test.
     folder = make_tables(incoming_docs=[(number, day(number), '{"id":') for number in range(1, 7)])
     replay, quarantine = Replay(ParquetTables(spark, folder)), Table(spark, tmp_path / "kept")
@@ -93,7 +97,8 @@ def deliver(make_tables, tmp_path):
 def test_late_old_message_is_counted_but_replaces_nothing(spark, deliver, target, tmp_path):
     messages = arriving_files(spark, "incoming_docs", str(tmp_path / "inbox"))
     job = ingest_stream(messages, target, Table(spark, tmp_path / "quarantine"))
-    for message_id, sent_at, title in [(1, day(5), "new"), (2, day(1), "old"), (3, None, "undated")]:
+    versions = [(1, day(5), "new"), (2, day(1), "old"), (3, None, "undated")]
+    for message_id, sent_at, title in versions:
         deliver("incoming_docs", (message_id, sent_at, json.dumps({"id": "f", "title": title})))
         run_available(job, str(tmp_path / "checkpoint"))
     assert target.read().select("title", "message_id", "accepted").collect() == [("new", 1, 3)]
@@ -113,5 +118,5 @@ def test_restart_reads_only_new_notices_and_sees_the_current_catalogue(
     deliver("change_feed", (2, "genre", "g3", None, day(9)))
     run_available(job, str(tmp_path / "checkpoint"))
     rebuilt = target.read(since=after_first_run + 1)
-    assert sorted(rebuilt.select("id", "genres").collect()) == [("f2", ["farce"]), ("f6", ["farce"])]
+    assert dict(rebuilt.select("id", "genres").collect()) == {"f2": ["farce"], "f6": ["farce"]}
     assert ids_of(target.read()) == ["f1", "f2", "f6"]

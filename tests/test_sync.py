@@ -9,7 +9,7 @@ from reelindex.operators.documents import film_documents
 from reelindex.plans.repair import apply_renames, repair
 from reelindex.plans.sync import Scan, poll, rebuild, run_minimal_sync, run_people_sync, run_sync
 from reelindex.retry import RetryPolicy
-from reelindex.sinks.marks import MarkStore, StateFiles
+from reelindex.sinks.marks import StateFiles
 from reelindex.sinks.table import Table
 from reelindex.sources.parquet import ParquetTables
 from tests.compare import assert_same_rows, ids_of
@@ -40,7 +40,9 @@ def with_films(spark, make_tables):
         ("genre", day(2), "f1 f2 f6", day(3)),
     ],
 )
-def test_one_table_moves_only_its_own_mark(catalogue, target, state, source, mark, rebuilt, next_mark):
+def test_one_table_moves_only_its_own_mark(
+    catalogue, target, state, source, mark, rebuilt, next_mark
+):
     others = {name: day(1) for name in FINAL_MARKS if name != source}
     state.save({**others, source: mark} if mark else others)
     run_sync(catalogue, target, state, Scan([source]))
@@ -136,7 +138,9 @@ def test_people_sync_keeps_marks_for_its_two_tables(catalogue, target, state):
     assert state.load() == {"filmwork": day(4), "person": day(4)}
 
 
-def test_repair_deletes_orphans_and_then_keeps_everything(spark, catalogue, with_films, target, tmp_path):
+def test_repair_deletes_orphans_and_then_keeps_everything(
+    spark, catalogue, with_films, target, tmp_path
+):
     target.overwrite(film_documents(with_films(("f7", "Deleted Later", None, None, None))))
     deleted = Table(spark, tmp_path / "deleted")
     repair(catalogue, target, deleted)
@@ -149,7 +153,8 @@ def test_patching_names_equals_a_rebuild_and_happens_once(spark, catalogue, make
     renamed = ParquetTables(spark, make_tables(**{**SMALL_CATALOGUE, "person": people}))
     target.overwrite(film_documents(catalogue))
     for altered in (["f1"], []):
-        assert ids_of(target.read(since=apply_renames(renamed["person"], day(9), target))) == altered
+        version = apply_renames(renamed["person"], day(9), target)
+        assert ids_of(target.read(since=version)) == altered
     assert_same_rows(target.read(), film_documents(renamed))
 
 

@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from reelindex.functions import literals
 from reelindex.sinks.journal import Journal
 from reelindex.sinks.table import Table
 from reelindex.workspace import scratch_scope, shared_root, stored
@@ -14,8 +15,8 @@ from tests.compare import ids_of
 
 
 def rows(spark, keys, value=0):
-    listed = ", ".join(f"'{key}'" for key in keys)
-    return spark.sql(f"SELECT explode(cast(array({listed}) AS array<string>)) AS id, {value} AS value")
+    listed = f"cast(array({literals.strings(keys)}) AS array<string>)"
+    return spark.sql(f"SELECT explode({listed}) AS id, {value} AS value")
 
 
 def test_random_writes_match_a_dict_through_compactions(spark, tmp_path):
@@ -27,9 +28,11 @@ def test_random_writes_match_a_dict_through_compactions(spark, tmp_path):
         touched = [str(key) for key in rng.sample(range(1990, 2005), 6)]
         kept = touched[: rng.randrange(7)]
         version = table.upsert(rows(spark, kept, step), replacing=rows(spark, touched))
-        expected = {k: v for k, v in expected.items() if k not in touched} | dict.fromkeys(kept, step)
+        expected = {k: v for k, v in expected.items() if k not in touched}
+        expected |= dict.fromkeys(kept, step)
         assert sorted(table.read().collect()) == sorted(expected.items())
         assert ids_of(table.read(since=version)) == sorted(kept)
+        assert ids_of(table.lookup(rows(spark, ["0", *touched]))) == ["0", *sorted(kept)]
     assert set(base) <= set(table.read().inputFiles()), "small upserts rewrote the large segment"
 
     table.compact()

@@ -69,7 +69,8 @@ def test_invented_words_stem_as_step_by_step(spark, make_tables, language, stemm
     rng = random.Random(5)
     endings = re.findall(r"(?<=[|(%:])[a-zа-я]+(?=[|)'?])", sql) + list(letters)
     words = {
-        "".join(rng.choices(letters, k=rng.randrange(7)) + rng.choices(endings, k=rng.randint(1, 3)))
+        "".join(rng.choices(letters, k=rng.randrange(7)))
+        + "".join(rng.choices(endings, k=rng.randint(1, 3)))
         for _ in range(60_000)
     }
     folder = make_tables(stop_words=[(language, word) for word in words])
@@ -84,7 +85,7 @@ def test_analyzer_leaves_gaps_for_dropped_words(spark):
         "The Running Dogs": [None, "run", "dog"],
         "Новые книги и фильмы": ["нов", "книг", None, "фильм"],
         "director's it's": ["director'", "it'"],
-        "İSTANBUL ΟΔΟΣ": ["i̇stanbul", "οδος"],
+        "İSTANBUL ΟΔΟΣ": ["i\u0307stanbul", "οδος"],
         "\\' ${x} --": ["x"],
         "": [],
     }
@@ -124,7 +125,7 @@ def test_word_boundaries_keep_numbers_and_dotted_words(spark, make_tables):
 
 def test_word_boundaries_follow_the_rules_position_by_position(spark, make_tables):
     rng = random.Random(11)
-    alphabet = "aaЯא1'\"’.:,;_ -\r\ń­‍ﾞカ森🎬ℹ🇦½"
+    alphabet = "aaЯא1'\"’.:,;_ -\r\n\u0301\u00ad\u200dﾞカ森🎬ℹ🇦½"
     titles = {str(n): "".join(rng.choices(alphabet, k=rng.randrange(12))) for n in range(5000)}
     expected = {
         key: [piece.lower() for piece in word_pieces(title) if regex.search(r"[\pL\pN]", piece)]
@@ -142,7 +143,12 @@ def assert_suggestions_match_all_pairs(spark, folder):
     common = sorted((word for word in docs if docs[word] >= 3), key=lambda w: (-docs[w], w))
     near = {w: [c for c in common if one_edit_apart(w, c)] for w in docs if docs[w] == 1}
     expected = [
-        {"token": word, "suggestion": found[0], "suggestion_docs": docs[found[0]], "candidates": len(found)}
+        {
+            "token": word,
+            "suggestion": found[0],
+            "suggestion_docs": docs[found[0]],
+            "candidates": len(found),
+        }
         for word, found in near.items()
         if found
     ]

@@ -24,7 +24,7 @@ TRICKY_BODIES = [
     "null",
     "{}",
     ' \r\n\t{"id":"v"} \n',
-    '﻿{"id":"v"}',
+    '\ufeff{"id":"v"}',
     '{"id":',
     '{"id":"v"}{"id":"w"}',
     '{"id":"v"},{"id":"w"}',
@@ -49,7 +49,7 @@ TRICKY_BODIES = [
     '{"title":"[1]","description":"{}","genres":"[\\"x\\"]","actors":"{}"}',
     *(f'{{"rating":{value}}}' for value in "0 -0.0 8.6 1e38 1e39 1e999 01 1. .5 +1 NaN".split()),
     *(f'{{"rating":{value}}}' for value in "true null [7] {}".split()),
-    *(f'{{"rating":"{value}"}}' for value in "7.5|1e2| 7|7\\n|7,5|07|7f|NaN|Infinity|٧|".split("|")),
+    *(f'{{"rating":"{text}"}}' for text in "7.5|1e2| 7|7\\n|7,5|07|7f|NaN|Infinity|٧|".split("|")),
 ]
 
 
