@@ -83,7 +83,7 @@ def _keep_all_films(catalogue: Catalogue, children: DataFrame) -> DataFrame:
     """A left join from the films, in two parts: whole, it could not split a film's many links."""
     films = catalogue[ROOT].select("id", *FILM_COLUMNS)
     childless = films.join(children.select("id").distinct(), "id", "left_anti")
-    return films.join(children, "id").unionByName(childless, allowMissingColumns=True)
+    return skew_join(films, children, "id").unionByName(childless, allowMissingColumns=True)
 
 
 def _people_by_role() -> list[Column]:

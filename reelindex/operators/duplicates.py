@@ -22,13 +22,9 @@ def namesakes_in_one_film(catalogue: Catalogue, block_size: int = 256) -> DataFr
     name_key = f"{match_key('full_name')} AS name_key"
     names = catalogue["person"].selectExpr("id AS person_id", name_key).where("name_key != ''")
     shared_names = names.groupBy("name_key").count().where("count > 1")
-    credits = checkpointed(
-        catalogue["persons_filmworks"]
-        .where("filmwork_id IS NOT NULL")
-        .join(skew_join(names, shared_names, "name_key", "left_semi"), "person_id")
-        .select(*meeting, "person_id")
-        .distinct()
-    )
+    namesakes = skew_join(names, shared_names, "name_key", "left_semi")
+    links = catalogue["persons_filmworks"].where("filmwork_id IS NOT NULL").drop("role_id")
+    credits = checkpointed(skew_join(links, namesakes, "person_id").distinct())
     crowded = (
         credits.groupBy(*meeting)
         .count()

@@ -90,9 +90,9 @@ def genre_suggestions(catalogue: Catalogue) -> DataFrame:
 
     (_, train_films), (commonest, commonest_films) = largest
     priors = sizes.selectExpr("label", f"count / {train_films + 1} AS prior")
+    evidence = _word_evidence(labelled, priors)
     best = (
-        films.selectExpr("id", "explode(words) AS word")
-        .join(_word_evidence(labelled, priors), "word")
+        skew_join(films.selectExpr("id", "explode(words) AS word"), evidence, "word")
         .groupBy("id", "label", "prior")
         .agg(F.expr(f"{_log_odds('prior')} + sum(weight) AS odds"))
         .groupBy("id")

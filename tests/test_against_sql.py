@@ -2,24 +2,51 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 import reelindex.queries
-from tests.compare import assert_same_rows, sql_rows
+from reelindex.queries import streams
+from tests.compare import assert_same_rows, rows_of, sql_rows
+from tests.conftest import LARGE_DATA_SETTINGS
 
 
-def queries_with_sql():
-    for found in pkgutil.iter_modules(reelindex.queries.__path__):
-        module = importlib.import_module(f"reelindex.queries.{found.name}")
+def queries_with_sql() -> dict:
+    found = {}
+    for listed in pkgutil.iter_modules(reelindex.queries.__path__):
+        module = importlib.import_module(f"reelindex.queries.{listed.name}")
         for name, query in vars(module).items():
             sql = getattr(module, f"{name.upper()}_SQL", None)
             if sql and getattr(query, "__module__", None) == module.__name__:
-                yield pytest.param(query, sql, id=name)
+                found[query] = sql
+    return found
 
 
-@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    expected = sql_rows(data_dir, sql)
+SQL = queries_with_sql()
+
+
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def folder_and_results(request, spark):
+    """Start all queries. Small ones leave most cores idle, so several run at once."""
+    folder, session = request.getfixturevalue(f"{request.param}_dir"), spark.newSession()
+    if request.param == "odd":
+        for name, value in LARGE_DATA_SETTINGS.items():
+            session.conf.set(name, value)
+
+    def run(query) -> list[dict]:
+        return rows_of(query(session, folder))
+
+    pools = {"stream": ThreadPoolExecutor(1), "batch": ThreadPoolExecutor(3)}
+    kinds = {query: "stream" if query.__module__ == streams.__name__ else "batch" for query in SQL}
+    yield folder, {query: pools[kind].submit(run, query) for query, kind in kinds.items()}
+    for pool in pools.values():
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("query", SQL)
+def test_query_matches_its_sql(folder_and_results, query):
+    folder, results = folder_and_results
+    expected = sql_rows(folder, SQL[query])
     assert expected, "the tables give this query nothing to do"
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(results[query].result(), expected)
