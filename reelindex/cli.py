@@ -9,9 +9,8 @@ from datetime import timedelta
 from pyspark.sql import SparkSession
 
 from reelindex.model import DEFAULT_BATCH_SIZE, DEFAULT_INDEX_NAME, TRACKED, Catalogue
-from reelindex.operators.documents import pending_documents
 from reelindex.operators.search import Searches, ranked_hits
-from reelindex.plans.delivery import export_retries, load_changes
+from reelindex.plans.delivery import export_changes, export_retries, load_changes
 from reelindex.plans.ingest import ingest
 from reelindex.plans.repair import repair
 from reelindex.plans.search_index import SearchIndex
@@ -123,8 +122,8 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
 
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Write the changed documents as bulk files and print their folder. No mark moves."""
-    documents = pending_documents(_catalogue(spark, args), MarkStore(spark, args.state).load())
-    print(BulkExport(spark, args.out).write(documents, args.index_name))
+    marks, export = MarkStore(spark, args.state).load(), BulkExport(spark, args.out)
+    print(export_changes(_catalogue(spark, args), marks, export, args.index_name))
 
 
 def _load(spark: SparkSession, args: Arguments) -> None:
@@ -169,6 +168,12 @@ def _import_marks(spark: SparkSession, args: Arguments) -> None:
     MarkStore(spark, args.state).save(StateFiles(spark, args.state_files).read())
 
 
+def _export_marks(spark: SparkSession, args: Arguments) -> None:
+    """Hand the marks over to another loader, as state files."""
+    marks = MarkStore(spark, args.state).load()
+    StateFiles(spark, args.state_files).write({table: str(mark) for table, mark in marks.items()})
+
+
 _COMMANDS = {
     "sync": (_sync, f"{_SOURCE} target {_SCAN} every"),
     "rebuild": (_rebuild, f"{_SOURCE} target state"),
@@ -182,6 +187,7 @@ _COMMANDS = {
     "index": (_index, "target stop-words index"),
     "search": (_search, "index stop-words texts"),
     "import-marks": (_import_marks, "state-files state"),
+    "export-marks": (_export_marks, "state state-files"),
 }
 
 

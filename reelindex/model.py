@@ -83,6 +83,9 @@ LINKS = {
 }
 TRACKED = (ROOT, *LINKS)
 
+# The columns that name one row of a tracked table.
+RECORD = ["source", "id"]
+
 
 class Catalogue(Protocol):
     """Tables by name: a folder, a database or a plain dict of DataFrames."""

@@ -13,7 +13,7 @@ from reelindex.functions.stemming import english_stem, russian_stem
 from reelindex.functions.text import Analyzer, raw_tokens, without_possessive
 from reelindex.functions.word_boundaries import boundary_words
 from reelindex.model import TEXT_FIELDS
-from reelindex.operators.columns import with_computed
+from reelindex.operators.frames import with_computed
 from reelindex.operators.skew import skew_join
 
 Fields = Mapping[str, str]

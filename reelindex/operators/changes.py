@@ -3,9 +3,8 @@
 A change set is a DataFrame with ``source`` (a tracked table) and ``id`` (a row of that table).
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,21 +15,18 @@ from reelindex.model import (
     BACKFILL_MARK,
     DEFAULT_BATCH_SIZE,
     LINKS,
+    RECORD,
     ROOT,
     TRACKED,
     Catalogue,
     Marks,
     require_tracked,
 )
+from reelindex.operators.frames import union_all
 from reelindex.operators.ordering import SlicedWindow
 from reelindex.operators.skew import skew_join
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack DataFrames by column name; a column that one of them lacks is null there."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
 def is_changed(mark: datetime | None) -> str:
     """The condition for a row edited since a mark, as a literal that reaches the scan.
 
@@ -100,7 +96,7 @@ def film_links(catalogue: Catalogue, records: DataFrame | None = None) -> DataFr
     """
 
     def of_records(rows: DataFrame) -> DataFrame:
-        return rows if records is None else skew_join(rows, records, ["source", "id"])
+        return rows if records is None else skew_join(rows, records, RECORD)
 
     films = catalogue[ROOT].selectExpr("id AS film_id")
     links = union_all(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelindex.model import ROOT, Catalogue
-from reelindex.operators.changes import union_all
+from reelindex.operators.frames import union_all
 from reelindex.operators.graph import connected_components, page_rank
 from reelindex.operators.skew import skew_join
 from reelindex.workspace import stored

@@ -10,12 +10,14 @@ from reelindex.model import (
     DOCUMENT_TYPES,
     PEOPLE_FIELDS,
     PERSON_FIELDS,
+    RECORD,
     TOKENIZED_FIELDS,
     Catalogue,
 )
 from reelindex.operators.analysis import tokens
-from reelindex.operators.changes import film_links, union_all
+from reelindex.operators.changes import film_links
 from reelindex.operators.feed import dated_notices
+from reelindex.operators.frames import union_all
 
 # HyperLogLog sketches with 2^14 registers are off by less than 1% on average.
 SKETCH_PRECISION = 14
@@ -30,21 +32,20 @@ def weekly_rebuilds(feed: DataFrame, catalogue: Catalogue, days: int = 7) -> Dat
     Each edited record's films are sketched once. Days and weeks are unions of those sketches, so
     a genre that is edited daily does not have its films listed daily.
     """
-    record = ["source", "id"]
     notices = (
         dated_notices(feed)
-        .selectExpr(*record, "change_id", "date(updated_at) AS edit_date")
-        .groupBy(*record, "edit_date")
+        .selectExpr(*RECORD, "change_id", "date(updated_at) AS edit_date")
+        .groupBy(*RECORD, "edit_date")
         .agg(F.expr("count(DISTINCT change_id) AS notices"))
     )
-    edited = dated_notices(feed).select(*record).distinct()
+    edited = dated_notices(feed).select(*RECORD).distinct()
     sketches = (
         film_links(catalogue, edited)
-        .groupBy(*record)
+        .groupBy(*RECORD)
         .agg(F.expr(f"hll_sketch_agg(xxhash64(film_id), {SKETCH_PRECISION}) AS films"))
     )
     daily = (
-        notices.join(sketches, record, "left")
+        notices.join(sketches, RECORD, "left")
         .groupBy("edit_date")
         .agg(F.expr("sum(notices) AS notices"), F.expr("hll_union_agg(films, true) AS films"))
         .selectExpr("* EXCEPT (films)", "if(hll_sketch_estimate(films) > 0, films, NULL) AS films")

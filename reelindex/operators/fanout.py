@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelindex.model import DEFAULT_BATCH_SIZE, LINKS, ROOT, Catalogue
-from reelindex.operators.changes import batched, film_links, union_all
+from reelindex.model import DEFAULT_BATCH_SIZE, LINKS, RECORD, ROOT, Catalogue
+from reelindex.operators.changes import batched, film_links
+from reelindex.operators.frames import union_all
 from reelindex.operators.skew import skew_join
 from reelindex.workspace import checkpointed
 
-RECORD = ["source", "id"]
 HOUR = ["source", "hour_start"]
 
 

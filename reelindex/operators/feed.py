@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reelindex.functions import literals
 from reelindex.functions.times import floor_time, micros_between
 from reelindex.model import ROOT, TRACKED, Catalogue
-from reelindex.operators.changes import union_all
+from reelindex.operators.frames import union_all
 from reelindex.operators.ordering import SlicedWindow
 
 

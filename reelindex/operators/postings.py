@@ -14,7 +14,7 @@ from reelindex.functions.arrays import let, lower_each, map_runs
 from reelindex.functions.text import Analyzer, raw_tokens
 from reelindex.model import KEYWORD_FIELDS, PEOPLE_FIELDS, TEXT_FIELDS, TOKENIZED_FIELDS
 from reelindex.operators.analysis import Fields, field_values
-from reelindex.operators.columns import with_computed
+from reelindex.operators.frames import with_computed
 
 
 def analyzed(

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from reelindex.functions import literals
 from reelindex.functions.arrays import labels_where
 from reelindex.model import LINKS, ROLES, ROOT, Catalogue
-from reelindex.operators.changes import is_changed, union_all
+from reelindex.operators.changes import is_changed
+from reelindex.operators.frames import union_all
 
 
 def _faulty_links(catalogue: Catalogue, child: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelindex.functions import literals
 from reelindex.functions.strict_json import only_integer, only_string, parse_whole
-from reelindex.operators.columns import with_computed
+from reelindex.operators.frames import with_computed
 from reelindex.operators.skew import skew_join
 from reelindex.workspace import checkpointed
 
@@ -26,31 +26,45 @@ def _with_items(responses: DataFrame) -> DataFrame:
     return with_computed(responses, items=f"{parse_whole('body', _BODY_TYPE)}.items.index")
 
 
-def response_items(responses: DataFrame) -> DataFrame:
-    """One row per item of the readable responses, with the response's columns but ``body``."""
-    carried = [column for column in responses.columns if column != "body"]
+def _item_columns() -> list[str]:
     error_type, reason = (
         only_string(f"try_variant_get(item.error, '$.{key}')") for key in ("type", "reason")
     )
+    return [
+        "item_no",
+        f"{only_string('item._id')} AS id",
+        f"{only_integer('item.status')} AS status",
+        f"{_has_failed('item')} AS failed",
+        f"{error_type} AS error_type",
+        f"coalesce({only_string('item.error')}, {reason}) AS reason",
+    ]
+
+
+def response_items(responses: DataFrame) -> DataFrame:
+    """One row per item of the readable responses, with the response's columns but ``body``."""
+    carried = [column for column in responses.columns if column != "body"]
     return (
         _with_items(responses)
         .selectExpr(*carried, "posexplode(items) AS (item_no, item)")
         .where("item IS NOT NULL")
-        .selectExpr(
-            *carried,
-            "item_no",
-            f"{only_string('item._id')} AS id",
-            f"{only_integer('item.status')} AS status",
-            f"{_has_failed('item')} AS failed",
-            f"{error_type} AS error_type",
-            f"coalesce({only_string('item.error')}, {reason}) AS reason",
-        )
+        .selectExpr(*carried, *_item_columns())
     )
 
 
-def unreadable(responses: DataFrame) -> DataFrame:
-    """The responses whose body is not one unambiguous JSON object with a list of items."""
-    return _with_items(responses).where("items IS NULL").drop("items")
+def problems(responses: DataFrame) -> DataFrame:
+    """The failed items and the unreadable responses, from one pass over a response log.
+
+    A response is unreadable unless its body is one unambiguous JSON object with a list of items.
+    It then gives one row that has not ``failed``, and only such rows keep their ``body``.
+    """
+    return (
+        _with_items(responses)
+        .withColumn("body", F.expr("if(items IS NULL, body, NULL)"))
+        .where("items IS NULL OR size(items) > 0")
+        .selectExpr(*responses.columns, "posexplode_outer(items) AS (item_no, item)")
+        .where(f"item_no IS NULL OR {_has_failed('item')}")
+        .selectExpr(*responses.columns, *_item_columns())
+    )
 
 
 def response_counts(responses: DataFrame) -> DataFrame:

@@ -35,6 +35,7 @@ def _edit_keys(words: DataFrame, keys: tuple[str, ...]) -> DataFrame:
         words.selectExpr("token", "docs", "explode(sequence(1, length)) AS i")
         .selectExpr("token", "docs", f"explode(array({', '.join(keys)})) AS key")
         .where("key IS NOT NULL")
+        .withColumn("key", F.expr("if(octet_length(key) > 64, sha2(key, 256), key)"))
     )
 
 

@@ -52,8 +52,8 @@ class Themes:
     @classmethod
     def learn(cls, texts: DataFrame, count: int, vocabulary_size: int = 1000) -> "Themes":
         """Learn up to ``count`` themes from a column ``terms`` of distinct terms per document."""
-        frequencies = texts.selectExpr("explode(terms) AS term").groupBy("term").count()
-        commonest = frequencies.orderBy(F.desc("count"), "term").take(vocabulary_size)
+        usage = texts.selectExpr("explode(terms) AS term").groupBy("term").count()
+        commonest = usage.where("count > 1").orderBy(F.desc("count"), "term").take(vocabulary_size)
         terms, docs = [row.term for row in commonest], np.array([row["count"] for row in commonest])
         if len(terms) < 2:
             return cls(terms, docs, np.ones((len(terms), 1)))

@@ -18,7 +18,7 @@ from reelindex.model import (
     PEOPLE_TYPE,
     PERSON_FIELDS,
 )
-from reelindex.operators.columns import with_computed
+from reelindex.operators.frames import with_computed
 
 # Later messages win. A missing time sorts first, and the message id breaks ties.
 MESSAGE_ORDER = "struct(sent_at, message_id)"

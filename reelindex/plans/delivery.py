@@ -2,20 +2,29 @@
 
 from pyspark.sql import DataFrame
 
-from reelindex.model import DEFAULT_INDEX_NAME, ROOT, Catalogue
+from reelindex.model import DEFAULT_INDEX_NAME, ROOT, Catalogue, Marks
+from reelindex.operators.changes import affected_ids, changed_rows
 from reelindex.operators.documents import film_documents
-from reelindex.operators.responses import open_failures, response_items, unreadable
+from reelindex.operators.responses import open_failures, problems, response_items
 from reelindex.plans.sync import ALL_EDITS, Scan, find_pending
 from reelindex.sinks.bulk import BulkExport, BulkLoader
 from reelindex.sinks.marks import MarkStore
 from reelindex.sinks.table import Table
-from reelindex.workspace import stored
+from reelindex.workspace import checkpointed, stored
 
 _REJECT_COLUMNS = ("response_id", "item_no", "received_at", "id", "status", "error_type", "reason")
 
 
-def _rejected(responses: DataFrame) -> DataFrame:
-    return response_items(responses).where("failed").selectExpr(*_REJECT_COLUMNS)
+def _rejected(items: DataFrame) -> DataFrame:
+    return items.where("failed").selectExpr(*_REJECT_COLUMNS)
+
+
+def export_changes(
+    catalogue: Catalogue, marks: Marks, export: BulkExport, index_name: str = DEFAULT_INDEX_NAME
+) -> str:
+    """Write the documents affected since the marks as bulk files, and return their folder."""
+    ids = stored(affected_ids(catalogue, changed_rows(catalogue, marks)))
+    return export.write(film_documents(catalogue, ids), index_name)
 
 
 def load_changes(
@@ -32,16 +41,18 @@ def load_changes(
     The result is read from the stored answers and sends nothing again.
     """
     pending = find_pending(catalogue, state.load(), scan)
-    received = answers.read(since=answers.append(loader.send(pending.documents)))
-    rejects.append(_rejected(received))
+    version = answers.append(loader.send(pending.documents))
+    verdicts = response_items(answers.read(since=version))
+    rejects.append(_rejected(verdicts))
     state.save(pending.marks)
-    return response_items(received)
+    return verdicts
 
 
 def sort_out_responses(responses: DataFrame, rejects: Table, quarantine: Table) -> None:
     """Write the failed items of a response log, and apart from them its unreadable responses."""
-    rejects.overwrite(_rejected(responses))
-    quarantine.overwrite(unreadable(responses))
+    found = checkpointed(problems(responses))
+    rejects.overwrite(_rejected(found))
+    quarantine.overwrite(found.where("NOT failed").selectExpr(*responses.columns))
 
 
 def export_retries(

@@ -1,6 +1,7 @@
 """Taking in raw JSON documents. Whatever is turned away is kept, with its body and a reason."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelindex.model import DOCUMENT_FIELDS, DOCUMENT_SCHEMA
 from reelindex.operators.validation import (
@@ -11,22 +12,29 @@ from reelindex.operators.validation import (
     usable,
     validate,
 )
+from reelindex.sinks.journal import PublishedFolder
 from reelindex.sinks.table import Table
 from reelindex.workspace import checkpointed
 
 
-def split_by_verdict(messages: DataFrame, accepted: Table, rejected: Table) -> None:
-    """Write the messages that the strict schema accepts apart from the others."""
-    checked = checkpointed(validate(messages))
-    accepted.overwrite(checked.where("verdict = 'accepted'"))
-    rejected.overwrite(checked.where("verdict != 'accepted'"))
+def split_by_verdict(messages: DataFrame, output: PublishedFolder) -> DataFrame:
+    """Write the messages to ``outcome=accepted`` or ``outcome=rejected``, and read them back."""
+    outcome = "if(verdict = 'accepted', 'accepted', 'rejected') AS outcome"
+    checked = validate(messages).selectExpr("*", outcome)
+    with output.replace() as folder:
+        checked.write.partitionBy("outcome").parquet(folder)
+    return messages.sparkSession.read.schema(checked.schema).parquet(folder)
 
 
 def conform_messages(messages: DataFrame, quarantine: Table) -> DataFrame:
     """Coerce the well-formed messages, and quarantine those with a field that cannot be."""
-    conformed = checkpointed(conform(messages).where("verdict != 'malformed'"))
-    faulty = conformed.where("size(bad_fields) > 0")
-    quarantine.upsert(faulty.selectExpr(*messages.columns, "bad_fields"))
+    is_faulty = "size(bad_fields) > 0"
+    conformed = checkpointed(
+        conform(messages)
+        .where("verdict != 'malformed'")
+        .withColumn("body", F.expr(f"if({is_faulty}, body, NULL)"))
+    )
+    quarantine.upsert(conformed.where(is_faulty).selectExpr(*messages.columns, "bad_fields"))
     return conformed.selectExpr("message_id", *DOCUMENT_FIELDS, "bad_fields")
 
 
@@ -40,6 +48,5 @@ def ingest(messages: DataFrame, target: Table, quarantine: Table) -> DataFrame:
     documents = usable(screened)
     target.create(DOCUMENT_SCHEMA)
     target.upsert(latest_per_document(documents).selectExpr(*DOCUMENT_FIELDS))
-    return latest_per_document(documents.select("id", "sent_at", "message_id")).select(
-        "id", "message_id"
-    )
+    winners = latest_per_document(documents.select("id", "sent_at", "message_id"))
+    return winners.select("id", "message_id")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelindex.functions.text import Analyzer
 from reelindex.operators.analysis import changed_terms, documents_holding, vocabulary
+from reelindex.operators.frames import over_all_cores
 from reelindex.operators.postings import (
     exact_postings,
     field_lengths,
@@ -39,7 +40,7 @@ class SearchIndex:
 
             written = write("documents", documents)
             write("keyword_postings", exact_postings(written).sortWithinPartitions("value"))
-            postings = write("text_postings", sorted_postings(written, analyzer))
+            postings = write("text_postings", sorted_postings(over_all_cores(written), analyzer))
             write("terms", term_dictionary(postings))
             write("field_lengths", field_lengths(postings))
 
@@ -59,7 +60,7 @@ def update_postings(postings: Table, documents: DataFrame, analyzer: Analyzer) -
     documents = stored(documents)
     ids = documents.select("id")
     old = postings.lookup(ids)
-    version = postings.upsert(sorted_postings(documents, analyzer), replacing=ids)
+    version = postings.upsert(sorted_postings(over_all_cores(documents), analyzer), replacing=ids)
     return frequency_changes(old, postings.read(since=version))
 
 

@@ -7,11 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelindex.operators.feed import load_lags
 from reelindex.operators.responses import response_items
-from reelindex.plans.delivery import export_retries, load_changes, sort_out_responses
-from reelindex.queries.documents import changed_documents
+from reelindex.plans.delivery import (
+    export_changes,
+    export_retries,
+    load_changes,
+    sort_out_responses,
+)
 from reelindex.queries.scratch import copy_of_marks, new_table
 from reelindex.sinks.bulk import BulkExport, BulkLoader
 from reelindex.sources.parquet import ParquetTables
+from reelindex.sources.settings import read_marks
 from reelindex.workspace import new_folder
 
 # The longest exact value, in UTF-8 bytes, that the search service can index.
@@ -20,8 +25,9 @@ MAX_KEYWORD_BYTES = 32766
 
 def bulk_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the changed documents as bulk files, and return what the files hold."""
+    tables = ParquetTables(spark, data_dir)
     export = BulkExport(spark, new_folder(spark, "export"))
-    export.write(changed_documents(spark, data_dir))
+    export_changes(tables, read_marks(tables["sync_marks"]), export)
     return export.read()
 
 

@@ -7,7 +7,9 @@ from reelindex.operators.history import versions
 from reelindex.operators.validation import screen, undeclared_field_profile, usable
 from reelindex.plans.ingest import conform_messages, ingest, split_by_verdict
 from reelindex.queries.scratch import copy_of_documents, new_table, written
+from reelindex.sinks.journal import PublishedFolder
 from reelindex.sources.parquet import ParquetTables
+from reelindex.workspace import new_folder
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,9 +18,9 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the messages into accepted and rejected ones, and return the verdict on each."""
-    accepted, rejected = new_table(spark, "accepted"), new_table(spark, "rejected")
-    split_by_verdict(_messages(spark, data_dir), accepted, rejected)
-    return accepted.read().union(rejected.read()).select("message_id", "verdict", "unknown_fields")
+    output = PublishedFolder(spark, new_folder(spark, "validated"))
+    checked = split_by_verdict(_messages(spark, data_dir), output)
+    return checked.select("message_id", "verdict", "unknown_fields")
 
 
 def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:

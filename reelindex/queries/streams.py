@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelindex.model import DOCUMENT_FIELDS
-from reelindex.operators.fanout import HOUR, RECORD
+from reelindex.model import DOCUMENT_FIELDS, RECORD
+from reelindex.operators.fanout import HOUR
 from reelindex.queries.audit import EDITS_SQL, TRACKED_NOTICES_SQL
 from reelindex.queries.changes import FILM_LINKS_SQL
 from reelindex.queries.delivery import READABLE_RESPONSES_SQL, RESPONSE_ITEMS_SQL

@@ -4,20 +4,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# No result depends on these. Adaptive execution splits the hot keys of joins; beyond 2000
-# partitions it needs the accurate block sizes to see them. RocksDB keeps stream state on disk,
-# where it can outgrow the executors' heaps. The last two are for jobs that run for days.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
+    # The zone in which a database's zoned timestamps are compared with the marks.
     "spark.sql.session.timeZone": "UTC",
+    # Split the hot keys of joins. Beyond 2000 partitions only accurate block sizes show them.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Keep stream state on disk, where it can outgrow the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # For jobs that repeat the same plans for days.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelindex.files import Folder
 from reelindex.model import TABLE_SCHEMAS
+from reelindex.operators.frames import over_all_cores
 
 # Parquet cannot be split below a row group, and writers default to row groups of this size.
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
@@ -31,15 +32,9 @@ class ParquetTables:
         return Folder(self.spark, self.folder).size(f"{name}.parquet")
 
     def spread(self, name: str) -> DataFrame:
-        """The table, over all cores, for work that is heavy per row such as text analysis.
-
-        Only a table with too few row groups to keep the cores busy is shuffled, by its key.
-        """
-        rows = self[name]
-        cores = self.spark.sparkContext.defaultParallelism
-        if self.size(name) >= cores * _ROW_GROUP_BYTES or len(rows.inputFiles()) >= cores:
-            return rows
-        return rows.repartition(cores, rows.columns[0])
+        """The table `over_all_cores`, unless it is large enough for Spark to split its files."""
+        is_large = self.size(name) >= self.spark.sparkContext.defaultParallelism * _ROW_GROUP_BYTES
+        return self[name] if is_large else over_all_cores(self[name])
 
 
 def arriving_files(

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelindex.functions.times import floor_time
-from reelindex.model import DOCUMENT_SCHEMA, Catalogue
+from reelindex.model import DOCUMENT_SCHEMA, RECORD, Catalogue
 from reelindex.operators.changes import affected_ids, film_links
 from reelindex.operators.documents import film_documents
-from reelindex.operators.fanout import HOUR, RECORD, hourly_rebuilds, reach_per_record
+from reelindex.operators.fanout import HOUR, hourly_rebuilds, reach_per_record
 from reelindex.operators.feed import distinct_edits, merge_bursts, tracked_notices
 from reelindex.sinks.table import Table
 from reelindex.streaming.batches import each_batch, upsert_updates

@@ -37,11 +37,11 @@ class Replay:
 
     def stream(self, table: str) -> DataFrame:
         """Set a table's rows aside for delivery and return the stream in which they will arrive."""
-        rows, arrival = self.archive.spread(table), ARRIVAL_TIMES[table]
+        rows, arrival = self.archive[table], ARRIVAL_TIMES[table]
         shares = ", ".join(f"{part} / {self.deliveries}" for part in range(1, self.deliveries))
         cuts = rows.selectExpr(f"percentile_approx({arrival}, array({shares}))").first()[0] or []
         passed = (f" + if({arrival} > {literals.timestamp(cut)}, 1, 0)" for cut in cuts)
-        sorted_out = rows.selectExpr("*", f"0{''.join(passed)} AS delivery")
+        sorted_out = self.archive.spread(table).selectExpr("*", f"0{''.join(passed)} AS delivery")
         sorted_out.write.partitionBy("delivery").parquet(f"{self._folder.path}/waiting/{table}")
         self._folder.make(f"inbox/{table}")
         self._tables.append(table)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelindex.model import ROOT
-from reelindex.operators.changes import union_all
 from reelindex.operators.feed import tracked_notices, unconfirmed
+from reelindex.operators.frames import union_all
 from reelindex.operators.responses import response_counts, response_items
 from reelindex.sinks.table import Table
 from reelindex.streaming.batches import each_batch, upsert_updates

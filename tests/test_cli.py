@@ -30,6 +30,8 @@ def test_take_over_sync_rebuild_index_and_search(run, catalogue, target, state,
     run("import-marks", state_files=tmp_path, state=state.path)
     run("sync", **job, tables="filmwork")
     assert ids_of(target.read()) == ["f4", "f5"]
+    run("export-marks", state=state.path, state_files=tmp_path)
+    assert json.loads((tmp_path / "filmwork_state.json").read_text()) == {"filmwork": str(day(4))}
 
     run("rebuild", **job)
     assert target.read().count() == 6 and len(run("compact", target=target.path)) == 1

@@ -104,6 +104,15 @@ def test_late_old_message_is_counted_but_replaces_nothing(spark, deliver, target
     assert target.read().select("title", "message_id", "accepted").collect() == [("new", 1, 3)]
 
 
+def test_first_batch_of_a_new_stream_is_not_taken_for_a_replay(spark, deliver, target, tmp_path):
+    deliver("incoming_docs", (1, day(1), json.dumps({"id": "f"})))
+    messages = arriving_files(spark, "incoming_docs", str(tmp_path / "inbox"))
+    job = ingest_stream(messages, target, Table(spark, tmp_path / "quarantine"))
+    for checkpoint in ("first", "second"):
+        run_available(job, str(tmp_path / checkpoint))
+    assert target.read().first().accepted == 2
+
+
 def test_restart_reads_only_new_notices_and_sees_the_current_catalogue(
     spark, make_tables, deliver, target, tmp_path
 ):
