@@ -111,17 +111,17 @@ def english_stem(token: str) -> str:
     word = f"if(contains({token}, 'y'), regexp_replace({token}, '(^|{vowel})y', '$1Y'), {token})"
     word = f"reverse({word})"
 
-    # Step 1a: plurals.
+    # Step 1a: -sses and -ies lose their es, and any other single s goes.
     word = _replace_start(word, "se(?=ss|i)|s(?!s)")
 
-    # Step 1b: -ed and -ing. The stem either gets its e back or loses a doubled consonant.
+    # Step 1b: -eed becomes -ee. Without -ed or -ing, a stem gets its e back or is undoubled.
     inflection = f"(?!dee){_any_of(['ed', 'ing'])}{has_vowel}"
     lost_e = f"{_any_of(['at', 'bl', 'iz'])}|(?!{above_1}){short_syllable}"
     doubled = rf"([^{_ENGLISH_VOWELS}lsz])(?=\1)|Y(?=y)"
     word = _replace_start(word, f"{inflection}(?={lost_e})", "e")
     word = _replace_start(word, f"d(?=ee{above_0})|{inflection}(?:{doubled})?")
 
-    # Step 1c: a final y.
+    # Step 1c: a final y becomes i.
     word = _replace_start(word, f"[yY]{has_vowel}", "i")
 
     # Steps 2 to 4: derivational endings.

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +15,7 @@ NAME_FIELDS = tuple(f"{people}_names" for people in PEOPLE_FIELDS)
 PERSON_FIELDS = ("id", "full_name")
 PEOPLE_TYPE = "array<struct<id:string,full_name:string>>"
 
+# The document's fields in output order, with their types.
 DOCUMENT_TYPES = {
     "id": "string",
     "title": "string",
@@ -58,6 +59,7 @@ TABLE_SCHEMAS = {
     "stop_words": "lang string, word string",
 }
 
+# The search index that documents go to, and how many rows a batch or a request holds.
 DEFAULT_INDEX_NAME = "movies"
 DEFAULT_BATCH_SIZE = 100
 
@@ -93,6 +95,14 @@ class Catalogue(Protocol):
     def __getitem__(self, name: str, /) -> DataFrame: ...
 
 
+@runtime_checkable
+class IndexedCatalogue(Catalogue, Protocol):
+    """A catalogue that can fetch a few keys for less than a full scan, as a database can."""
+
+    def narrowed(self, name: str, keys: DataFrame) -> DataFrame:
+        """At least those rows of a table that match the one-column ``keys``."""
+
+
 def require_tracked(sources: Iterable[str]) -> tuple[str, ...]:
     """Return the distinct table names, refusing any whose edits are not tracked."""
     names = tuple(dict.fromkeys(sources))

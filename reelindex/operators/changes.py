@@ -24,6 +24,7 @@ from reelindex.model import (
 )
 from reelindex.operators.frames import union_all
 from reelindex.operators.ordering import SlicedWindow
+from reelindex.operators.selection import rows_with_keys
 from reelindex.operators.skew import skew_join
 
 
@@ -62,8 +63,7 @@ def films_touched_by(catalogue: Catalogue, changes: DataFrame, source: str) -> D
     if source == ROOT:
         return changed_keys(changes, ROOT).where("id IS NOT NULL")
     link = LINKS[source]
-    children = changed_keys(changes, source, link.child_key)
-    links = catalogue[link.table].join(children, link.child_key, "left_semi")
+    links = rows_with_keys(catalogue, link.table, changed_keys(changes, source, link.child_key))
     return links.selectExpr("filmwork_id AS id").where("id IS NOT NULL")
 
 

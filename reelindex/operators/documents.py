@@ -12,7 +12,9 @@ from reelindex.functions.arrays import lower_each, null_if_empty
 from reelindex.functions.documents import known_rating, lower_names, names_of, person_pair
 from reelindex.model import LINKS, NAME_FIELDS, PEOPLE_FIELDS, ROLES, ROOT, Catalogue, Marks
 from reelindex.operators.changes import affected_ids, changed_rows
+from reelindex.operators.selection import fits_broadcast, rows_with_keys
 from reelindex.operators.skew import skew_join
+from reelindex.workspace import stored
 
 FILM_COLUMNS = ("title", "description", "rating")
 
@@ -21,15 +23,18 @@ def restrict(catalogue: Catalogue, ids: DataFrame) -> Catalogue:
     """The catalogue cut down to the films with these ids, each with all its links.
 
     Spark does not carry a filter on the films into the aggregated side of an outer join, so the
-    link tables are restricted here too.
+    link tables are restricted here too. For a few films, so are the people: they would otherwise
+    all be shuffled to meet a handful of credits.
     """
-    link_ids = ids.selectExpr("id AS filmwork_id")
-    links = {
-        link.table: skew_join(catalogue[link.table], link_ids, "filmwork_id", "left_semi")
-        for link in LINKS.values()
-    }
-    lookups = {name: catalogue[name] for name in (*LINKS, "career")}
-    return {ROOT: skew_join(catalogue[ROOT], ids, "id", "left_semi"), **links, **lookups}
+    tables = {name: catalogue[name] for name in (*LINKS, "career")}
+    tables[ROOT] = rows_with_keys(catalogue, ROOT, ids)
+    for link in LINKS.values():
+        tables[link.table] = rows_with_keys(catalogue, link.table, ids.toDF("filmwork_id"))
+    if not fits_broadcast(tables["person"]) and fits_broadcast(ids):
+        credits = tables["persons_filmworks"] = stored(tables["persons_filmworks"])
+        credited = credits.selectExpr("person_id AS id").distinct()
+        tables["person"] = rows_with_keys(catalogue, "person", credited)
+    return tables
 
 
 def _genres(catalogue: Catalogue) -> DataFrame:
@@ -58,7 +63,11 @@ def role_links(catalogue: Catalogue) -> DataFrame:
 
 
 def listed_credits(catalogue: Catalogue) -> DataFrame:
-    """`role_links` to people who exist, with their ``full_name``."""
+    """`role_links` to people who exist, with their ``full_name``.
+
+    One placeholder person can hold a large share of all credits. Nothing before or after this
+    join groups by person, so adaptive execution is free to split that key.
+    """
     return role_links(catalogue).join(_people(catalogue), "person_id")
 
 

@@ -1,4 +1,4 @@
-"""More-like-this links between documents, and between terms."""
+"""More-like-this links between documents."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

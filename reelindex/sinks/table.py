@@ -137,6 +137,8 @@ class Table:
 
     def _manifest(self) -> _Manifest:
         version, entry = self._journal.latest()
+        if entry.get("schema") and entry["key"] != self.key:
+            raise ValueError(f"{self.path} is keyed by {entry['key']}, not by {self.key}")
         segments = tuple(_Segment(**segment) for segment in entry.get("segments", ()))
         return _Manifest(version, entry.get("schema"), segments, entry.get("batch"))
 
@@ -147,7 +149,7 @@ class Table:
         return manifest
 
     def _commit(self, manifest: _Manifest) -> int:
-        self._journal.commit(manifest.version, asdict(manifest))
+        self._journal.commit(manifest.version, {**asdict(manifest), "key": self.key})
         return manifest.version
 
     def _begin(self, rows: DataFrame, batch: str | None) -> _Manifest:
@@ -157,11 +159,10 @@ class Table:
             raise ValueError(f"{self.path} holds ({manifest.schema}), not ({schema})")
         return _Manifest(manifest.version + 1, schema, manifest.segments, batch or manifest.batch)
 
-    def _write(self, rows: DataFrame, version: int) -> str:
+    def _write(self, rows: DataFrame, version: int, stamp: bool = True) -> str:
         folder = new_data_folder(version)
-        if VERSION not in rows.columns:
-            rows = rows.selectExpr("*", f"{version}L AS {VERSION}")
-        rows.write.parquet(f"{self.path}/{folder}")
+        stamped = rows.selectExpr("*", f"{version}L AS {VERSION}") if stamp else rows
+        stamped.write.parquet(f"{self.path}/{folder}")
         return folder
 
     def _add(self, manifest: _Manifest, segment: _Segment) -> int:
@@ -209,9 +210,10 @@ class Table:
         """Merge the segments from ``first`` on. Rows keep the version that wrote them."""
         version = manifest.version + 1
         kept, folded = manifest.segments[:first], manifest.segments[first:]
-        rows, keys = self._write(self._live_rows(manifest.schema, folded), version), None
+        rows = self._write(self._live_rows(manifest.schema, folded), version, stamp=False)
+        keys = None
         if kept and any(segment.replaces for segment in folded):
             replaced = self._replaced_keys(manifest.schema, folded).groupBy(*self.key)
-            keys = self._write(replaced.agg(F.max(VERSION).alias(VERSION)), version)
+            keys = self._write(replaced.agg(F.max(VERSION).alias(VERSION)), version, stamp=False)
         segments = (*kept, _Segment(folded[-1].version, rows, keys))
         self._commit(replace(manifest, version=version, segments=segments))

@@ -1,6 +1,7 @@
 """The properties of the physical plans that the jobs rely on at scale."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,10 +13,12 @@ from reelindex.operators.postings import exact_postings, positional_postings
 from reelindex.operators.responses import response_items
 from reelindex.operators.skew import skew_join
 from reelindex.operators.validation import screen, usable
+from reelindex.plans.sync import Scan, find_pending
 from reelindex.queries.changes import scan_changes
 from reelindex.queries.documents import changed_documents
 from reelindex.queries.search import top_rated_by_genre
 from reelindex.queries.text import declared_analyzer
+from reelindex.sources.parquet import ParquetTables
 from tests.compare import assert_same_rows, plan_of
 from tests.conftest import LARGE_DATA_SETTINGS
 
@@ -48,6 +51,16 @@ def test_documents_need_neither_python_nor_a_cross_join(spark, sample_dir):
     assert not any(word in plan for word in ("Python", "Cartesian", "NestedLoop"))
 
 
+def test_small_sync_filters_every_large_table_before_any_shuffle(spark, sample_dir, configure):
+    tables = ParquetTables(spark, sample_dir)
+    configure({"spark.sql.autoBroadcastJoinThreshold": tables.size("person") // 4})
+    pending = find_pending(tables, {"filmwork": datetime(2024, 6, 28)}, Scan(["filmwork"]))
+    assert plan_of(pending.documents).count("BroadcastHashJoin LeftSemi") == 3
+    assert "SortMergeJoin LeftSemi" not in plan_of(pending.documents)
+    assert not pending.ids.isEmpty()
+    assert_same_rows(pending.documents, film_documents(tables).join(pending.ids, "id"))
+
+
 def test_postings_need_no_shuffle_and_tokenize_once(spark, catalogue):
     movies, analyzer = catalogue["movies"], declared_analyzer(spark, catalogue.folder)
     plan = plan_of(positional_postings(movies, analyzer).where("freq > 1"))

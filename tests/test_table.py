@@ -67,6 +67,12 @@ def test_rows_of_another_shape_are_refused(spark, target):
         target.upsert(rows(spark, "a"))
 
 
+def test_table_cannot_be_opened_with_another_key(spark, target):
+    target.append(rows(spark, "a"))
+    with pytest.raises(ValueError, match="keyed by"):
+        Table(spark, target.path, key=["value"]).read()
+
+
 def test_last_stream_batch_is_remembered_across_other_writes(spark, target):
     target.append(rows(spark, "a"), batch="stream/7")
     target.upsert(rows(spark, "b"))
