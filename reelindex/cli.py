@@ -57,6 +57,7 @@ _OPTIONS = {
     "index": {"required": True, "help": "folder of the offline search index"},
     "texts": {"required": True, "nargs": "+", "help": "what to search for"},
     "state-files": {"required": True, "help": "folder of the TABLE_state.json files"},
+    "conf": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "a Spark setting"},
 }
 _SOURCE = "source db-schema db-readers"
 _SCAN = "state tables overlap"
@@ -197,7 +198,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, (run, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for option in options.split():
+        for option in [*options.split(), "conf"]:
             command.add_argument(f"--{option}", **_OPTIONS[option])
     return parser
 
@@ -206,6 +207,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("reelindex").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session()
+    settings = dict(setting.split("=", 1) for setting in args.conf)
+    spark = SparkSession.getActiveSession() or build_session(settings)
     with scratch_scope(spark):
         args.run(spark, args)

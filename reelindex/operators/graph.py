@@ -119,7 +119,7 @@ def page_rank(
             scores = (
                 scores.selectExpr("node", "score / degree AS share", every_chunk)
                 .join(lists, ["node", "chunk"])
-                .selectExpr("inline(neighbours) AS (node, degree)", "share")
+                .selectExpr("inline_outer(neighbours) AS (node, degree)", "share")
                 .groupBy("node", "degree")
                 .agg(F.expr(f"double(1 - {damping}) + {damping}D * sum(share) AS score"))
             )
