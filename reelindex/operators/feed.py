@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelindex.functions import literals
 from reelindex.functions.times import floor_time, micros_between
-from reelindex.model import ROOT, TRACKED, Catalogue
+from reelindex.model import RECORD, ROOT, TRACKED, Catalogue
 from reelindex.operators.frames import union_all
 from reelindex.operators.ordering import SlicedWindow
 
@@ -29,14 +29,14 @@ def dated_notices(feed: DataFrame, sources: Sequence[str] = TRACKED) -> DataFram
 
 def distinct_edits(feed: DataFrame, sources: Sequence[str] = TRACKED) -> DataFrame:
     """``(source, id, updated_at)``, once however often it was announced. Works on streams too."""
-    return dated_notices(feed, sources).select("source", "id", "updated_at").dropDuplicates()
+    return dated_notices(feed, sources).select(*RECORD, "updated_at").dropDuplicates()
 
 
 def late_edits(feed: DataFrame) -> DataFrame:
     """The edits that arrived after a newer edit of their table, and how far behind they were."""
     arrivals = (
         dated_notices(feed)
-        .groupBy("source", "id", "updated_at")
+        .groupBy(*RECORD, "updated_at")
         .agg(F.expr("min(received_at) AS received_at"))
     )
     # Simultaneous arrivals are taken oldest edit first, so that none makes another late.
@@ -50,7 +50,7 @@ def late_edits(feed: DataFrame) -> DataFrame:
 def gaps_between(feed: DataFrame, catalogue: Catalogue, feed_start: datetime) -> DataFrame:
     """The records on which the feed and the tables disagree: deleted, unannounced or ahead."""
     notices = tracked_notices(feed)
-    announced = notices.groupBy("source", "id").agg(F.expr("max(updated_at) AS feed_time"))
+    announced = notices.groupBy(*RECORD).agg(F.expr("max(updated_at) AS feed_time"))
     stored = union_all(
         catalogue[source].selectExpr(
             f"'{source}' AS source", "id", "updated_at AS table_time", "true AS present"
@@ -63,7 +63,7 @@ def gaps_between(feed: DataFrame, catalogue: Catalogue, feed_start: datetime) ->
         WHEN feed_time IS NOT NULL AND (table_time IS NULL OR table_time < feed_time) THEN 'ahead'
         END"""
     return (
-        stored.join(announced, ["source", "id"], "full")
+        stored.join(announced, RECORD, "full")
         .selectExpr("source", "id", f"{gap} AS gap", "feed_time", "table_time")
         .where("gap IS NOT NULL")
     )
@@ -121,28 +121,42 @@ def unconfirmed(notices: DataFrame, items: DataFrame, deadline: timedelta) -> Da
     )
 
 
+def _unite_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
+    """Unite the spans of each record and ``day`` that overlap or are at most ``gap`` apart."""
+    frame = "PARTITION BY source, id, day ORDER BY first_edit ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    quiet_from = f"max(last_edit) OVER ({frame} 1 PRECEDING) + {literals.interval(gap)}"
+    burst = "count_if(is_new) OVER (PARTITION BY source, id, day ORDER BY first_edit)"
+    return (
+        spans.selectExpr("*", f"first_edit > {quiet_from} AS is_new")
+        .selectExpr("*", f"{burst} AS burst")
+        .groupBy(*RECORD, "day", "burst")
+        .agg(
+            F.expr("min(first_edit) AS first_edit"),
+            F.expr("max(last_edit) AS last_edit"),
+            F.expr("sum(edits) AS edits"),
+        )
+        .drop("burst")
+    )
+
+
 def merge_bursts(bursts: DataFrame, edits: DataFrame, gap: timedelta) -> DataFrame:
     """Add new, distinct edits to bursts, uniting those that are now at most ``gap`` apart.
 
-    The edits are first reduced to one span per clock slot of length ``gap``. The window then sees
-    at most two rows of a record per slot, however often the record was edited.
+    No window sees all of a much-edited record. Its edits are first reduced to one span per clock
+    slot of length ``gap``, and spans are united day by day. Only those that come near a midnight,
+    at most two a day, then meet across days.
     """
-    spans = edits.groupBy("source", "id", F.expr(f"{floor_time('updated_at', gap)} AS slot")).agg(
+    spans = edits.groupBy(*RECORD, F.expr(f"{floor_time('updated_at', gap)} AS slot")).agg(
         F.expr("min(updated_at) AS first_edit"),
         F.expr("max(updated_at) AS last_edit"),
         F.expr("count(*) AS edits"),
     )
-    record = "PARTITION BY source, id ORDER BY first_edit ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    quiet_from = f"max(last_edit) OVER ({record} 1 PRECEDING) + {literals.interval(gap)}"
-    return (
+    daily = (
         bursts.unionByName(spans.drop("slot"))
-        .selectExpr("*", f"first_edit > {quiet_from} AS is_new")
-        .selectExpr("*", f"count_if(is_new) OVER ({record} CURRENT ROW) AS burst")
-        .groupBy("source", "id", "burst")
-        .agg(
-            F.expr("min(first_edit) AS first_edit"),
-            F.expr("max(last_edit) AS last_edit"),
-            F.expr("sum(edits) AS edits"),
-        )
-        .drop("burst")
+        .selectExpr("*", "explode(sequence(date(first_edit), date(last_edit))) AS day")
+        .withColumn("edits", F.expr("if(day = date(first_edit), edits, 0)"))
     )
+    margin = literals.interval(gap)
+    own_day = f"if(date(first_edit - {margin}) = date(last_edit + {margin}), day, NULL)"
+    united = _unite_spans(daily, gap).withColumn("day", F.expr(own_day))
+    return _unite_spans(united, gap).drop("day")

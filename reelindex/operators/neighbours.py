@@ -21,6 +21,9 @@ from reelindex.operators.skew import skew_join, top_per_group
 # By band length, the chance partners per vector and band at which one more hash becomes cheaper
 # than comparing them.
 _CHANCE_PARTNERS = {1: 0.25, 2: 16, 3: math.inf}
+
+# Chance pairs per band that cost next to nothing, which keeps small collections at one hash.
+_FREE_PAIRS = 2000
 _MIN_BANDS = 24
 
 # Features multiplied at a time, which bounds the memory of a tile with very long vectors.
@@ -62,7 +65,11 @@ class NeighbourSearch:
         size, chance = masses.selectExpr(
             "coalesce(sum(mass), 0)", "coalesce(sum(mass * mass) / pow(sum(mass), 2), 0)"
         ).first()
-        length = next(n for n, limit in _CHANCE_PARTNERS.items() if size * chance**n <= limit)
+        length = next(
+            hashes
+            for hashes, partners in _CHANCE_PARTNERS.items()
+            if size * size * chance**hashes <= size * partners + _FREE_PAIRS
+        )
         agreement = self.threshold ** (2 * length)
         return max(_MIN_BANDS, math.ceil(math.log(1 - self.recall, 1 - agreement))), length
 

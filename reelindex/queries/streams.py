@@ -108,7 +108,7 @@ def stream_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     replay, counts = Replay(tables), new_table(spark, "keyword-counts", KEYWORD)
     current = new_table(spark, "current-keywords")
     replay.run(count_keywords(replay.stream("incoming_docs"), tables["movies"], current, counts))
-    return counts.read().where("docs > 0")
+    return counts.read()
 
 
 def stream_bulk_failures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,8 +46,7 @@ def count_keywords(
     """Keep the number of documents per genre and person in ``counts``, keyed by `KEYWORD`.
 
     On the first start both tables are filled from ``documents``. ``current`` holds the keywords
-    of each document's winning version, which a newer version takes back. A count that falls to
-    zero stays as a row with ``docs`` 0, so that readers of the latest changes see it go.
+    of each document's winning version, which a newer version takes back.
     """
     version = f"{keywords(FILTER_FIELDS)} AS keywords"
     if not current.exists():
@@ -69,9 +68,10 @@ def count_keywords(
         if not counts.has_batch(batch):
             signed = newer.selectExpr("stack(2, 1L, keywords, -1L, old_keywords) AS (docs, list)")
             steps = signed.selectExpr("inline(list)", "docs")
-            before = counts.lookup(steps.select(*KEYWORD).distinct())
+            touched = steps.select(*KEYWORD).distinct()
+            before = counts.lookup(touched)
             totals = before.union(steps).groupBy(*KEYWORD).agg(F.expr("sum(docs) AS docs"))
-            counts.upsert(totals, batch=batch)
+            counts.upsert(totals.where("docs > 0"), replacing=touched, batch=batch)
         current.upsert(newer.select("id", "sent", "keywords"))
 
     arriving = usable(screen(messages)).selectExpr("id", "sent_at", "message_id", version)

@@ -1,17 +1,19 @@
 """Restarts and replays of the streaming jobs."""
 
 import json
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reelindex.model import RECORD
 from reelindex.queries import streams
 from reelindex.sinks.table import Table
 from reelindex.sources.parquet import ParquetTables, arriving_files
 from reelindex.streaming.batches import run_available, start_available
 from reelindex.streaming.messages import ingest_stream
-from reelindex.streaming.notices import sync_from_notices
+from reelindex.streaming.notices import debounce_edits, sync_from_notices
 from reelindex.streaming.replay import Replay
 from tests.compare import assert_same_rows, ids_of, rows_of
 from tests.tables import SMALL_CATALOGUE, day, write_tables
@@ -104,6 +106,22 @@ def test_late_old_message_is_counted_but_replaces_nothing(spark, deliver, target
     assert target.read().select("title", "message_id", "accepted").collect() == [("new", 1, 3)]
 
 
+def test_late_edits_join_and_fall_inside_a_burst_of_several_days(spark, deliver, tmp_path):
+    def edit(minutes: int) -> tuple:
+        return minutes, "filmwork", "f", day(1) + timedelta(minutes=minutes), day(9)
+
+    bursts = Table(spark, tmp_path / "bursts", RECORD)
+    job = debounce_edits(arriving_files(spark, "change_feed", str(tmp_path / "inbox")), bursts)
+    on_time = [minutes for minutes in range(600, 5001, 10) if minutes != 3600]
+    for arrivals in (on_time, [3600, 2005, 2005, 610, 5011]):
+        deliver("change_feed", *map(edit, arrivals))
+        run_available(job, str(tmp_path / "checkpoint"))
+    assert sorted(bursts.read().drop(*RECORD).collect()) == [
+        (edit(600)[3], edit(5000)[3], len(on_time) + 2),
+        (edit(5011)[3], edit(5011)[3], 1),
+    ]
+
+
 def test_first_batch_of_a_new_stream_is_not_taken_for_a_replay(spark, deliver, target, tmp_path):
     deliver("incoming_docs", (1, day(1), json.dumps({"id": "f"})))
     messages = arriving_files(spark, "incoming_docs", str(tmp_path / "inbox"))
