@@ -1,0 +1,83 @@
+"""Locality-sensitive buckets for sparse vectors that are compared by cosine.
+
+Vectors share a bucket if they agree on a band of weighted min-hashes (Moulton and Jiang,
+"Maximally consistent sampling and the Jaccard index of probability distributions", 2018). Bands
+get longer as the collection grows, so that a vector meets few others by chance.
+"""
+
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# By band length, the chance partners per vector and band at which one more hash becomes cheaper
+# than comparing them.
+_CHANCE_PARTNERS = {1: 0.25, 2: 16, 3: math.inf}
+
+# Chance pairs per band that cost next to nothing, which keeps small collections at one hash.
+_FREE_PAIRS = 2000
+_MIN_BANDS = 24
+
+
+def _mix(values: np.ndarray) -> np.ndarray:
+    """A 64-bit hash; the constants are those of the SplitMix64 generator."""
+    values = values + np.uint64(0x9E3779B97F4A7C15)
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
+
+
+def _band_hashes(features: pa.Array, weights: pa.Array, bands: int, length: int) -> pa.Array:
+    """Each vector's bucket in every band.
+
+    A min-hash is the feature that wins a race: all vectors give a feature the same random
+    distance, and it runs at the square of its weight.
+    """
+    sizes = features.value_lengths().to_numpy()
+    starts = np.cumsum(sizes) - sizes
+    names = _mix(features.flatten().to_numpy().view(np.uint64))
+    speeds = weights.flatten().to_numpy() ** 2
+    buckets = np.zeros((len(sizes), bands), np.uint64)
+    for race in range(bands * length):
+        draws = _mix(names + np.uint64(race))
+        times = -np.log(((draws >> np.uint64(12)) + 0.5) / 2**52) / speeds
+        has_won = times == np.repeat(np.minimum.reduceat(times, starts), sizes)
+        winners = np.maximum.reduceat(draws * has_won, starts)
+        buckets[:, race % bands] = _mix(buckets[:, race % bands] ^ winners)
+    offsets = pa.array(np.arange(len(sizes) + 1) * bands, pa.int32())
+    return pa.ListArray.from_arrays(offsets, buckets.ravel().view(np.int64))
+
+
+def _band_length(vectors: DataFrame) -> int:
+    """The hashes per band, from the number of vectors and how often two random ones hash alike."""
+    entries = vectors.selectExpr("inline(arrays_zip(features, weights))")
+    masses = entries.groupBy("features").agg(F.expr("sum(weights * weights) AS mass"))
+    size, chance = masses.selectExpr(
+        "coalesce(sum(mass), 0)", "coalesce(sum(mass * mass) / pow(sum(mass), 2), 0)"
+    ).first()
+    return next(
+        length
+        for length, partners in _CHANCE_PARTNERS.items()
+        if size * size * chance**length <= size * partners + _FREE_PAIRS
+    )
+
+
+def hash_buckets(vectors: DataFrame, threshold: float, recall: float = 0.9) -> DataFrame:
+    """``(node, bucket)`` for vectors ``(node, features, weights)`` with positive weights.
+
+    ``recall`` is about the chance that two vectors with a cosine right at ``threshold`` share a
+    bucket; closer ones do so more surely.
+    """
+    if not (0 < threshold < 1 and 0 < recall < 1):
+        raise ValueError("threshold and recall must lie between 0 and 1")
+    length = _band_length(vectors)
+    agreement = threshold ** (2 * length)
+    bands = max(_MIN_BANDS, math.ceil(math.log(1 - recall, 1 - agreement)))
+
+    def hashes(features: pa.Array, weights: pa.Array) -> pa.Array:
+        return _band_hashes(features, weights, bands, length)
+
+    buckets = F.arrow_udf(hashes, "array<bigint>")("features", "weights")
+    return vectors.select("node", F.explode(buckets).alias("bucket"))

@@ -1,13 +1,9 @@
-"""Nearest neighbours of sparse vectors by cosine, with locality-sensitive hashing.
+"""Exact nearest neighbours of sparse vectors within buckets of any size.
 
-Vectors meet only if they agree on a band of weighted min-hashes (Moulton and Jiang, "Maximally
-consistent sampling and the Jaccard index of probability distributions", 2018). Bands get longer as
-the collection grows, so that chance meetings per vector stay about constant. Within a bucket the
-search is exact and nobody is left out: a crowded bucket is cut into tiles, each tile is one matrix
-product, and only each vector's best matches leave it.
+Nobody is left out of a crowded bucket. It is cut into tiles that spread over the cluster, each
+tile is one matrix product, and only each vector's best matches leave it.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -18,65 +14,27 @@ from pyspark.sql import functions as F
 
 from reelindex.operators.skew import skew_join, top_per_group
 
-# By band length, the chance partners per vector and band at which one more hash becomes cheaper
-# than comparing them.
-_CHANCE_PARTNERS = {1: 0.25, 2: 16, 3: math.inf}
-
-# Chance pairs per band that cost next to nothing, which keeps small collections at one hash.
-_FREE_PAIRS = 2000
-_MIN_BANDS = 24
-
 # Features multiplied at a time, which bounds the memory of a tile with very long vectors.
 _FEATURE_STRIDE = 4096
 
 
 @dataclass(frozen=True)
 class NeighbourSearch:
-    """Finds each vector's ``top`` neighbours with a dot product of at least ``threshold``.
-
-    ``recall`` is about the chance of finding a pair right at the threshold; closer pairs are
-    found more surely. Vectors have positive weights and a length of at most 1.
-    """
+    """Finds each vector's ``top`` neighbours with a dot product of at least ``threshold``."""
 
     top: int
-    threshold: float
-    recall: float = 0.9
+    threshold: float = -1.0
     tile_size: int = 512
 
-    def __post_init__(self) -> None:
-        if not (0 < self.threshold < 1 and 0 < self.recall < 1):
-            raise ValueError("threshold and recall must lie between 0 and 1")
+    def run(self, vectors: DataFrame, buckets: DataFrame) -> DataFrame:
+        """``(node, other, dot, rank)``, among the vectors that ``buckets`` puts together.
 
-    def run(self, vectors: DataFrame) -> DataFrame:
-        """``(node, other, dot)`` for each vector's neighbours.
-
-        Vectors are ``(node string, features array<bigint>, weights array<double>)``. They are
-        read several times, so they should be checkpointed.
+        Vectors are ``(node string, features array<bigint>, weights array<double>)``.
         """
-        tiles = self._tiles(vectors, self._buckets(vectors))
+        tiles = self._tiles(vectors, buckets)
         matches = tiles.mapInArrow(self._search_tiles, "node string, other string, dot double")
         distinct = matches.groupBy("node", "other").agg(F.expr("max(dot) AS dot"))
-        return top_per_group(distinct, ["node"], ["dot DESC", "other"], self.top).drop("rank")
-
-    def _band_shape(self, vectors: DataFrame) -> tuple[int, int]:
-        """The number of bands and their length, from how often two random vectors hash alike."""
-        entries = vectors.selectExpr("inline(arrays_zip(features, weights))")
-        masses = entries.groupBy("features").agg(F.expr("sum(weights * weights) AS mass"))
-        size, chance = masses.selectExpr(
-            "coalesce(sum(mass), 0)", "coalesce(sum(mass * mass) / pow(sum(mass), 2), 0)"
-        ).first()
-        length = next(
-            hashes
-            for hashes, partners in _CHANCE_PARTNERS.items()
-            if size * size * chance**hashes <= size * partners + _FREE_PAIRS
-        )
-        agreement = self.threshold ** (2 * length)
-        return max(_MIN_BANDS, math.ceil(math.log(1 - self.recall, 1 - agreement))), length
-
-    def _buckets(self, vectors: DataFrame) -> DataFrame:
-        bands, length = self._band_shape(vectors)
-        hashes = F.arrow_udf(lambda f, w: _band_hashes(f, w, bands, length), "array<bigint>")
-        return vectors.select("node", F.explode(hashes("features", "weights")).alias("bucket"))
+        return top_per_group(distinct, ["node"], ["dot DESC", "other"], self.top)
 
     def _tiles(self, vectors: DataFrame, buckets: DataFrame) -> DataFrame:
         """One row of ``members`` per tile: one block of a bucket, or two different blocks."""
@@ -116,7 +74,7 @@ class NeighbourSearch:
         """Each member's best matches, from the tile's (member, feature, weight) entries."""
         first = owners[0]
         dots = _dot_products(owners - first, features, weights)
-        np.fill_diagonal(dots, 0)
+        np.fill_diagonal(dots, -np.inf)
         rows = np.flatnonzero(dots.max(axis=1) >= self.threshold)
         keep = min(self.top, len(dots))
         columns = np.argpartition(-dots[rows], keep - 1, axis=1)[:, :keep].ravel()
@@ -125,35 +83,6 @@ class NeighbourSearch:
         return first + rows[close], first + columns[close], dots[rows, columns][close]
 
 
-def _mix(values: np.ndarray) -> np.ndarray:
-    """A 64-bit hash; the constants are those of the SplitMix64 generator."""
-    values = values + np.uint64(0x9E3779B97F4A7C15)
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
-
-
-def _band_hashes(features: pa.Array, weights: pa.Array, bands: int, length: int) -> pa.Array:
-    """Each vector's bucket in every band.
-
-    A min-hash is the feature that wins a race: all vectors give a feature the same random
-    distance, and it runs at the square of its weight.
-    """
-    sizes = features.value_lengths().to_numpy()
-    starts = np.cumsum(sizes) - sizes
-    names = _mix(features.flatten().to_numpy().view(np.uint64))
-    speeds = weights.flatten().to_numpy() ** 2
-    buckets = np.zeros((len(sizes), bands), np.uint64)
-    for race in range(bands * length):
-        draws = _mix(names + np.uint64(race))
-        times = -np.log(((draws >> np.uint64(12)) + 0.5) / 2**52) / speeds
-        has_won = times == np.repeat(np.minimum.reduceat(times, starts), sizes)
-        winners = np.maximum.reduceat(draws * has_won, starts)
-        buckets[:, race % bands] = _mix(buckets[:, race % bands] ^ winners)
-    offsets = pa.array(np.arange(len(sizes) + 1) * bands, pa.int32())
-    return pa.ListArray.from_arrays(offsets, buckets.ravel().view(np.int64))
-
-
 def _dot_products(rows: np.ndarray, features: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The products of different rows of a sparse matrix, over the features that rows share."""
     _, columns, counts = np.unique(features, return_inverse=True, return_counts=True)

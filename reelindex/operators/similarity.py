@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelindex.functions.arrays import let, map_runs
 from reelindex.functions.text import Analyzer
 from reelindex.operators.analysis import text_fields
+from reelindex.operators.minhash import hash_buckets
 from reelindex.operators.neighbours import NeighbourSearch
 from reelindex.operators.postings import analyzed
 from reelindex.operators.skew import skew_join, top_per_group
@@ -65,7 +66,8 @@ def similar_documents(
         "entries.feature AS features",
         "transform(entries, entry -> entry.weight / norm) AS weights",
     )
-    to_others = NeighbourSearch(top, threshold - _TOLERANCE).run(leaders)
+    search = NeighbourSearch(top, threshold - _TOLERANCE)
+    to_others = search.run(leaders, hash_buckets(leaders, threshold)).drop("rank")
     to_itself = leaders.selectExpr(
         "node", "node", "aggregate(weights, 0D, (total, weight) -> total + weight * weight)"
     )

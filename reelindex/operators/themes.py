@@ -7,7 +7,6 @@ the correlations between the commonest terms, so the model's size is set by a pa
 not grow with the documents.
 """
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,11 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelindex.functions import literals
+from reelindex.operators.neighbours import NeighbourSearch
 from reelindex.workspace import checkpointed
 
-# Terms compared with all candidates at a time, which bounds a task's memory.
-_TERMS_PER_PRODUCT = 256
-
 
 def _varimax(loadings: np.ndarray, iterations: int = 200) -> np.ndarray:
     """Rotate the columns so that each has a few large entries, and make those positive."""
@@ -35,12 +32,6 @@ def _varimax(loadings: np.ndarray, iterations: int = 200) -> np.ndarray:
     return rotated * np.where((rotated**3).sum(axis=0) < 0, -1, 1)
 
 
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    """Lists of equal length as the rows of a matrix, scaled to length 1."""
-    rows = pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
-
-
 @dataclass(frozen=True)
 class Themes:
     """How strongly each of the commonest ``terms`` (rows) stands for each theme (columns)."""
@@ -106,55 +97,32 @@ def tag_with_themes(texts: DataFrame, count: int = 24) -> DataFrame:
 
 
 def like_terms(
-    texts: DataFrame,
-    top: int = 5,
-    min_docs: int = 5,
-    dimensions: int = 32,
-    dictionary_size: int = 50_000,
+    texts: DataFrame, top: int = 5, min_docs: int = 5, count: int = 32, main_themes: int = 3
 ) -> DataFrame:
     """``(term, rank, related_term, similarity)``: the terms used in the most similar themes.
 
-    Every term with ``min_docs`` documents gets a vector, the sum of its documents' theme scores.
-    Suggestions come from a dictionary of the commonest ``dictionary_size`` of them, which is
-    broadcast; widening a search to a term that hardly any document has would find nothing.
+    Every term with ``min_docs`` documents gets a vector, the sum of its documents' scores for
+    ``count`` themes. Terms that share one of their ``main_themes`` are ranked by cosine.
     """
     texts = _distinct_terms(texts)
-    themes = Themes.learn(texts, dimensions)
+    themes = Themes.learn(texts, count)
     sums = ", ".join(f"sum(scores[{theme}])" for theme in range(themes.loadings.shape[1]))
     vectors = checkpointed(
         texts.select("terms", themes.scores("terms").alias("scores"))
-        .selectExpr("explode(terms) AS term", "scores")
-        .groupBy("term")
-        .agg(F.expr("count(scores) AS docs"), F.expr(f"array({sums}) AS vector"))
-        .where(f"docs >= {max(min_docs, 1)}")
+        .selectExpr("explode(terms) AS node", "scores")
+        .groupBy("node")
+        .agg(F.expr("count(*) AS docs"), F.expr(f"array({sums}) AS totals"))
+        .selectExpr("*", "sqrt(aggregate(totals, 0D, (sum, total) -> sum + total * total)) AS norm")
+        .where(f"docs >= {min_docs} AND norm > 0")
+        .selectExpr(
+            "node",
+            "sequence(1L, size(totals)) AS features",
+            "transform(totals, total -> total / norm) AS weights",
+        )
     )
-    commonest = vectors.orderBy(F.desc("docs"), "term").limit(dictionary_size).toArrow()
-    schema = "term string, rank int, related_term string, similarity double"
-    keep = min(top, commonest.num_rows - 1)
-    if keep < 1:
-        return texts.sparkSession.createDataFrame([], schema)
-    dictionary = texts.sparkSession.sparkContext.broadcast(
-        (commonest["term"].combine_chunks(), _matrix(commonest["vector"]))
+    strongest = f"slice(sort_array(arrays_zip(weights, features), false), 1, {main_themes})"
+    buckets = vectors.selectExpr("node", f"explode({strongest}.features) AS bucket")
+    neighbours = NeighbourSearch(top).run(vectors, buckets)
+    return neighbours.selectExpr(
+        "node AS term", "rank", "other AS related_term", "least(dot, 1D) AS similarity"
     )
-
-    def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, matrix = dictionary.value
-        for batch in batches:
-            for part in pa.table(batch).to_batches(_TERMS_PER_PRODUCT):
-                cosines = _matrix(part["vector"]) @ matrix.T
-                own = pc.index_in(part["term"], words).fill_null(-1).to_numpy()
-                cosines[own >= 0, own[own >= 0]] = -np.inf
-                best = np.argpartition(-cosines, keep - 1, axis=1)[:, :keep]
-                order = np.lexsort((best, -np.take_along_axis(cosines, best, axis=1)), axis=1)
-                rows = np.repeat(np.arange(part.num_rows), keep)
-                columns = np.take_along_axis(best, order, axis=1).ravel()
-                yield pa.record_batch(
-                    {
-                        "term": part["term"].take(rows),
-                        "rank": np.tile(np.arange(1, keep + 1, dtype=np.int32), part.num_rows),
-                        "related_term": words.take(columns),
-                        "similarity": cosines[rows, columns].clip(-1, 1),
-                    }
-                )
-
-    return vectors.mapInArrow(look_up, schema)

@@ -8,14 +8,9 @@ from reelindex.session import build_session
 from reelindex.sinks.marks import MarkStore
 from reelindex.sinks.table import Table
 from reelindex.sources.parquet import ParquetTables
+from tests.settings import LARGE_DATA_SETTINGS
 from tests.tables import SMALL_CATALOGUE, random_tables, write_tables
 
-# Without broadcasts and merged partitions, a few rows take the paths that large tables would.
-LARGE_DATA_SETTINGS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

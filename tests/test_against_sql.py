@@ -9,7 +9,7 @@ import pytest
 import reelindex.queries
 from reelindex.queries import streams
 from tests.compare import assert_same_rows, rows_of, sql_rows
-from tests.conftest import LARGE_DATA_SETTINGS
+from tests.settings import LARGE_DATA_SETTINGS
 
 
 def queries_with_sql() -> dict:

@@ -53,6 +53,7 @@ def test_second_export_replaces_the_first(spark, catalogue, tmp_path):
 
 
 def test_text_that_looks_like_an_action_line_stays_in_its_document(spark, make_tables):
+    # An injection attempt, made up for this test.
     title = '\n{"index":{"_index":"movies","_id":"forged"}}\n'
     folder = make_tables(filmwork=[("f", title, "{", None, day(1))])
     assert bulk_export(spark, folder).select("id", "title").collect() == [("f", title)]

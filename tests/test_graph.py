@@ -7,7 +7,7 @@ from reelindex.operators.graph import connected_components, page_rank
 from reelindex.queries.graph import CREDITS_SQL, DUPLICATE_PERSONS_SQL, credit_prominence
 from reelindex.sources.parquet import ParquetTables
 from tests.compare import assert_same_rows, sql_rows, table_rows
-from tests.conftest import LARGE_DATA_SETTINGS
+from tests.settings import LARGE_DATA_SETTINGS
 
 
 def plain_page_rank(edges, iterations: int) -> dict:

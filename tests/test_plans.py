@@ -20,15 +20,7 @@ from reelindex.queries.search import top_rated_by_genre
 from reelindex.queries.text import declared_analyzer
 from reelindex.sources.parquet import ParquetTables
 from tests.compare import assert_same_rows, plan_of
-from tests.conftest import LARGE_DATA_SETTINGS
-
-# Spark's thresholds for a skewed partition, scaled down to the size of a test.
-SKEW_SETTINGS = {
-    "spark.sql.shuffle.partitions": "32",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-}
+from tests.settings import LARGE_DATA_SETTINGS, SKEW_SETTINGS
 
 
 @pytest.fixture

@@ -63,8 +63,9 @@ def test_cutting_buckets_into_tiles_loses_no_neighbour(spark):
         [(str(node), [1, 2, 3], row.tolist()) for node, row in enumerate(weights)],
         "node string, features array<bigint>, weights array<double>",
     )
+    buckets = vectors.selectExpr("node", "0 AS bucket")
     whole, tiled = (
-        sorted(NeighbourSearch(3, 0.8, tile_size=size).run(vectors).drop("dot").collect())
+        sorted(NeighbourSearch(3, 0.8, tile_size=size).run(vectors, buckets).drop("dot").collect())
         for size in (1000, 4)
     )
     assert len(whole) == 180 and tiled == whole
