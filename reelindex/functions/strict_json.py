@@ -2,7 +2,7 @@
 
 ``from_json`` forgives too much for validation: it ignores unknown and repeated keys and turns
 values of any type into strings. ``try_parse_json`` keeps types and refuses repeated keys; the
-expressions here close its two remaining gaps.
+expressions here close its remaining gaps.
 """
 
 import uuid
@@ -18,13 +18,27 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _END_MARK = uuid.uuid4().hex
 
 
+def _without_lone_surrogates(text: str) -> str:
+    """Replace each escaped half of a surrogate pair, which UTF-8 cannot hold, by U+FFFD.
+
+    Left to Spark, two keys that differ only in such halves pass the parser and later fail the job.
+    """
+    half = r"\\u[dD][89a-fA-F]\p{XDigit}{2}"
+    pair = r"\\u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
+    pattern = literals.string(rf"\G((?:[^\\]++|{pair}|(?!{half})\\.)*+){half}")
+    replacement = literals.string("$1\N{REPLACEMENT CHARACTER}")
+    suspect = " OR ".join(f"contains(json, {literals.string(s)})" for s in (r"\ud", r"\uD"))
+    return let("json", text, f"if({suspect}, regexp_replace(json, {pattern}, {replacement}), json)")
+
+
 def parse_whole(text: str, data_type: str) -> str:
     """The text as ``data_type``, or null unless it is exactly one JSON value of that shape.
 
     Spark's parser stops after the first value and ignores whatever follows. The text is therefore
     parsed as the first element of a list, whose second element has to be the end mark.
     """
-    parsed = f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))"""
+    whole_characters = _without_lone_surrogates(text)
+    parsed = f"""try_parse_json(concat('[', {whole_characters}, ',"{_END_MARK}"]'))"""
     is_whole = f"try_variant_get(parsed, '$[1]', 'string') = '{_END_MARK}'"
     value = f"try_variant_get(parsed, '$[0]', '{data_type}')"
     return let("parsed", parsed, f"if({is_whole}, {value}, NULL)")

@@ -164,9 +164,9 @@ def undeclared_field_profile(messages: DataFrame) -> DataFrame:
     typed = f"named_struct('path', entry.path, 'type', {json_type('entry.value')})"
     found = with_computed(
         _parsed(messages, "body", PEOPLE_FIELDS),
-        found=f"sort_array(array_distinct(transform({_undeclared_entries()}, entry -> {typed})))",
+        found=f"sort_array(transform({_undeclared_entries()}, entry -> {typed}))",
     )
-    # A path comes once per type it has in a message; only its first entry counts the message.
+    # A path comes once per person that has it; only its first entry counts the message.
     uses = found.selectExpr(
         "sent_at",
         """inline(transform(found, (entry, i) -> named_struct(

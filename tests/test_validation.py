@@ -125,6 +125,14 @@ def test_profile_of_undeclared_fields(spark, messages_dir):
     assert_same_rows(queries.mapping_drift(spark, messages_dir), expected)
 
 
+def test_hostile_bodies_do_not_stop_the_job(spark, make_tables):
+    # Half surrogate pairs and endless nesting, made up for this test.
+    bodies = [r'{"\ud800":1,"\ud801":2}', "[" * 100_000, r'{"title":"\uD800 \\ud800 \ud83c\udfac"}']
+    folder = make_tables(incoming_docs=[(number, None, body) for number, body in enumerate(bodies)])
+    conformed = queries.conform_types(spark, folder).select("message_id", "title")
+    assert conformed.collect() == [(2, "\ufffd \\ud800 🎬")]
+
+
 def loaded_documents(folder) -> list[dict]:
     target = {row["id"]: {**row, "message_id": None} for row in table_rows(folder, "movies")}
     for key, messages in usable_by_id(table_rows(folder, "incoming_docs")).items():
