@@ -23,7 +23,8 @@ def person_pair(key: str, name: str) -> str:
 
 def lower_names(people: str) -> str:
     """Lower-case each person's name and leave the id alone."""
-    return f"transform({people}, person -> {person_pair('person.id', 'lower(person.full_name)')})"
+    lowered = person_pair("person.id", "lower(person.full_name)")
+    return f"transform({people}, person -> if(person IS NULL, NULL, {lowered}))"
 
 
 def names_of(people: str) -> str:

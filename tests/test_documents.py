@@ -1,11 +1,14 @@
 """The document build, on a catalogue small enough to work out by hand."""
 
+import json
+
 import pytest
 from pyspark.sql.types import StructType
 
 from reelindex.model import DOCUMENT_SCHEMA, NAME_FIELDS
 from reelindex.queries.documents import build_documents, build_documents_actor_names
-from tests.compare import rows_of
+from reelindex.queries.fields import document_json
+from tests.compare import assert_same_rows, rows_of, table_rows
 
 ANN, OTHER_ANN = ({"id": key, "full_name": "ann lee"} for key in ("p1", "p3"))
 IVAN = {"id": "p2", "full_name": "иван петров"}
@@ -57,6 +60,11 @@ def test_links_to_a_missing_film_give_no_document(documents):
     assert sorted(documents) == ["f1", "f2", "f3", "f4", "f5", "f6"]
 
 
+def test_json_holds_every_field_in_order(spark, sample_dir):
+    parsed = [json.loads(row.source_line) for row in document_json(spark, sample_dir).collect()]
+    assert_same_rows(parsed, table_rows(sample_dir, "movies"))
+
+
 def test_names_from_actors_fills_all_three_lists(spark, catalogue):
     rows = rows_of(build_documents_actor_names(spark, catalogue.folder))
     older = {row["id"]: row for row in rows}
