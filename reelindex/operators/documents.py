@@ -11,7 +11,7 @@ from reelindex.functions import literals
 from reelindex.functions.arrays import lower_each, null_if_empty
 from reelindex.functions.documents import known_rating, lower_names, names_of, person_pair
 from reelindex.model import LINKS, NAME_FIELDS, PEOPLE_FIELDS, ROLES, ROOT, Catalogue, Marks
-from reelindex.operators.changes import affected_ids, changed_rows
+from reelindex.operators.changes import affected_ids, changed_rows, is_changed
 from reelindex.operators.selection import fits_broadcast, rows_with_keys
 from reelindex.operators.skew import skew_join
 from reelindex.workspace import stored
@@ -160,6 +160,18 @@ def film_documents(catalogue: Catalogue, ids: DataFrame | None = None) -> DataFr
     return to_documents(merged_films(catalogue if ids is None else restrict(catalogue, ids)))
 
 
+def backfill_documents(catalogue: Catalogue, changes: DataFrame) -> DataFrame:
+    """The documents that the ``changes`` of a run without marks affect, which is nearly all.
+
+    All are therefore built, and the few films that nothing reaches are left out afterwards.
+    Following every change to its films would shuffle each link table twice more.
+    """
+    unscanned = stored(catalogue[ROOT].where(f"({is_changed(None)}) IS NOT TRUE").select("id"))
+    reached = affected_ids(restrict(catalogue, unscanned), changes, list(LINKS))
+    unreached = unscanned.join(reached, "id", "left_anti")
+    return film_documents(catalogue).join(unreached, "id", "left_anti")
+
+
 def pending_documents(catalogue: Catalogue, marks: Marks) -> DataFrame:
     """The documents that a sync from these marks would write, as one lazy plan."""
     return film_documents(catalogue, affected_ids(catalogue, changed_rows(catalogue, marks)))

@@ -24,7 +24,7 @@ from reelindex.model import (
 )
 from reelindex.operators.changes import affected_ids, changed_rows, next_marks
 from reelindex.operators.compare import reconcile
-from reelindex.operators.documents import film_documents
+from reelindex.operators.documents import backfill_documents, film_documents
 from reelindex.operators.other_roots import affected_people, people_documents
 from reelindex.retry import DEFAULT_RETRY, RetryPolicy
 from reelindex.sinks.marks import MarkStore
@@ -102,7 +102,11 @@ def rebuild(catalogue: Catalogue, target: Table, state: MarkStore) -> int:
     """
     state.save({})
     target.drop()
-    return run_sync(catalogue, target, state)
+    target.create(DOCUMENT_SCHEMA)
+    changes, marks = take_changes(catalogue, {}, ALL_EDITS)
+    version = target.upsert(backfill_documents(catalogue, changes))
+    state.save(marks)
+    return version
 
 
 def poll(
