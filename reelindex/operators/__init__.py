@@ -1 +1 @@
-"""DataFrame transformations. They never choose where results are stored."""
+"""DataFrame transformations. They may use the shared workspace, but write no output."""

@@ -89,7 +89,7 @@ def films_with_credits(catalogue: Catalogue) -> DataFrame:
 
 
 def _keep_all_films(catalogue: Catalogue, children: DataFrame) -> DataFrame:
-    """A left join from the films, in two parts: whole, it could not split a film's many links."""
+    """A left join written as inner plus anti join, so Spark can split one film's many links."""
     films = catalogue[ROOT].select("id", *FILM_COLUMNS)
     childless = films.join(children.select("id").distinct(), "id", "left_anti")
     return skew_join(films, children, "id").unionByName(childless, allowMissingColumns=True)

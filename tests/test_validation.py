@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 
 from reelindex.model import PEOPLE_FIELDS
-from reelindex.plans.ingest import ingest
+from reelindex.plans.ingest import ingest, split_by_verdict
 from reelindex.queries import ingest as queries
 from reelindex.queries import streams
+from reelindex.sinks.journal import PublishedFolder
 from reelindex.sinks.table import Table
 from reelindex.sources.parquet import ParquetTables
 from tests.brute_force import Number, conform, parse_object, undeclared, usable_by_id
@@ -92,6 +93,16 @@ def test_verdicts(spark, messages_dir):
     assert_same_rows(queries.validate_strict(spark, messages_dir), expected)
 
 
+def test_accepted_and_rejected_messages_are_written_apart(spark, make_tables, tmp_path):
+    bodies = ['{"id":"a"}', '{"year":1999}', '{"id":']
+    folder = make_tables(incoming_docs=[(number, None, body) for number, body in enumerate(bodies)])
+    output = PublishedFolder(spark, tmp_path)
+    split_by_verdict(ParquetTables(spark, folder)["incoming_docs"], output)
+    for outcome, expected in [("accepted", bodies[:1]), ("rejected", bodies[1:])]:
+        written = spark.read.parquet(f"{output.current()}/outcome={outcome}")
+        assert [row.body for row in written.orderBy("message_id").collect()] == expected
+
+
 def test_coercion(spark, messages_dir):
     expected = []
     for message, fields in parsed_messages(messages_dir):
