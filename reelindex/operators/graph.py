@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from itertools import count, islice
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ def star_edges(memberships: DataFrame, node: str, group: list[str]) -> DataFrame
     return skew_join(memberships, hubs, group).selectExpr(f"{node} AS a", "b")
 
 
-def _lowest_connected(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+def lowest_connected(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """For each node number below ``size``, the lowest number that these edges connect it to."""
     root = np.arange(size)
     while (apart := root[one] != root[other]).any():
@@ -48,7 +49,7 @@ def _local_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         node_hashes[encoded.indices.to_numpy()] = hashes.to_numpy()
         by_hash = np.argsort(node_hashes)
         ranks = np.argsort(by_hash)[encoded.indices.to_numpy()]
-        roots = by_hash[_lowest_connected(len(by_hash), *np.split(ranks, 2))]
+        roots = by_hash[lowest_connected(len(by_hash), *np.split(ranks, 2))]
         names = encoded.dictionary
         yield pa.record_batch(
             {"a": names.take(by_hash), "b": names.take(roots), "b_hash": node_hashes[roots]}
@@ -61,18 +62,20 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.expr(f"coalesce(new_label, {column})")).drop("new_label")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:
     """``(node, label)`` for the nodes that have an edge to another node; equal labels connect.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020): every node merges into the lowest-hashing node near it, until no edge is
     left. The graph shrinks geometrically, so even a long chain takes few passes. Like a map-side
     combiner, each task first connects the edges it happens to hold, which also thins out hubs.
+    Later passes use fewer tasks as the graph shrinks, of at most about ``edges_per_task`` each.
     """
     edges, merges = edges.where("a != b"), []
+    star_schema = "a {0}, b {0}, b_hash bigint".format(edges.schema["a"].dataType.simpleString())
     for seed in count():
         hashed = edges.selectExpr("a", "b", *(f"xxhash64({e}, {seed}) AS {e}_hash" for e in "ab"))
-        stars = stored(hashed.mapInArrow(_local_stars, "a string, b string, b_hash bigint"))
+        stars = stored(hashed.mapInArrow(_local_stars, star_schema))
         nodes = checkpointed(
             stars.groupBy(F.expr("a AS node")).agg(
                 F.expr("min_by(b, b_hash) AS label"), F.expr("min(b) != max(b) AS joins_stars")
@@ -82,7 +85,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if nodes.where("joins_stars").isEmpty():
             break
         contracted = _relabel(_relabel(stars, "a", merges[-1]), "b", merges[-1])
-        edges = contracted.where("a != b").select("a", "b").distinct()
+        tasks = ceil(stars.count() / edges_per_task)
+        edges = contracted.where("a != b").select("a", "b").distinct().coalesce(tasks)
 
     labels = merges.pop()
     for merge in reversed(merges):

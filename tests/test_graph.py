@@ -2,6 +2,8 @@
 
 from collections import defaultdict
 
+import pytest
+
 from reelindex.operators.duplicates import namesakes_in_one_film
 from reelindex.operators.graph import connected_components, page_rank
 from reelindex.queries.graph import CREDITS_SQL, DUPLICATE_PERSONS_SQL, credit_prominence
@@ -44,12 +46,13 @@ def test_salting_a_hub_does_not_change_page_rank(spark):
     assert_same_rows(ranks, [{"node": n, **rank} for n, rank in plain_page_rank(edges, 3).items()])
 
 
-def test_long_chains_scattered_over_tasks_are_closed(spark, configure):
+@pytest.mark.parametrize(("node_type", "edges_per_task"), [("string", 1), ("bigint", 10_000)])
+def test_long_chains_scattered_over_tasks_are_closed(spark, configure, node_type, edges_per_task):
     configure(LARGE_DATA_SETTINGS)
     starts = spark.range(3000).where("id != 1999").repartition(8)
-    links = starts.selectExpr("string(id) AS a", "string(id + 1) AS b")
+    links = starts.selectExpr(f"{node_type}(id) AS a", f"{node_type}(id + 1) AS b")
     members = defaultdict(list)
-    for row in connected_components(links).collect():
+    for row in connected_components(links, edges_per_task).collect():
         members[row.label].append(int(row.node))
     assert sorted(map(sorted, members.values())) == [list(range(2000)), list(range(2000, 3001))]
 
