@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelindex.llm.decontamination import find_contamination
+from reelindex.llm.html_extraction import extract_main_text, fit_extractor, self_labelled
 from reelindex.llm.language_id import fit_languages, identify_languages
+from reelindex.llm.license_scan import scan_licenses
 from reelindex.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from reelindex.llm.mixing import cycled_weights, plan_mix
+from reelindex.llm.secret_scan import RULES, TAGGED, fit_tagger_to_corpus, scan_secrets
 from reelindex.llm.simhash import near_duplicate_groups
+from reelindex.llm.toxicity import fit_toxicity, score_toxicity
 from reelindex.llm.vector_search import nearest_neighbours
 
 # A quarter of the documents is kept out of training, to measure the models on.
@@ -51,6 +55,19 @@ FROM judged GROUP BY doc_id
 """
 
 
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials, with counts and a digest of the rules' findings."""
+    docs = read(spark, data_dir, "documents")
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')".format
+    by_rules = f"filter(secrets, s -> s.kind != '{TAGGED}')"
+    return scan_secrets(docs, fit_tagger_to_corpus(docs)).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(secrets, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in RULES),
+        f"sha2({listed(by_rules)}, 256) AS base_sha256",
+        f"{listed('secrets')} AS spans",
+    )
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, as learned from the documents that are not held out."""
     docs = read(spark, data_dir, "documents")
@@ -58,6 +75,31 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "lang_pred", "score")
 
 
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, as learned without the labels of held-out documents."""
+    docs, labels = (read(spark, data_dir, table) for table in ("documents", "labels"))
+    return score_toxicity(docs, fit_toxicity(docs, labels.where(f"NOT {HELD_OUT}"))).selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "score", "int(score >= 0.3D) AS predicted"
+    )
+
+
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, with weights from the pages that mark theirs."""
+    pages = read(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, fit_extractor(self_labelled(pages)))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's strongest licence statement, if it has one, and all licences it names."""
+    return scan_licenses(read(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "inline_outer(slice(licenses, 1, 1))",
+        "bigint(size(licenses)) AS n_statements",
+        "array_join(sort_array(array_distinct(licenses.license)), ',') AS licenses",
+    )
+
+
 def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 embeddings with the largest inner product, for every twentieth embedding."""
     embeddings = read(spark, data_dir, "embeddings")
