@@ -63,15 +63,11 @@ def near_duplicate_groups(
     rows = stored(with_fingerprints(docs.select(identity(), "text"), shingle_words).drop("text"))
     distinct = stored(rows.groupBy("fingerprint").agg(F.expr("min(doc.doc_id) AS least_id")))
     labels = connected_components(hamming_links(distinct, max_distance, max_leaves))
-    linked = distinct.join(labels.toDF("fingerprint", "label"), "fingerprint")
-    least = linked.groupBy("label").agg(F.expr("min(least_id) AS least_linked_id"))
-    groups = distinct.join(
-        skew_join(linked.drop("least_id"), least, "label"), "fingerprint", "left"
-    ).selectExpr(
-        "fingerprint",
-        "coalesce(label, fingerprint) AS cluster",
-        "coalesce(least_linked_id, least_id) AS component_id",
+    clustered = distinct.join(labels, F.expr("fingerprint = node"), "left").selectExpr(
+        "fingerprint", "least_id", "coalesce(label, fingerprint) AS cluster"
     )
+    least = clustered.groupBy("cluster").agg(F.expr("min(least_id) AS component_id"))
+    groups = skew_join(clustered, least, "cluster").drop("least_id")
     return skew_join(rows, groups, "fingerprint")
 
 
