@@ -42,8 +42,8 @@ class _Matcher:
         self.numbers = np.array([*(places[_SPELLINGS.get(w, w)] for w in known), len(known)])
 
         at, bigrams = self._bigrams(words)
-        order, owners = bigrams.argsort(), words.rows[at]
-        self.bigrams, self.owners = bigrams[order], owners[order]
+        owners = words.rows[at]
+        self.bigrams, self.owners = np.unique([bigrams, owners], axis=1)
         self.counts = [Counter(bigrams[owners == one].tolist()) for one in range(len(templates))]
         self.sizes = np.bincount(owners, minlength=len(templates))
         self.least = np.ceil(self.sizes * threshold / (2 - threshold) - _ROUNDING).astype(int)
