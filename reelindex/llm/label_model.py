@@ -2,7 +2,7 @@
 
 The true label is hidden. Given it, each voter fires at a rate that may also depend on one other
 voter, so that two who repeat each other count about as one. Rates and dependencies are estimated in
-turn with the labels, by expectation maximization; the dependencies form a Chow-Liu tree.
+turn with the labels, by expectation maximization; the dependencies form a Chow-Liu forest.
 """
 
 from dataclasses import dataclass
@@ -30,12 +30,17 @@ class LabelModel:
     recalls: np.ndarray
     correlations: np.ndarray
 
-    def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """The probability of label 1 for each line of 0/1 votes."""
+    def log_chances(self, votes: np.ndarray) -> np.ndarray:
+        """``[label, line]``: the log probability of each label together with each line of votes."""
         parent_votes = (votes[:, self.parents] * (self.parents >= 0)).astype(int)
         rates = self.rates[:, np.arange(votes.shape[1]), parent_votes]
-        negative, positive = np.log(np.where(votes, rates, 1 - rates)).sum(axis=2)
-        return sigmoid(positive - negative + np.log(self.prior / (1 - self.prior)))
+        priors = np.log([[1 - self.prior], [self.prior]])
+        return priors + np.log(np.where(votes, rates, 1 - rates)).sum(axis=2)
+
+    def posterior(self, votes: np.ndarray) -> np.ndarray:
+        """The probability of label 1 for each line of 0/1 votes."""
+        negative, positive = self.log_chances(votes)
+        return sigmoid(positive - negative)
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -43,27 +48,26 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def _strongest_forest(gains: np.ndarray, min_gain: float) -> np.ndarray:
-    """Each node's parent in a maximum spanning forest of the edges above ``min_gain``."""
-    parents, best = np.full(len(gains), -1), np.full(len(gains), min_gain)
+def _strongest_forest(gains: np.ndarray, edges: int) -> np.ndarray:
+    """Each node's parent, along the strongest ``edges`` of a maximum spanning tree."""
+    parents, best = np.full(len(gains), -1), np.zeros(len(gains))
     is_outside = np.ones(len(gains), bool)
     while is_outside.any():
         node = np.where(is_outside, best, -np.inf).argmax()
         is_outside[node] = False
         is_better = is_outside & (gains[node] > best)
         parents[is_better], best[is_better] = node, gains[node, is_better]
+    parents[np.argsort(-best, kind="stable")[edges:]] = -1
     return parents
 
 
-def _maximize(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
+def _maximize(votes: np.ndarray, weights: np.ndarray, edges: int) -> LabelModel:
     """The likeliest model if ``weights[label, line]`` documents had each label and votes."""
     sides, totals, voters = (1 - votes, votes), weights.sum(axis=1), np.arange(votes.shape[1])
     counts = np.array([[[(a.T * w) @ b for b in sides] for a in sides] for w in weights])
     joint = (counts + 1e-9) / (totals + 4e-9)[:, None, None, None, None]
     independent = joint.sum(axis=1, keepdims=True) * joint.sum(axis=2, keepdims=True)
-    # A dependency has two more rates to pay for, at the price that the Schwarz criterion sets.
-    gains = (counts * np.log(joint / independent)).sum(axis=(0, 1, 2))
-    parents = _strongest_forest(gains, np.log(totals.sum() + 1))
+    parents = _strongest_forest((counts * np.log(joint / independent)).sum(axis=(0, 1, 2)), edges)
 
     fired = weights @ votes
     overall = (fired + _PSEUDO_COUNT) / (totals[:, None] + 2 * _PSEUDO_COUNT)
@@ -84,13 +88,24 @@ def _maximize(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
 def fit_label_model(votes: np.ndarray, unlabelled: np.ndarray, labelled: np.ndarray) -> LabelModel:
     """Fit to distinct lines of votes, and the number of documents that each line stands for.
 
-    ``labelled[label, line]`` counts those whose label is known; it may be all zeros.
+    ``labelled[label, line]`` counts those whose label is known; it may be all zeros. Needless
+    dependencies would explain away the very agreement that reveals the label, so the Schwarz
+    criterion chooses among models with ever more of them.
     """
     votes = votes.astype(float)
-    posterior = 1 - (1 - _FIRST_GUESS) ** votes.sum(axis=1)
-    for _ in range(_ITERATIONS):
-        model = _maximize(votes, labelled + unlabelled * np.stack([1 - posterior, posterior]))
-        before, posterior = posterior, model.posterior(votes)
-        if np.allclose(before, posterior, atol=1e-5):
-            break
-    return model
+
+    def fit(edges: int) -> LabelModel:
+        posterior = 1 - (1 - _FIRST_GUESS) ** votes.sum(axis=1)
+        for _ in range(_ITERATIONS):
+            model = _maximize(votes, labelled + unlabelled * [1 - posterior, posterior], edges)
+            before, posterior = posterior, model.posterior(votes)
+            if np.allclose(before, posterior, atol=1e-5):
+                break
+        return model
+
+    def merit(model: LabelModel) -> float:
+        chances, rates = model.log_chances(votes), 2 * np.count_nonzero(model.parents >= 0)
+        likelihood = unlabelled @ np.logaddexp(*chances) + (labelled * chances).sum()
+        return likelihood - rates / 2 * np.log1p(unlabelled.sum() + labelled.sum())
+
+    return max((fit((1 << step) - 1) for step in range(votes.shape[1].bit_length() + 1)), key=merit)

@@ -24,7 +24,7 @@ from reelindex.llm.words import split_words
 from reelindex.workspace import stored
 
 # The label model is fitted to the number of documents per distinct line of votes.
-MAX_VOTE_PATTERNS = 1_000_000
+MAX_VOTE_PATTERNS = 200_000
 
 _WORD_BUCKETS = 1 << 18
 _EXAMPLES_PER_SHARD = 2000

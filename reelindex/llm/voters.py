@@ -86,7 +86,9 @@ def learn_lexicon_voters(
     """Voters for the words and stems that mark the toxic ones among ``(text, is_toxic)`` rows.
 
     Rare, harmless words also turn up in toxic texts alone, above all if one is copied often. So
-    each toxic text names only the two terms that explain it best, and a term must be named twice.
+    each toxic text names the two terms that explain it best. A term is listed if it is named twice,
+    or if it is seen with five different explanations, as no word of a mere copy is.
+
     Each list gives a voter for any hit and a stricter one for many, and has at most ``max_terms``.
     """
     listed = annotate(
@@ -106,14 +108,20 @@ def learn_lexicon_voters(
         .where("toxic >= 3 AND toxic >= 0.9 * total")
     )
     offered = skew_join(terms.where("is_toxic"), suspects, ["lexicon", "term"]).distinct()
+    best_first = "PARTITION BY example, lexicon ORDER BY toxic / (total + 1) DESC, term"
+    of_all = f"OVER ({best_first} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     named = (
-        top_per_group(offered, ["example", "lexicon"], ["toxic / (total + 1) DESC", "term"], 2)
-        .groupBy("lexicon", "term")
-        .count()
-        .where("count >= 2")
+        offered.selectExpr(
+            "*",
+            f"row_number() OVER ({best_first}) <= 2 AS is_named",
+            f"xxhash64(first(term) {of_all}, nth_value(term, 2) {of_all}) AS explanation",
+        )
+        .groupBy("lexicon", "term", "toxic")
+        .agg(F.expr("count_if(is_named) >= 2 OR count(DISTINCT explanation) >= 5 AS is_listed"))
+        .where("is_listed")
     )
     lexicons = (
-        top_per_group(named, ["lexicon"], ["count DESC", "term"], max_terms)
+        top_per_group(named, ["lexicon"], ["toxic DESC", "term"], max_terms)
         .groupBy("lexicon")
         .agg(F.expr("sort_array(collect_list(term))"))
     )
