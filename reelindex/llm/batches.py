@@ -44,7 +44,8 @@ def annotate(
 
     @F.arrow_udf(result)
     def annotation(texts: pa.Array) -> pa.Array:
-        parts = (pa.record_batch(list(describe(s)), schema=arrow_schema) for s in text_slices(texts))
+        columns = (list(describe(part)) for part in text_slices(texts))
+        parts = (pa.record_batch(described, schema=arrow_schema) for described in columns)
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
     name = unused_name()

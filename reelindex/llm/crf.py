@@ -15,7 +15,7 @@ OUTSIDE, BEGIN, INSIDE = TAGS = range(3)
 
 
 def _steps(starts: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
-    """For each position, the tokens there of all sequences that reach it, longest sequence first."""
+    """For each position, the tokens there of all sequences that are long enough."""
     starts = starts[np.argsort(-lengths, kind="stable")]
     reaching = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
     return [starts[:count] + position for position, count in enumerate(reaching)]
@@ -71,7 +71,7 @@ class Crf:
 def _expectations(
     emissions: np.ndarray, transitions: np.ndarray, starts: np.ndarray, lengths: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:
-    """By the forward-backward algorithm: the log partition sum, and expected tags and transitions."""
+    """By the forward-backward algorithm: the log partition sum, expected tags and transitions."""
     peaks, moves, steps = emissions.max(axis=1), np.exp(transitions), _steps(starts, lengths)
     odds, lasts = np.exp(emissions - peaks[:, None]), starts + lengths - 1
     forward, backward, scales = np.empty_like(odds), np.empty_like(odds), np.empty(len(odds))

@@ -63,7 +63,9 @@ def close_pairs(
             stack.append((bit - 1, children[:, at : at + _PAIRS_PER_STEP]))
 
 
-def _link_subtries(batches: Iterable[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
+def _link_subtries(
+    batches: Iterable[pa.RecordBatch], max_distance: int
+) -> Iterator[pa.RecordBatch]:
     """One edge per linked leaf, to the first leaf that it reaches within its subtrie."""
     for batch in whole_groups(batches, "subtrie"):
         leaves = batch["fingerprint"].to_numpy()

@@ -22,7 +22,8 @@ _FURNITURE = frozenset(
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary"
     " consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation"
-    " newsletter notice popup promo related share sidebar social sponsor sponsored subscribe".split()
+    " newsletter notice popup promo related share sidebar social sponsor sponsored"
+    " subscribe".split()
 )
 _LAYOUT_WORDS = frozenset("has no with without".split())
 
@@ -63,7 +64,7 @@ def _self_description(attributes: str) -> tuple[str, bool]:
     given = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     labels = " ".join(given.get(name, "") for name in ("role", "class", "id")).split()
     parts = [re.findall("[a-z]+", label) for label in labels]
-    is_named = any(_LAYOUT_WORDS.isdisjoint(p) and not _FURNITURE_WORDS.isdisjoint(p) for p in parts)
+    is_named = any(_FURNITURE_WORDS.intersection(p) for p in parts if _LAYOUT_WORDS.isdisjoint(p))
     is_hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
     return "-".join(parts[0]) if parts else "", is_named or is_hidden
 
@@ -79,7 +80,8 @@ class _Page:
     def text(self, text: str) -> None:
         if not (inner := self._open[-1]).furniture:
             text, kind = unescape(text), "link" if self._depths["a"] else inner.block
-            self.tokens.append(Token(kind, inner.container, inner.landmarks, len(text.split()), text))
+            words = len(text.split())
+            self.tokens.append(Token(kind, inner.container, inner.landmarks, words, text))
 
     def _tag(self, kind: str, element: _Element) -> None:
         text = "" if element.name in INLINE else None

@@ -106,7 +106,9 @@ class HashFamily:
         return np.take_along_axis(keys, scores.reshape(keys.shape).argsort()[:, : self.probes], 1)
 
 
-def _probes_needed(family: HashFamily, queries: np.ndarray, buckets: list[np.ndarray]) -> np.ndarray:
+def _probes_needed(
+    family: HashFamily, queries: np.ndarray, buckets: list[np.ndarray]
+) -> np.ndarray:
     """After how many probes each query first meets each of its vectors; infinite if never."""
     needed = []
     for probes, keys in zip(family.probe_keys(queries), buckets):
@@ -143,5 +145,6 @@ def tune_family(
         others = _probes_needed(family, queries, [family.bucket_keys(background)] * len(queries))
         cost = rows * np.mean(others <= probes) + _PROBE_COST * probes
         if cost < least_cost:
-            best, least_cost = (replace(family, probes=int(probes)), np.mean(needed <= probes)), cost
+            best = replace(family, probes=int(probes)), np.mean(needed <= probes)
+            least_cost = cost
     return best

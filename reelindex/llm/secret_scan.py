@@ -46,7 +46,7 @@ def fit_tagger(examples: Sequence[Example]) -> Crf:
 
 
 def fit_tagger_to_corpus(docs: DataFrame, max_examples: int = 2500) -> Crf:
-    """Train on ``max_examples`` `labelled_examples`, whose ordinary text is sampled from ``docs``."""
+    """Train on ``max_examples`` `labelled_examples`, whose ordinary text comes from ``docs``."""
     start = f"1 + pmod(xxhash64(text), greatest(length(text) - {_PASSAGE_CHARS}, 1))"
     passages = (
         bounded_sample(docs.select("doc_id", "text"), max_examples, "doc_id", "text")

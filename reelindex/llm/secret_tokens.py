@@ -1,4 +1,4 @@
-"""The tokens that the secret tagger sees, and their features: shape, neighbours and kind of file."""
+"""The tokens that the secret tagger sees, and their features: shape, neighbours and file kind."""
 
 from collections.abc import Iterator, Sequence
 from string import ascii_lowercase, ascii_uppercase, digits
@@ -66,7 +66,7 @@ class Tokens:
         return (eights[self.starts] << unused_bits >> unused_bits).view(np.int64)
 
     def _file_kinds(self) -> np.ndarray:
-        """Per token: whether its text reads like code or settings, and if it names a private key."""
+        """Per token: if its text reads like code or settings, and if it names a private key."""
         syntax = np.array([sum(map(text.count, "=:;{")) for text in self._texts])
         is_code = syntax > 0.08 * np.bincount(self.rows[self.in_text], minlength=len(syntax))
         return (is_code + 2 * np.array(["PRIVATE KEY" in text for text in self._texts]))[self.rows]
@@ -83,7 +83,8 @@ class Tokens:
         is_break = self._codes[self.starts] == ord("\n")
         glued = (self.starts == np.roll(self.ends, 1)) & ~is_break & ~np.roll(is_break, 1)
         heads = np.flatnonzero(~glued)
-        chunk_length = _LENGTH_STEPS.take(np.add.reduceat(self.ends - self.starts, heads), mode="clip")
+        chunk_chars = np.add.reduceat(self.ends - self.starts, heads)
+        chunk_length = _LENGTH_STEPS.take(chunk_chars, mode="clip")
         chunk_switches = _SWITCH_STEPS.take(np.add.reduceat(switches, heads), mode="clip")
         chunk_classes = np.bitwise_or.reduceat(classes, heads)
         chunks = np.cumsum(~glued) - 1

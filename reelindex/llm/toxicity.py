@@ -143,7 +143,8 @@ def fit_toxicity(
     marked = docs.select("doc_id", "text").join(F.broadcast(stored(known)), "doc_id", "left")
     voters = [*voters, *learn_lexicon_voters(marked.where("is_toxic IS NOT NULL"))]
     label_model = _fit_votes(marked, voters)
-    return ToxicityModel(voters, label_model, _fit_classifier(docs, voters, label_model, max_examples))
+    weights = _fit_classifier(docs, voters, label_model, max_examples)
+    return ToxicityModel(voters, label_model, weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

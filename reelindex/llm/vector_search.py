@@ -39,7 +39,8 @@ class SearchResult:
 def _usable(rows: DataFrame) -> DataFrame:
     """``(id, vector, norm)`` of the rows whose vector has a direction."""
     norm = "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))"
-    vectors = with_computed(rows.selectExpr("bigint(vec_id) AS id", "embedding AS vector"), norm=norm)
+    named = rows.selectExpr("bigint(vec_id) AS id", "embedding AS vector")
+    vectors = with_computed(named, norm=norm)
     return vectors.where("id IS NOT NULL AND norm > 0 AND norm < double('inf')")
 
 

@@ -17,7 +17,7 @@ from reelindex.workspace import stored
 
 @dataclass(frozen=True)
 class LexiconVoter:
-    """Fires if enough words are among ``terms``; with ``stem``, only so many first letters count."""
+    """Fires if enough words are among ``terms``; with ``stem``, only their first letters count."""
 
     name: str
     terms: Sequence[str]

@@ -34,7 +34,8 @@ def split_words(texts: pa.Array) -> Words:
     """Lower-cased runs of letters, marks and digits in any script, with offsets in code points."""
     spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]", " ")
     pieces = pc.split_pattern(spaced, " ")
-    rows, lengths = pieces.value_parent_indices().to_numpy(), pc.utf8_length(pieces.values).to_numpy()
+    rows = pieces.value_parent_indices().to_numpy()
+    lengths = pc.utf8_length(pieces.values).to_numpy()
     offsets = np.r_[0, np.cumsum(lengths + 1)]
     starts = offsets[:-1] - offsets[pieces.offsets.to_numpy()][rows]
     is_word = lengths > 0

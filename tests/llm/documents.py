@@ -36,7 +36,7 @@ CLASHING = (
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple], clashing: bool = True) -> DataFrame:
-    """Rows ``(doc_id, text[, lang[, source]])`` as a documents table, with clashing extra columns."""
+    """Rows ``(doc_id, text[, lang[, source]])`` as a documents table with clashing extras."""
     full = [(*row, *("en", "web")[len(row) - 2 :], row[1] and len(row[1]) or None) for row in rows]
     types = [pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64()]
     table = pa.table([[row[at] for row in full] for at in range(5)], pa.schema(zip(COLUMNS, types)))

@@ -44,7 +44,8 @@ def benchmark_of(spark, items: list[tuple]):
 
 def babble(random: Random, words: int) -> str:
     """So few different words that most shingles match and most windows do not."""
-    return "".join(random.choice("aAbé") + random.choice([" ", "_", "\n", ", "]) for _ in range(words))
+    gaps = [" ", "_", "\n", ", "]
+    return "".join(random.choice("aAbé") + random.choice(gaps) for _ in range(words))
 
 
 def test_against_every_window(spark, as_if_large):
@@ -57,7 +58,7 @@ def test_against_every_window(spark, as_if_large):
     docs, windows = documents(spark, rows), windows_of(items)
     expected = [(row[0], *quotes_in(row[1], windows)) for row in rows]
     found = find_contamination(docs, benchmark_of(spark, items))
-    assert unordered(found.select("doc.doc_id", *found.columns[1:]).collect()) == unordered(expected)
+    assert unordered((row.doc.doc_id, *row[1:]) for row in found.collect()) == unordered(expected)
 
     clean = drop_contaminated(docs, found)
     assert clean.columns == docs.columns
@@ -90,9 +91,10 @@ def test_empty_tables(spark, rows, items):
 
 def test_query_needs_no_python(spark, sample_dir, monkeypatch):
     plans, store = [], decontamination.stored
-    monkeypatch.setattr(decontamination, "stored", lambda df: plans.append(plan_of(df)) or store(df))
+    monkeypatch.setattr(decontamination, "stored", lambda d: plans.append(plan_of(d)) or store(d))
     result = benchmark_contamination(spark, sample_dir)
-    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(plans) + plan_of(result))
+    plans.append(plan_of(result))
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(plans))
 
     windows = windows_of([tuple(item.values()) for item in table_rows(sample_dir, "benchmark")])
     expected = []

@@ -21,7 +21,8 @@ from tests.llm.documents import LONG_TEXT, prose, with_clashing_columns
 
 
 def pages_of(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "page_id long, html string, text string"))
+    pages = spark.createDataFrame(rows, "page_id long, html string, text string")
+    return with_clashing_columns(pages)
 
 
 def unmarked_page(random: Random) -> tuple[str, str]:
@@ -79,7 +80,7 @@ def test_labelled_pages_teach_what_no_name_gives_away(spark):
 
 
 def test_odd_rows(spark, as_if_large):
-    article = "<nav>x</nav><article><h1>a b</h1><p>c d<div class=ad>x</div><p>e</article><div>x</div>"
+    article = "<nav>x</nav><article><h1>a b</h1><p>c d<div class=ad>x</div><p>e</article><div>x"
     rows = [
         *[(1, article, "a b\nc d\ne")] * 2,
         (None, "just words", "just words"),

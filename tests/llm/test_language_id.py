@@ -54,7 +54,8 @@ def test_odd_rows(spark, as_if_large, model):
     assert [row[:2] for row in rows] == [row[:2] for row in ODD_ROWS]
     for row in rows:
         has_letter = any(map(str.isalpha, row.text or ""))
-        assert row.lang_pred in SYLLABLES if has_letter else (row.lang_pred, row.score) == ("und", 0)
+        assert row.lang_pred in (SYLLABLES if has_letter else ["und"])
+        assert (row.score > 0) == has_letter
         assert row["a.b"] == "extra"
 
 

@@ -26,7 +26,7 @@ def found_in(spark, texts, **options) -> list[list]:
 def test_pruning_loses_no_passage(spark):
     random = Random(1)
     wordings = [random.choices("abcde", k=size) for size in (6, 9, 14, 60)]
-    templates = [Template(str(n), "permissive", " ".join(words)) for n, words in enumerate(wordings)]
+    templates = [Template(str(n), "permissive", " ".join(w)) for n, w in enumerate(wordings)]
     texts = [" ".join(random.choices("abcdex", k=random.randint(0, 25))) for _ in range(300)]
     results = found_in(spark, texts, templates=templates, threshold=0.6)
     assert 20 < sum(map(bool, results)) < 280

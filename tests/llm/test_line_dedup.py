@@ -50,7 +50,8 @@ def test_a_line_is_counted_across_ranges(spark, as_if_large):
 
 
 def test_bitmaps_hold_runs_and_no_text(spark):
-    (bitmap,) = keep_bitmaps(documents(spark, [(1, "a\nb\na\nb\nc\nd\ne\nc")])).drop("doc").collect()
+    docs = documents(spark, [(1, "a\nb\na\nb\nc\nd\ne\nc")])
+    (bitmap,) = keep_bitmaps(docs).drop("doc").collect()
     assert bitmap == (8, 3, [(0, 2), (4, 3)])
 
 

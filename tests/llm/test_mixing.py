@@ -23,7 +23,8 @@ def exact_targets(sizes: dict) -> dict:
     ordered = sorted(sizes, key=lambda source: (source is None, source))
     weights, targets = dict(zip(ordered, cycle([3, 1, 2]))), {}
     while True:
-        level = (Fraction(3, 2) * sum(sizes.values()) - sum(targets.values())) / sum(weights.values())
+        unspent = Fraction(3, 2) * sum(sizes.values()) - sum(targets.values())
+        level = unspent / sum(weights.values())
         full = [source for source, weight in weights.items() if weight * level > 2 * sizes[source]]
         if not full:
             return targets | {source: weight * level for source, weight in weights.items()}
@@ -64,7 +65,8 @@ def test_odd_rows_and_a_hot_source(spark, as_if_large):
 def test_short_and_long_documents_have_the_same_odds(spark):
     rows = [(n, "word " * (1, 7, 60)[n % 3], "en", "web") for n in range(6000)]
     docs = documents(spark, [*rows, (-1, "word", "en", "unlisted")])
-    weights = spark.createDataFrame([("web", 1), ("absent", 5), (None, None)], "source string, weight int")
+    listed = [("web", 1), ("absent", 5), (None, None)]
+    weights = spark.createDataFrame(listed, "source string, weight int")
     copies = defaultdict(list)
     for row in plan_mix(docs, weights, budget=0.3).collect():
         copies[row.size if row.target else "unlisted"].append(row.copies)
@@ -78,7 +80,7 @@ def test_no_documents(spark):
 
 
 def test_query(spark, sample_dir):
-    docs = {row["doc_id"]: (row["text"], row["source"]) for row in table_rows(sample_dir, "documents")}
+    docs = {d["doc_id"]: (d["text"], d["source"]) for d in table_rows(sample_dir, "documents")}
     sizes = Counter()
     for text, source in docs.values():
         sizes[source] += size_of(text)

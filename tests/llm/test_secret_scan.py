@@ -15,7 +15,9 @@ from reelindex.llm.secret_scan import fit_tagger_to_corpus, scan_secrets, tag_se
 from tests.compare import table_rows
 from tests.llm.documents import LONG_TEXT, ODD_ROWS, documents, prose
 
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 
 
 def rule_spans(text: str) -> list[tuple]:
@@ -84,7 +86,7 @@ def test_rule_findings_stay_among_odd_rows(spark, as_if_large, tagger):
 
 def test_a_text_is_tagged_alike_whatever_its_neighbours(tagger):
     texts = [part for text, _ in labelled_examples([], 40, seed=3) for part in text.split("=")]
-    alone = [(row, *span[1:]) for row, text in enumerate(texts) for span in tag_secrets([text], tagger)]
+    alone = [(n, *span[1:]) for n, text in enumerate(texts) for span in tag_secrets([text], tagger)]
     assert list(tag_secrets(texts, tagger)) == alone
 
 

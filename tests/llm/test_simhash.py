@@ -79,7 +79,7 @@ def test_odd_rows_and_a_drifting_text(spark, as_if_large):
     rows += [(6000 + number, "SAID  twice\nover!") for number in range(40)]
     docs, expected = documents(spark, rows), expected_groups(rows)
     groups = near_duplicate_groups(docs)
-    found = [(row.doc.doc_id, row.fingerprint % 2**64, row.component_id) for row in groups.collect()]
+    found = [(g.doc.doc_id, g.fingerprint % 2**64, g.component_id) for g in groups.collect()]
     assert unordered(found) == unordered(expected)
 
     kept = keep_one_per_group(docs, groups)

@@ -21,7 +21,8 @@ def labels_of(spark, rows):
 
 def rants(random: Random, ids: range, insults: list[str]) -> list[tuple]:
     """Made-up texts, of which every fifth has some of the insults."""
-    return [(n, " ".join([prose(random, 30), *random.sample(insults, 3 * (n % 5 == 0))])) for n in ids]
+    counts = {doc_id: 3 * (doc_id % 5 == 0) for doc_id in ids}
+    return [(n, " ".join([prose(random, 30), *random.sample(insults, counts[n])])) for n in ids]
 
 
 def test_accuracies_and_correlations_are_found_without_labels():
@@ -45,7 +46,8 @@ def test_accuracies_and_correlations_are_found_without_labels():
 def test_unlisted_insults_are_learned_from_labels_among_odd_rows(spark, as_if_large):
     random, insults = Random(1), ["zork", "blip", "quux", "grue", "wumpus"]
     rows = rants(random, range(300), insults) + ODD_ROWS
-    labels = [(n, int(n % 5 == 0)) for n in range(150)] + [(None, 1), (9001, 0), (9002, None), (0, 0)]
+    labels = [(n, int(n % 5 == 0)) for n in range(150)]
+    labels += [(None, 1), (9001, 0), (9002, None), (0, 0)]
     model = fit_toxicity(documents(spark, rows), labels_of(spark, labels))
     assert next(v.terms for v in model.voters if v.name == "learned_words") == sorted(insults)
 

@@ -13,7 +13,8 @@ from tests.llm.documents import with_clashing_columns
 
 
 def embeddings_of(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    return with_clashing_columns(table)
 
 
 def recall_of(neighbours, vectors: np.ndarray, count: int) -> float:
