@@ -18,7 +18,7 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _END_MARK = uuid.uuid4().hex
 
 
-def _without_lone_surrogates(text: str) -> str:
+def without_lone_surrogates(text: str) -> str:
     """Replace each escaped half of a surrogate pair, which UTF-8 cannot hold, by U+FFFD.
 
     Left to Spark, two keys that differ only in such halves pass the parser and later fail the job.
@@ -31,17 +31,16 @@ def _without_lone_surrogates(text: str) -> str:
     return let("json", text, f"if({suspect}, regexp_replace(json, {pattern}, {replacement}), json)")
 
 
-def parse_whole(text: str, data_type: str) -> str:
-    """The text as ``data_type``, or null unless it is exactly one JSON value of that shape.
+def parse_whole(text: str) -> str:
+    """The text as a variant, or null unless the JVM's parser reads exactly one JSON value in it.
 
     Spark's parser stops after the first value and ignores whatever follows. The text is therefore
     parsed as the first element of a list, whose second element has to be the end mark.
     """
-    whole_characters = _without_lone_surrogates(text)
+    whole_characters = without_lone_surrogates(text)
     parsed = f"""try_parse_json(concat('[', {whole_characters}, ',"{_END_MARK}"]'))"""
     is_whole = f"try_variant_get(parsed, '$[1]', 'string') = '{_END_MARK}'"
-    value = f"try_variant_get(parsed, '$[0]', '{data_type}')"
-    return let("parsed", parsed, f"if({is_whole}, {value}, NULL)")
+    return let("parsed", parsed, f"if({is_whole}, try_variant_get(parsed, '$[0]'), NULL)")
 
 
 def quote_numbers(text: str) -> str:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelindex.functions import literals
-from reelindex.functions.strict_json import only_integer, only_string, parse_whole
-from reelindex.operators.frames import with_computed
+from reelindex.functions.strict_json import only_integer, only_string
+from reelindex.operators.parsing import with_json
 from reelindex.operators.skew import skew_join
 from reelindex.workspace import checkpointed
 
@@ -23,7 +23,8 @@ def _has_failed(item: str) -> str:
 
 def _with_items(responses: DataFrame) -> DataFrame:
     """Add ``items``: null for an unreadable body, with a null for each element that is no item."""
-    return with_computed(responses, items=f"{parse_whole('body', _BODY_TYPE)}.items.index")
+    parsed = with_json(responses, "answer", "body", _BODY_TYPE, repeated_keys=True)
+    return parsed.selectExpr("* EXCEPT (answer)", "answer.items.index AS items")
 
 
 def _item_columns() -> list[str]:
@@ -54,7 +55,7 @@ def response_items(responses: DataFrame) -> DataFrame:
 def problems(responses: DataFrame) -> DataFrame:
     """The failed items and the unreadable responses, from one pass over a response log.
 
-    A response is unreadable unless its body is one unambiguous JSON object with a list of items.
+    A response is unreadable unless its body is one whole JSON object with a list of items.
     It then gives one row that has not ``failed``, and only such rows keep their ``body``.
     """
     return (

@@ -1,7 +1,6 @@
 """Checking raw JSON documents against the declared schema, and coercing them to its types.
 
-Messages have ``message_id``, ``sent_at`` and the JSON text ``body``. Each is parsed once, in the
-JVM, and nothing here shuffles a body.
+Messages have ``message_id``, ``sent_at`` and the JSON text ``body``. Nothing here shuffles a body.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from reelindex.functions import literals
 from reelindex.functions.arrays import labels_where
 from reelindex.functions.documents import is_finite
-from reelindex.functions.strict_json import json_type, parse_whole, quote_numbers, spells_number
+from reelindex.functions.strict_json import json_type, quote_numbers, spells_number
 from reelindex.model import (
     DOCUMENT_FIELDS,
     DOCUMENT_TYPES,
@@ -19,6 +18,7 @@ from reelindex.model import (
     PERSON_FIELDS,
 )
 from reelindex.operators.frames import with_computed
+from reelindex.operators.parsing import with_json
 
 # Later messages win. A missing time sorts first, and the message id breaks ties.
 MESSAGE_ORDER = "struct(sent_at, message_id)"
@@ -38,7 +38,7 @@ def _elements(field: str) -> str:
 
 def _parsed(messages: DataFrame, body: str, list_fields: tuple[str, ...]) -> DataFrame:
     """Add ``fields``, null for a malformed body, and ``NAME_elements`` for the list fields."""
-    objects = with_computed(messages, fields=parse_whole(body, _OBJECT))
+    objects = with_json(messages, "fields", body, _OBJECT)
     return objects.selectExpr("*", *(f"{_elements(f)} AS {f}_elements" for f in list_fields))
 
 

@@ -144,6 +144,30 @@ def test_hostile_bodies_do_not_stop_the_job(spark, make_tables):
     assert conformed.collect() == [(2, "\ufffd \\ud800 🎬")]
 
 
+def test_valid_bodies_of_extreme_size_are_not_malformed(spark, make_tables):
+    # Made-up bodies beyond the limits of common parsers, each followed by a broken twin.
+    number, key, text = "1" * 1200, "k" * 50_001, "x" * 20_000_001
+    nested = '{{"id":"c","title":' + "[" * 50_000 + "{}" + "]" * 50_000 + "}}"
+    bodies = [
+        *(f'{{"id":"a","title":{digits}}}' for digits in (number, "0" + number)),
+        *(f'{{"id":"b","{key}":1{more}}}' for more in ("", f',"{key}":2')),
+        *(nested.format(inner) for inner in ('{"a":1}', '{"a":1,"a":2}')),
+        *(f'{{"id":"d","description":"{text}"{end}' for end in ("}", "")),
+    ]
+    folder = make_tables(incoming_docs=[(n, None, body) for n, body in enumerate(bodies)])
+    verdicts = [row.verdict for row in sorted(queries.validate_strict(spark, folder).collect())]
+    assert verdicts[::2] == ["accepted", "undeclared", "accepted", "accepted"]
+    assert verdicts[1::2] == ["malformed"] * 4
+    conformed = queries.conform_types(spark, folder)
+    found = conformed.selectExpr("id", "title", "len(description)", "bad_fields").collect()
+    assert sorted(found) == [
+        ("a", number, None, []),
+        ("b", None, None, []),
+        ("c", None, None, ["title"]),
+        ("d", None, len(text), []),
+    ]
+
+
 def loaded_documents(folder) -> list[dict]:
     target = {row["id"]: {**row, "message_id": None} for row in table_rows(folder, "movies")}
     for key, messages in usable_by_id(table_rows(folder, "incoming_docs")).items():
