@@ -1,69 +1,76 @@
 """Words by the default boundary rules of Unicode Standard Annex 29.
 
-Java's regular expressions lack the Word_Break property, so this is the one tokenizer that runs in
-Python, on Arrow batches, with the ``regex`` package.
+Java's regular expressions lack the Word_Break property and lag behind Unicode. The classes are
+therefore spelled out as code point ranges, which are taken from the ``regex`` package.
 """
 
-import pyarrow as pa
+import sys
+from functools import cache
+
 import regex
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+from reelindex.functions import literals
 
 MAX_TOKEN_LENGTH = 255
 
-# Rule WB4: these attach to the character before them and are otherwise ignored.
-_IGNORED = r"[\p{WB=Extend}\p{WB=Format}\p{WB=ZWJ}]"
 
+def _range(first: int, last: int) -> str:
+    return "-".join(chr(end) if 0x80 < end < 0xD800 else rf"\x{{{end:X}}}" for end in (first, last))
 
-def _char(*classes: str) -> str:
-    return "[" + "".join(rf"\p{{WB={name}}}" for name in classes) + "]"
 
+def _search_tree(spans: list[tuple[int, int]]) -> str:
+    """A character class of nested halves. Java would try the ranges of a flat one in turn."""
+    if len(spans) <= 8:
+        return f"[{''.join(_range(start, end - 1) for start, end in spans)}]"
+    halves = spans[: len(spans) // 2], spans[len(spans) // 2 :]
+    guarded = (f"[{_range(half[0][0], half[-1][1] - 1)}&&{_search_tree(half)}]" for half in halves)
+    return f"[{''.join(guarded)}]"
 
-def _segment_pattern() -> str:
-    """A pattern whose successive matches are the pieces between two word boundaries."""
-    letters = ("ALetter", "Hebrew_Letter")
-    letter, hebrew, digit = _char(*letters), _char("Hebrew_Letter"), _char("Numeric")
-    alphanumeric = _char(*letters, "Numeric")
-    connector = _char("ExtendNumLet")
 
-    def glued(*left: str, to: str) -> str:
-        return "".join(f"{char}{_IGNORED}*+" for char in left) + f"(?={to})"
+@cache
+def _patterns() -> tuple[str, str]:
+    """One whose matches are the pieces between word boundaries, and one for a letter or digit."""
+    every_character = "".join(map(chr, range(sys.maxunicode + 1)))
 
-    # Each alternative consumes characters after which the rules allow no break.
-    no_break = (
-        rf"{alphanumeric}+(?={alphanumeric})",
-        glued(alphanumeric, to=f"{alphanumeric}|{connector}"),
-        glued(letter, _char("MidLetter", "MidNumLet", "Single_Quote"), to=letter),
-        glued(hebrew, _char("Double_Quote"), to=hebrew),
-        glued(hebrew, to=_char("Single_Quote")),
-        glued(digit, _char("MidNum", "MidNumLet", "Single_Quote"), to=digit),
-        glued(_char("Katakana"), to=_char("Katakana", "ExtendNumLet")),
-        glued(connector, to=_char(*letters, "Numeric", "Katakana", "ExtendNumLet")),
-        rf"{_char('WSegSpace')}(?={_char('WSegSpace')})",
-    )
-    flag = _char("Regional_Indicator")
-    piece = f"(?:{'|'.join(no_break)})*+(?:{flag}{_IGNORED}*+{flag}|.){_IGNORED}*+"
-    emoji_joint = rf"(?<={_char('ZWJ')})(?=\p{{Extended_Pictographic}})"
-    return rf"(?s)\r\n|{_char('CR', 'LF', 'Newline')}|{piece}(?:{emoji_joint}{piece})*+"
+    def having(*properties: str) -> str:
+        members = "[" + "".join(rf"\p{{{name}}}" for name in properties) + "]+"
+        return _search_tree([run.span() for run in regex.finditer(members, every_character)])
 
+    def char(*classes: str) -> str:
+        return having(*(f"WB={name}" for name in classes))
 
-_SEGMENT = regex.compile(_segment_pattern())
-_LETTER_OR_DIGIT = regex.compile(r"[\p{L}\p{N}]")
+    # Rule WB4: these attach to the character before them and are otherwise ignored.
+    ignored = char("Extend", "Format", "ZWJ")
 
+    def glued(*left: str, to: str) -> str:
+        return "".join(f"{one}{ignored}*+" for one in left) + f"(?={to})"
 
-def _words(text: str) -> list[str]:
-    return [
-        piece[start : start + MAX_TOKEN_LENGTH]
-        for piece in _SEGMENT.findall(text)
-        if piece != " " and (piece.isalnum() or _LETTER_OR_DIGIT.search(piece))
-        for start in range(0, len(piece), MAX_TOKEN_LENGTH)
-    ]
-
+    letters = ("ALetter", "Hebrew_Letter")
+    letter, hebrew, digit = char(*letters), char("Hebrew_Letter"), char("Numeric")
+    alphanumeric, flag = char(*letters, "Numeric"), char("Regional_Indicator")
+    any_one = f"(?:{flag}{ignored}*+{flag}|.)"
 
-def _words_of_batch(texts: pa.Array) -> pa.Array:
-    return pa.array([_words(text or "") for text in texts.to_pylist()], pa.list_(pa.string()))
+    # Each alternative consumes characters after which the rules allow no break.
+    no_break = (
+        glued(f"{alphanumeric}+", to=char(*letters, "Numeric", "ExtendNumLet")),
+        glued(letter, char("MidLetter", "MidNumLet", "Single_Quote"), to=letter),
+        glued(hebrew, char("Double_Quote"), to=hebrew),
+        glued(hebrew, to=char("Single_Quote")),
+        glued(digit, char("MidNum", "MidNumLet", "Single_Quote"), to=digit),
+        glued(char("Katakana"), to=char("Katakana", "ExtendNumLet")),
+        glued(char("ExtendNumLet"), to=char(*letters, "Numeric", "Katakana", "ExtendNumLet")),
+        f"{char('WSegSpace')}(?={char('WSegSpace')})",
+        glued(any_one, to=f"(?<={char('ZWJ')}){having('Extended_Pictographic')}"),
+    )
+    piece = f"(?:{'|'.join(no_break)})*+{any_one}{ignored}*+"
+    return rf"(?s)\r\n|{char('CR', 'LF', 'Newline')}|{piece}", having("L", "N")
 
 
-def boundary_words(text: Column | str) -> Column:
+def boundary_words(text: str) -> str:
     """The pieces of a text that hold a letter or a digit; very long ones are cut up."""
-    return F.arrow_udf(_words_of_batch, "array<string>")(text)
+    segment, letter_or_digit = map(literals.string, _patterns())
+    pieces = f"regexp_extract_all({text}, {segment}, 0)"
+    words = f"filter({pieces}, piece -> piece RLIKE {letter_or_digit})"
+    cut_up = f"regexp_extract_all(word, '(?s).{{1,{MAX_TOKEN_LENGTH}}}', 0)"
+    is_short = f"octet_length(word) <= {MAX_TOKEN_LENGTH}"
+    return f"flatten(transform({words}, word -> if({is_short}, array(word), {cut_up})))"

@@ -46,8 +46,8 @@ def tokens(documents: DataFrame, fields: Fields = TEXT_FIELDS) -> DataFrame:
 def boundary_tokens(documents: DataFrame) -> DataFrame:
     """``(id, field, pos, token)`` for titles and descriptions, cut at Unicode word boundaries."""
     texts = field_values(documents, text_fields("title", "description"))
-    words = F.posexplode(boundary_words(F.expr("texts[0]"))).alias("pos", "token")
-    return texts.select("id", "field", words).withColumn("token", F.expr("lower(token)"))
+    words = f"posexplode({boundary_words('texts[0]')}) AS (pos, token)"
+    return texts.selectExpr("id", "field", words).withColumn("token", F.expr("lower(token)"))
 
 
 def without_stop_words(token_rows: DataFrame, analyzer: Analyzer) -> DataFrame:
