@@ -1,4 +1,4 @@
-"""Exact nearest neighbours of sparse vectors within buckets of any size.
+"""Putting like vectors into buckets, and exact nearest neighbours within buckets of any size.
 
 Nobody is left out of a crowded bucket. It is cut into tiles that spread over the cluster, each
 tile is one matrix product, and only each vector's best matches leave it.
@@ -12,11 +12,53 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelindex.operators.ordering import SlicedWindow
 from reelindex.operators.skew import skew_join, top_per_group
 
 # Features multiplied at a time, which bounds the memory of a tile with very long vectors.
 _FEATURE_STRIDE = 4096
 
+# A feature that at most so many members of a tile share is cheaper to add up pair by pair.
+_FEW_SHARERS = 16
+
+
+def prefix_buckets(vectors: DataFrame, threshold: float) -> DataFrame:
+    """Buckets in which any two vectors of length up to 1 meet if their product reaches a threshold.
+
+    All vectors must list their features in one order, best rarest first. From the first feature
+    that two of them share, the rest of each must be at least as long as the threshold (Anastasiu
+    and Karypis, "L2AP", 2014). So the common features at the end need no bucket, and the features
+    before a bucket's own can be ``skipped`` there.
+    """
+    tail = f"""aggregate(reverse(weights), struct(0D AS mass, 0 AS size), (tail, weight) -> struct(
+        tail.mass + weight * weight AS mass,
+        tail.size + int(sqrt(tail.mass + weight * weight) < {threshold}D) AS size)).size"""
+    prefix = f"slice(features, 1, size(features) - {tail})"
+    return vectors.selectExpr("node", f"posexplode({prefix}) AS (skipped, bucket)")
+
+
+def hyperplane_buckets(vectors: DataFrame, tables: int = 24, size: int = 256) -> DataFrame:
+    """Buckets of ``size`` dense vectors each, which are likely to point the same way.
+
+    In each of several tables the vectors are sorted by the sides of 64 random hyperplanes on which
+    they lie, and the order is cut into buckets. Where vectors crowd, later hyperplanes part them,
+    so the work per vector is the same at any number of vectors.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def signatures(weights: pa.Array) -> pa.Array:
+        lines = weights.flatten().to_numpy().reshape(len(weights), -1)
+        planes = np.random.default_rng(0).standard_normal((tables, lines.shape[1], 64))
+        sides = np.hstack([np.packbits(lines @ table > 0, axis=1) for table in planes])
+        offsets = np.arange(len(lines) + 1) * tables
+        return pa.ListArray.from_arrays(offsets, sides.view(">i8").ravel().astype(np.int64))
+
+    signed = vectors.select("node", F.posexplode(signatures("weights")).alias("tree", "signature"))
+    window = SlicedWindow(keys=["tree"], order=["signature", "node"])
+    placed = window.before(window.slice(signed), place=("sum", "1"))
+    bucket = f"(place + tree * {size} div {tables}) div {size} * {tables} + tree AS bucket"
+    return placed.selectExpr("node", bucket)
+
 
 @dataclass(frozen=True)
 class NeighbourSearch:
@@ -29,7 +71,8 @@ class NeighbourSearch:
     def run(self, vectors: DataFrame, buckets: DataFrame) -> DataFrame:
         """``(node, other, dot, rank)``, among the vectors that ``buckets`` puts together.
 
-        Vectors are ``(node string, features array<bigint>, weights array<double>)``.
+        Vectors are ``(node string, features array<bigint>, weights array<double>)``. Buckets are
+        ``(node, bucket)``, and may say how many leading features are ``skipped`` there.
         """
         tiles = self._tiles(vectors, buckets)
         matches = tiles.mapInArrow(self._search_tiles, "node string, other string, dot double")
@@ -44,9 +87,12 @@ class NeighbourSearch:
             .where("count > 1")
             .selectExpr("bucket", f"int(ceil(count / {self.tile_size})) AS blocks")
         )
+        start = "skipped + 1" if "skipped" in buckets.columns else "1"
+        needed = {c: F.expr(f"slice({c}, {start}, size({c}))") for c in ("features", "weights")}
         return (
             skew_join(buckets, shared, "bucket")
             .join(vectors, "node")
+            .withColumns(needed)
             .selectExpr("*", "pmod(hash(node), blocks) AS own")
             .selectExpr("*", "explode(sequence(0, blocks - 1)) AS partner")
             .groupBy("bucket", F.expr("least(own, partner)"), F.expr("greatest(own, partner)"))
@@ -85,12 +131,20 @@ class NeighbourSearch:
 
 def _dot_products(rows: np.ndarray, features: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The products of different rows of a sparse matrix, over the features that rows share."""
-    _, columns, counts = np.unique(features, return_inverse=True, return_counts=True)
-    is_shared = counts > 1
-    used = is_shared[columns]
-    rows, weights, columns, size = rows[used], weights[used], columns[used], rows[-1] + 1
-    strides, columns = np.divmod((np.cumsum(is_shared) - 1)[columns], _FEATURE_STRIDE)
-    dots = np.zeros((size, size))
+    order, size = features.argsort(), rows[-1] + 1
+    rows, weights, dots = rows[order], weights[order], np.zeros((size, size))
+    columns = np.cumsum(np.r_[False, features[order[1:]] != features[order[:-1]]])
+    is_common = np.bincount(columns) > _FEW_SHARERS
+    one, padded = np.flatnonzero(~is_common[columns]), np.append(columns, -1)
+    for distance in range(1, min(size, _FEW_SHARERS)):
+        one = one[padded[one + distance] == columns[one]]
+        products = weights[one] * weights[one + distance]
+        np.add.at(dots, (rows[one], rows[one + distance]), products)
+        np.add.at(dots, (rows[one + distance], rows[one]), products)
+
+    used = is_common[columns]
+    rows, weights = rows[used], weights[used]
+    strides, columns = np.divmod((np.cumsum(is_common) - 1)[columns[used]], _FEATURE_STRIDE)
     for stride in range(strides.max(initial=-1) + 1):
         part = strides == stride
         dense = np.zeros((size, columns[part].max() + 1))

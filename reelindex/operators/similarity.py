@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from reelindex.functions.arrays import let, map_runs
 from reelindex.functions.text import Analyzer
 from reelindex.operators.analysis import text_fields
-from reelindex.operators.minhash import hash_buckets
-from reelindex.operators.neighbours import NeighbourSearch
+from reelindex.operators.neighbours import NeighbourSearch, prefix_buckets
 from reelindex.operators.postings import analyzed
 from reelindex.operators.skew import skew_join, top_per_group
 from reelindex.workspace import checkpointed
@@ -32,7 +31,7 @@ def _weighted(texts: DataFrame) -> DataFrame:
     counted = let("sorted", "sort_array(terms)", map_runs("sorted", run))
     bags = texts.selectExpr("id", f"inline({counted})")
     spread = bags.groupBy("feature").agg(F.expr("count(*) AS docs"))
-    shared = "collect_list(struct(feature, freq, weight)) FILTER (WHERE docs > 1)"
+    shared = "collect_list(struct(docs, feature, freq, weight)) FILTER (WHERE docs > 1)"
     return (
         skew_join(bags, spread, "feature")
         .selectExpr("*", f"freq * ln(1 + {texts.count()} / docs) AS weight")
@@ -51,8 +50,8 @@ def similar_documents(
 ) -> DataFrame:
     """``(id, other_id, similarity)``: up to ``top`` documents with a like description, by cosine.
 
-    Only one member of each family is searched for. Whoever is close to a family is closest to
-    its members with the smallest norms, so ``top + 1`` of them serve all its links, exactly.
+    The answer is exact. Only one member of each family is searched for: whoever is close to a
+    family is closest to its members with the smallest norms, so ``top + 1`` serve all its links.
     """
     texts = checkpointed(description_terms(documents, analyzer).where("size(terms) > 0"))
     members = checkpointed(_weighted(texts))
@@ -67,7 +66,7 @@ def similar_documents(
         "transform(entries, entry -> entry.weight / norm) AS weights",
     )
     search = NeighbourSearch(top, threshold - _TOLERANCE)
-    to_others = search.run(leaders, hash_buckets(leaders, threshold)).drop("rank")
+    to_others = search.run(leaders, prefix_buckets(leaders, search.threshold)).drop("rank")
     to_itself = leaders.selectExpr(
         "node", "node", "aggregate(weights, 0D, (total, weight) -> total + weight * weight)"
     )

@@ -38,7 +38,7 @@ def share_of_exact_answer(spark, folder: str) -> float:
 
 
 def test_links_of_the_tables(spark, data_dir):
-    assert share_of_exact_answer(spark, data_dir) >= 0.97
+    assert share_of_exact_answer(spark, data_dir) == 1
 
 
 def test_copies_templates_and_near_copies(spark, make_tables):
@@ -53,7 +53,21 @@ def test_copies_templates_and_near_copies(spark, make_tables):
         "...",
     ]
     folder = make_tables(movies=[{"id": str(n), "description": t} for n, t in enumerate(texts)])
-    assert share_of_exact_answer(spark, folder) >= 0.97
+    assert share_of_exact_answer(spark, folder) == 1
+
+
+@pytest.mark.parametrize("unrelated", [0, 4000, 40_000])
+def test_unequally_weighted_pairs_are_found_at_any_size(spark, make_tables, unrelated):
+    rng, words = random.Random(5), [f"w{number}" for number in range(2000)]
+    texts = [" ".join(rng.sample(words, 20)) for _ in range(unrelated)]
+    movies = [{"id": str(number), "description": text} for number, text in enumerate(texts)]
+    for pair in range(300):
+        # Cosines of 0.6 and of 0.508.
+        many, few = (3, 1) if pair % 2 else (11, 3)
+        for name, (p, q) in {"a": (many, few), "b": (few, many)}.items():
+            movies.append({"id": f"{name}{pair}", "description": f"p{pair} " * p + f"q{pair} " * q})
+    links = similar_films(spark, make_tables(movies=movies)).select("id", "other_id").collect()
+    assert set(links) == {(f"{x}{n}", f"{y}{n}") for n in range(300) for x, y in ("ab", "ba")}
 
 
 def test_cutting_buckets_into_tiles_loses_no_neighbour(spark):
