@@ -4,7 +4,7 @@ Weights that grow with the data, one per word or per person, stay in DataFrames
 joins. Each result has a ``split``; test films are held out, and only ever used for scoring.
 """
 
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +27,6 @@ _SIGNIFICANCE = 3
 _WORD_SMOOTHING = 3
 _PERSON_SMOOTHING = 5
 
-_GENRE_FEATURES = 512
-
 
 def _split(is_unknown: str, name: str) -> str:
     return f"CASE WHEN {is_unknown} THEN '{name}' WHEN {HELD_OUT} THEN 'test' ELSE 'train' END"
@@ -115,8 +113,13 @@ def genre_accuracy(suggestions: DataFrame) -> tuple[float | None, int]:
 
 
 def _with_genre_estimate(films: DataFrame, train_films: int) -> DataFrame:
-    """Add ``by_genre``, a ridge regression of the rating on the film's mix of genres."""
-    counted = HashingTF(inputCol="genres", outputCol="counts", numFeatures=_GENRE_FEATURES)
+    """Add ``by_genre``, a ridge regression of the rating on the film's mix of genres.
+
+    Every genre name has a feature of its own, and so has being without a genre.
+    """
+    named = "if(size(genres) > 0, transform(genres, name -> 'genre ' || name), array('none'))"
+    films = films.withColumn("genres", F.expr(named))
+    counted = CountVectorizer(inputCol="genres", outputCol="counts", vocabSize=2**31 - 1).fit(films)
     mixed = Normalizer(inputCol="counts", outputCol="features", p=1.0)
     featured = mixed.transform(counted.transform(films))
     ridge = LinearRegression(
@@ -124,7 +127,6 @@ def _with_genre_estimate(films: DataFrame, train_films: int) -> DataFrame:
         predictionCol="by_genre",
         regParam=2 / train_films,
         standardization=False,
-        solver="normal",
     )
     model = ridge.fit(featured.where("split = 'train'"))
     return model.transform(featured).drop("counts", "features")

@@ -2,127 +2,161 @@
 
 This is latent semantic analysis with a varimax rotation, which turns principal components into
 readable themes (Rohe and Zeng, "Vintage factor analysis with varimax performs statistical
-inference", 2023). It takes a fixed, small number of passes and has no random start. Spark computes
-the correlations between the commonest terms, so the model's size is set by a parameter and does
-not grow with the documents.
+inference", 2023). Every term takes part. Its loadings stay in a DataFrame and are refined by joins
+with the documents; only moment matrices, whose size the number of themes sets, are collected.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
-from pyspark.ml.stat import Correlation
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelindex.functions import literals
-from reelindex.operators.neighbours import NeighbourSearch
-from reelindex.workspace import checkpointed
+from reelindex.operators.neighbours import NeighbourSearch, hyperplane_buckets
+from reelindex.operators.skew import skew_join, top_per_group
+from reelindex.workspace import stored
 
+# Extra directions speed up subspace iteration. They are made orthogonal again after a few steps.
+_SPARE_DIRECTIONS = 8
+_STEPS_PER_PASS = 3
+_PASSES = 3
 
-def _varimax(loadings: np.ndarray, iterations: int = 200) -> np.ndarray:
-    """Rotate the columns so that each has a few large entries, and make those positive."""
-    rotated = loadings
-    for _ in range(iterations):
-        squares = rotated * rotated
-        left, _, right = np.linalg.svd(loadings.T @ (rotated * (squares - squares.mean(axis=0))))
-        rotated = loadings @ (left @ right)
-    return rotated * np.where((rotated**3).sum(axis=0) < 0, -1, 1)
-
-
-@dataclass(frozen=True)
-class Themes:
-    """How strongly each of the commonest ``terms`` (rows) stands for each theme (columns)."""
-
-    terms: list[str]
-    docs: np.ndarray
-    loadings: np.ndarray
-
-    @classmethod
-    def learn(cls, texts: DataFrame, count: int, vocabulary_size: int = 1000) -> "Themes":
-        """Learn up to ``count`` themes from a column ``terms`` of distinct terms per document."""
-        usage = texts.selectExpr("explode(terms) AS term").groupBy("term").count()
-        commonest = usage.where("count > 1").orderBy(F.desc("count"), "term").take(vocabulary_size)
-        terms, docs = [row.term for row in commonest], np.array([row["count"] for row in commonest])
-        if len(terms) < 2:
-            return cls(terms, docs, np.ones((len(terms), 1)))
-
-        counter = CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="counts")
-        scaler = Normalizer(inputCol="counts", outputCol="vector")
-        vectors = scaler.transform(counter.transform(texts))
-        correlations = np.nan_to_num(Correlation.corr(vectors, "vector").first()[0].toArray())
-        _, components = np.linalg.eigh(correlations)
-        loadings = _varimax(components[:, -count:])
-        return cls(terms, docs, loadings[:, np.argsort(loadings.argmax(axis=0), kind="stable")])
-
-    def top_terms(self, count: int) -> list[list[str]]:
-        """The terms that stand most for each theme."""
-        ranking = np.argsort(-self.loadings, axis=0, kind="stable")[:count]
-        return [[self.terms[row] for row in theme] for theme in ranking.T]
-
-    def scores(self, terms: str) -> Column:
-        """A document's score for each theme, or null if it has none of the model's terms."""
-        vocabulary, weights = self.terms, self.loadings / np.sqrt(self.docs)[:, None]
-
-        def score(lists: pa.Array) -> pa.Array:
-            found = pc.index_in(pc.list_flatten(lists), pa.array(vocabulary, pa.string()))
-            owners = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
-            owners = owners[found.is_valid().to_numpy(zero_copy_only=False)]
-            totals = np.zeros((len(lists), weights.shape[1]))
-            np.add.at(totals, owners, weights[found.drop_null().to_numpy()])
-            known = np.bincount(owners, minlength=len(lists))
-            totals /= np.sqrt(np.maximum(known, 1))[:, None]
-            offsets = pa.array(np.arange(len(lists) + 1) * weights.shape[1], pa.int32())
-            return pa.ListArray.from_arrays(offsets, totals.ravel(), mask=pa.array(known == 0))
-
-        return F.arrow_udf(score, "array<double>")(terms)
-
-
-def _distinct_terms(texts: DataFrame) -> DataFrame:
-    return checkpointed(texts.selectExpr("id", "array_distinct(terms) AS terms"))
+# Terms of very few documents go together by chance, and so count for less.
+_DOCS_FOR_HALF_TRUST = 6
 
 
-def tag_with_themes(texts: DataFrame, count: int = 24) -> DataFrame:
-    """Each ``(id, terms)`` row's strongest ``topic`` and its ``topic_terms``, if it has any."""
-    texts = _distinct_terms(texts)
-    themes = Themes.learn(texts, count)
-    names = ", ".join(f"array({literals.strings(terms)})" for terms in themes.top_terms(5))
-    return (
-        texts.select("id", themes.scores("terms").alias("scores"))
-        .selectExpr("id", "int(array_position(scores, array_max(scores))) - 1 AS topic")
-        .selectExpr("*", f"cast(get(array({names}), topic) AS array<string>) AS topic_terms")
-    )
+def _lines(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _moments(rows: DataFrame, expand: Callable = lambda lines: lines) -> np.ndarray:
+    """The sum over all rows of the outer product of their (expanded) ``vector`` with itself."""
+
+    def of_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        expanded = (expand(_lines(batch["vector"])) for batch in batches)
+        total = np.ravel(sum((lines.T @ lines for lines in expanded), 0.0))
+        yield pa.record_batch({"cell": np.arange(len(total)), "total": total})
+
+    parts = rows.select("vector").mapInArrow(of_task, "cell long, total double")
+    cells = parts.groupBy("cell").sum("total").toArrow().sort_by("cell")[1].to_numpy()
+    return cells.reshape([isqrt(len(cells))] * 2)
+
 
+def _times(rows: DataFrame, matrix: np.ndarray) -> DataFrame:
+    @F.arrow_udf("array<double>")
+    def multiply(vectors: pa.Array) -> pa.Array:
+        offsets = np.arange(len(vectors) + 1) * matrix.shape[1]
+        return pa.ListArray.from_arrays(offsets, (_lines(vectors) @ matrix).ravel())
 
-def like_terms(
-    texts: DataFrame, top: int = 5, min_docs: int = 5, count: int = 32, main_themes: int = 3
+    return rows.withColumn("vector", multiply("vector"))
+
+
+def _spread(
+    entries: DataFrame, vectors: DataFrame, origin: str, goal: str, width: int
 ) -> DataFrame:
-    """``(term, rank, related_term, similarity)``: the terms used in the most similar themes.
+    """Multiply by the sparse matrix ``entries``: from vectors per term to those per id, or back."""
+    sums = ", ".join(f"sum(weight * vector[{place}])" for place in range(width))
+    return skew_join(entries, vectors, origin).groupBy(goal).agg(F.expr(f"array({sums}) AS vector"))
+
+
+def _entries(texts: DataFrame) -> DataFrame:
+    """``(id, term, weight)``, damped for long texts and common terms.
+
+    Adding the mean to both counts keeps a few rare terms from passing for a theme of their own.
+    """
+    uses = stored(
+        texts.selectExpr("id", "explode(array(array_distinct(terms))) AS terms").selectExpr(
+            "id", "size(terms) AS length", "explode(terms) AS term"
+        )
+    )
+    spread = uses.groupBy("term").agg(
+        F.expr("count(*) AS docs"), F.expr("sum(1 / length) AS share")
+    )
+    means = spread.selectExpr("avg(docs)", "sum(docs) / sum(share)").first()
+    mean_docs, mean_length = (mean or 0 for mean in means)
+    trust = f"docs / (docs + {_DOCS_FOR_HALF_TRUST})"
+    weight = f"sqrt({trust} / (docs + {mean_docs}D) / (length + {mean_length}D)) AS weight"
+    return stored(skew_join(uses, spread, "term").selectExpr("id", "term", weight))
+
+
+def _varimax(loadings: DataFrame, count: int, iterations: int = 200) -> np.ndarray:
+    """The rotation after which each theme has a few large loadings, and those positive.
 
-    Every term with ``min_docs`` documents gets a vector, the sum of its documents' scores for
-    ``count`` themes. Terms that share one of their ``main_themes`` are ranked by cosine.
+    The criterion is a sum of fourth powers, so one pass for the fourth moments serves all steps.
     """
-    texts = _distinct_terms(texts)
-    themes = Themes.learn(texts, count)
-    sums = ", ".join(f"sum(scores[{theme}])" for theme in range(themes.loadings.shape[1]))
-    vectors = checkpointed(
-        texts.select("terms", themes.scores("terms").alias("scores"))
-        .selectExpr("explode(terms) AS node", "scores")
-        .groupBy("node")
-        .agg(F.expr("count(*) AS docs"), F.expr(f"array({sums}) AS totals"))
-        .selectExpr("*", "sqrt(aggregate(totals, 0D, (sum, total) -> sum + total * total)) AS norm")
-        .where(f"docs >= {min_docs} AND norm > 0")
-        .selectExpr(
-            "node",
-            "sequence(1L, size(totals)) AS features",
-            "transform(totals, total -> total / norm) AS weights",
+
+    def with_products(lines: np.ndarray) -> np.ndarray:
+        return np.c_[lines, (lines[:, :, None] * lines[:, None]).reshape(len(lines), -1)]
+
+    def squares(rotation: np.ndarray) -> np.ndarray:
+        return (rotation[:, None] * rotation).reshape(-1, count)
+
+    moments, rotation = _moments(loadings, with_products), np.eye(count)
+    for _ in range(iterations):
+        fourth = (moments[count:, count:] @ squares(rotation)).reshape(count, count, count)
+        left, _, right = np.linalg.svd((fourth * rotation).sum(axis=1))
+        rotation = left @ right
+    skews = (moments[:count, count:] @ squares(rotation) * rotation).sum(axis=0)
+    return (rotation * np.where(skews < 0, -1, 1))[:, np.argsort(abs(skews))]
+
+
+def term_loadings(entries: DataFrame, count: int) -> tuple[DataFrame, int]:
+    """``(term, vector)``: how far each term stands for each of up to ``count`` themes; how many."""
+    width = count + _SPARE_DIRECTIONS
+    start = f"transform(sequence(1, {width}), place -> xxhash64(term, place) / 9E18) AS vector"
+    terms = entries.select("term").distinct().selectExpr("term", start)
+    if entries.isEmpty():
+        return terms, width
+    for _ in range(_PASSES):
+        for _ in range(_STEPS_PER_PASS):
+            documents = _spread(entries, terms, "term", "id", width)
+            terms = _spread(entries, documents, "id", "term", width)
+        grown = stored(terms)
+        strengths, directions = np.linalg.eigh(_moments(grown))
+        is_real = strengths > 1e-12 * strengths[-1]
+        basis = (directions[:, is_real] / np.sqrt(strengths[is_real]))[:, ::-1]
+        terms, width = _times(grown, basis), basis.shape[1]
+    basis, count = basis[:, :count], min(count, width)
+    return stored(_times(grown, basis @ _varimax(_times(grown, basis), count))), count
+
+
+def tag_with_themes(texts: DataFrame, count: int = 24) -> DataFrame:
+    """Each ``(id, terms)`` row's strongest ``topic`` and its ``topic_terms``, if it has a term."""
+    entries = _entries(texts)
+    loadings, count = term_loadings(entries, count)
+    listed = loadings.selectExpr("term", "posexplode(vector) AS (topic, loading)")
+    names = (
+        top_per_group(listed, ["topic"], ["loading DESC", "term"], 5)
+        .groupBy("topic")
+        .agg(F.expr("sort_array(collect_list(struct(rank, term))).term AS topic_terms"))
+    )
+    # With scores of equal spread, the theme of the commonest words does not take every text.
+    scores = stored(_spread(entries, loadings, "term", "id", count))
+    scales = np.diag(1 / np.sqrt(_moments(scores).diagonal() + 1e-300))
+    topics = _times(scores, scales).selectExpr(
+        "id", "int(array_position(vector, array_max(vector))) - 1 AS topic"
+    )
+    return texts.select("id").join(topics.join(F.broadcast(names), "topic"), "id", "left")
+
+
+def term_vectors(texts: DataFrame, count: int = 24) -> DataFrame:
+    """``(node, features, weights)``: every term's loadings on the themes, scaled to length 1."""
+    loadings, _ = term_loadings(_entries(texts), count)
+    norm = "sqrt(aggregate(vector, 0D, (total, loading) -> total + loading * loading))"
+    return stored(
+        loadings.selectExpr("*", f"explode(array(greatest({norm}, 1E-300))) AS norm").selectExpr(
+            "term AS node",
+            "sequence(1L, size(vector)) AS features",
+            "transform(vector, loading -> loading / norm) AS weights",
         )
     )
-    strongest = f"slice(sort_array(arrays_zip(weights, features), false), 1, {main_themes})"
-    buckets = vectors.selectExpr("node", f"explode({strongest}.features) AS bucket")
-    neighbours = NeighbourSearch(top).run(vectors, buckets)
+
+
+def like_terms(vectors: DataFrame, top: int = 5) -> DataFrame:
+    """``(term, rank, related_term, similarity)``: the nearest `term_vectors` by cosine."""
+    neighbours = NeighbourSearch(top).run(vectors, hyperplane_buckets(vectors))
     return neighbours.selectExpr(
         "node AS term", "rank", "other AS related_term", "least(dot, 1D) AS similarity"
     )

@@ -12,30 +12,43 @@ from reelindex.operators.learning import (
     rating_estimates,
 )
 from reelindex.operators.similarity import description_terms, similar_documents
-from reelindex.operators.themes import like_terms, tag_with_themes
+from reelindex.operators.themes import like_terms, tag_with_themes, term_vectors
+from reelindex.queries.scratch import new_table
 from reelindex.queries.text import declared_analyzer, stored_documents
+from reelindex.sinks.table import Table
 from reelindex.sources.parquet import ParquetTables
 from reelindex.workspace import checkpointed
 
 logger = logging.getLogger(__name__)
 
+SCORE_SCHEMA = "measure string, value double, test_films bigint"
+
 
 def similar_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """More-like-this links: for each document, up to five others with a similar description."""
     return similar_documents(stored_documents(spark, data_dir), declared_analyzer(spark, data_dir))
 
 
-def suggest_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A genre for every film from its texts. Logs the accuracy on the held-out films."""
+def _report(
+    spark: SparkSession, scores: Table | None, measure: str, value: float | None, test_films: int
+) -> None:
+    """Add a model's score to ``scores``, or to a new table in the shared folder."""
+    scores = scores or new_table(spark, "model-scores")
+    scores.append(spark.createDataFrame([(measure, value, test_films)], SCORE_SCHEMA).coalesce(1))
+    logger.info("%s %s on %d test films, kept in %s", measure, value, test_films, scores.path)
+
+
+def suggest_genres(spark: SparkSession, data_dir: str, scores: Table | None = None) -> DataFrame:
+    """A genre for every film from its texts. The accuracy on held-out films goes to ``scores``."""
     suggestions = checkpointed(genre_suggestions(ParquetTables(spark, data_dir)))
-    logger.info("genre accuracy %s on %d test films", *genre_accuracy(suggestions))
+    _report(spark, scores, "genre_accuracy", *genre_accuracy(suggestions))
     return suggestions.drop("labels")
 
 
-def estimate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A rating for every film from its genres and people. Logs the error on the held-out films."""
+def estimate_ratings(spark: SparkSession, data_dir: str, scores: Table | None = None) -> DataFrame:
+    """A rating for every film from its genres and people. The test error goes to ``scores``."""
     estimates = checkpointed(rating_estimates(film_documents(ParquetTables(spark, data_dir))))
-    logger.info("rating error %s on %d test films", *rating_error(estimates))
+    _report(spark, scores, "rating_error", *rating_error(estimates))
     return estimates
 
 
@@ -50,4 +63,4 @@ def description_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def related_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each term, the five that are used in the most similar contexts: synonym candidates."""
-    return like_terms(_descriptions(spark, data_dir))
+    return like_terms(term_vectors(_descriptions(spark, data_dir)))

@@ -5,10 +5,14 @@ from decimal import Decimal
 from random import Random
 from statistics import fmean
 
+import numpy as np
 import pytest
 
+from reelindex.operators.similarity import description_terms
+from reelindex.operators.themes import like_terms, term_vectors
 from reelindex.queries import learning
 from reelindex.queries.documents import BUILD_DOCUMENTS_SQL
+from reelindex.queries.text import declared_analyzer, stored_documents
 from tests.compare import assert_same_rows, sql_rows, table_rows
 from tests.tables import SMALL_CATALOGUE, random_tables
 
@@ -17,10 +21,10 @@ def split_of(film_id: str, is_known: bool, unknown: str) -> str:
     return unknown if not is_known else "test" if film_id[-1] in "012" else "train"
 
 
-def test_genre_suggestions_beat_the_commonest_genre(spark, large_sample_dir):
+def test_genre_suggestions_beat_the_commonest_genre(spark, large_sample_dir, target):
     documents = sql_rows(large_sample_dir, f"SELECT id, genres FROM ({BUILD_DOCUMENTS_SQL})")
     labels = {row["id"]: set(row["genres"] or ()) for row in documents}
-    rows = learning.suggest_genres(spark, large_sample_dir).collect()
+    rows = learning.suggest_genres(spark, large_sample_dir, scores=target).collect()
     assert sorted(row[:2] for row in rows) == sorted(
         (key, split_of(key, bool(names), "unlabeled")) for key, names in labels.items()
     )
@@ -29,11 +33,13 @@ def test_genre_suggestions_beat_the_commonest_genre(spark, large_sample_dir):
 
     held_out = [row for row in rows if row.split == "test"]
     baseline = fmean(taught.most_common(1)[0][0] in labels[row.id] for row in held_out)
-    assert fmean(row.suggested_genre in labels[row.id] for row in held_out) > baseline + 0.3
+    accuracy = fmean(row.suggested_genre in labels[row.id] for row in held_out)
+    assert accuracy > baseline + 0.3
+    assert target.read().collect() == [("genre_accuracy", pytest.approx(accuracy), len(held_out))]
 
 
-def test_rating_estimates_beat_the_mean(spark, large_sample_dir):
-    rows = learning.estimate_ratings(spark, large_sample_dir).collect()
+def test_rating_estimates_beat_the_mean(spark, large_sample_dir, target):
+    rows = learning.estimate_ratings(spark, large_sample_dir, scores=target).collect()
     films = table_rows(large_sample_dir, "filmwork")
     ratings = {film["id"]: float(film["rating"] or 0) or None for film in films}
     assert sorted(row[:3] for row in rows) == sorted(
@@ -45,7 +51,20 @@ def test_rating_estimates_beat_the_mean(spark, large_sample_dir):
 
     held_out = [row for row in rows if row.split == "test"]
     baseline = fmean((mean - row.rating) ** 2 for row in held_out) ** 0.5
-    assert fmean((row.estimate - row.rating) ** 2 for row in held_out) ** 0.5 < 0.92 * baseline
+    error = fmean((row.estimate - row.rating) ** 2 for row in held_out) ** 0.5
+    assert error < 0.92 * baseline
+    assert target.read().collect() == [("rating_error", pytest.approx(error), len(held_out))]
+
+
+def test_every_genre_has_an_effect_of_its_own(spark, make_tables):
+    films = [(f"{n}f", "fantasy" if n % 2 else "mystery") for n in range(40)]
+    folder = make_tables(
+        filmwork=[(key, None, None, Decimal(9 if g == "fantasy" else 3), None) for key, g in films],
+        genre=[(name, name, None) for name in ("fantasy", "mystery")],
+        genres_filmworks=films,
+    )
+    rows = learning.estimate_ratings(spark, folder).collect()
+    assert [row.estimate for row in rows] == pytest.approx([row.rating for row in rows], abs=0.5)
 
 
 @pytest.mark.parametrize("query", [learning.suggest_genres, learning.estimate_ratings])
@@ -108,6 +127,40 @@ def test_related_terms_share_their_planted_theme(spark, planted_dir):
     assert fmean(row.term.split("w")[0] == row.related_term.split("w")[0] for row in themed) > 0.95
 
 
+def test_a_minority_theme_of_rare_terms_is_found_among_thousands_of_terms(spark, make_tables):
+    rng, movies = Random(7), []
+    for number in range(6300):
+        prefix, choices, size = ("rare", 200, 4) if number < 300 else (f"t{number % 10}w", 600, 25)
+        words = [f"{prefix}{rng.randrange(choices)}" for _ in range(size)]
+        words += [f"only{number}", "film"]
+        movies.append({"id": f"{prefix}-{number}", "description": " ".join(words)})
+    folder = make_tables(movies=movies)
+
+    rows = learning.description_topics(spark, folder).collect()
+    assert len(rows) == 6300 and all(row.topic is not None for row in rows)
+    minority = [row for row in rows if row.id.startswith("rare")]
+    assert fmean(any(t.startswith("rare") for t in row.topic_terms) for row in minority) > 0.95
+
+    related = learning.related_terms(spark, folder).where("rank = 1").collect()
+    assert {row.term for row in related} == {w for m in movies for w in m["description"].split()}
+    own = {word for movie in movies[:300] for word in movie["description"].split()} - {"film"}
+    assert fmean(row.related_term in own for row in related if row.term in own) > 0.95
+
+
+def test_related_terms_are_nearly_those_of_a_search_of_all_pairs(spark, large_sample_dir):
+    texts = description_terms(
+        stored_documents(spark, large_sample_dir), declared_analyzer(spark, large_sample_dir)
+    )
+    vectors = term_vectors(texts)
+    table = vectors.toArrow()
+    matrix = np.array(table["weights"].to_pylist())
+    fifth_best = np.sort(matrix[::40] @ matrix.T)[:, -6]
+    bar = dict(zip(table["node"].to_pylist()[::40], fifth_best - 1e-9))
+    found = like_terms(vectors).toArrow().to_pylist()
+    assert len(found) == 5 * len(table)
+    assert fmean(row["similarity"] >= bar[row["term"]] for row in found if row["term"] in bar) > 0.9
+
+
 def test_themes_predict_genres_they_never_saw(spark, large_sample_dir):
     genres = {row["id"]: set(row["genres"] or ()) for row in table_rows(large_sample_dir, "movies")}
     by_topic = defaultdict(Counter)
