@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelindex.functions import arrays, documents, times
-from reelindex.model import ROOT
+from reelindex.model import NAME_FIELDS, PEOPLE_FIELDS, ROOT
 from reelindex.sources.parquet import ParquetTables
 
+_LIST_FIELDS = ("genres", *NAME_FIELDS, *PEOPLE_FIELDS)
+
 
 def lower_array(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored documents' genres in lower case. Those that become equal all stay."""
@@ -17,38 +19,44 @@ LOWER_ARRAY_SQL = "SELECT id, [lower(name) FOR name IN genres] AS genres FROM mo
 
 
 def empty_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored documents' genres, with null in place of an empty list."""
+    """All lists of the stored documents, with null in place of an empty one."""
     movies = ParquetTables(spark, data_dir)["movies"]
-    return movies.selectExpr("id", f"{arrays.null_if_empty('genres')} AS genres")
+    return movies.selectExpr("id", *(f"{arrays.null_if_empty(f)} AS {f}" for f in _LIST_FIELDS))
 
 
-EMPTY_TO_NULL_SQL = "SELECT id, if(len(genres) > 0, genres, NULL) AS genres FROM movies"
+EMPTY_TO_NULL_SQL = "SELECT id, {} FROM movies".format(
+    ", ".join(f"if(len({field}) > 0, {field}, NULL) AS {field}" for field in _LIST_FIELDS)
+)
 
 
 def person_structs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored documents' writers, with lower-case names and unchanged ids."""
+    """The stored documents' people in all roles, with lower-case names and unchanged ids."""
     movies = ParquetTables(spark, data_dir)["movies"]
-    return movies.selectExpr("id", f"{documents.lower_names('writers')} AS writers")
+    return movies.selectExpr("id", *(f"{documents.lower_names(f)} AS {f}" for f in PEOPLE_FIELDS))
 
 
-PERSON_STRUCTS_SQL = """
-SELECT id, [if(p IS NULL, NULL, struct_pack(id := p.id, full_name := lower(p.full_name)))
-            FOR p IN writers] AS writers
-FROM movies
-"""
+PERSON_STRUCTS_SQL = "SELECT id, {} FROM movies".format(
+    ", ".join(
+        "[if(p IS NULL, NULL, struct_pack(id := p.id, full_name := lower(p.full_name)))"
+        f" FOR p IN {people}] AS {people}"
+        for people in PEOPLE_FIELDS
+    )
+)
 
 
 def pluck_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The name list that each stored document's own writers call for."""
-    lowered = person_structs(spark, data_dir)
-    return lowered.selectExpr("id", f"{documents.names_of('writers')} AS writers_names")
-
-
-PLUCK_NAMES_SQL = """
-SELECT id, nullif([lower(p.full_name) FOR p IN writers IF p.full_name IS NOT NULL], [])
-           AS writers_names
-FROM movies
-"""
+    """The three name lists that each stored document's own people call for."""
+    names = (f"{documents.names_of(people)} AS {people}_names" for people in PEOPLE_FIELDS)
+    return person_structs(spark, data_dir).selectExpr("id", *names)
+
+
+PLUCK_NAMES_SQL = "SELECT id, {} FROM movies".format(
+    ", ".join(
+        f"nullif([lower(p.full_name) FOR p IN {people} IF p.full_name IS NOT NULL], [])"
+        f" AS {people}_names"
+        for people in PEOPLE_FIELDS
+    )
+)
 
 
 def normalize_rating(spark: SparkSession, data_dir: str) -> DataFrame:
