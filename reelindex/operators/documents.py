@@ -4,13 +4,24 @@ Each link table is aggregated to one row per film before it meets the films. Joi
 first would multiply a film's genres by its credits, and carry its description on every copy.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelindex.functions import literals
 from reelindex.functions.arrays import lower_each, null_if_empty
 from reelindex.functions.documents import known_rating, lower_names, names_of, person_pair
-from reelindex.model import LINKS, NAME_FIELDS, PEOPLE_FIELDS, ROLES, ROOT, Catalogue, Marks
+from reelindex.model import (
+    LINKS,
+    NAME_FIELDS,
+    PEOPLE_FIELDS,
+    ROLES,
+    ROOT,
+    TRACKED,
+    Catalogue,
+    Marks,
+)
 from reelindex.operators.changes import affected_ids, changed_rows, is_changed
 from reelindex.operators.selection import fits_broadcast, rows_with_keys
 from reelindex.operators.skew import skew_join
@@ -172,6 +183,16 @@ def backfill_documents(catalogue: Catalogue, changes: DataFrame) -> DataFrame:
     return film_documents(catalogue).join(unreached, "id", "left_anti")
 
 
+def documents_touched_by(
+    catalogue: Catalogue, changes: DataFrame, sources: Sequence[str] = TRACKED
+) -> DataFrame:
+    """The documents that stored changes affect.
+
+    The ids are stored too. Spark thus knows when they are few before it shuffles a large table.
+    """
+    return film_documents(catalogue, stored(affected_ids(catalogue, changes, sources)))
+
+
 def pending_documents(catalogue: Catalogue, marks: Marks) -> DataFrame:
-    """The documents that a sync from these marks would write, as one lazy plan."""
-    return film_documents(catalogue, affected_ids(catalogue, changed_rows(catalogue, marks)))
+    """The documents that a sync from these marks would write."""
+    return documents_touched_by(catalogue, stored(changed_rows(catalogue, marks)))

@@ -13,21 +13,23 @@ from reelindex.operators.documents import (
     nest_credits,
     pending_documents,
     people_per_film,
-    restrict,
     role_links,
     to_documents,
 )
 from reelindex.operators.other_roots import genre_summaries, people_documents
+from reelindex.operators.selection import rows_with_keys
 from reelindex.queries.changes import DISTINCT_ROOTS_SQL, pending_changes
 from reelindex.queries.scratch import written
 from reelindex.sources.parquet import ParquetTables
 from reelindex.sources.settings import read_marks
+from reelindex.workspace import stored
 
 
 def restrict_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The film rows that the pending changes affect; ids without a film drop out."""
     tables = ParquetTables(spark, data_dir)
-    return restrict(tables, affected_ids(tables, pending_changes(tables)))[ROOT]
+    ids = stored(affected_ids(tables, stored(pending_changes(tables))))
+    return rows_with_keys(tables, ROOT, ids)
 
 
 RESTRICT_ROOTS_SQL = f"SELECT * FROM filmwork WHERE id IN ({DISTINCT_ROOTS_SQL})"

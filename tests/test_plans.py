@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelindex.model import TABLE_SCHEMAS
-from reelindex.operators.documents import film_documents
+from reelindex.operators.documents import film_documents, pending_documents
 from reelindex.operators.ordering import SLICE, SlicedWindow
 from reelindex.operators.postings import exact_postings, positional_postings
 from reelindex.operators.responses import response_items
@@ -17,7 +17,7 @@ from reelindex.plans.sync import Scan, find_pending
 from reelindex.queries.changes import scan_changes
 from reelindex.queries.documents import changed_documents
 from reelindex.queries.search import top_rated_by_genre
-from reelindex.queries.text import declared_analyzer
+from reelindex.queries.text import declared_analyzer, tokenize_word_boundaries
 from reelindex.sources.parquet import ParquetTables
 from tests.compare import assert_same_rows, plan_of
 from tests.settings import LARGE_DATA_SETTINGS, SKEW_SETTINGS
@@ -53,6 +53,18 @@ def test_small_sync_filters_every_large_table_before_any_shuffle(spark, sample_d
     assert_same_rows(pending.documents, film_documents(tables).join(pending.ids, "id"))
 
 
+def test_few_changed_documents_shuffle_no_large_table(spark, sample_dir, configure):
+    tables = ParquetTables(spark, sample_dir)
+    configure({"spark.sql.autoBroadcastJoinThreshold": tables.size("person") // 4})
+    marks = {"filmwork": datetime(2024, 6, 28), "person": datetime.max, "genre": datetime.max}
+    plan = plan_of(pending_documents(tables, marks))
+    assert plan.count("BroadcastHashJoin LeftSemi") == 3 and "SortMergeJoin LeftSemi" not in plan
+
+
+def test_word_boundaries_need_no_python(spark, sample_dir):
+    assert "Python" not in plan_of(tokenize_word_boundaries(spark, sample_dir))
+
+
 def test_postings_need_no_shuffle_and_tokenize_once(spark, catalogue):
     movies, analyzer = catalogue["movies"], declared_analyzer(spark, catalogue.folder)
     plan = plan_of(positional_postings(movies, analyzer).where("freq > 1"))
