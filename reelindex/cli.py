@@ -4,7 +4,7 @@ import argparse
 import logging
 import os
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -15,11 +15,12 @@ from reelindex.plans.ingest import ingest
 from reelindex.plans.repair import repair
 from reelindex.plans.search_index import SearchIndex
 from reelindex.plans.sync import Scan, poll, rebuild, run_sync
+from reelindex.retry import DEFAULT_RETRY, RetryPolicy
 from reelindex.session import build_session
 from reelindex.sinks.bulk import BulkExport, BulkLoader, HttpSender
 from reelindex.sinks.marks import MarkStore, StateFiles
 from reelindex.sinks.table import Table
-from reelindex.sources.jdbc import JdbcTables, uuid_split_points
+from reelindex.sources.jdbc import JdbcTables, is_outage, uuid_split_points
 from reelindex.sources.parquet import ParquetTables, arriving_files, read_table
 from reelindex.sources.settings import read_analyzer
 from reelindex.streaming.batches import run_available
@@ -38,6 +39,9 @@ _OPTIONS = {
     "source": {"required": True, "help": "folder of Parquet tables, or a jdbc: URL"},
     "db-schema": {"default": "content", "help": "database schema of the tables"},
     "db-readers": {"type": int, "default": 8, "help": "connections per database table"},
+    "max-attempts": {"type": int, "help": "tries before giving up on an outage; by default never"},
+    "first-wait": {"type": float, "default": DEFAULT_RETRY.first_wait, "help": "seconds; doubles"},
+    "longest-wait": {"type": float, "default": DEFAULT_RETRY.longest_wait, "help": "seconds"},
     "target": {"required": True, "help": "folder of the document table"},
     "state": {"required": True, "help": "folder of the saved marks"},
     "tables": {"nargs": "+", "choices": TRACKED, "default": TRACKED, "help": "whose edits to take"},
@@ -48,6 +52,13 @@ _OPTIONS = {
     "url": {"required": True, "help": "base URL of the search service"},
     "index-name": {"default": DEFAULT_INDEX_NAME, "help": "index that the documents are for"},
     "batch-size": {"type": int, "default": DEFAULT_BATCH_SIZE, "help": "documents per request"},
+    "sending-tasks": {"type": int, "default": 8, "help": "tasks that send requests at once"},
+    "slice-starts": {
+        "type": datetime.fromisoformat,
+        "nargs": "+",
+        "default": (),
+        "help": "edit times at which to cut a backlog; the marks are saved after each slice",
+    },
     "feed": {"required": True, "help": "folder in which Parquet files of change notices arrive"},
     "checkpoint": {"required": True, "help": "folder of the stream's progress"},
     "max-files": {"type": int, "help": "files of notices per batch"},
@@ -59,7 +70,7 @@ _OPTIONS = {
     "state-files": {"required": True, "help": "folder of the TABLE_state.json files"},
     "conf": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "a Spark setting"},
 }
-_SOURCE = "source db-schema db-readers"
+_SOURCE = "source db-schema db-readers max-attempts first-wait longest-wait"
 _SCAN = "state tables overlap"
 
 
@@ -67,11 +78,16 @@ def _from_environment(variables: dict[str, str]) -> dict[str, str]:
     return {key: os.environ[name] for key, name in variables.items() if name in os.environ}
 
 
+def _patience(args: Arguments) -> RetryPolicy:
+    return RetryPolicy(args.max_attempts, args.first_wait, longest_wait=args.longest_wait)
+
+
 def _catalogue(spark: SparkSession, args: Arguments) -> Catalogue:
     if not args.source.startswith("jdbc:"):
         return ParquetTables(spark, args.source)
     login, split_points = _from_environment(_DATABASE_SECRETS), uuid_split_points(args.db_readers)
-    return JdbcTables(spark, args.source, login, args.db_schema, split_points)
+    retry = _patience(args)
+    return JdbcTables(spark, args.source, login, args.db_schema, split_points, retry=retry)
 
 
 def _scan(args: Arguments) -> Scan:
@@ -82,9 +98,9 @@ def _sync(spark: SparkSession, args: Arguments) -> None:
     """Carry the edits since the saved marks into the document table."""
     job = (_catalogue(spark, args), Table(spark, args.target), MarkStore(spark, args.state))
     if args.every is None:
-        versions = [run_sync(*job, _scan(args))]
+        versions = [_patience(args).call(lambda: run_sync(*job, _scan(args)), is_outage)[0]]
     else:
-        versions = poll(*job, timedelta(seconds=args.every), _scan(args))
+        versions = poll(*job, timedelta(seconds=args.every), _scan(args), _patience(args))
     for version in versions:
         logger.info("wrote version %d of %s", version, args.target)
 
@@ -130,13 +146,15 @@ def _export(spark: SparkSession, args: Arguments) -> None:
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Send the changed documents to a search service, then advance the marks."""
     sender = HttpSender(args.url, _from_environment(_SEARCH_SECRETS))
+    pace = {"retry": _patience(args), "tasks": args.sending_tasks}
     verdicts = load_changes(
         _catalogue(spark, args),
-        BulkLoader(sender, args.index_name, args.batch_size),
+        BulkLoader(sender, args.index_name, args.batch_size, **pace),
         answers=Table(spark, f"{args.log}/answers"),
         rejects=Table(spark, f"{args.log}/rejects"),
         state=MarkStore(spark, args.state),
         scan=_scan(args),
+        slice_starts=args.slice_starts,
     )
     logger.info("documents by status: %s", dict(verdicts.groupBy("status").count().collect()))
 
@@ -183,7 +201,7 @@ _COMMANDS = {
     "ingest": (_ingest, "messages target quarantine"),
     "compact": (_compact, "target"),
     "export": (_export, f"{_SOURCE} state out index-name"),
-    "load": (_load, f"{_SOURCE} {_SCAN} url log index-name batch-size"),
+    "load": (_load, f"{_SOURCE} {_SCAN} url log index-name batch-size sending-tasks slice-starts"),
     "retry": (_retry, f"{_SOURCE} log out index-name"),
     "index": (_index, "target stop-words index"),
     "search": (_search, "index stop-words texts"),

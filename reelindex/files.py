@@ -15,8 +15,8 @@ class Folder:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._hadoop_path(self.path).getFileSystem(settings)
         # Hadoop's checksum side files on local disks go stale when another program edits a file.
-        gateway = spark.sparkContext._gateway
-        if is_instance_of(gateway, self._fs, "org.apache.hadoop.fs.ChecksumFileSystem"):
+        self._gateway = spark.sparkContext._gateway
+        if is_instance_of(self._gateway, self._fs, "org.apache.hadoop.fs.ChecksumFileSystem"):
             self._fs = self._fs.getRawFileSystem()
 
     def _at(self, name: str):
@@ -49,23 +49,39 @@ class Folder:
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
-        """Create a file or rewrite it in place."""
+    def _draft(self, text: str) -> str:
+        name = f".draft-{uuid.uuid4().hex}"
         stream = self._fs.create(self._at(name))
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        return name
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create or replace a file; a stop half way leaves no partial text under its name."""
+        draft = self._at(self._draft(text))
+        if not self._fs.rename(draft, self._at(name)):
+            # Some file systems rename onto an existing file only when asked to.
+            hadoop = self._gateway.jvm.org.apache.hadoop.fs
+            options = self._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+            context.rename(draft, self._at(name), options)
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a new file that readers see whole or not at all."""
-        draft = f".draft-{uuid.uuid4().hex}"
-        self.write_text(draft, text)
-        self.rename(draft, name)
+        self.rename(self._draft(text), name)
 
     def rename(self, name: str, new_name: str) -> None:
         """Rename a file or subfolder; an existing ``new_name`` is never replaced."""
-        if self.exists(new_name):
-            raise FileExistsError(f"{self.path}/{new_name}")
-        if not self._fs.rename(self._at(name), self._at(new_name)):
-            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+        self.move(name, self, new_name)
+
+    def move(self, name: str, other: "Folder", new_name: str | None = None) -> None:
+        """Move a file or subfolder to a folder of the same file system, replacing nothing."""
+        goal = other._at(new_name or name)
+        if self._fs.exists(goal):
+            raise FileExistsError(goal.toString())
+        self._fs.mkdirs(goal.getParent())
+        if not self._fs.rename(self._at(name), goal):
+            raise OSError(f"could not move {self.path}/{name} to {goal.toString()}")

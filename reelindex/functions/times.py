@@ -1,6 +1,6 @@
 """Arithmetic on wall-clock times that does not depend on the session's time zone."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from reelindex.functions import literals
 
@@ -23,3 +23,10 @@ def mark_text(time: str) -> str:
     """A time as state files spell it: six fraction digits, or none if they are all zero."""
     full = f"cast({time} AS string)"
     return f"if(contains({full}, '.'), rpad({full}, 26, '0'), {full})"
+
+
+def in_span(time: str, start: datetime | None, end: datetime | None) -> str:
+    """Whether a time is at or after ``start`` and before ``end``; either may be left open."""
+    limits = [(">=", start), ("<", end)]
+    tests = [f"{time} {sign} {literals.timestamp(limit)}" for sign, limit in limits if limit]
+    return " AND ".join(tests) or "true"

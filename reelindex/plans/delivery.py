@@ -1,15 +1,21 @@
 """Delivering documents to a search service, and dealing with what it turns down."""
 
+from collections.abc import Callable, Sequence
+from datetime import datetime
+from functools import partial
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 
+from reelindex.functions.times import in_span
 from reelindex.model import DEFAULT_INDEX_NAME, ROOT, Catalogue, Marks
-from reelindex.operators.changes import affected_ids, changed_rows
-from reelindex.operators.documents import film_documents
+from reelindex.operators.documents import documents_touched_by, film_documents, pending_documents
 from reelindex.operators.responses import open_failures, problems, response_items
-from reelindex.plans.sync import ALL_EDITS, Scan, find_pending
+from reelindex.plans.sync import ALL_EDITS, Scan, marks_after, take_changes
 from reelindex.sinks.bulk import BulkExport, BulkLoader
 from reelindex.sinks.marks import MarkStore
 from reelindex.sinks.table import Table
+from reelindex.sources.jdbc import is_outage
 from reelindex.workspace import checkpointed, stored
 
 _REJECT_COLUMNS = ("response_id", "item_no", "received_at", "id", "status", "error_type", "reason")
@@ -23,8 +29,7 @@ def export_changes(
     catalogue: Catalogue, marks: Marks, export: BulkExport, index_name: str = DEFAULT_INDEX_NAME
 ) -> str:
     """Write the documents affected since the marks as bulk files, and return their folder."""
-    ids = stored(affected_ids(catalogue, changed_rows(catalogue, marks)))
-    return export.write(film_documents(catalogue, ids), index_name)
+    return export.write(pending_documents(catalogue, marks), index_name)
 
 
 def load_changes(
@@ -34,18 +39,32 @@ def load_changes(
     rejects: Table,
     state: MarkStore,
     scan: Scan = ALL_EDITS,
+    slice_starts: Sequence[datetime] = (),
+    on_sent: Callable[[int, DataFrame], None] = lambda number, verdicts: None,
 ) -> DataFrame:
     """Send the affected documents and return the service's verdict on each.
 
-    Answers and rejects are stored before the marks move, so no rejected document is forgotten.
-    The result is read from the stored answers and sends nothing again.
+    ``slice_starts`` cut a backlog into slices by edit time. They are sent in turn and the marks
+    move after each, so a stopped load resumes in its slice. Before that, the slice's answers and
+    rejects are stored, and ``on_sent`` gets its number and verdicts. An outage of the source is
+    waited out like one of the service. The result is read from the stored answers.
     """
-    pending = find_pending(catalogue, state.load(), scan)
-    version = answers.append(loader.send(pending.documents))
-    verdicts = response_items(answers.read(since=version))
-    rejects.append(_rejected(verdicts))
-    state.save(pending.marks)
-    return verdicts
+
+    def send(edits: DataFrame) -> int:
+        return answers.append(loader.send(documents_touched_by(catalogue, edits, scan.sources)))
+
+    marks, first_version = state.load(), answers.version() + 1
+    take = partial(take_changes, catalogue, marks, scan)
+    (changes, final), _ = loader.retry.call(take, is_outage)
+    for number, (start, end) in enumerate(pairwise([None, *sorted(slice_starts), None]), start=1):
+        edits = changes.where(in_span("updated_at", start, end))
+        version, _ = loader.retry.call(partial(send, edits), is_outage)
+        verdicts = response_items(answers.read(since=version))
+        rejects.append(_rejected(verdicts))
+        on_sent(number, verdicts)
+        marks = marks_after(edits, marks) if end else final
+        state.save(marks)
+    return response_items(answers.read(since=first_version)) if slice_starts else verdicts
 
 
 def sort_out_responses(responses: DataFrame, rejects: Table, quarantine: Table) -> None:

@@ -64,6 +64,13 @@ class Pending:
     marks: Marks
 
 
+def marks_after(changes: DataFrame, marks: Marks) -> Marks:
+    """The marks to save once these changes are written."""
+    per_table = next_marks(changes, marks).collect()
+    logger.info("changed rows: %s", {row.source: row.changed_rows for row in per_table})
+    return {row.source: row.new_mark for row in per_table if row.new_mark is not None}
+
+
 def take_changes(catalogue: Catalogue, marks: Marks, scan: Scan) -> tuple[DataFrame, Marks]:
     """Store the change set, and take the next marks from that stored copy.
 
@@ -74,9 +81,7 @@ def take_changes(catalogue: Catalogue, marks: Marks, scan: Scan) -> tuple[DataFr
         source: max(mark - scan.overlap, min(mark, BACKFILL_MARK)) for source, mark in marks.items()
     }
     changes = stored(changed_rows(catalogue, starts, scan.sources, scan.before))
-    per_table = next_marks(changes, marks).collect()
-    logger.info("changed rows: %s", {row.source: row.changed_rows for row in per_table})
-    return changes, {row.source: row.new_mark for row in per_table if row.new_mark is not None}
+    return changes, marks_after(changes, marks)
 
 
 def find_pending(catalogue: Catalogue, marks: Marks, scan: Scan = ALL_EDITS) -> Pending:

@@ -1,11 +1,17 @@
 """Queries on bulk files, bulk requests and the answers to them."""
 
 import json
+from collections import Counter
+from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelindex.functions import literals
 from reelindex.operators.feed import load_lags
+from reelindex.operators.frames import union_all
 from reelindex.operators.responses import response_items
 from reelindex.plans.delivery import (
     export_changes,
@@ -13,8 +19,11 @@ from reelindex.plans.delivery import (
     load_changes,
     sort_out_responses,
 )
+from reelindex.queries.changes import FILM_LINKS_SQL, SCAN_CHANGES_SQL
 from reelindex.queries.scratch import copy_of_marks, new_table
+from reelindex.retry import RetryPolicy
 from reelindex.sinks.bulk import BulkExport, BulkLoader
+from reelindex.sinks.marks import MarkStore
 from reelindex.sources.parquet import ParquetTables
 from reelindex.sources.settings import read_marks
 from reelindex.workspace import new_folder
@@ -22,6 +31,9 @@ from reelindex.workspace import new_folder
 # The longest exact value, in UTF-8 bytes, that the search service can index.
 MAX_KEYWORD_BYTES = 32766
 
+BACKLOG_SLICE_STARTS = tuple(datetime(2024, 6, day) for day in (10, 20, 25))
+_MARK_COLUMNS = {"filmwork": "film_mark", "person": "person_mark", "genre": "genre_mark"}
+
 
 def bulk_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the changed documents as bulk files, and return what the files hold."""
@@ -35,16 +47,17 @@ def bulk_export(spark: SparkSession, data_dir: str) -> DataFrame:
 class RehearsalService:
     """Stands in for a flaky search service, so that a load can be tried without a network.
 
-    It fails the first attempt at every body, and rejects titles too long to index exactly.
+    It fails the first attempts at every body, and rejects titles too long to index exactly.
     """
 
-    refused: set[bytes] = field(default_factory=set)
+    failures: int = 1
+    refused: Counter[bytes] = field(default_factory=Counter)
 
     def __call__(self, body: bytes) -> str:
-        if body not in self.refused:
-            self.refused.add(body)
-            raise ConnectionError("the rehearsal service refuses every first attempt")
-        self.refused.discard(body)
+        if self.refused[body] < self.failures:
+            self.refused[body] += 1
+            raise ConnectionError("the rehearsal service is down")
+        del self.refused[body]
         lines = [json.loads(line) for line in body.splitlines()]
         items = [self._verdict(*pair) for pair in zip(lines[::2], lines[1::2], strict=True)]
         errors = any("error" in item for item in items)
@@ -71,6 +84,72 @@ def bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.selectExpr("id", "status", "error_type", "attempts", "body_id", "body_size")
 
 
+def load_backlog(
+    spark: SparkSession,
+    data_dir: str,
+    slice_starts: Sequence[datetime] = BACKLOG_SLICE_STARTS,
+    stopped_in: int = 3,
+) -> DataFrame:
+    """A drill: send a backlog in slices through a long outage, stop in one slice, and resume.
+
+    One row per run, slice and document sent, with the marks that were saved before that slice. The
+    two runs share only what is saved.
+    """
+    tables = ParquetTables(spark, data_dir)
+    state_folder, sent = copy_of_marks(tables).path, []
+    logs = new_table(spark, "answers"), new_table(spark, "rejects")
+    patience = RetryPolicy(max_attempts=None, sleeps=False)
+    loader = BulkLoader(RehearsalService(failures=40), retry=patience)
+
+    def run(run_no: int, last_slice: int | None) -> None:
+        state = MarkStore(spark, state_folder)
+
+        def record(slice_no: int, verdicts: DataFrame) -> None:
+            saved = {source: literals.timestamp(mark) for source, mark in state.load().items()}
+            marks = (
+                f"cast({saved.get(source, 'NULL')} AS timestamp_ntz) AS {column}"
+                for source, column in _MARK_COLUMNS.items()
+            )
+            place = f"{run_no} AS run_no", f"{slice_no} AS slice_no"
+            answer = "id", "status", "attempts", "waited_seconds"
+            sent.append(verdicts.selectExpr(*place, *answer, *marks))
+            if slice_no == last_slice:
+                raise InterruptedError("stopped between sending a slice and saving its marks")
+
+        load_changes(tables, loader, *logs, state, slice_starts=slice_starts, on_sent=record)
+
+    with suppress(InterruptedError):
+        run(1, stopped_in)
+    run(2, None)
+    return union_all(sent)
+
+
+LOAD_BACKLOG_SQL = f"""
+WITH sliced AS (
+    SELECT *, CASE WHEN updated_at < '2024-06-10' THEN 1 WHEN updated_at < '2024-06-20' THEN 2
+                   WHEN updated_at < '2024-06-25' THEN 3 ELSE 4 END AS slice_no,
+           max(updated_at) FILTER (slice_no < 3) OVER (PARTITION BY source) AS resumed_at
+    FROM ({SCAN_CHANGES_SQL})
+), taken AS (
+    SELECT 1 AS run_no, slice_no, slice_no AS unsaved, source, id FROM sliced WHERE slice_no <= 3
+    UNION ALL SELECT 2, slice_no, greatest(slice_no, 3), source, id FROM sliced
+    WHERE resumed_at IS NULL OR updated_at >= resumed_at
+), marks AS (
+    SELECT unsaved, max(updated_at) FILTER (source = 'filmwork') AS film_mark,
+           max(updated_at) FILTER (source = 'person') AS person_mark,
+           max(updated_at) FILTER (source = 'genre') AS genre_mark
+    FROM range(1, 5) AS slices (unsaved) LEFT JOIN (
+        SELECT slice_no, source, updated_at FROM sliced
+        UNION ALL SELECT 0, source, mark FROM sync_marks
+    ) ON slice_no < unsaved GROUP BY unsaved
+)
+SELECT DISTINCT run_no, slice_no, film_id AS id,
+       if(strlen(title) > {MAX_KEYWORD_BYTES}, 400, 200) AS status, 41 AS attempts,
+       342.7::DOUBLE AS waited_seconds, film_mark, person_mark, genre_mark
+FROM taken JOIN ({FILM_LINKS_SQL}) USING (source, id) JOIN marks USING (unsaved)
+JOIN filmwork ON filmwork.id = film_id
+"""
+
 READABLE_RESPONSES_SQL = """
 SELECT response_id, received_at, if(json_valid(body), body, NULL) AS answer FROM bulk_responses
 WHERE json_type(answer, '$.items') = 'ARRAY'

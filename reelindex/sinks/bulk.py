@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import math
 import urllib.request
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -9,6 +10,8 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import partial
+from http import HTTPStatus
+from urllib.error import HTTPError
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +34,7 @@ _ANSWER_COLUMNS = pa.schema(
         "body_id": pa.string(),
         "body_size": pa.int32(),
         "attempts": pa.int32(),
+        "waited_seconds": pa.float64(),
         "received_at": pa.timestamp("us"),
         "body": pa.string(),
     }
@@ -45,16 +49,22 @@ def line_pairs(documents: DataFrame, index_name: str = DEFAULT_INDEX_NAME) -> Da
 
 
 class BulkExport:
-    """A folder of newline-delimited JSON files; each export replaces the one before."""
+    """A folder of newline-delimited JSON files; each export replaces the one before.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    Earlier exports move to ``archive``, by default ``PATH.earlier``, so that a loader which walks
+    the folder finds each document once.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, archive: str | None = None) -> None:
         self.spark = spark
         self.files = PublishedFolder(spark, path)
+        self.archive = archive or f"{str(path).rstrip('/')}.earlier"
 
     def write(self, documents: DataFrame, index_name: str = DEFAULT_INDEX_NAME) -> str:
         """Export the documents and return the folder that holds the files."""
         with self.files.replace() as folder:
             line_pairs(documents, index_name).write.text(folder)
+        self.files.archive_others(self.archive)
         return folder
 
     def read(self) -> DataFrame:
@@ -98,13 +108,20 @@ class HttpSender:
             return response.read().decode()
 
 
+def _is_passing(error: Exception) -> bool:
+    """Any failure may pass, but for a status that finds fault with the request itself."""
+    busy = (HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS)
+    return not isinstance(error, HTTPError) or error.code >= 500 or error.code in busy
+
+
 @dataclass(frozen=True)
 class BulkLoader:
     """Sends documents in bodies of at most ``batch_size`` documents and ``max_body_bytes``.
 
     A single document above the byte limit goes in a body of its own. Each task keeps up to
     ``requests_per_task`` requests open, so that it does not idle while the service works; the
-    sender must be safe to call from several threads.
+    sender must be safe to call from several threads. ``tasks`` sets how many tasks send, so that a
+    large cluster does not flood the service.
     """
 
     sender: Sender
@@ -113,6 +130,7 @@ class BulkLoader:
     max_body_bytes: int = 50 * 1024 * 1024
     requests_per_task: int = 4
     retry: RetryPolicy = DEFAULT_RETRY
+    tasks: int | None = None
 
     def __post_init__(self) -> None:
         if self.batch_size < 1:
@@ -125,7 +143,10 @@ class BulkLoader:
         task that is run again sends its documents again, which is harmless: they replace by id.
         """
         schema = from_arrow_schema(_ANSWER_COLUMNS, prefer_timestamp_ntz=True)
-        answers = line_pairs(documents, self.index_name).mapInArrow(self._send_all, schema)
+        pairs = line_pairs(documents, self.index_name)
+        if self.tasks:
+            pairs = pairs.repartition(self.tasks, "pair")
+        answers = pairs.mapInArrow(self._send_all, schema)
         return answers.selectExpr("xxhash64(body_id, received_at) AS response_id", "*")
 
     def _send_all(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,9 +161,10 @@ class BulkLoader:
 
     def _send_one(self, group: list[bytes]) -> pa.RecordBatch:
         request = b"".join(group)
-        answer, attempts = self.retry.call(partial(self._exchange, request, len(group)))
+        answer, waits = self.retry.call(partial(self._exchange, request, len(group)), _is_passing)
         now = datetime.now(timezone.utc).replace(tzinfo=None)
-        row = [hashlib.sha256(request).hexdigest(), len(group), attempts, now, answer]
+        body_id = hashlib.sha256(request).hexdigest()
+        row = [body_id, len(group), len(waits) + 1, math.fsum(waits), now, answer]
         return pa.record_batch([[value] for value in row], schema=_ANSWER_COLUMNS)
 
     def _exchange(self, request: bytes, documents: int) -> str:

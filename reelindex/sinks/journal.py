@@ -45,8 +45,12 @@ class PublishedFolder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
+        self._spark = spark
         self._journal = Journal(spark, path)
 
+    def exists(self) -> bool:
+        return self._journal.latest()[0] > 0
+
     def current(self) -> str:
         """The folder that the last finished run wrote."""
         _, entry = self._journal.latest()
@@ -61,3 +65,10 @@ class PublishedFolder:
         folder = new_data_folder(version)
         yield f"{self.path}/{folder}"
         self._journal.commit(version, {"folder": folder})
+
+    def archive_others(self, archive: str) -> None:
+        """Move what earlier and unfinished runs wrote to ``archive``. Other files stay in place."""
+        own, current = Folder(self._spark, f"{self.path}/data"), self.current()
+        for name in own.names(f"{'[0-9]' * 12}-{'[0-9a-f]' * 32}"):
+            if not current.endswith(name):
+                own.move(name, Folder(self._spark, archive))

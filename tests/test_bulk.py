@@ -4,12 +4,15 @@ import io
 import json
 from collections import Counter
 from pathlib import Path
+from urllib.error import HTTPError
 
 import pytest
 
 from reelindex.model import DOCUMENT_FIELDS
 from reelindex.operators.documents import film_documents
+from reelindex.operators.responses import response_items
 from reelindex.plans.delivery import export_retries, load_changes, sort_out_responses
+from reelindex.plans.sync import find_pending
 from reelindex.queries.delivery import MAX_KEYWORD_BYTES, RehearsalService, bulk_export, bulk_load
 from reelindex.queries.documents import CHANGED_DOCUMENTS_SQL
 from reelindex.retry import RetryPolicy
@@ -46,11 +49,18 @@ def test_files_hold_whole_pairs_of_lines(spark, catalogue, tmp_path):
 
 
 def test_second_export_replaces_the_first(spark, catalogue, tmp_path):
-    export, documents = BulkExport(spark, tmp_path), film_documents(catalogue)
+    export, documents = BulkExport(spark, tmp_path / "export"), film_documents(catalogue)
     export.write(documents)
+    (tmp_path / "export" / "data" / "notes.txt").write_text("someone else's")
     export.write(documents.where("id = 'f2'"))
     assert ids_of(export.read()) == ["f2"]
 
+    def lines_under(folder: str) -> int:
+        return sum(file.read_bytes().count(b"\n") for file in (tmp_path / folder).rglob("part-*"))
+
+    assert (lines_under("export"), lines_under("export.earlier")) == (2, 12)
+    assert (tmp_path / "export" / "data" / "notes.txt").read_text() == "someone else's"
+
 
 def test_text_that_looks_like_an_action_line_stays_in_its_document(spark, make_tables):
     # An injection attempt, made up for this test.
@@ -110,6 +120,59 @@ def test_run_fails_at_the_attempt_limit_and_saves_no_mark(catalogue, log, state)
     assert state.load() == {} and not log["answers"].exists()
 
 
+def test_load_stopped_in_its_third_slice_resumes_there(catalogue, log, state):
+    loader, sent = BulkLoader(RehearsalService(), retry=NO_WAIT), []
+
+    def note(number: int, verdicts) -> None:
+        sent.append(ids_of(verdicts))
+        if len(sent) == 3:
+            raise InterruptedError
+
+    job = {**log, "state": state, "slice_starts": [day(2), day(3), day(4)], "on_sent": note}
+    with pytest.raises(InterruptedError):
+        load_changes(catalogue, loader, **job)
+    assert set(state.load().values()) == {day(2)}
+    load_changes(catalogue, loader, **job)
+    assert sent[3:] == [[], *sent[1:3], ["f5"]]
+    unbroken = find_pending(catalogue, {})
+    assert sorted(set(sum(sent, []))) == ids_of(unbroken.documents)
+    assert state.load() == unbroken.marks
+
+
+def test_load_outlasts_long_outages_of_source_and_service(catalogue, log, state):
+    outages = [ConnectionError("database is restarting")] * 3
+
+    class Flaky:
+        def __getitem__(self, name):
+            if name == "career" and outages:
+                raise outages.pop()
+            return catalogue[name]
+
+    loader = BulkLoader(RehearsalService(failures=500), retry=RetryPolicy(None, sleeps=False))
+    verdicts = load_changes(Flaky(), loader, **log, state=state).collect()
+    assert not outages and [row.attempts for row in verdicts] == [501] * 6
+    assert verdicts[0].waited_seconds == pytest.approx(12.7 + 493 * 10)
+
+
+@pytest.mark.parametrize(("status", "attempts"), [(401, 1), (413, 1), (429, 3), (503, 3)])
+def test_only_passing_statuses_are_retried(status, attempts):
+    requests = []
+
+    def refuse(body: bytes) -> str:
+        requests.append(body)
+        raise HTTPError("https://search.example/_bulk", status, "refused", {}, None)
+
+    with pytest.raises(HTTPError):
+        BulkLoader(refuse, retry=NO_WAIT)._send_one([b"{}\n{}\n"])
+    assert len(requests) == attempts
+
+
+def test_the_number_of_sending_tasks_can_be_set(catalogue):
+    loader = BulkLoader(RehearsalService(), retry=NO_WAIT, tasks=1)
+    answers = loader.send(film_documents(catalogue).repartition(4)).collect()
+    assert [row.body_size for row in answers] == [6]
+
+
 def test_bodies_respect_the_byte_limit(catalogue):
     loader = BulkLoader(RehearsalService(), max_body_bytes=10, retry=NO_WAIT)
     assert [row.body_size for row in loader.send(film_documents(catalogue)).collect()] == [1] * 6
@@ -154,3 +217,12 @@ def test_unreadable_responses_are_quarantined_whole(spark, make_tables, target,
     assert [row.body for row in quarantine.read().orderBy("response_id").collect()] == broken
     rejects = target.read().select("item_no", "id", "status", "reason")
     assert rejects.collect() == [(1, "f", None, None)]
+
+
+def test_the_last_of_repeated_keys_counts_in_a_response(spark, make_tables):
+    item = '{"index":{"_id":"f","status":200,"status":503,"error":{"type":"busy"}}}'
+    body = f'{{"took":1,"took":2,"items":[],"items":[{item}]}}'
+    responses = ParquetTables(spark, make_tables(bulk_responses=[(1, day(1), 200, body)]))
+    items = response_items(responses["bulk_responses"])
+    items = items.select("id", "status", "failed", "error_type")
+    assert items.collect() == [("f", 503, True, "busy")]
