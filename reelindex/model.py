@@ -56,6 +56,11 @@ TABLE_SCHEMAS = {
     "movies": DOCUMENT_SCHEMA,
     "incoming_docs": "message_id bigint, sent_at timestamp_ntz, body string",
     "bulk_responses": "response_id bigint, received_at timestamp_ntz, http_status int, body string",
+    "catalogue_edits": (
+        "edit_id bigint, committed_at timestamp_ntz, source string, id string, title string, "
+        "description string, rating decimal(3,1), full_name string, name string, "
+        "updated_at timestamp_ntz"
+    ),
     "stop_words": "lang string, word string",
 }
 

@@ -7,19 +7,26 @@ from reelindex.operators.fanout import HOUR
 from reelindex.queries.audit import EDITS_SQL, TRACKED_NOTICES_SQL
 from reelindex.queries.changes import FILM_LINKS_SQL
 from reelindex.queries.delivery import READABLE_RESPONSES_SQL, RESPONSE_ITEMS_SQL
+from reelindex.queries.documents import BUILD_DOCUMENTS_SQL
 from reelindex.queries.scratch import copy_of_documents, new_table
 from reelindex.queries.sync import REBUILT_TARGET_SQL
-from reelindex.sinks.table import VERSION
+from reelindex.sinks.journal import PublishedFolder
+from reelindex.sinks.replica import Replica
+from reelindex.sinks.table import DAY, VERSION
 from reelindex.sources.parquet import ParquetTables
+from reelindex.streaming.commits import follow_commits
 from reelindex.streaming.messages import KEYWORD, count_keywords, ingest_stream
 from reelindex.streaming.notices import (
+    BURST_KEY,
+    TALLY_KEY,
     compact_notices,
     debounce_edits,
     monitor_rebuilds,
     sync_from_notices,
 )
 from reelindex.streaming.replay import Replay
-from reelindex.streaming.responses import alert_unconfirmed, watch_failures
+from reelindex.streaming.responses import FILM_DAY, alert_unconfirmed, watch_failures
+from reelindex.workspace import new_folder
 
 
 def sync_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +44,40 @@ SYNC_STREAM_SQL = REBUILT_TARGET_SQL.format(
 )
 
 
+def sync_commit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a replica and its documents current from the committed rows, late commits included."""
+    tables, target = ParquetTables(spark, data_dir), new_table(spark, "documents")
+    replay, replica = Replay(tables), Replica(spark, new_folder(spark, "replica"))
+    job = follow_commits(replay.stream("catalogue_edits"), tables, replica, target)
+    built = target.version()
+    replay.run(job)
+    rows = target.read(with_version=True)
+    return rows.selectExpr(*DOCUMENT_FIELDS, f"{VERSION} > {built} AS rebuilt")
+
+
+# Common table expressions that hide the tracked tables behind their edited versions.
+EDITED_TABLES_SQL = """
+winners AS (
+    SELECT * FROM catalogue_edits WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY source, id ORDER BY committed_at DESC, edit_id DESC) = 1
+), filmwork AS (
+    SELECT id, title, description, rating, updated_at FROM winners WHERE source = 'filmwork'
+    UNION ALL FROM main.filmwork ANTI JOIN (FROM winners WHERE source = 'filmwork') USING (id)
+), person AS (
+    SELECT id, full_name, updated_at FROM winners WHERE source = 'person'
+    UNION ALL FROM main.person ANTI JOIN (FROM winners WHERE source = 'person') USING (id)
+), genre AS (
+    SELECT id, name, updated_at FROM winners WHERE source = 'genre'
+    UNION ALL FROM main.genre ANTI JOIN (FROM winners WHERE source = 'genre') USING (id)
+)"""
+
+SYNC_COMMIT_LOG_SQL = f"""
+WITH {EDITED_TABLES_SQL}
+SELECT *, id IN (SELECT film_id FROM winners JOIN ({FILM_LINKS_SQL}) USING (source, id)) AS rebuilt
+FROM ({BUILD_DOCUMENTS_SQL})
+"""
+
+
 def stream_latest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the repeating, out-of-order notices into one current row per edited record."""
     replay = Replay(ParquetTables(spark, data_dir))
@@ -57,9 +98,9 @@ FROM ({TRACKED_NOTICES_SQL}) GROUP BY source, id
 def stream_edit_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each record's edits into bursts, with at most ten minutes between two edits."""
     replay = Replay(ParquetTables(spark, data_dir))
-    bursts = new_table(spark, "bursts", RECORD)
+    bursts = new_table(spark, "bursts", BURST_KEY)
     replay.run(debounce_edits(replay.stream("change_feed"), bursts))
-    return bursts.read()
+    return bursts.read().drop(DAY)
 
 
 STREAM_EDIT_BURSTS_SQL = f"""
@@ -81,7 +122,7 @@ def stream_rebuild_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, how many documents the edits of each table force to be rebuilt."""
     tables = ParquetTables(spark, data_dir)
     replay, hours = Replay(tables), new_table(spark, "hourly-rebuilds", HOUR)
-    tallies = new_table(spark, "edit-tallies", HOUR)
+    tallies = new_table(spark, "edit-tallies", TALLY_KEY)
     replay.run(monitor_rebuilds(replay.stream("change_feed"), tables, tallies, hours))
     return hours.read()
 
@@ -106,8 +147,8 @@ def stream_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents per genre and per person, kept current while messages replace documents."""
     tables = ParquetTables(spark, data_dir)
     replay, counts = Replay(tables), new_table(spark, "keyword-counts", KEYWORD)
-    current = new_table(spark, "current-keywords")
-    replay.run(count_keywords(replay.stream("incoming_docs"), tables["movies"], current, counts))
+    baseline = PublishedFolder(spark, new_folder(spark, "first-keywords"))
+    replay.run(count_keywords(replay.stream("incoming_docs"), tables["movies"], baseline, counts))
     return counts.read()
 
 
@@ -137,10 +178,11 @@ FROM windows LEFT JOIN ({RESPONSE_ITEMS_SQL}) USING (response_id) GROUP BY windo
 
 def stream_unconfirmed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for the film notices that no accepted load followed within an hour."""
-    replay, alerts = Replay(ParquetTables(spark, data_dir)), new_table(spark, "alerts")
+    replay = Replay(ParquetTables(spark, data_dir))
+    loads, alerts = new_table(spark, "loads", FILM_DAY), new_table(spark, "alerts", FILM_DAY)
     feed, responses = replay.stream("change_feed"), replay.stream("bulk_responses")
-    replay.run(alert_unconfirmed(feed, responses, new_table(spark, "loads"), alerts))
-    return alerts.read()
+    replay.run(alert_unconfirmed(feed, responses, loads, alerts))
+    return alerts.read().drop(DAY)
 
 
 STREAM_UNCONFIRMED_CHANGES_SQL = f"""

@@ -7,6 +7,7 @@ new segment. Readers leave out the rows that a later segment replaces.
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,10 @@ from reelindex.sinks.journal import Journal, new_data_folder
 # The version of the table that wrote a row.
 VERSION = "_version"
 
+# A log has this date column in its key. Its files are kept in order of it, so that a lookup of
+# some days skips the row groups and pages of all others.
+DAY = "day"
+
 
 @dataclass(frozen=True)
 class _Segment:
@@ -41,6 +46,15 @@ def _ddl(schema: StructType) -> str:
     return ", ".join(f"{column.name} {column.dataType.simpleString()}" for column in schema)
 
 
+def _on_days_of(keys: DataFrame) -> str:
+    """A condition of literal date ranges, which reaches the Parquet reader."""
+    days, step = set(keys.agg(F.collect_set(DAY)).first()[0]), timedelta(days=1)
+    firsts = sorted(day for day in days if day == date.min or day - step not in days)
+    lasts = sorted(day for day in days if day == date.max or day + step not in days)
+    spans = (f"{DAY} >= DATE '{a}' AND {DAY} <= DATE '{b}'" for a, b in zip(firsts, lasts))
+    return " OR ".join(spans) or "false"
+
+
 class Table:
     """A table at ``path`` whose rows are replaced by ``key``.
 
@@ -90,9 +104,13 @@ class Table:
         return rows if with_version else rows.drop(VERSION)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows with these distinct keys. A few keys cost a scan, but no shuffle."""
+        """The current rows with these distinct values in some or all of the key columns.
+
+        A few keys cost no shuffle. If they have a `DAY`, only those days are read.
+        """
         manifest = self._existing_manifest()
-        return self._live_rows(manifest.schema, manifest.segments, keys).drop(VERSION)
+        rows = self._live_rows(manifest.schema, manifest.segments, keys).drop(VERSION)
+        return rows.where(_on_days_of(keys)) if DAY in keys.columns else rows
 
     def overwrite(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table."""
@@ -162,6 +180,8 @@ class Table:
     def _write(self, rows: DataFrame, version: int, stamp: bool = True) -> str:
         folder = new_data_folder(version)
         stamped = rows.selectExpr("*", f"{version}L AS {VERSION}") if stamp else rows
+        if DAY in self.key:
+            stamped = stamped.hint("rebalance", DAY).sortWithinPartitions(DAY)
         stamped.write.parquet(f"{self.path}/{folder}")
         return folder
 
@@ -175,7 +195,7 @@ class Table:
     def _scan(self, schema: str, folders: Sequence[str], keys: DataFrame | None) -> DataFrame:
         reader = self.spark.read.schema(f"{schema}, {VERSION} bigint")
         rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-        return rows if keys is None else skew_join(rows, keys, self.key, "left_semi")
+        return rows if keys is None else skew_join(rows, keys, keys.columns, "left_semi")
 
     def _replaced_keys(
         self, schema: str, segments: Sequence[_Segment], keys: DataFrame | None = None

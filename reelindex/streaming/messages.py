@@ -1,78 +1,102 @@
 """Jobs on the stream of raw JSON documents.
 
-Documents are too large for a state store, so these jobs keep their state in their output tables.
-A table remembers the last batch that was added to it, and a replay of that batch is skipped.
+What they must remember per document lies in Spark's state store. A batch thus touches only the
+documents that it names, and never reads the tables that it writes.
 """
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from reelindex.functions.times import micros_between
 from reelindex.model import DOCUMENT_SCHEMA, FILTER_FIELDS
+from reelindex.operators.frames import union_all
 from reelindex.operators.postings import keywords
-from reelindex.operators.validation import (
-    MESSAGE_ORDER,
-    latest_per_document,
-    screen,
-    unusable,
-    usable,
-)
+from reelindex.operators.validation import latest_per_document, screen, unusable, usable
+from reelindex.sinks.journal import PublishedFolder
 from reelindex.sinks.table import Table
 from reelindex.streaming.batches import each_batch
-from reelindex.workspace import stored
 
 KEYWORD = ["field", "value"]
 
+# A version of a document's keywords, which are JSON text. Later versions compare greater.
+_VERSION = "sent bigint, message_id bigint, keywords string"
+_NEVER_SENT, _UNDATED = -(2**63) + 1, -(2**63) + 2
+
 
 def ingest_stream(messages: DataFrame, target: Table, quarantine: Table) -> DataStreamWriter:
     """Keep each id's latest usable message in ``target``, with how many were ``accepted``."""
     target.create(f"{DOCUMENT_SCHEMA}, message_id bigint, sent_at timestamp_ntz, accepted bigint")
+    screened = screen(messages)
+    winners, turned_away = latest_per_document(usable(screened)), unusable(screened)
 
-    def handle(screened: DataFrame, batch: str) -> None:
+    def handle(rows: DataFrame, batch: str) -> None:
         if not quarantine.has_batch(batch):
-            quarantine.append(unusable(screened), batch)
-        if not target.has_batch(batch):
-            arrived = usable(screened).selectExpr("*", "1L AS accepted")
-            known = target.lookup(arrived.select("id").distinct())
-            merged = latest_per_document(known.union(arrived), count="sum(accepted)")
-            target.upsert(merged, batch=batch)
+            quarantine.append(unusable(rows), batch)
+        target.upsert(rows.where("reason IS NULL").select(*winners.columns))
+
+    return each_batch(union_all([winners, turned_away]), handle).outputMode("update")
+
+
+def _latest_versions(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Thin each batch before the shuffle, so that a much-sent document crowds no task."""
+    for batch in batches:
+        yield batch.sort_values(["sent", "message_id"]).drop_duplicates("id", keep="last")
 
-    return each_batch(screen(messages), handle)
+
+def _replace_version(
+    _: tuple, batches: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """If a document has a newer version, the keywords that it brings and those it takes back."""
+    newest = max(max(zip(b["sent"], b["message_id"], b["keywords"])) for b in batches)
+    known = state.getOption
+    if known is None or newest > known:
+        state.update(newest)
+        yield pd.DataFrame({"added": [newest[-1]], "removed": [known and known[-1]]})
 
 
 def count_keywords(
-    messages: DataFrame, documents: DataFrame, current: Table, counts: Table
+    messages: DataFrame, documents: DataFrame, baseline: PublishedFolder, counts: Table
 ) -> DataStreamWriter:
     """Keep the number of documents per genre and person in ``counts``, keyed by `KEYWORD`.
 
-    On the first start both tables are filled from ``documents``. ``current`` holds the keywords
-    of each document's winning version, which a newer version takes back.
+    On the first start the keywords of ``documents`` are written to ``baseline``. The stream reads
+    them from there, as versions that are older than any message.
     """
-    version = f"{keywords(FILTER_FIELDS)} AS keywords"
-    if not current.exists():
-        never_sent = "cast(NULL AS struct<sent_at:timestamp_ntz,message_id:bigint>)"
-        current.overwrite(documents.selectExpr("id", f"{never_sent} AS sent", version))
-    if not counts.exists():
-        held = current.read().selectExpr("inline(keywords)")
-        counts.overwrite(held.groupBy(*KEYWORD).agg(F.expr("count(*) AS docs")))
-
-    def winners(arrived: DataFrame) -> DataFrame:
-        return latest_per_document(arrived).selectExpr("id", f"{MESSAGE_ORDER} AS sent", "keywords")
-
-    def handle(arrived: DataFrame, batch: str) -> None:
-        known = current.lookup(arrived.select("id")).toDF("id", "old_sent", "old_keywords")
-        newer = stored(
-            arrived.join(known, "id", "left").where("old_sent IS NULL OR sent > old_sent")
+    listed = f"to_json({keywords(FILTER_FIELDS)}) AS keywords"
+    initial = documents.selectExpr("id", f"{_NEVER_SENT}L AS sent", "0L AS message_id", listed)
+    if not baseline.exists():
+        with baseline.replace() as folder:
+            initial.write.parquet(folder)
+    counts.create("field string, value string, docs bigint")
+
+    micros = micros_between("TIMESTAMP_NTZ '1970-01-01'", "sent_at")
+    arriving = usable(screen(messages)).selectExpr(
+        "id", f"coalesce({micros}, {_UNDATED}L) AS sent", "message_id", listed
+    )
+    totals = (
+        messages.sparkSession.readStream.schema(initial.schema)
+        .parquet(baseline.current())
+        .union(arriving.mapInPandas(_latest_versions, f"id string, {_VERSION}"))
+        .groupBy("id")
+        .applyInPandasWithState(
+            _replace_version,
+            "added string, removed string",
+            _VERSION,
+            "append",
+            GroupStateTimeout.NoTimeout,
         )
-        # The counts go first: once the old keywords are replaced, they cannot be taken back.
-        if not counts.has_batch(batch):
-            signed = newer.selectExpr("stack(2, 1L, keywords, -1L, old_keywords) AS (docs, list)")
-            steps = signed.selectExpr("inline(list)", "docs")
-            touched = steps.select(*KEYWORD).distinct()
-            before = counts.lookup(touched)
-            totals = before.union(steps).groupBy(*KEYWORD).agg(F.expr("sum(docs) AS docs"))
-            counts.upsert(totals.where("docs > 0"), replacing=touched, batch=batch)
-        current.upsert(newer.select("id", "sent", "keywords"))
-
-    arriving = usable(screen(messages)).selectExpr("id", "sent_at", "message_id", version)
-    return each_batch(arriving, handle, reduce=winners)
+        .selectExpr("stack(2, 1L, added, -1L, removed) AS (step, list)")
+        .selectExpr("inline(from_json(list, 'array<struct<field:string,value:string>>'))", "step")
+        .groupBy(*KEYWORD)
+        .agg(F.expr("sum(step) AS docs"))
+    )
+
+    def handle(changed: DataFrame, _: str) -> None:
+        counts.upsert(changed.where("docs > 0"), replacing=changed)
+
+    return each_batch(totals, handle).outputMode("update")

@@ -10,19 +10,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from reelindex.functions import literals
 from reelindex.functions.times import floor_time
 from reelindex.model import DOCUMENT_SCHEMA, RECORD, Catalogue
-from reelindex.operators.changes import affected_ids, film_links
-from reelindex.operators.documents import film_documents
+from reelindex.operators.changes import film_links
+from reelindex.operators.documents import documents_touched_by
 from reelindex.operators.fanout import HOUR, hourly_rebuilds, reach_per_record
 from reelindex.operators.feed import distinct_edits, merge_bursts, tracked_notices
-from reelindex.sinks.table import Table
+from reelindex.sinks.table import DAY, Table
 from reelindex.streaming.batches import each_batch, upsert_updates
 from reelindex.workspace import stored
 
+BURST_KEY = [DAY, *RECORD]
 BURST_SCHEMA = (
-    "source string, id string, first_edit timestamp_ntz, last_edit timestamp_ntz, edits bigint"
+    "source string, id string, first_edit timestamp_ntz, last_edit timestamp_ntz, edits bigint, "
+    "day date"
 )
+TALLY_KEY = [DAY, *HOUR]
 HOURLY_SCHEMA = (
     "source string, hour_start timestamp_ntz, edits bigint, rebuilds bigint, films bigint"
 )
@@ -37,7 +41,8 @@ def sync_from_notices(feed: DataFrame, catalogue: Catalogue, target: Table) -> D
     target.create(DOCUMENT_SCHEMA)
 
     def handle(changes: DataFrame, _: str) -> None:
-        target.upsert(film_documents(catalogue, stored(affected_ids(catalogue, changes))))
+        if sources := changes.agg(F.collect_set("source")).first()[0]:
+            target.upsert(documents_touched_by(catalogue, changes, sorted(sources)))
 
     return each_batch(tracked_notices(feed).select(*RECORD), handle, reduce=DataFrame.distinct)
 
@@ -62,18 +67,22 @@ def compact_notices(feed: DataFrame, latest: Table) -> DataStreamWriter:
 def debounce_edits(
     feed: DataFrame, bursts: Table, gap: timedelta = timedelta(minutes=10)
 ) -> DataStreamWriter:
-    """Keep each record's bursts of edits in ``bursts``, a table keyed by `RECORD`.
+    """Keep each record's bursts of edits in ``bursts``, a table keyed by `BURST_KEY`.
 
     Spark's session windows need a watermark or complete output. Merging into a table lets an
-    edit of any age unite two bursts, and rewrites only the records that a batch names.
+    edit of any age unite two bursts. A burst is filed under the ``day`` it ends, and a batch goes
+    back only as far as its oldest edit.
     """
     bursts.create(BURST_SCHEMA)
 
     def handle(edits: DataFrame, batch: str) -> None:
-        if not bursts.has_batch(batch):
-            records = edits.select(*RECORD).distinct()
-            merged = merge_bursts(bursts.lookup(records), edits, gap)
-            bursts.upsert(merged, replacing=records, batch=batch)
+        oldest = edits.selectExpr(f"date(min(updated_at) - {literals.interval(gap)})").first()[0]
+        if oldest and not bursts.has_batch(batch):
+            of_records = bursts.lookup(edits.select(*RECORD).distinct())
+            recent = stored(of_records.where(f"{DAY} >= DATE '{oldest}'"))
+            merged = merge_bursts(recent.drop(DAY), edits, gap)
+            filed = stored(merged.selectExpr("*", f"date(last_edit) AS {DAY}"))
+            bursts.upsert(filed, recent.union(filed).select(*BURST_KEY).distinct(), batch)
 
     return each_batch(distinct_edits(feed), handle)
 
@@ -81,10 +90,10 @@ def debounce_edits(
 def monitor_rebuilds(
     feed: DataFrame, catalogue: Catalogue, tallies: Table, hours: Table
 ) -> DataStreamWriter:
-    """Keep the rebuilds per source and hour in ``hours``.
+    """Keep the rebuilds per source and hour in ``hours``, a table keyed by `HOUR`.
 
-    The links are read once, at the start. ``tallies`` remembers which records each hour had, so
-    that an hour can be counted again when a late edit falls into it. Both are keyed by `HOUR`.
+    The links are fixed at the start. ``tallies``, keyed by `TALLY_KEY`, remembers which records
+    each hour had. A batch reads it for the days of its edits, and counts their hours again.
     """
     hours.create(HOURLY_SCHEMA)
     links = stored(film_links(catalogue).distinct())
@@ -92,12 +101,13 @@ def monitor_rebuilds(
     hour_start = F.expr(f"{floor_time('updated_at', timedelta(hours=1))} AS hour_start")
 
     def tally(edits: DataFrame) -> DataFrame:
-        return edits.groupBy("source", hour_start, "id").agg(F.expr("count(*) AS edits"))
+        counted = edits.groupBy("source", hour_start, "id").agg(F.expr("count(*) AS edits"))
+        return counted.selectExpr("*", f"date(hour_start) AS {DAY}")
 
     def handle(new: DataFrame, batch: str) -> None:
         if not tallies.has_batch(batch):
             tallies.append(new.join(reach, RECORD, "left").fillna({"reach": 0}), batch)
-        touched = stored(tallies.lookup(new.select(*HOUR).distinct()))
+        touched = stored(tallies.lookup(new.select(*TALLY_KEY).distinct()))
         hours.upsert(hourly_rebuilds(touched, links))
 
     return each_batch(distinct_edits(feed), handle, reduce=tally)

@@ -14,6 +14,7 @@ ARRIVAL_TIMES = {
     "change_feed": "received_at",
     "bulk_responses": "received_at",
     "incoming_docs": "sent_at",
+    "catalogue_edits": "committed_at",
 }
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -24,7 +25,7 @@ class Replay:
     """Hands tables to a job in a few deliveries of about equal size, in order of arrival.
 
     The job is stopped after each delivery and resumes from its checkpoint for the next, as it
-    would under a scheduler.
+    would under a scheduler. Its streams belong to a session of their own.
     """
 
     def __init__(self, archive: ParquetTables, deliveries: int = 3) -> None:
@@ -34,6 +35,10 @@ class Replay:
         self.deliveries = deliveries
         self._folder = Folder(archive.spark, new_folder(archive.spark, "replay"))
         self._tables: list[str] = []
+        self._session = archive.spark.newSession()
+        for name, value in archive.spark.conf.getAll.items() - self._session.conf.getAll.items():
+            if self._session.conf.isModifiable(name) or not name.startswith("spark."):
+                self._session.conf.set(name, value)
 
     def stream(self, table: str) -> DataFrame:
         """Set a table's rows aside for delivery and return the stream in which they will arrive."""
@@ -45,7 +50,7 @@ class Replay:
         sorted_out.write.partitionBy("delivery").parquet(f"{self._folder.path}/waiting/{table}")
         self._folder.make(f"inbox/{table}")
         self._tables.append(table)
-        return arriving_files(self.archive.spark, table, f"{self._folder.path}/inbox/{table}")
+        return arriving_files(self._session, table, f"{self._folder.path}/inbox/{table}")
 
     def run(self, job: DataStreamWriter) -> None:
         """Make the deliveries one by one, running the job after each."""
@@ -62,7 +67,7 @@ class Replay:
         A stream copies the session's shuffle partitions when it starts and never merges them, and
         each one writes files in every batch.
         """
-        spark = self.archive.spark
+        spark = self._session
         configured = spark.conf.get(_PARTITIONS)
         size = sum(map(self.archive.size, self._tables))
         needed = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_PARTITION)

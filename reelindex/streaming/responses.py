@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from reelindex.functions import literals
 from reelindex.model import ROOT
 from reelindex.operators.feed import tracked_notices, unconfirmed
 from reelindex.operators.frames import union_all
 from reelindex.operators.responses import response_counts, response_items
-from reelindex.sinks.table import Table
+from reelindex.sinks.table import DAY, Table
 from reelindex.streaming.batches import each_batch, upsert_updates
+from reelindex.workspace import stored
 
-ALERT_SCHEMA = "change_id bigint, id string, received_at timestamp_ntz, failed_answers bigint"
+FILM_DAY = [DAY, "id"]
+ALERT_SCHEMA = (
+    "change_id bigint, id string, received_at timestamp_ntz, failed_answers bigint, day date"
+)
 
 
 def watch_failures(
@@ -46,25 +51,33 @@ def alert_unconfirmed(
     alerts: Table,
     deadline: timedelta = timedelta(hours=1),
 ) -> DataStreamWriter:
-    """Keep the film notices that no load confirmed in time in ``alerts``, keyed by film ``id``.
+    """Keep the film notices that no load confirmed in time in ``alerts``.
 
     A stream-stream outer join would need watermarks, and lose late rows and the last hour. Here
     a notice is an alert from the moment it arrives, until an accepted load withdraws it.
-    ``loads`` keeps the answers for notices that are yet to come.
+    ``loads`` keeps the answers for notices that are yet to come. Both are keyed by `FILM_DAY`, and
+    a batch reads only the days within a ``deadline`` of what it carries.
     """
     alerts.create(ALERT_SCHEMA)
     notice, load = ["change_id", "id", "received_at"], ["id", "received_at", "failed"]
     notices = tracked_notices(feed, [ROOT]).select(*notice).dropDuplicates(["change_id"])
     items = response_items(responses).where("id IS NOT NULL").select(*load)
 
+    span, dated = literals.interval(deadline), f"date(received_at) AS {DAY}"
+
+    def film_days(rows: DataFrame, first: str, last: str) -> DataFrame:
+        days = f"explode(sequence(date({first}), date({last}))) AS {DAY}"
+        return rows.selectExpr(days, "id").distinct()
+
     def handle(events: DataFrame, batch: str) -> None:
         if not loads.has_batch(batch):
-            loads.append(events.where("change_id IS NULL").select(*load), batch)
+            loads.append(events.where("change_id IS NULL").selectExpr(*load, dated), batch)
         if not alerts.has_batch(batch):
-            films = events.select("id").distinct()
-            still_open = alerts.lookup(films).select(*notice)
-            waiting = still_open.union(events.where("change_id IS NOT NULL").select(*notice))
-            answers = loads.lookup(films)
-            alerts.upsert(unconfirmed(waiting, answers, deadline), replacing=films, batch=batch)
+            touched = film_days(events, f"received_at - {span}", "received_at")
+            new = events.where("change_id IS NOT NULL").select(*notice)
+            waiting = stored(alerts.lookup(touched).select(*notice).union(new))
+            answers = loads.lookup(film_days(waiting, "received_at", f"received_at + {span}"))
+            still_open = unconfirmed(waiting, answers, deadline).selectExpr("*", dated)
+            alerts.upsert(still_open, replacing=touched, batch=batch)
 
     return each_batch(union_all([notices, items]), handle)

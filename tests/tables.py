@@ -148,6 +148,14 @@ def random_tables(seed: int) -> dict[str, list]:
         source = rng.choice(["filmwork"] * 4 + ["person", "person", "genre", "Person", "career"])
         return change_id, maybe(source), maybe(key(source[0], 12)), maybe(feed_time()), feed_time()
 
+    def commit(edit_id: int) -> tuple:
+        source = rng.choice(["filmwork"] * 3 + ["person", "person", "genre", "Person", "career"])
+        record = maybe(key(source[0], {"filmwork": 260, "person": 150}.get(source, 1)))
+        record = rng.choice([record] * 8 + ["f261", "p151", "g8"])
+        film = rng.choice(titles), maybe(text()), rng.choice(ratings)
+        names = maybe(rng.choice(_NAMES)), maybe(rng.choice(["Farce", "drama"]))
+        return edit_id, feed_time(), maybe(source), record, *film, *names, edit_time()
+
     titles = [None, "", " ", "Secret  Island", "secret island ", "Новые книги", "War", "Dogs"]
     ratings = [None, Decimal("0.0"), Decimal("7.5"), Decimal("10.0")]
     notices = [notice(number * 3) for number in range(300)]
@@ -178,4 +186,5 @@ def random_tables(seed: int) -> dict[str, list]:
         "incoming_docs": [(900 - n, maybe(feed_time()), damaged(message())) for n in range(250)],
         "bulk_responses": [(n, feed_time(), maybe(200), damaged(response())) for n in range(150)],
         "stop_words": STOP_WORDS,
+        "catalogue_edits": [commit(500 - number) for number in range(120)],
     }

@@ -7,14 +7,23 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from reelindex.model import RECORD
+from reelindex.operators.fanout import HOUR
 from reelindex.queries import streams
+from reelindex.sinks.replica import Replica
 from reelindex.sinks.table import Table
 from reelindex.sources.parquet import ParquetTables, arriving_files
 from reelindex.streaming.batches import run_available, start_available
+from reelindex.streaming.commits import follow_commits
 from reelindex.streaming.messages import ingest_stream
-from reelindex.streaming.notices import debounce_edits, sync_from_notices
+from reelindex.streaming.notices import (
+    BURST_KEY,
+    TALLY_KEY,
+    debounce_edits,
+    monitor_rebuilds,
+    sync_from_notices,
+)
 from reelindex.streaming.replay import Replay
+from reelindex.streaming.responses import FILM_DAY, alert_unconfirmed
 from tests.compare import assert_same_rows, ids_of, rows_of
 from tests.tables import SMALL_CATALOGUE, day, write_tables
 
@@ -55,12 +64,12 @@ def crash_second_batch(monkeypatch):
     ("query", "after_write"),
     [
         (streams.sync_stream, 1),
+        (streams.sync_commit_log, 2),
         (streams.stream_latest_changes, 1),
         (streams.stream_edit_bursts, 1),
         (streams.stream_rebuild_load, 2),
         (streams.stream_ingest_documents, 2),
         (streams.stream_keyword_counts, 1),
-        (streams.stream_keyword_counts, 2),
         (streams.stream_bulk_failures, 1),
         (streams.stream_unconfirmed_changes, 2),
     ],
@@ -110,25 +119,25 @@ def test_late_edits_join_and_fall_inside_a_burst_of_several_days(spark, deliver,
     def edit(minutes: int) -> tuple:
         return minutes, "filmwork", "f", day(1) + timedelta(minutes=minutes), day(9)
 
-    bursts = Table(spark, tmp_path / "bursts", RECORD)
+    bursts = Table(spark, tmp_path / "bursts", BURST_KEY)
     job = debounce_edits(arriving_files(spark, "change_feed", str(tmp_path / "inbox")), bursts)
     on_time = [minutes for minutes in range(600, 5001, 10) if minutes != 3600]
     for arrivals in (on_time, [3600, 2005, 2005, 610, 5011]):
         deliver("change_feed", *map(edit, arrivals))
         run_available(job, str(tmp_path / "checkpoint"))
-    assert sorted(bursts.read().drop(*RECORD).collect()) == [
+    assert sorted(bursts.read().drop(*BURST_KEY).collect()) == [
         (edit(600)[3], edit(5000)[3], len(on_time) + 2),
         (edit(5011)[3], edit(5011)[3], 1),
     ]
 
 
 def test_first_batch_of_a_new_stream_is_not_taken_for_a_replay(spark, deliver, target, tmp_path):
-    deliver("incoming_docs", (1, day(1), json.dumps({"id": "f"})))
+    deliver("incoming_docs", (1, day(1), json.dumps({"id": "f"})), (2, day(1), "{}"))
     messages = arriving_files(spark, "incoming_docs", str(tmp_path / "inbox"))
-    job = ingest_stream(messages, target, Table(spark, tmp_path / "quarantine"))
+    quarantine = Table(spark, tmp_path / "quarantine")
     for checkpoint in ("first", "second"):
-        run_available(job, str(tmp_path / checkpoint))
-    assert target.read().first().accepted == 2
+        run_available(ingest_stream(messages, target, quarantine), str(tmp_path / checkpoint))
+    assert quarantine.read().count() == 2 and target.read().first().accepted == 1
 
 
 def test_restart_reads_only_new_notices_and_sees_the_current_catalogue(
@@ -147,3 +156,57 @@ def test_restart_reads_only_new_notices_and_sees_the_current_catalogue(
     rebuilt = target.read(since=after_first_run + 1)
     assert dict(rebuilt.select("id", "genres").collect()) == {"f2": ["farce"], "f6": ["farce"]}
     assert ids_of(target.read()) == ["f1", "f2", "f6"]
+
+
+def test_an_older_commit_in_a_later_batch_replaces_nothing(
+    spark, catalogue, deliver, target, tmp_path
+):
+    edits = arriving_files(spark, "catalogue_edits", str(tmp_path / "inbox"))
+    job = follow_commits(edits, catalogue, Replica(spark, tmp_path / "replica"), target)
+    built = target.version()
+    for number, name in [(5, "Newer"), (2, "Older")]:
+        edit = {"edit_id": 9 - number, "committed_at": day(number), "full_name": name}
+        deliver("catalogue_edits", {**edit, "source": "person", "id": "p9"})
+        run_available(job, str(tmp_path / "checkpoint"))
+    assert target.read(since=built + 1).select("id", "directors_names").collect() == [
+        ("f5", ["newer"])
+    ]
+
+
+@pytest.mark.parametrize("job_name", ["alerts", "rebuilds"])
+def test_a_small_batch_reads_only_its_own_days_of_a_long_history(
+    spark, catalogue, deliver, configure, monkeypatch, tmp_path, job_name
+):
+    configure({"spark.sql.adaptive.enabled": "false", "parquet.page.row.count.limit": "100"})
+    feed = arriving_files(spark, "change_feed", str(tmp_path / "inbox"))
+    if job_name == "alerts":
+        (tmp_path / "silence").mkdir()
+        responses = arriving_files(spark, "bulk_responses", str(tmp_path / "silence"))
+        tables = (Table(spark, tmp_path / name, FILM_DAY) for name in ("loads", "alerts"))
+        job = alert_unconfirmed(feed, responses, *tables)
+    else:
+        keys = {"tallies": TALLY_KEY, "hours": HOUR}
+        tables = (Table(spark, tmp_path / name, key) for name, key in keys.items())
+        job = monitor_rebuilds(feed, catalogue, *tables)
+
+    def notice(number: int, days: int) -> tuple:
+        return number, "filmwork", f"f{number}", *[day(1) + timedelta(days, hours=12)] * 2
+
+    deliver("change_feed", *(notice(number, number % 200) for number in range(20_000)))
+    run_available(job, str(tmp_path / "checkpoint"))
+
+    lookup, rows_read = Table.lookup, []
+
+    def measured(table, keys):
+        found = lookup(table, keys)
+        found.collect()
+        scans = found._jdf.queryExecution().executedPlan().collectLeaves()
+        for number in range(scans.size()):
+            if (rows := scans.apply(number).metrics().get("numOutputRows")).isDefined():
+                rows_read.append(rows.get().value())
+        return found
+
+    monkeypatch.setattr(Table, "lookup", measured)
+    deliver("change_feed", notice(-1, 70))
+    run_available(job, str(tmp_path / "checkpoint"))
+    assert 100 <= sum(rows_read) < 20_000 / 20
