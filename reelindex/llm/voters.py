@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelindex.functions.arrays import let
 from reelindex.llm.batches import annotate
 from reelindex.llm.words import Words, split_words
 from reelindex.operators.skew import skew_join, top_per_group
@@ -80,34 +81,51 @@ def _distinct_terms(texts: pa.Array, stems: Sequence[int]) -> tuple[pa.Array]:
     return (pa.ListArray.from_arrays(offsets, pa.concat_arrays(per_stem).take(by_text)),)
 
 
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """One text per label of those that share one of their four least hashes of five words."""
+    shingle = ", ".join(f"get(words, at + {offset})" for offset in range(5))
+    hashed = f"transform(sequence(0, greatest(size(words) - 5, 0)), at -> xxhash64({shingle}))"
+    hashes = let("words", r"split(text, '\\s+')", hashed)
+    distinct = stored(
+        examples.selectExpr("xxhash64(text, is_toxic) AS example", "is_toxic", "text")
+        .distinct()
+        .selectExpr("*", f"slice(sort_array(array_distinct({hashes})), 1, 4) AS sketch")
+    )
+    marks = distinct.selectExpr("example", "is_toxic", "explode(sketch) AS mark")
+    firsts = marks.groupBy("is_toxic", "mark").agg(F.expr("min(example) AS first"))
+    copies = skew_join(marks, firsts, ["is_toxic", "mark"]).where("example != first")
+    return distinct.join(stored(copies.select("example").distinct()), "example", "left_anti")
+
+
 def learn_lexicon_voters(
     examples: DataFrame, stems: Sequence[int] = (0, 3, 4, 5), max_terms: int = 5000
 ) -> list[LexiconVoter]:
     """Voters for the words and stems that mark the toxic ones among ``(text, is_toxic)`` rows.
 
-    Rare, harmless words also turn up in toxic texts alone, above all if one is copied often. So
+    Near copies count once. Rare, harmless words still turn up in toxic texts alone by chance, so
     each toxic text names the two terms that explain it best. A term is listed if it is named twice,
-    or if it is seen with five different explanations, as no word of a mere copy is.
+    or if it is seen with five different explanations and with more of them than clean texts.
 
     Each list gives a voter for any hit and a stricter one for many, and has at most ``max_terms``.
     """
     listed = annotate(
-        examples.selectExpr("xxhash64(text) AS example", "is_toxic", "text"),
+        _without_near_copies(examples),
         "text",
         lambda texts: _distinct_terms(texts, stems),
         "terms array<array<string>>",
     )
-    terms = (
-        stored(listed.drop("text"))
-        .selectExpr("example", "is_toxic", "posexplode(terms) AS (lexicon, terms)")
-        .selectExpr("example", "is_toxic", "lexicon", "explode(terms) AS term")
-    )
+    listed = stored(listed.drop("text"))
+    terms = listed.selectExpr(
+        "example", "is_toxic", "posexplode(terms) AS (lexicon, terms)"
+    ).selectExpr("example", "is_toxic", "lexicon", "explode(terms) AS term")
+    # Labels are noisy and insults get quoted, so a well-attested term may be less pure.
+    halfway = (1 + (listed.selectExpr("avg(int(is_toxic))").first()[0] or 0)) / 2
     suspects = (
         terms.groupBy("lexicon", "term")
         .agg(F.expr("count_if(is_toxic) AS toxic"), F.expr("count(*) AS total"))
-        .where("toxic >= 3 AND toxic >= 0.9 * total")
+        .where(f"toxic >= 3 AND toxic >= if(toxic < 20, {max(halfway, 0.9)}, {halfway}) * total")
     )
-    offered = skew_join(terms.where("is_toxic"), suspects, ["lexicon", "term"]).distinct()
+    offered = skew_join(terms.where("is_toxic"), suspects, ["lexicon", "term"])
     best_first = "PARTITION BY example, lexicon ORDER BY toxic / (total + 1) DESC, term"
     of_all = f"OVER ({best_first} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     named = (
@@ -116,9 +134,9 @@ def learn_lexicon_voters(
             f"row_number() OVER ({best_first}) <= 2 AS is_named",
             f"xxhash64(first(term) {of_all}, nth_value(term, 2) {of_all}) AS explanation",
         )
-        .groupBy("lexicon", "term", "toxic")
-        .agg(F.expr("count_if(is_named) >= 2 OR count(DISTINCT explanation) >= 5 AS is_listed"))
-        .where("is_listed")
+        .groupBy("lexicon", "term", "toxic", "total")
+        .agg(F.expr("count_if(is_named) AS named"), F.expr("count(DISTINCT explanation) AS ways"))
+        .where("named >= 2 OR ways > greatest(4, total - toxic)")
     )
     lexicons = (
         top_per_group(named, ["lexicon"], ["toxic DESC", "term"], max_terms)

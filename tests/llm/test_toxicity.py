@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reelindex.llm.label_model import fit_label_model
 from reelindex.llm.queries import HELD_OUT, read, toxicity
 from reelindex.llm.toxicity import fit_toxicity, score_toxicity
+from reelindex.llm.voters import learn_lexicon_voters
 from tests.compare import table_rows
 from tests.llm.documents import LONG_TEXT, ODD_ROWS, documents, prose, with_clashing_columns
 
@@ -59,6 +60,16 @@ def test_unlisted_insults_are_learned_from_labels_among_odd_rows(spark, as_if_la
     assert len({row.score for row in scored if not row.text}) == 1
 
 
+def test_neither_noisy_labels_nor_a_much_copied_rant_spoil_the_word_list(spark):
+    random, insults = Random(3), ["zork", "blip", "quux", "grue", "wumpus"]
+    rows = rants(random, range(2000), insults)
+    examples = [(text, n % 5 == 0 and random.random() < 0.8) for n, text in rows]
+    examples += [(f"{rows[0][1]} {number}", True) for number in range(700)]
+    voters = learn_lexicon_voters(spark.createDataFrame(examples, "text string, is_toxic boolean"))
+    listed = set(voters[0].terms)
+    assert fmean(listed.isdisjoint(text.split()) == bool(n % 5) for n, text in rows) > 0.97
+
+
 def test_the_voters_alone_suffice(spark):
     rows = rants(Random(2), range(500), "idiot stupid scum shit trottel abruti idiota".split())
     docs = documents(spark, rows)
