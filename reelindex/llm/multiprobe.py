@@ -130,9 +130,10 @@ def tune_family(
     """The cheapest family that finds ``recall`` of the true ``neighbours``, and the share it finds.
 
     More hashes make smaller buckets but take more probes. A sample of ``background`` vectors shows
-    how many of all ``rows`` a query would score. If no family beats scoring them all, that is done.
+    how many of all ``rows`` a query would score. Only if no family reaches the recall, as when a
+    few vectors dwarf all others, is the ``exhaustive`` one with its single bucket returned.
     """
-    best, least_cost = (exhaustive, 1.0), rows
+    best, least_cost = (exhaustive, 1.0), np.inf
     cosines = [found @ query / np.linalg.norm(query) for query, found in zip(queries, neighbours)]
     squared = 2 - 2 * np.quantile(np.concatenate(cosines), 0.25) / exhaustive.max_norm
     width = _WIDTH_PER_DISTANCE * np.sqrt(max(squared, 1e-4))
