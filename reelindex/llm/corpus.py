@@ -46,9 +46,9 @@ def hash_sample(rows: DataFrame, share: float, *keys: str) -> DataFrame:
 
 
 def bounded_sample(rows: DataFrame, max_rows: int, *keys: str) -> DataFrame:
-    """A repeatable sample of at most ``max_rows`` rows to fit a model on; all, if they are fewer.
+    """A stored, repeatable sample of at most ``max_rows`` rows to fit a model on.
 
     Thinning the rows first keeps the final merge small, however many tasks read them.
     """
     thinned = hash_sample(rows, 2 * max_rows / max(rows.count(), 1), *keys)
-    return thinned.orderBy(F.xxhash64(*keys), *rows.columns).limit(max_rows)
+    return stored(thinned.orderBy(F.xxhash64(*keys), *rows.columns).limit(max_rows))

@@ -140,7 +140,7 @@ def fit_toxicity(
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
     known = bounded_sample(known.agg(F.expr("max(toxic) > 0 AS is_toxic")), max_labels, "doc_id")
-    marked = docs.select("doc_id", "text").join(F.broadcast(stored(known)), "doc_id", "left")
+    marked = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id", "left")
     voters = [*voters, *learn_lexicon_voters(marked.where("is_toxic IS NOT NULL"))]
     label_model = _fit_votes(marked, voters)
     weights = _fit_classifier(docs, voters, label_model, max_examples)

@@ -196,7 +196,7 @@ def nearest_neighbours(
     search = partial(_search, vectors, count=count, tile_rows=max(1, tile_bytes // (8 * dimension)))
     exhaustive = HashFamily.draw(dimension, max_norm or 1.0, tables=1, hashes=0, width=1.0)
 
-    sample = stored(bounded_sample(queries, tuning_queries, "id"))
+    sample = bounded_sample(queries, tuning_queries, "id")
     truth = (
         search(sample, exhaustive)
         .join(vectors.selectExpr("id AS vec_id", "vector AS neighbour"), "vec_id")
