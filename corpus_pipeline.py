@@ -5,6 +5,8 @@ extra ones included, whatever their names. An empty table gives an empty table,
 are read whole, and a null in a column that a stage does not mention has no effect on it.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from reelindex.llm.language_id import fit_languages, identify_languages
 from reelindex.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from reelindex.llm.mixing import apply_mix, cycled_weights, plan_mix
 from reelindex.llm.simhash import keep_one_per_group, near_duplicate_groups
-from reelindex.workspace import stored
+from reelindex.session import build_session
+from reelindex.workspace import new_folder, scratch_scope
 
 MIN_LANGUAGE_SCORE = 0.65
 
@@ -86,8 +89,26 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix of a folder's ``documents``. Each stage is written to the shared folder."""
+    """The training mix of a folder's ``documents``.
+
+    Each stage's result is written to the shared folder, and its working files are then removed.
+    """
     docs = settings.read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = new_folder(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a folder's documents into a training mix.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="new folder for the mix")
+    args = parser.parse_args()
+    run(SparkSession.getActiveSession() or build_session(), args.tables).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()

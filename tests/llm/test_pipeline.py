@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from corpus_pipeline import STAGES, keep_known_languages, run
+from corpus_pipeline import STAGES, keep_known_languages, main
 from reelindex.workspace import stored
 from tests.llm.documents import COLUMNS, ODD_ROWS, documents, prose, unordered
 
@@ -32,7 +32,7 @@ def folder(spark, tmp_path_factory):
     return str(path)
 
 
-def test_stage_by_stage_and_as_a_whole(spark, folder):
+def test_stage_by_stage_and_as_a_whole(spark, folder, tmp_path, monkeypatch):
     docs, removed, outputs = documents(spark, PLANTED, clashing=False), [], []
     for _, stage in STAGES:
         before = {row.doc_id for row in docs.collect()}
@@ -46,7 +46,10 @@ def test_stage_by_stage_and_as_a_whole(spark, folder):
     given, taken = (sum(len(row.text.split()) for row in rows) for rows in outputs[3:])
     assert taken == pytest.approx(1.5 * given, abs=1500)
     assert max(Counter(row.doc_id for row in outputs[4]).values()) == 2
-    assert sorted(run(spark, folder).collect()) == sorted(outputs[4])
+
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", folder, str(tmp_path / "mix")])
+    main()
+    assert sorted(spark.read.parquet(str(tmp_path / "mix")).collect()) == sorted(outputs[4])
 
 
 @pytest.mark.parametrize(
