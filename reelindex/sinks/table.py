@@ -195,7 +195,9 @@ class Table:
     def _scan(self, schema: str, folders: Sequence[str], keys: DataFrame | None) -> DataFrame:
         reader = self.spark.read.schema(f"{schema}, {VERSION} bigint")
         rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-        return rows if keys is None else skew_join(rows, keys, keys.columns, "left_semi")
+        if keys is None:
+            return rows
+        return skew_join(rows, keys, [key for key in self.key if key in keys.columns], "left_semi")
 
     def _replaced_keys(
         self, schema: str, segments: Sequence[_Segment], keys: DataFrame | None = None
