@@ -19,8 +19,6 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Thousands of tiny jobs gain nothing from the optimizing compiler but its cost.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "4",
             "spark.default.parallelism": "4",
             "spark.ui.showConsoleProgress": "false",
