@@ -106,7 +106,7 @@ def plan_mix(
     budget: float = 1.0,
     max_epochs: int = 4,
     seed: int = 0,
-    fan_in: int = 1024,
+    fan_in: int = 64,
 ) -> DataFrame:
     """``(doc, rows, size, source_size, target, copies)``: how often the mix takes each document.
 
