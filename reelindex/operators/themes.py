@@ -21,10 +21,10 @@ from reelindex.workspace import stored
 # Extra directions speed up subspace iteration. They are made orthogonal again after a few steps.
 _SPARE_DIRECTIONS = 8
 _STEPS_PER_PASS = 3
-_PASSES = 3
+_PASSES = 4
 
 # Terms of very few documents go together by chance, and so count for less.
-_DOCS_FOR_HALF_TRUST = 6
+_DOCS_FOR_HALF_TRUST = 2
 
 
 def _lines(vectors: pa.Array) -> np.ndarray:
@@ -64,7 +64,8 @@ def _spread(
 def _entries(texts: DataFrame) -> DataFrame:
     """``(id, term, weight)``, damped for long texts and common terms.
 
-    Adding the mean to both counts keeps a few rare terms from passing for a theme of their own.
+    Adding to both counts keeps a few rare terms from passing for a theme of their own. Lengths get
+    less of that, so that a theme of short texts is still found.
     """
     uses = stored(
         texts.selectExpr("id", "explode(array(array_distinct(terms))) AS terms").selectExpr(
@@ -77,7 +78,7 @@ def _entries(texts: DataFrame) -> DataFrame:
     means = spread.selectExpr("avg(docs)", "sum(docs) / sum(share)").first()
     mean_docs, mean_length = (mean or 0 for mean in means)
     trust = f"docs / (docs + {_DOCS_FOR_HALF_TRUST})"
-    weight = f"sqrt({trust} / (docs + {mean_docs}D) / (length + {mean_length}D)) AS weight"
+    weight = f"sqrt({trust} / (docs + {mean_docs}D) / (length + {mean_length / 3}D)) AS weight"
     return stored(skew_join(uses, spread, "term").selectExpr("id", "term", weight))
 
 
