@@ -21,6 +21,14 @@ from reelindex.workspace import new_folder, scratch_scope
 
 MIN_LANGUAGE_SCORE = 0.65
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Texts on their way to Python are held several times outside the heap, so send few at once."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
 
 def _packed(docs: DataFrame) -> DataFrame:
     """Id and text, with the whole row aside in ``row``, where no operator's column replaces it."""
@@ -34,6 +42,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     but not learned from, and repeated rows share one fate. If no row has a language to learn from,
     only the texts without a letter go.
     """
+    _prefer_small_batches(spark)
     model = fit_languages(docs.where(f"NOT {settings.HELD_OUT}"))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -46,6 +55,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Every row stays, even if its text is null or nothing is left of it. Repeated rows count once.
     """
+    _prefer_small_batches(spark)
     trimmed = apply_bitmaps(_packed(docs), keep_bitmaps(docs, **settings.BOILERPLATE))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -58,6 +68,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Repeated rows are copies, and so are all texts without a word, null included.
     """
+    _prefer_small_batches(spark)
     return keep_one_per_group(docs, near_duplicate_groups(docs, **settings.NEAR_COPIES))
 
 
@@ -75,6 +86,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null is a source of its own, texts without a word go, and repeated rows share one fate.
     """
+    _prefer_small_batches(spark)
     weights = cycled_weights(docs, settings.SOURCE_WEIGHTS)
     return apply_mix(docs, plan_mix(docs, weights, **settings.MIX))
 

@@ -62,7 +62,7 @@ def near_duplicate_groups(
     """
     rows = stored(with_fingerprints(docs.select(identity(), "text"), shingle_words).drop("text"))
     distinct = stored(rows.groupBy("fingerprint").agg(F.expr("min(doc.doc_id) AS least_id")))
-    labels = connected_components(hamming_links(distinct, max_distance, max_leaves))
+    labels = connected_components(stored(hamming_links(distinct, max_distance, max_leaves)))
     clustered = distinct.join(labels, F.expr("fingerprint = node"), "left").selectExpr(
         "fingerprint", "least_id", "coalesce(label, fingerprint) AS cluster"
     )
