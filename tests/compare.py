@@ -4,13 +4,12 @@ import io
 import math
 from collections.abc import Iterable
 from contextlib import redirect_stdout
+from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from reelindex.model import TABLE_SCHEMAS
-
 
 def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
@@ -33,8 +32,8 @@ def table_rows(folder: str, name: str) -> list[dict]:
 def sql_rows(folder: str, sql: str) -> list[dict]:
     """Run SQL in DuckDB, with the folder's tables as views."""
     with duckdb.connect() as database:
-        for name in TABLE_SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for file in Path(folder).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
         result = database.execute(sql)
         columns = [column[0] for column in result.description]
         return [dict(zip(columns, row)) for row in result.fetchall()]
