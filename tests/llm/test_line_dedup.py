@@ -3,11 +3,11 @@
 from collections import defaultdict
 from random import Random
 
-import duckdb
 import pytest
 
 from reelindex.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from reelindex.llm.queries import LINE_DEDUP_SQL, line_dedup
+from tests.compare import assert_same_rows, sql_rows
 from tests.llm.documents import ODD_ROWS, documents, unordered
 
 
@@ -61,7 +61,4 @@ def test_no_documents(spark):
 
 
 def test_query_against_sql(spark, sample_dir):
-    with duckdb.connect() as database:
-        database.execute(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
-        expected = database.execute(LINE_DEDUP_SQL).fetchall()
-    assert unordered(line_dedup(spark, sample_dir).collect()) == unordered(expected)
+    assert_same_rows(line_dedup(spark, sample_dir), sql_rows(sample_dir, LINE_DEDUP_SQL))
