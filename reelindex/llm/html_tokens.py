@@ -29,13 +29,15 @@ _LAYOUT_WORDS = frozenset("has no with without".split())
 
 # Every branch may end with the page, so that unclosed markup is scanned only once.
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
     | <(script|style|textarea|title)(?=[\s/>]).*?(?:</\1\s*>|\Z)
     | <(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
     | <[!?/][^>]*+>?""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Python refuses to read numbers of thousands of digits. Eight are beyond every code point already.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Token(NamedTuple):
@@ -70,23 +72,46 @@ def _self_description(attributes: str) -> tuple[str, bool]:
 
 
 class _Page:
-    """Follows which elements are open, as leniently as a browser, and gathers the tokens."""
+    """Follows which elements are open, as leniently as a browser, and gathers the tokens.
 
-    def __init__(self) -> None:
+    With ``trusts_headline``, the first article whose headline lies in furniture is read after all.
+    """
+
+    def __init__(self, html: str, trusts_headline: bool = False) -> None:
         self.tokens: list[Token] = []
+        self.buries_headline = False
+        self._trusts_headline = trusts_headline
         self._open = [_Element("", "body", "", (0, 0), "")]
         self._depths: Counter[str] = Counter()
+        position = 0
+        for markup in _MARKUP.finditer(html):
+            if markup.start() > position:
+                self.text(html[position : markup.start()])
+            position = markup.end()
+            _, closes, name, attributes = markup.groups()
+            if closes:
+                self.end(name.lower())
+            elif name:
+                self.start(name.lower(), attributes)
+        self.text(html[position:])
 
     def text(self, text: str) -> None:
         if not (inner := self._open[-1]).furniture:
-            text, kind = unescape(text), "link" if self._depths["a"] else inner.block
-            words = len(text.split())
+            text = unescape(_LONG_REFERENCE.sub(r"&#\1", text))
+            kind, words = "link" if self._depths["a"] else inner.block, len(text.split())
             self.tokens.append(Token(kind, inner.container, inner.landmarks, words, text))
 
     def _tag(self, kind: str, element: _Element) -> None:
         text = "" if element.name in INLINE else None
         self.tokens.append(Token(kind, element.container, element.landmarks, None, text))
 
+    def _reopen_as_text(self) -> None:
+        """Take back the marks of the furniture that is open around this place."""
+        for depth in reversed(range(len(self._open))):
+            if not self._open[depth].furniture:
+                return
+            self._open[depth] = self._open[depth]._replace(furniture="")
+
     def start(self, name: str, attributes: str) -> None:
         if name not in INLINE and name not in _VOID:
             self.end("p")
@@ -94,7 +119,12 @@ class _Page:
             self.end(name)
         if name in ("article", "h1") and self._open[-1].furniture == "form":
             # Some sites wrap their whole page in one form.
-            self._open = [element._replace(furniture="") for element in self._open]
+            self._reopen_as_text()
+        is_headline = name == "h1" and self._depths["article"] and not self._depths["aside"]
+        if is_headline and self._open[-1].furniture and not self.buries_headline:
+            self.buries_headline = True
+            if self._trusts_headline:
+                self._reopen_as_text()
 
         outer, number = self._open[-1], len(self.tokens) + 1
         label, is_marked = _self_description(attributes) if attributes else ("", False)
@@ -127,18 +157,15 @@ class _Page:
 
 
 def tokenize(html: str) -> list[Token]:
-    """A page's tokens. Scripts, styles and comments give none, and a piece of furniture one tag."""
-    page, position = _Page(), 0
-    for markup in _MARKUP.finditer(html):
-        if markup.start() > position:
-            page.text(html[position : markup.start()])
-        position = markup.end()
-        _, closes, name, attributes = markup.groups()
-        if closes:
-            page.end(name.lower())
-        elif name:
-            page.start(name.lower(), attributes)
-    page.text(html[position:])
+    """A page's tokens. Scripts, styles and comments give none, and a piece of furniture one tag.
+
+    A class such as ``sidebar-left`` on a wrapper, or a menu that is never closed, can make the only
+    article look like furniture. Such a page is read again, trusting the article's headline.
+    """
+    page = _Page(html)
+    of_a_story = (token.words for token in page.tokens if token.landmarks[0] or token.kind == "h1")
+    if page.buries_headline and not any(of_a_story):
+        page = _Page(html, trusts_headline=True)
     return page.tokens
 
 

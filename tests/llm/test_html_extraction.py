@@ -57,6 +57,8 @@ def test_the_scan_finds_the_best_of_all_regions():
         ("<header>x</header><form><article><header>a</header>b<aside>x", "a\nb"),
         ("a</div></p><!-- never closed <p>x", "a"),
         ("a<script>never closed", "a"),
+        ("a<!-->b<!--->c<!-- x --!>d", "abcd"),
+        pytest.param(f"&#{'9' * 5000};&#{'0' * 5000}65;", "\ufffdA", id="endless-references"),
         pytest.param("<div>" * 50_000 + "a" + '<a b="' * 50_000, "a", id="deep-and-unclosed"),
     ],
 )
@@ -64,6 +66,27 @@ def test_markup(page, text):
     assert render(tokenize(page)) == text
 
 
+@pytest.mark.parametrize(
+    "opening",
+    [
+        "<div class='page sidebar-left'><div class=sidebar>x</div><article>",
+        "<article class='post category-social comments-open'>",
+        "<nav><a href=/>x</a><article>",
+    ],
+)
+def test_the_only_article_is_not_taken_for_furniture(opening):
+    comments = "<div id=comments><article><h1>x</h1>x</article></div>"
+    page = f"{opening}<h1>a</h1><p>b<div class=ad>x</div><p>c{comments}</article><footer>x"
+    assert render(tokenize(page)) == "a\nb\nc"
+
+
+def test_teasers_stay_out_whatever_their_headlines():
+    teaser = "<article><h1>x</h1>x</article>"
+    assert render(tokenize(f"<div class=related>{teaser}</div><article>a</article>")) == "a"
+    assert render(tokenize(f"<h1>a</h1><p>b<div class=related>{teaser}</div>")) == "a\nb"
+    assert render(tokenize(f"<aside>{teaser}</aside>")) == ""
+
+
 def test_labelled_pages_teach_what_no_name_gives_away(spark):
     random = Random(1)
     taught, unseen = (
