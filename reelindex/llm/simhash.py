@@ -1,29 +1,25 @@
 """Near-duplicate documents by their SimHash fingerprints (Charikar, 2002)."""
 
 from functools import partial
-from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from reelindex.llm.batches import annotate, unused_name
 from reelindex.llm.corpus import filter_documents, identity
 from reelindex.llm.hamming_trie import hamming_links
+from reelindex.llm.words import shingle_hashes
 from reelindex.operators.graph import connected_components
 from reelindex.operators.skew import skew_join, top_per_group
 from reelindex.workspace import stored
 
-_SEED = 42
 _SHINGLES_PER_STEP = 1 << 16
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> np.int64:
-    words = text.lower().split()
-    shifted = (islice(words, at, None) for at in range(min(shingle_words, len(words))))
-    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(_SEED)), "u8")
+    hashes = shingle_hashes(text, shingle_words)
     ones = np.zeros(64, np.int64)
     for at in range(0, len(hashes), _SHINGLES_PER_STEP):
         bits = np.unpackbits(hashes[at : at + _SHINGLES_PER_STEP].view(np.uint8))

@@ -1,7 +1,8 @@
 """Cheap, fallible signs of abuse: word lists and patterns, some given and some learned."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,9 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelindex.functions.arrays import let
-from reelindex.llm.batches import annotate
-from reelindex.llm.words import Words, split_words
+from reelindex.llm.batches import annotate, text_slices
+from reelindex.llm.words import Words, shingle_hashes, split_words
 from reelindex.operators.skew import skew_join, top_per_group
 from reelindex.workspace import stored
 
@@ -68,28 +68,56 @@ def cast_votes(voters: Sequence[Voter], words: Words) -> np.ndarray:
     return np.array([voter.vote(words) for voter in voters], bool).reshape(-1, len(words.texts)).T
 
 
+def _cut_to(words: Words, stem: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The terms left of the words when cut to ``stem``, and the distinct pairs of text and term."""
+    forms = pc.utf8_slice_codeunits(words.vocabulary, 0, stem or None).dictionary_encode()
+    return forms.dictionary, *words.distinct(forms.indices.to_numpy())
+
+
+def _count_terms(
+    batches: Iterable[pa.RecordBatch], stems: Sequence[int]
+) -> Iterator[pa.RecordBatch]:
+    """``(lexicon, term, toxic, total)``: the toxic texts, and all texts, of a slice with a term."""
+    for batch in batches:
+        is_toxic = np.asarray(batch["is_toxic"])
+        for texts in text_slices(batch["text"]):
+            words = split_words(texts)
+            for lexicon, stem in enumerate(stems):
+                terms, rows, codes = _cut_to(words, stem)
+                yield pa.record_batch(
+                    {
+                        "lexicon": np.full(len(terms), lexicon, np.int32),
+                        "term": terms,
+                        "toxic": np.bincount(codes[is_toxic[rows]], minlength=len(terms)),
+                        "total": np.bincount(codes, minlength=len(terms)),
+                    }
+                )
+            is_toxic = is_toxic[len(texts) :]
+
+
 def _distinct_terms(texts: pa.Array, stems: Sequence[int]) -> tuple[pa.Array]:
     """Per text, a list for each stem length of the distinct words cut to it."""
     words, per_stem = split_words(texts), []
     for stem in stems:
-        forms = pc.utf8_slice_codeunits(words.vocabulary, 0, stem or None).dictionary_encode()
-        rows, codes = words.distinct(forms.indices.to_numpy())
+        terms, rows, codes = _cut_to(words, stem)
         offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
-        per_stem.append(pa.ListArray.from_arrays(offsets, forms.dictionary.take(codes)))
+        per_stem.append(pa.ListArray.from_arrays(offsets, terms.take(codes)))
     by_text = np.arange(len(stems) * len(texts)).reshape(len(stems), -1).T.ravel()
     offsets = np.arange(len(texts) + 1) * len(stems)
     return (pa.ListArray.from_arrays(offsets, pa.concat_arrays(per_stem).take(by_text)),)
 
 
+def _sketches(texts: pa.Array) -> tuple[list[np.ndarray]]:
+    encoded = texts.cast(pa.large_binary()).to_pylist()
+    return ([np.unique(shingle_hashes(text, 5))[:4].astype(np.int64) for text in encoded],)
+
+
 def _without_near_copies(examples: DataFrame) -> DataFrame:
     """One text per label of those that share one of their four least hashes of five words."""
-    shingle = ", ".join(f"get(words, at + {offset})" for offset in range(5))
-    hashed = f"transform(sequence(0, greatest(size(words) - 5, 0)), at -> xxhash64({shingle}))"
-    hashes = let("words", r"split(text, '\\s+')", hashed)
     distinct = stored(
         examples.selectExpr("xxhash64(text, is_toxic) AS example", "is_toxic", "text")
         .distinct()
-        .selectExpr("*", f"slice(sort_array(array_distinct({hashes})), 1, 4) AS sketch")
+        .transform(annotate, "text", _sketches, "sketch array<long>")
     )
     marks = distinct.selectExpr("example", "is_toxic", "explode(sketch) AS mark")
     firsts = marks.groupBy("is_toxic", "mark").agg(F.expr("min(example) AS first"))
@@ -108,24 +136,24 @@ def learn_lexicon_voters(
 
     Each list gives a voter for any hit and a stricter one for many, and has at most ``max_terms``.
     """
-    listed = annotate(
-        _without_near_copies(examples),
-        "text",
-        lambda texts: _distinct_terms(texts, stems),
-        "terms array<array<string>>",
-    )
-    listed = stored(listed.drop("text"))
-    terms = listed.selectExpr(
-        "example", "is_toxic", "posexplode(terms) AS (lexicon, terms)"
-    ).selectExpr("example", "is_toxic", "lexicon", "explode(terms) AS term")
+    examples = _without_near_copies(examples)
     # Labels are noisy and insults get quoted, so a well-attested term may be less pure.
-    halfway = (1 + (listed.selectExpr("avg(int(is_toxic))").first()[0] or 0)) / 2
+    halfway = (1 + (examples.selectExpr("avg(int(is_toxic))").first()[0] or 0)) / 2
+    counts = "lexicon int, term string, toxic long, total long"
     suspects = (
-        terms.groupBy("lexicon", "term")
-        .agg(F.expr("count_if(is_toxic) AS toxic"), F.expr("count(*) AS total"))
+        examples.selectExpr("is_toxic", "make_valid_utf8(text) AS text")
+        .mapInArrow(partial(_count_terms, stems=stems), counts)
+        .groupBy("lexicon", "term")
+        .agg(F.expr("sum(toxic) AS toxic"), F.expr("sum(total) AS total"))
         .where(f"toxic >= 3 AND toxic >= if(toxic < 20, {max(halfway, 0.9)}, {halfway}) * total")
     )
-    offered = skew_join(terms.where("is_toxic"), suspects, ["lexicon", "term"])
+    list_terms = partial(_distinct_terms, stems=stems)
+    offered = (
+        annotate(examples.where("is_toxic"), "text", list_terms, "terms array<array<string>>")
+        .selectExpr("example", "posexplode(terms) AS (lexicon, terms)")
+        .selectExpr("example", "lexicon", "explode(terms) AS term")
+        .transform(skew_join, suspects, ["lexicon", "term"])
+    )
     best_first = "PARTITION BY example, lexicon ORDER BY toxic / (total + 1) DESC, term"
     of_all = f"OVER ({best_first} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     named = (

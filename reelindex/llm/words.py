@@ -1,10 +1,14 @@
 """The words of a slice of texts as flat arrays, so that no Python loop has to visit them."""
 
 from dataclasses import dataclass
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh64_intdigest
+
+_SEED = 42
 
 
 @dataclass(frozen=True)
@@ -42,3 +46,13 @@ def split_words(texts: pa.Array) -> Words:
     encoded = pieces.values.filter(is_word).dictionary_encode()
     spans = starts[is_word], (starts + lengths)[is_word]
     return Words(texts, encoded.dictionary, encoded.indices.to_numpy(), rows[is_word], *spans)
+
+
+def shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
+    """The XXH64 of each run of so many words, or of all words if the text has fewer.
+
+    Words lie between ASCII white space. They are joined by spaces, with A-Z lower-cased.
+    """
+    words = text.lower().split()
+    shifted = (islice(words, at, None) for at in range(min(shingle_words, len(words))))
+    return np.fromiter(map(xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(_SEED)), "u8")
