@@ -17,6 +17,7 @@ from reelindex.operators.changes import film_links
 from reelindex.operators.documents import documents_touched_by
 from reelindex.operators.fanout import HOUR, hourly_rebuilds, reach_per_record
 from reelindex.operators.feed import distinct_edits, merge_bursts, tracked_notices
+from reelindex.operators.shards import ShardedRows
 from reelindex.sinks.table import DAY, Table
 from reelindex.streaming.batches import each_batch, upsert_updates
 from reelindex.workspace import stored
@@ -93,11 +94,12 @@ def monitor_rebuilds(
     """Keep the rebuilds per source and hour in ``hours``, a table keyed by `HOUR`.
 
     The links are fixed at the start. ``tallies``, keyed by `TALLY_KEY`, remembers which records
-    each hour had. A batch reads it for the days of its edits, and counts their hours again.
+    each hour had. A batch reads it for the days of its edits, and counts their hours again. Of the
+    links it reads only the shards that hold those hours' records.
     """
     hours.create(HOURLY_SCHEMA)
-    links = stored(film_links(catalogue).distinct())
-    reach = stored(reach_per_record(links))
+    links = ShardedRows(film_links(catalogue).distinct(), RECORD)
+    reach = ShardedRows(reach_per_record(links.all()), RECORD)
     hour_start = F.expr(f"{floor_time('updated_at', timedelta(hours=1))} AS hour_start")
 
     def tally(edits: DataFrame) -> DataFrame:
@@ -106,8 +108,9 @@ def monitor_rebuilds(
 
     def handle(new: DataFrame, batch: str) -> None:
         if not tallies.has_batch(batch):
-            tallies.append(new.join(reach, RECORD, "left").fillna({"reach": 0}), batch)
+            reaching = new.join(reach.covering(new), RECORD, "left")
+            tallies.append(reaching.fillna({"reach": 0}), batch)
         touched = stored(tallies.lookup(new.select(*TALLY_KEY).distinct()))
-        hours.upsert(hourly_rebuilds(touched, links))
+        hours.upsert(hourly_rebuilds(touched, links.covering(touched)))
 
     return each_batch(distinct_edits(feed), handle, reduce=tally)
