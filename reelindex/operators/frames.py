@@ -2,8 +2,9 @@
 
 from collections.abc import Iterable
 from functools import reduce
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -20,6 +21,11 @@ def over_all_cores(rows: DataFrame) -> DataFrame:
     return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, rows.columns[0])
 
 
+def task_count(spark: SparkSession, total: int, per_task: int) -> int:
+    """Enough tasks to use every core, and to keep each one's share of ``total`` to ``per_task``."""
+    return max(spark.sparkContext.defaultParallelism, ceil(total / per_task))
+
+
 def with_computed(rows: DataFrame, **columns: str) -> DataFrame:
     """Add columns, given as SQL, that are evaluated once per row.
 

@@ -2,8 +2,8 @@
 
 This is latent semantic analysis with a varimax rotation, which turns principal components into
 readable themes (Rohe and Zeng, "Vintage factor analysis with varimax performs statistical
-inference", 2023). Every term takes part. Its loadings stay in a DataFrame and are refined by joins
-with the documents; only moment matrices, whose size the number of themes sets, are collected.
+inference", 2023). Every term takes part. Its loadings stay in a DataFrame and are refined with a
+`TermMatrix`; only moment matrices, whose size the number of themes sets, are collected.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelindex.operators.neighbours import NeighbourSearch, hyperplane_buckets
-from reelindex.operators.skew import skew_join, top_per_group
+from reelindex.operators.skew import top_per_group
+from reelindex.operators.term_matrix import TermMatrix, as_lines, as_vectors
 from reelindex.workspace import stored
 
 # Extra directions speed up subspace iteration. They are made orthogonal again after a few steps.
@@ -23,19 +24,12 @@ _SPARE_DIRECTIONS = 8
 _STEPS_PER_PASS = 3
 _PASSES = 4
 
-# Terms of very few documents go together by chance, and so count for less.
-_DOCS_FOR_HALF_TRUST = 2
-
-
-def _lines(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
-
 
 def _moments(rows: DataFrame, expand: Callable = lambda lines: lines) -> np.ndarray:
     """The sum over all rows of the outer product of their (expanded) ``vector`` with itself."""
 
     def of_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        expanded = (expand(_lines(batch["vector"])) for batch in batches)
+        expanded = (expand(as_lines(batch["vector"])) for batch in batches)
         total = np.ravel(sum((lines.T @ lines for lines in expanded), 0.0))
         yield pa.record_batch({"cell": np.arange(len(total)), "total": total})
 
@@ -47,41 +41,11 @@ def _moments(rows: DataFrame, expand: Callable = lambda lines: lines) -> np.ndar
 def _times(rows: DataFrame, matrix: np.ndarray) -> DataFrame:
     @F.arrow_udf("array<double>")
     def multiply(vectors: pa.Array) -> pa.Array:
-        offsets = np.arange(len(vectors) + 1) * matrix.shape[1]
-        return pa.ListArray.from_arrays(offsets, (_lines(vectors) @ matrix).ravel())
+        return as_vectors(as_lines(vectors) @ matrix)
 
     return rows.withColumn("vector", multiply("vector"))
 
 
-def _spread(
-    entries: DataFrame, vectors: DataFrame, origin: str, goal: str, width: int
-) -> DataFrame:
-    """Multiply by the sparse matrix ``entries``: from vectors per term to those per id, or back."""
-    sums = ", ".join(f"sum(weight * vector[{place}])" for place in range(width))
-    return skew_join(entries, vectors, origin).groupBy(goal).agg(F.expr(f"array({sums}) AS vector"))
-
-
-def _entries(texts: DataFrame) -> DataFrame:
-    """``(id, term, weight)``, damped for long texts and common terms.
-
-    Adding to both counts keeps a few rare terms from passing for a theme of their own. Lengths get
-    less of that, so that a theme of short texts is still found.
-    """
-    uses = stored(
-        texts.selectExpr("id", "explode(array(array_distinct(terms))) AS terms").selectExpr(
-            "id", "size(terms) AS length", "explode(terms) AS term"
-        )
-    )
-    spread = uses.groupBy("term").agg(
-        F.expr("count(*) AS docs"), F.expr("sum(1 / length) AS share")
-    )
-    means = spread.selectExpr("avg(docs)", "sum(docs) / sum(share)").first()
-    mean_docs, mean_length = (mean or 0 for mean in means)
-    trust = f"docs / (docs + {_DOCS_FOR_HALF_TRUST})"
-    weight = f"sqrt({trust} / (docs + {mean_docs}D) / (length + {mean_length / 3}D)) AS weight"
-    return stored(skew_join(uses, spread, "term").selectExpr("id", "term", weight))
-
-
 def _varimax(loadings: DataFrame, count: int, iterations: int = 200) -> np.ndarray:
     """The rotation after which each theme has a few large loadings, and those positive.
 
@@ -103,17 +67,16 @@ def _varimax(loadings: DataFrame, count: int, iterations: int = 200) -> np.ndarr
     return (rotation * np.where(skews < 0, -1, 1))[:, np.argsort(abs(skews))]
 
 
-def term_loadings(entries: DataFrame, count: int) -> tuple[DataFrame, int]:
+def term_loadings(matrix: TermMatrix, count: int) -> tuple[DataFrame, int]:
     """``(term, vector)``: how far each term stands for each of up to ``count`` themes; how many."""
     width = count + _SPARE_DIRECTIONS
     start = f"transform(sequence(1, {width}), place -> xxhash64(term, place) / 9E18) AS vector"
-    terms = entries.select("term").distinct().selectExpr("term", start)
-    if entries.isEmpty():
+    terms = matrix.terms().selectExpr("term", start)
+    if not matrix.entries:
         return terms, width
     for _ in range(_PASSES):
         for _ in range(_STEPS_PER_PASS):
-            documents = _spread(entries, terms, "term", "id", width)
-            terms = _spread(entries, documents, "id", "term", width)
+            terms = matrix.to_texts_and_back(terms, width)
         grown = stored(terms)
         strengths, directions = np.linalg.eigh(_moments(grown))
         is_real = strengths > 1e-12 * strengths[-1]
@@ -125,8 +88,8 @@ def term_loadings(entries: DataFrame, count: int) -> tuple[DataFrame, int]:
 
 def tag_with_themes(texts: DataFrame, count: int = 24) -> DataFrame:
     """Each ``(id, terms)`` row's strongest ``topic`` and its ``topic_terms``, if it has a term."""
-    entries = _entries(texts)
-    loadings, count = term_loadings(entries, count)
+    matrix = TermMatrix(texts)
+    loadings, count = term_loadings(matrix, count)
     listed = loadings.selectExpr("term", "posexplode(vector) AS (topic, loading)")
     names = (
         top_per_group(listed, ["topic"], ["loading DESC", "term"], 5)
@@ -134,7 +97,7 @@ def tag_with_themes(texts: DataFrame, count: int = 24) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(struct(rank, term))).term AS topic_terms"))
     )
     # With scores of equal spread, the theme of the commonest words does not take every text.
-    scores = stored(_spread(entries, loadings, "term", "id", count))
+    scores = stored(matrix.to_texts(loadings, count))
     scales = np.diag(1 / np.sqrt(_moments(scores).diagonal() + 1e-300))
     topics = _times(scores, scales).selectExpr(
         "id", "int(array_position(vector, array_max(vector))) - 1 AS topic"
@@ -144,7 +107,7 @@ def tag_with_themes(texts: DataFrame, count: int = 24) -> DataFrame:
 
 def term_vectors(texts: DataFrame, count: int = 24) -> DataFrame:
     """``(node, features, weights)``: every term's loadings on the themes, scaled to length 1."""
-    loadings, _ = term_loadings(_entries(texts), count)
+    loadings, _ = term_loadings(TermMatrix(texts), count)
     norm = "sqrt(aggregate(vector, 0D, (total, loading) -> total + loading * loading))"
     return stored(
         loadings.selectExpr("*", f"explode(array(greatest({norm}, 1E-300))) AS norm").selectExpr(

@@ -9,11 +9,13 @@ import numpy as np
 import pytest
 
 from reelindex.operators.similarity import description_terms
-from reelindex.operators.themes import like_terms, term_vectors
+from reelindex.operators.themes import like_terms, tag_with_themes, term_vectors
 from reelindex.queries import learning
 from reelindex.queries.documents import BUILD_DOCUMENTS_SQL
 from reelindex.queries.text import declared_analyzer, stored_documents
 from tests.compare import assert_same_rows, sql_rows, table_rows
+from tests.costs import shuffled
+from tests.settings import LARGE_DATA_SETTINGS
 from tests.tables import SMALL_CATALOGUE, random_tables
 
 
@@ -168,3 +170,18 @@ def test_themes_predict_genres_they_never_saw(spark, large_sample_dir):
         by_topic[row.topic].update(genres[row.id])
     without_topics = max(sum(by_topic.values(), Counter()).values())
     assert sum(max(counts.values()) for counts in by_topic.values()) > 1.4 * without_topics
+
+
+@pytest.fixture
+def long_texts(spark, configure):
+    """A thousand texts with 100,000 uses of only 150 terms."""
+    configure(LARGE_DATA_SETTINGS)
+    terms = "transform(sequence(1, 100), place -> 'w' || pmod(hash(id) + bigint(place), 150))"
+    return spark.range(1000).selectExpr("string(id) AS id", f"{terms} AS terms")
+
+
+def test_themes_shuffle_fewer_rows_than_there_are_uses_of_terms(spark, long_texts):
+    with shuffled(spark) as cost:
+        rows = tag_with_themes(long_texts, count=4).collect()
+    assert len(rows) == 1000 and all(row.topic is not None for row in rows)
+    assert cost.rows < 100_000
