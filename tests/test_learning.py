@@ -185,3 +185,9 @@ def test_themes_shuffle_fewer_rows_than_there_are_uses_of_terms(spark, long_text
         rows = tag_with_themes(long_texts, count=4).collect()
     assert len(rows) == 1000 and all(row.topic is not None for row in rows)
     assert cost.rows < 100_000
+
+
+def test_term_vectors_shuffle_fewer_rows_than_there_are_uses_of_terms(spark, long_texts):
+    with shuffled(spark) as cost:
+        assert len(term_vectors(long_texts, count=4).collect()) == 150
+    assert cost.rows < 100_000
