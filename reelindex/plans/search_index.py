@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelindex.functions.text import Analyzer
-from reelindex.operators.analysis import changed_terms, documents_holding, vocabulary
-from reelindex.operators.frames import over_all_cores
+from reelindex.model import KEYWORD_FIELDS, TOKENIZED_FIELDS
+from reelindex.operators.analysis import Fields, changed_terms, documents_holding, vocabulary
+from reelindex.operators.frames import task_count
 from reelindex.operators.postings import (
     exact_postings,
     field_lengths,
@@ -17,6 +18,9 @@ from reelindex.sinks.journal import PublishedFolder
 from reelindex.sinks.table import Table
 from reelindex.workspace import checkpointed, stored
 
+# The text whose postings one task sorts. They take some twenty times as much memory as the text.
+_CHARACTERS_PER_TASK = 6_000_000
+
 
 class SearchIndex:
     """Documents, their postings and a term dictionary, published together as one build.
@@ -39,8 +43,9 @@ class SearchIndex:
                 return self.spark.read.schema(rows.schema).parquet(f"{folder}/{part}")
 
             written = write("documents", documents)
-            write("keyword_postings", exact_postings(written).sortWithinPartitions("value"))
-            postings = write("text_postings", sorted_postings(over_all_cores(written), analyzer))
+            keywords = exact_postings(_in_portions(written, KEYWORD_FIELDS))
+            write("keyword_postings", keywords.sortWithinPartitions("value"))
+            postings = write("text_postings", sorted_postings(written, analyzer))
             write("terms", term_dictionary(postings))
             write("field_lengths", field_lengths(postings))
 
@@ -50,9 +55,21 @@ class SearchIndex:
         return [self.spark.read.parquet(f"{folder}/{part}") for part in parts]
 
 
+def _in_portions(documents: DataFrame, fields: Fields) -> DataFrame:
+    """Deal the documents out so that more text in these fields makes more tasks, not larger ones.
+
+    File splits are no such bound: the postings of one compressed split can fill gigabytes.
+    """
+    text = f"concat_ws(' ', {', '.join(fields.values())})"
+    characters = documents.selectExpr(f"sum(length({text}))").first()[0] or 0
+    tasks = task_count(documents.sparkSession, characters, _CHARACTERS_PER_TASK)
+    return documents.repartition(tasks, "id")
+
+
 def sorted_postings(documents: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """Text postings in the order in which they are stored."""
-    return positional_postings(documents, analyzer).sortWithinPartitions("term")
+    """Text postings in the order in which they are stored. The documents are read twice."""
+    portions = _in_portions(documents, TOKENIZED_FIELDS)
+    return positional_postings(portions, analyzer).sortWithinPartitions("term")
 
 
 def update_postings(postings: Table, documents: DataFrame, analyzer: Analyzer) -> DataFrame:
@@ -60,7 +77,7 @@ def update_postings(postings: Table, documents: DataFrame, analyzer: Analyzer) -
     documents = stored(documents)
     ids = documents.select("id")
     old = postings.lookup(ids)
-    version = postings.upsert(sorted_postings(over_all_cores(documents), analyzer), replacing=ids)
+    version = postings.upsert(sorted_postings(documents, analyzer), replacing=ids)
     return frequency_changes(old, postings.read(since=version))
 
 

@@ -160,8 +160,8 @@ DECLARED_TERMS_SQL = TERMS_SQL.format(possessive="[''’]s$")
 
 def text_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the positional full-text index of the documents, and return it."""
-    documents, analyzer = stored_documents(spark, data_dir), declared_analyzer(spark, data_dir)
-    return written(sorted_postings(documents, analyzer), "text-postings")
+    documents = ParquetTables(spark, data_dir)["movies"]
+    return written(sorted_postings(documents, declared_analyzer(spark, data_dir)), "text-postings")
 
 
 TEXT_POSTINGS_SQL = f"""
@@ -220,7 +220,7 @@ FROM ({TEXT_POSTINGS_SQL}) WHERE field != 'id' GROUP BY field, term
 def sync_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the stored documents, re-index only the changed ones, and return the difference."""
     analyzer, postings = declared_analyzer(spark, data_dir), new_table(spark, "text-postings")
-    postings.overwrite(sorted_postings(stored_documents(spark, data_dir), analyzer))
+    postings.overwrite(sorted_postings(ParquetTables(spark, data_dir)["movies"], analyzer))
     return update_postings(postings, changed_documents(spark, data_dir), analyzer)
 
 

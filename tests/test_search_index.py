@@ -1,12 +1,19 @@
 """What the indexing jobs write, beyond what they return."""
 
+from collections import Counter
 from dataclasses import replace
 
 import pytest
 
 from reelindex.operators.documents import film_documents
 from reelindex.operators.postings import positional_postings
-from reelindex.plans.search_index import SearchIndex, plan_reanalysis, update_postings
+from reelindex.plans.search_index import (
+    SearchIndex,
+    plan_reanalysis,
+    sorted_postings,
+    update_postings,
+)
+from reelindex.sources.parquet import ParquetTables
 from reelindex.sources.settings import read_analyzer
 from tests.compare import assert_same_rows, ids_of
 
@@ -41,3 +48,15 @@ def test_only_documents_with_a_changed_term_are_listed(catalogue, analyzer, targ
     impact = plan_reanalysis(film_documents(catalogue), analyzer, possessive_first, target)
     assert impact.collect() == [("director's", "director'", "director", 1, 1)]
     assert ids_of(target.read()) == ["f1"]
+
+
+def test_more_text_is_sorted_by_more_tasks_not_larger_ones(
+    spark, make_tables, analyzer, monkeypatch
+):
+    monkeypatch.setattr("reelindex.plans.search_index._CHARACTERS_PER_TASK", 5000, raising=False)
+    text = " ".join(f"word{number}" for number in range(16))
+    for count in (300, 1200):
+        folder = make_tables(movies=[{"id": f"f{n}", "description": text} for n in range(count)])
+        postings = sorted_postings(ParquetTables(spark, folder)["movies"], analyzer)
+        per_task = Counter(postings.selectExpr("spark_partition_id()").collect())
+        assert per_task.total() == 17 * count and max(per_task.values()) < 1300
