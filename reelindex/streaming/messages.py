@@ -27,6 +27,10 @@ KEYWORD = ["field", "value"]
 _VERSION = "sent bigint, message_id bigint, keywords string"
 _NEVER_SENT, _UNDATED = -(2**63) + 1, -(2**63) + 2
 
+# A Python worker keeps two pandas frames per document until it has an Arrow batch of output rows.
+_ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+_DOCUMENTS_IN_MEMORY = 500
+
 
 def ingest_stream(messages: DataFrame, target: Table, quarantine: Table) -> DataStreamWriter:
     """Keep each id's latest usable message in ``target``, with how many were ``accepted``."""
@@ -51,12 +55,18 @@ def _latest_versions(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _replace_version(
     _: tuple, batches: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """If a document has a newer version, the keywords that it brings and those it takes back."""
+    """If a document has a newer version, the keywords that it brings and those it takes back.
+
+    Otherwise a row of nulls: a worker hands its states back only along with rows, and would hoard
+    those of a long run of outdated messages.
+    """
     newest = max(max(zip(b["sent"], b["message_id"], b["keywords"])) for b in batches)
     known = state.getOption
     if known is None or newest > known:
         state.update(newest)
         yield pd.DataFrame({"added": [newest[-1]], "removed": [known and known[-1]]})
+    else:
+        yield pd.DataFrame({"added": [None], "removed": [None]})
 
 
 def count_keywords(
@@ -66,7 +76,12 @@ def count_keywords(
 
     On the first start the keywords of ``documents`` are written to ``baseline``. The stream reads
     them from there, as versions that are older than any message.
+
+    The session of ``messages`` is set to small Arrow batches, which bound the workers' memory.
     """
+    spark = messages.sparkSession
+    if not 0 < int(spark.conf.get(_ARROW_ROWS)) <= _DOCUMENTS_IN_MEMORY:
+        spark.conf.set(_ARROW_ROWS, _DOCUMENTS_IN_MEMORY)
     listed = f"to_json({keywords(FILTER_FIELDS)}) AS keywords"
     initial = documents.selectExpr("id", f"{_NEVER_SENT}L AS sent", "0L AS message_id", listed)
     if not baseline.exists():
@@ -79,7 +94,7 @@ def count_keywords(
         "id", f"coalesce({micros}, {_UNDATED}L) AS sent", "message_id", listed
     )
     totals = (
-        messages.sparkSession.readStream.schema(initial.schema)
+        spark.readStream.schema(initial.schema)
         .parquet(baseline.current())
         .union(arriving.mapInPandas(_latest_versions, f"id string, {_VERSION}"))
         .groupBy("id")

@@ -3,18 +3,21 @@
 import json
 from datetime import timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelindex.operators.fanout import HOUR
 from reelindex.queries import streams
+from reelindex.sinks.journal import PublishedFolder
 from reelindex.sinks.replica import Replica
 from reelindex.sinks.table import Table
 from reelindex.sources.parquet import ParquetTables, arriving_files
 from reelindex.streaming.batches import run_available, start_available
 from reelindex.streaming.commits import follow_commits
-from reelindex.streaming.messages import ingest_stream
+from reelindex.streaming.messages import KEYWORD, _replace_version, count_keywords, ingest_stream
 from reelindex.streaming.notices import (
     BURST_KEY,
     TALLY_KEY,
@@ -210,3 +213,19 @@ def test_a_small_batch_reads_only_its_own_days_of_a_long_history(
     deliver("change_feed", notice(-1, 70))
     run_available(job, str(tmp_path / "checkpoint"))
     assert 100 <= sum(rows_read) < 20_000 / 20
+
+
+def test_counting_keywords_asks_for_small_batches_in_its_own_session(catalogue, tmp_path):
+    setting, spark = "spark.sql.execution.arrow.maxRecordsPerBatch", catalogue.spark
+    before, messages = spark.conf.get(setting), Replay(catalogue).stream("incoming_docs")
+    baseline = PublishedFolder(spark, tmp_path / "baseline")
+    counts = Table(spark, tmp_path / "counts", KEYWORD)
+    count_keywords(messages, catalogue["movies"], baseline, counts)
+    assert int(messages.sparkSession.conf.get(setting)) <= 500
+    assert spark.conf.get(setting) == before
+
+
+def test_an_outdated_message_gives_an_empty_row_so_that_its_state_is_released():
+    outdated = pd.DataFrame({"sent": [1], "message_id": [1], "keywords": ["[]"]})
+    (frame,) = _replace_version(("f",), [outdated], SimpleNamespace(getOption=(2, 2, "[]")))
+    assert frame.to_dict("records") == [{"added": None, "removed": None}]
