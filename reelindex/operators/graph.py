@@ -1,7 +1,7 @@
 """Connected components and PageRank as DataFrame jobs, for graphs with very large hubs."""
 
 from collections.abc import Iterable, Iterator
-from itertools import count, islice
+from itertools import count
 from math import ceil
 
 import numpy as np
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from reelindex.operators.skew import skew_join
 from reelindex.workspace import checkpointed, stored
 
-# Arrow batches of edges that a task holds in memory at a time.
-_BATCHES_PER_CHUNK = 100
+# The edges that a task connects at a time. It needs several times their size to do so.
+_BYTES_PER_CHUNK = 12 * 1024 * 1024
 
 
 def star_edges(memberships: DataFrame, node: str, group: list[str]) -> DataFrame:
@@ -36,10 +36,22 @@ def lowest_connected(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarra
     return root
 
 
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """Runs of batches of about `_BYTES_PER_CHUNK`, however long the names of the nodes are."""
+    chunk, size = [], 0
+    for batch in batches:
+        chunk.append(batch)
+        size += batch.nbytes
+        if size >= _BYTES_PER_CHUNK:
+            yield chunk
+            chunk, size = [], 0
+    if chunk:
+        yield chunk
+
+
 def _local_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each chunk of edges by one edge per node, to the lowest-hashing node it reaches."""
-    batches = iter(batches)
-    while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+    for chunk in _chunks(batches):
         ends, hashes = (
             pa.concat_arrays([batch[column] for column in columns for batch in chunk])
             for columns in (("a", "b"), ("a_hash", "b_hash"))

@@ -2,10 +2,11 @@
 
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
 from reelindex.operators.duplicates import namesakes_in_one_film
-from reelindex.operators.graph import connected_components, page_rank
+from reelindex.operators.graph import _local_stars, connected_components, page_rank
 from reelindex.queries.graph import CREDITS_SQL, DUPLICATE_PERSONS_SQL, credit_prominence
 from reelindex.sources.parquet import ParquetTables
 from tests.compare import assert_same_rows, sql_rows, table_rows
@@ -60,3 +61,14 @@ def test_long_chains_scattered_over_tasks_are_closed(spark, configure, node_type
 def test_blocks_do_not_change_the_namesakes(spark, odd_dir):
     pairs = namesakes_in_one_film(ParquetTables(spark, odd_dir), block_size=2)
     assert_same_rows(pairs, sql_rows(odd_dir, DUPLICATE_PERSONS_SQL))
+
+
+def test_a_task_holds_only_some_megabytes_of_edges_at_a_time():
+    names, hashes = [f"{number:0100}" for number in range(10_001)], list(range(10_001))
+    batch = pa.record_batch(
+        {"a": names[1:], "b": names[:-1], "a_hash": hashes[1:], "b_hash": hashes[:-1]}
+    )
+    waiting = iter([batch] * 50)
+    stars = next(_local_stars(waiting))
+    assert len(stars) == len(names) and stars["b"].unique().to_pylist() == names[:1]
+    assert (50 - len(list(waiting))) * batch.nbytes < 16 * 2**20
