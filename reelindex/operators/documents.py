@@ -4,7 +4,7 @@ Each link table is aggregated to one row per film before it meets the films. Joi
 first would multiply a film's genres by its credits, and carry its description on every copy.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelindex.functions import literals
 from reelindex.functions.arrays import lower_each, null_if_empty
 from reelindex.functions.documents import known_rating, lower_names, names_of, person_pair
+from reelindex.functions.packed_ids import packed, unpacked
 from reelindex.model import (
     LINKS,
     NAME_FIELDS,
@@ -23,6 +24,7 @@ from reelindex.model import (
     Marks,
 )
 from reelindex.operators.changes import affected_ids, changed_rows, is_changed
+from reelindex.operators.frames import with_computed
 from reelindex.operators.selection import fits_broadcast, rows_with_keys
 from reelindex.operators.skew import skew_join
 from reelindex.workspace import stored
@@ -106,15 +108,21 @@ def _keep_all_films(catalogue: Catalogue, children: DataFrame) -> DataFrame:
     return skew_join(films, children, "id").unionByName(childless, allowMissingColumns=True)
 
 
-def _people_by_role() -> list[Column]:
-    person = person_pair("person_id", "full_name")
+def _people_by_role(read_id: Callable[[str], str] = str) -> list[Column]:
+    credits = "collect_set(struct(person_id, full_name))"
+    person = f"credit -> {person_pair(read_id('credit.person_id'), 'credit.full_name')}"
     lists = {
-        field: f"sort_array(collect_set({person}) FILTER (WHERE role = '{role}'))"
+        field: f"sort_array(transform({credits} FILTER (WHERE role = '{role}'), {person}))"
         for role, field in zip(ROLES, PEOPLE_FIELDS)
     }
     return [F.expr(f"{null_if_empty(people)} AS {field}") for field, people in lists.items()]
 
 
+def _with_packed(rows: DataFrame, *ids: str) -> DataFrame:
+    computed = with_computed(rows, **{f"packed_{name}": packed(name) for name in ids})
+    return computed.drop(*ids).withColumnsRenamed({f"packed_{name}": name for name in ids})
+
+
 def genres_per_film(catalogue: Catalogue) -> DataFrame:
     """``(id, genres)``: the distinct genre names linked to each film id, sorted."""
     named = named_genres(catalogue).where("filmwork_id IS NOT NULL AND genre IS NOT NULL")
@@ -124,9 +132,18 @@ def genres_per_film(catalogue: Catalogue) -> DataFrame:
 
 
 def people_per_film(catalogue: Catalogue) -> DataFrame:
-    """``(id, actors, writers, directors)``: each film id's distinct people, sorted by id."""
-    credits = listed_credits(catalogue).where("filmwork_id IS NOT NULL")
-    return credits.groupBy(F.expr("filmwork_id AS id")).agg(*_people_by_role())
+    """``(id, actors, writers, directors)``: each film id's distinct people, sorted by id.
+
+    With too many people to broadcast, every credit is shuffled twice, so text ids travel `packed`.
+    """
+    tables = {name: catalogue[name] for name in ("persons_filmworks", "person", "career")}
+    links, people, read_id = tables["persons_filmworks"], tables["person"], str
+    ids = links.select("filmwork_id", "person_id").dtypes + people.select("id").dtypes
+    if all(kind == "string" for _, kind in ids) and not fits_broadcast(_people(tables)):
+        tables["persons_filmworks"] = _with_packed(links, "filmwork_id", "person_id")
+        tables["person"], read_id = _with_packed(people, "id"), unpacked
+    credits = listed_credits(tables).where("filmwork_id IS NOT NULL")
+    return credits.groupBy(F.expr(f"{read_id('filmwork_id')} AS id")).agg(*_people_by_role(read_id))
 
 
 def nest_credits(flat: DataFrame) -> DataFrame:

@@ -182,7 +182,8 @@ class Table:
         stamped = rows.selectExpr("*", f"{version}L AS {VERSION}") if stamp else rows
         if DAY in self.key:
             stamped = stamped.hint("rebalance", DAY).sortWithinPartitions(DAY)
-        stamped.write.parquet(f"{self.path}/{folder}")
+        # Random ids are much of a table, and the default codec cannot shorten them.
+        stamped.write.parquet(f"{self.path}/{folder}", compression="zstd")
         return folder
 
     def _add(self, manifest: _Manifest, segment: _Segment) -> int:
