@@ -21,31 +21,44 @@ from reelindex.model import (
     ROOT,
     TRACKED,
     Catalogue,
+    IndexedCatalogue,
     Marks,
 )
 from reelindex.operators.changes import affected_ids, changed_rows, is_changed
 from reelindex.operators.frames import with_computed
-from reelindex.operators.selection import fits_broadcast, rows_with_keys
+from reelindex.operators.selection import candidate_rows, fits_broadcast, rows_with_keys
 from reelindex.operators.skew import skew_join
 from reelindex.workspace import stored
 
 FILM_COLUMNS = ("title", "description", "rating")
 
 
-def restrict(catalogue: Catalogue, ids: DataFrame) -> Catalogue:
+def restrict(catalogue: Catalogue, ids: DataFrame, stray_links: bool = False) -> Catalogue:
     """The catalogue cut down to the films with these ids, each with all its links.
 
     Spark does not carry a filter on the films into the aggregated side of an outer join, so the
-    link tables are restricted here too. For a few films, so are the people: they would otherwise
-    all be shuffled to meet a handful of credits.
+    link tables are restricted here too. The people are thinned out as well: they would otherwise
+    all be shuffled to meet a small share of the credits.
+
+    A caller that joins the links to the films anyway can allow ``stray_links`` of other films.
+    With many ids, that saves a shuffle of each link table.
     """
+    are_few = fits_broadcast(ids)
+    links_of = candidate_rows if stray_links and not are_few else rows_with_keys
     tables = {name: catalogue[name] for name in (*LINKS, "career")}
-    tables[ROOT] = rows_with_keys(catalogue, ROOT, ids)
+    if are_few:
+        tables[ROOT] = rows_with_keys(catalogue, ROOT, ids)
+    else:
+        # A plain join leaves the films partitioned by id, so that later joins need not move them.
+        tables[ROOT] = candidate_rows(catalogue, ROOT, ids).join(ids.distinct(), "id")
     for link in LINKS.values():
-        tables[link.table] = rows_with_keys(catalogue, link.table, ids.toDF("filmwork_id"))
-    if not fits_broadcast(tables["person"]) and fits_broadcast(ids):
-        credits = tables["persons_filmworks"] = stored(tables["persons_filmworks"])
-        credited = credits.selectExpr("person_id AS id").distinct()
+        tables[link.table] = links_of(catalogue, link.table, ids.toDF("filmwork_id"))
+    # Many credits are read a second time in place of being stored, which a database is spared.
+    can_thin_people = are_few or not isinstance(catalogue, IndexedCatalogue)
+    if can_thin_people and not fits_broadcast(tables["person"]):
+        if are_few:
+            tables["persons_filmworks"] = stored(tables["persons_filmworks"])
+        credited = tables["persons_filmworks"].selectExpr("person_id AS id").distinct()
         tables["person"] = rows_with_keys(catalogue, "person", credited)
     return tables
 
@@ -185,7 +198,8 @@ def to_documents(merged: DataFrame, names_from_actors: bool = False) -> DataFram
 
 def film_documents(catalogue: Catalogue, ids: DataFrame | None = None) -> DataFrame:
     """The documents of all films, or of those with the given ids. Unknown ids give no row."""
-    return to_documents(merged_films(catalogue if ids is None else restrict(catalogue, ids)))
+    tables = catalogue if ids is None else restrict(catalogue, ids, stray_links=True)
+    return to_documents(merged_films(tables))
 
 
 def backfill_documents(catalogue: Catalogue, changes: DataFrame) -> DataFrame:

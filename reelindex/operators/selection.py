@@ -3,14 +3,25 @@
 from pyspark.sql import DataFrame
 
 from reelindex.model import Catalogue, IndexedCatalogue
+from reelindex.operators.key_filter import KeyFilter
 from reelindex.operators.skew import skew_join
 
 
+def thinned(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least the rows that match ``keys``, without most others if a join would shuffle them."""
+    is_comparable = all(rows.schema[key.name].dataType == key.dataType for key in keys.schema)
+    return KeyFilter(keys).passing(rows) if is_comparable and not fits_broadcast(keys) else rows
+
+
+def candidate_rows(catalogue: Catalogue, name: str, keys: DataFrame) -> DataFrame:
+    """At least the `rows_with_keys`, found without shuffling the table."""
+    is_indexed = isinstance(catalogue, IndexedCatalogue)
+    return thinned(catalogue.narrowed(name, keys) if is_indexed else catalogue[name], keys)
+
+
 def rows_with_keys(catalogue: Catalogue, name: str, keys: DataFrame) -> DataFrame:
     """The rows of a table that match ``keys``, whose one column is named after the table's."""
-    is_indexed = isinstance(catalogue, IndexedCatalogue)
-    candidates = catalogue.narrowed(name, keys) if is_indexed else catalogue[name]
-    return skew_join(candidates, keys, keys.columns, "left_semi")
+    return skew_join(candidate_rows(catalogue, name, keys), keys, keys.columns, "left_semi")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
