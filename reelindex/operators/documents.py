@@ -58,8 +58,9 @@ def restrict(catalogue: Catalogue, ids: DataFrame, stray_links: bool = False) ->
     if can_thin_people and not fits_broadcast(tables["person"]):
         if are_few:
             tables["persons_filmworks"] = stored(tables["persons_filmworks"])
-        credited = tables["persons_filmworks"].selectExpr("person_id AS id").distinct()
-        tables["person"] = rows_with_keys(catalogue, "person", credited)
+        credited = tables["persons_filmworks"].selectExpr("person_id AS id")
+        people_of = rows_with_keys if fits_broadcast(credited) else candidate_rows
+        tables["person"] = people_of(catalogue, "person", credited)
     return tables
 
 

@@ -31,3 +31,13 @@ def test_a_batch_of_notices_shuffles_no_whole_table(spark, tables, configure):
     with shuffled(spark) as cost:
         assert_same_rows(documents_touched_by(tables, changes), expected)
     assert cost.rows < FILMS
+
+
+def test_few_films_with_many_credits_do_not_shuffle_all_people(spark, tables, configure):
+    expected = rows_of(film_documents(tables).where("int(substr(id, 2)) < 500"))
+    ids = stored(spark.range(0, 500, 1, 1).selectExpr("'f' || id AS id"))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    with shuffled(spark) as cost:
+        assert_same_rows(film_documents(tables, ids), expected)
+    # Per credit: a word of the filter, the person, the link, and at most one row for its film.
+    assert cost.rows < 4 * 8 * 500
