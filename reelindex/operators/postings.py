@@ -14,7 +14,10 @@ from reelindex.functions.arrays import let, lower_each, map_runs
 from reelindex.functions.text import Analyzer, raw_tokens
 from reelindex.model import KEYWORD_FIELDS, PEOPLE_FIELDS, TEXT_FIELDS, TOKENIZED_FIELDS
 from reelindex.operators.analysis import Fields, field_values
-from reelindex.operators.frames import with_computed
+from reelindex.operators.frames import task_count, with_computed
+
+# The new postings that one task compares with their old versions.
+_POSTINGS_PER_TASK = 500_000
 
 
 def analyzed(
@@ -110,13 +113,18 @@ def field_lengths(postings: DataFrame) -> DataFrame:
 
 
 def frequency_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The postings whose frequency differs between two versions; a missing one counts as 0."""
+    """The postings whose frequency differs between two versions; a missing one counts as 0.
+
+    They are dealt out before they are summed. A version holds each posting once, so summing on
+    the map side would only fill memory and spill.
+    """
+    tasks = task_count(new.sparkSession, new.count(), _POSTINGS_PER_TASK)
     key = ("field", "term", "id")
     both = old.selectExpr(*key, "freq AS old_freq", "0L AS new_freq").union(
         new.selectExpr(*key, "0L AS old_freq", "freq AS new_freq")
     )
-    sums = both.groupBy(*key).agg(*(F.expr(f"sum({c}) AS {c}") for c in ("old_freq", "new_freq")))
-    return sums.where("old_freq != new_freq")
+    sums = (F.expr(f"sum({c}) AS {c}") for c in ("old_freq", "new_freq"))
+    return both.repartition(tasks, "id").groupBy(*key).agg(*sums).where("old_freq != new_freq")
 
 
 def field_sizes(documents: DataFrame, analyzer: Analyzer) -> DataFrame:

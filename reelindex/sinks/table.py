@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelindex.files import Folder
+from reelindex.operators.selection import thinned
 from reelindex.operators.skew import skew_join
 from reelindex.sinks.journal import Journal, new_data_folder
 
@@ -198,7 +199,8 @@ class Table:
         rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
         if keys is None:
             return rows
-        return skew_join(rows, keys, [key for key in self.key if key in keys.columns], "left_semi")
+        columns = [key for key in self.key if key in keys.columns]
+        return skew_join(thinned(rows, keys.select(*columns)), keys, columns, "left_semi")
 
     def _replaced_keys(
         self, schema: str, segments: Sequence[_Segment], keys: DataFrame | None = None

@@ -41,3 +41,12 @@ def test_few_films_with_many_credits_do_not_shuffle_all_people(spark, tables, co
         assert_same_rows(film_documents(tables, ids), expected)
     # Per credit: a word of the filter, the person, the link, and at most one row for its film.
     assert cost.rows < 4 * 8 * 500
+
+
+def test_a_lookup_shuffles_little_more_than_it_finds(spark, target, configure):
+    target.overwrite(spark.range(20_000).selectExpr("string(id div 10) AS id", "id AS term"))
+    configure(LARGE_DATA_SETTINGS)
+    with shuffled(spark) as cost:
+        found = target.lookup(spark.range(100).selectExpr("string(id) AS id")).collect()
+    assert sorted(row.term for row in found) == list(range(1000))
+    assert cost.rows < 2000
