@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelindex.files import Folder
-from reelindex.operators.selection import thinned
+from reelindex.operators.key_filter import KeyFilter
+from reelindex.operators.selection import fits_broadcast, thinned
 from reelindex.operators.skew import skew_join
 from reelindex.sinks.journal import Journal, new_data_folder
 
@@ -214,12 +215,23 @@ class Table:
         folders = [segment.rows for segment in segments]
         if not any(segment.replaces for segment in segments[1:]):
             return self._scan(schema, folders, keys)
-        older = self._scan(schema, folders[:-1], keys).alias("older")
-        later = self._replaced_keys(schema, segments[1:], keys).alias("later")
+        older = self._scan(schema, folders[:-1], keys)
+        newest = self._scan(schema, folders[-1:], keys)
+        later = self._replaced_keys(schema, segments[1:], keys)
+        if keys is not None or fits_broadcast(later):
+            return self._not_replaced(older, later).union(newest)
+        # Whole rows are costly to shuffle. Those that no upsert names go round the join, and a
+        # join of the keys alone sorts out most of the replaced ones.
+        named = KeyFilter(later.select(*self.key))
+        doubtful = named.passing(older)
+        living = KeyFilter(self._not_replaced(doubtful.select(*self.key, VERSION), later))
+        checked = self._not_replaced(living.passing(doubtful), later)
+        return named.failing(older).union(checked).union(newest)
+
+    def _not_replaced(self, older: DataFrame, later: DataFrame) -> DataFrame:
         same_key = " AND ".join(f"older.{column} = later.{column}" for column in self.key)
         is_replaced = F.expr(f"{same_key} AND older.{VERSION} < later.{VERSION}")
-        newest = self._scan(schema, folders[-1:], keys)
-        return older.join(later, is_replaced, "left_anti").union(newest)
+        return older.alias("older").join(later.alias("later"), is_replaced, "left_anti")
 
     def _first_to_fold(self, segments: Sequence[_Segment]) -> int:
         """Fold the newest segments, and reach an older one only once they have grown to its size.

@@ -50,3 +50,17 @@ def test_a_lookup_shuffles_little_more_than_it_finds(spark, target, configure):
         found = target.lookup(spark.range(100).selectExpr("string(id) AS id")).collect()
     assert sorted(row.term for row in found) == list(range(1000))
     assert cost.rows < 2000
+
+
+def test_reading_an_edited_table_shuffles_neither_untouched_nor_replaced_rows(
+    spark, target, configure
+):
+    text = "array_join(transform(sequence(1, 16), n -> sha2(id || '/' || n, 256)), '') AS text"
+    for edition, count in enumerate([4000, 2100, 2000]):
+        key = "string(nullif(id, 0)) AS id"
+        target.upsert(spark.range(count).selectExpr(key, f"{edition} AS edition", text))
+    expected = rows_of(target.read())
+    configure(LARGE_DATA_SETTINGS)
+    with shuffled(spark) as cost:
+        assert_same_rows(target.read(), expected)
+    assert len(expected) == 4002 and cost.size < 500 * 1024
