@@ -236,10 +236,11 @@ class Table:
     def _first_to_fold(self, segments: Sequence[_Segment]) -> int:
         """Fold the newest segments, and reach an older one only once they have grown to its size.
 
-        Large segments are thus rewritten rarely, however often small ones arrive.
+        Large segments are thus rewritten rarely, however often small ones arrive. Sizes are in
+        rows: the bytes of a small segment are mostly footers, which can outweigh compressed data.
         """
-        folder = Folder(self.spark, self.path)
-        sizes = [folder.size(segment.rows) for segment in segments]
+        reader = self.spark.read.schema(f"{VERSION} bigint")
+        sizes = [reader.parquet(f"{self.path}/{segment.rows}").count() for segment in segments]
         outgrown = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
         return next(outgrown, len(sizes) - 2)
 
