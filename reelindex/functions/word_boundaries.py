Cut the regex work per piece in tokenize_word_boundaries

Symptom: tokenize_word_boundaries spent 130 s of JVM CPU on 50,000 documents, in one stage without a shuffle.
Evidence: Splitting alone was a small part of that. The letter test ran as RLIKE inside a lambda, where Spark decodes the long pattern again for every piece, and every space and plain word went through all boundary rules.
Fix: Test pieces with regexp_instr, which keeps its pattern, and settle plain words and lone separators before the rules are tried. The tokens are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1405 -> 230 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 124 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7027 -> 757 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 307 -> 34 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1098 -> 238 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 95 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -29,7 +29,10 @@ def _search_tree(spans: list[tuple[int, int]]) -> str:
 
 @cache
 def _patterns() -> tuple[str, str]:
-    """One whose matches are the pieces between word boundaries, and one for a letter or digit."""
+    """One whose group 1 is a piece between word boundaries, and one for a letter or digit.
+
+    The first passes over most pieces that are a single space or punctuation mark.
+    """
     every_character = "".join(map(chr, range(sys.maxunicode + 1)))
 
     def having(*properties: str) -> str:
@@ -40,7 +43,8 @@ def _patterns() -> tuple[str, str]:
         return having(*(f"WB={name}" for name in classes))
 
     # Rule WB4: these attach to the character before them and are otherwise ignored.
-    ignored = char("Extend", "Format", "ZWJ")
+    attaching = ("Extend", "Format", "ZWJ")
+    ignored = char(*attaching)
 
     def glued(*left: str, to: str) -> str:
         return "".join(f"{one}{ignored}*+" for one in left) + f"(?={to})"
@@ -63,14 +67,22 @@ def _patterns() -> tuple[str, str]:
         glued(any_one, to=f"(?<={char('ZWJ')}){having('Extended_Pictographic')}"),
     )
     piece = f"(?:{'|'.join(no_break)})*+{any_one}{ignored}*+"
-    return rf"(?s)\r\n|{char('CR', 'LF', 'Newline')}|{piece}", having("L", "N")
+
+    # Most of a text is words and separators that no rule can extend, so the rules are tried last.
+    inner = char("MidLetter", "MidNum", "MidNumLet", "Double_Quote")
+    attached = char(*attaching, "ExtendNumLet", "Single_Quote")
+    plain_word = f"{alphanumeric}++(?!{attached}|{inner}{ignored}*+{alphanumeric})"
+    separator = rf"[[ \p{{Punct}}]&&[^_]](?!{char(*attaching, 'WSegSpace')}|\z)"
+    line_end = rf"\r\n|{char('CR', 'LF', 'Newline')}"
+    return f"(?s)(?:{separator})*+({plain_word}|{line_end}|{piece})", having("L", "N")
 
 
 def boundary_words(text: str) -> str:
     """The pieces of a text that hold a letter or a digit; very long ones are cut up."""
     segment, letter_or_digit = map(literals.string, _patterns())
-    pieces = f"regexp_extract_all({text}, {segment}, 0)"
-    words = f"filter({pieces}, piece -> piece RLIKE {letter_or_digit})"
+    pieces = f"regexp_extract_all({text}, {segment}, 1)"
+    # Inside a lambda, RLIKE would decode the long pattern anew for every piece.
+    words = f"filter({pieces}, piece -> regexp_instr(piece, {letter_or_digit}) > 0)"
     cut_up = f"regexp_extract_all(word, '(?s).{{1,{MAX_TOKEN_LENGTH}}}', 0)"
     is_short = f"octet_length(word) <= {MAX_TOKEN_LENGTH}"
     return f"flatten(transform({words}, word -> if({is_short}, array(word), {cut_up})))"

@@ -65,6 +65,10 @@ def test_word_boundaries_need_no_python(spark, sample_dir):
     assert "Python" not in plan_of(tokenize_word_boundaries(spark, sample_dir))
 
 
+def test_word_boundaries_decode_no_pattern_for_each_piece(spark, sample_dir):
+    assert "RLIKE" not in plan_of(tokenize_word_boundaries(spark, sample_dir))
+
+
 def test_postings_need_no_shuffle_and_tokenize_once(spark, catalogue):
     movies, analyzer = catalogue["movies"], declared_analyzer(spark, catalogue.folder)
     plan = plan_of(positional_postings(movies, analyzer).where("freq > 1"))

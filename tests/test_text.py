@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 from dataclasses import replace
+from itertools import product
 
 import pytest
 import regex
@@ -136,6 +137,29 @@ def test_word_boundaries_follow_the_rules_position_by_position(spark, make_table
     assert [titles[key] for key in titles if tokens.get(key, []) != expected[key]][:10] == []
 
 
+def test_word_boundaries_around_plain_words_and_separators(spark, make_tables):
+    alphabet = "aא1'\".:,_ -\n\u0301\u200dﾞ🎬"
+    titles = ["".join(chars) for size in range(1, 5) for chars in product(alphabet, repeat=size)]
+    folder = make_tables(movies=[{"id": title, "title": title} for title in titles])
+    tokens = boundary_tokens_by_id(spark, folder)
+
+    def expected(title: str) -> list[str]:
+        return [piece for piece in word_pieces(title) if regex.search(r"[\pL\pN]", piece)]
+
+    assert [title for title in titles if tokens.get(title, []) != expected(title)][:10] == []
+
+
+def test_word_boundaries_of_missing_texts_and_repeated_or_null_ids(spark, make_tables):
+    movies = [
+        *[{"id": "twice", "title": "Dog"}] * 2,
+        {"id": None, "description": "- " * 100_000 + "Cat"},
+        {"id": "wordless", "title": "", "description": "?! ..."},
+        {"id": "untitled"},
+    ]
+    tokens = queries.tokenize_word_boundaries(spark, make_tables(movies=movies)).collect()
+    assert Counter(tokens) == {("twice", "title", 0, "dog"): 2, (None, "description", 0, "cat"): 1}
+
+
 def assert_suggestions_match_all_pairs(spark, folder):
     held = f"""SELECT DISTINCT token, id FROM ({queries.TOKENIZE_FIELDS_SQL})
         WHERE field IN ('title', 'description') AND len(token) >= 4"""
