@@ -108,6 +108,14 @@ class IndexedCatalogue(Catalogue, Protocol):
         """At least those rows of a table that match the one-column ``keys``."""
 
 
+@runtime_checkable
+class VersionedCatalogue(Catalogue, Protocol):
+    """A catalogue that still holds replaced rows, and sorts them out for less if given the keys."""
+
+    def candidates(self, name: str, keys: DataFrame) -> DataFrame:
+        """At least those current rows of a table that match the one-column ``keys``."""
+
+
 def require_tracked(sources: Iterable[str]) -> tuple[str, ...]:
     """Return the distinct table names, refusing any whose edits are not tracked."""
     names = tuple(dict.fromkeys(sources))

@@ -26,18 +26,26 @@ from reelindex.model import (
 )
 from reelindex.operators.changes import affected_ids, changed_rows, is_changed
 from reelindex.operators.frames import with_computed
-from reelindex.operators.selection import candidate_rows, fits_broadcast, rows_with_keys
+from reelindex.operators.selection import (
+    candidate_rows,
+    estimated_size,
+    fits_broadcast,
+    rows_with_keys,
+)
 from reelindex.operators.skew import skew_join
 from reelindex.workspace import stored
 
 FILM_COLUMNS = ("title", "description", "rating")
 
+# The order of magnitude of a film's cast and crew. It chooses a plan and changes no result.
+_PEOPLE_PER_FILM = 10
+
 
 def restrict(catalogue: Catalogue, ids: DataFrame, stray_links: bool = False) -> Catalogue:
     """The catalogue cut down to the films with these ids, each with all its links.
 
     Spark does not carry a filter on the films into the aggregated side of an outer join, so the
-    link tables are restricted here too. The people are thinned out as well: they would otherwise
+    link tables are restricted here too. The people are thinned out as well, if they would otherwise
     all be shuffled to meet a small share of the credits.
 
     A caller that joins the links to the films anyway can allow ``stray_links`` of other films.
@@ -54,8 +62,9 @@ def restrict(catalogue: Catalogue, ids: DataFrame, stray_links: bool = False) ->
     for link in LINKS.values():
         tables[link.table] = links_of(catalogue, link.table, ids.toDF("filmwork_id"))
     # Many credits are read a second time in place of being stored, which a database is spared.
-    can_thin_people = are_few or not isinstance(catalogue, IndexedCatalogue)
-    if can_thin_people and not fits_broadcast(tables["person"]):
+    can_read_again = not isinstance(catalogue, IndexedCatalogue)
+    thinning_pays = are_few or (can_read_again and not _credit_most_of(ids, tables["person"]))
+    if thinning_pays and not fits_broadcast(tables["person"]):
         if are_few:
             tables["persons_filmworks"] = stored(tables["persons_filmworks"])
         credited = tables["persons_filmworks"].selectExpr("person_id AS id")
@@ -64,6 +73,14 @@ def restrict(catalogue: Catalogue, ids: DataFrame, stray_links: bool = False) ->
     return tables
 
 
+def _credit_most_of(ids: DataFrame, people: DataFrame) -> bool:
+    """Whether so many films are likely to credit over half of the people, going by their ids' size.
+
+    A filter of their people would then take more rows to build than it could drop.
+    """
+    return _PEOPLE_PER_FILM * estimated_size(ids) > estimated_size(people.select("id")) / 2
+
+
 def _genres(catalogue: Catalogue) -> DataFrame:
     return catalogue["genre"].selectExpr("id AS genre_id", "name AS genre")
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from reelindex.model import Catalogue, IndexedCatalogue
+from reelindex.model import Catalogue, IndexedCatalogue, VersionedCatalogue
 from reelindex.operators.key_filter import KeyFilter
 from reelindex.operators.skew import skew_join
 
@@ -14,7 +14,9 @@ def thinned(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def candidate_rows(catalogue: Catalogue, name: str, keys: DataFrame) -> DataFrame:
-    """At least the `rows_with_keys`, found without shuffling the table."""
+    """At least the `rows_with_keys`, found without shuffling the whole table."""
+    if isinstance(catalogue, VersionedCatalogue):
+        return catalogue.candidates(name, keys)
     is_indexed = isinstance(catalogue, IndexedCatalogue)
     return thinned(catalogue.narrowed(name, keys) if is_indexed else catalogue[name], keys)
 
@@ -24,7 +26,12 @@ def rows_with_keys(catalogue: Catalogue, name: str, keys: DataFrame) -> DataFram
     return skew_join(candidate_rows(catalogue, name, keys), keys, keys.columns, "left_semi")
 
 
+def estimated_size(rows: DataFrame) -> int:
+    """Spark's estimate of the rows' bytes, which it makes without reading them."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark would broadcast these rows, going by its estimate of their size."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_size(rows) <= threshold

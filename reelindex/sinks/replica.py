@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelindex.model import LINKS, RECORD, TABLE_SCHEMAS, TRACKED, Catalogue
+from reelindex.model import LINKS, RECORD, ROOT, TABLE_SCHEMAS, TRACKED, Catalogue
 from reelindex.operators.feed import tracked_notices
+from reelindex.operators.frames import union_all
+from reelindex.operators.selection import thinned
 from reelindex.sinks.table import Table
 
 _TABLES = (*TRACKED, "career", *(link.table for link in LINKS.values()))
@@ -26,14 +28,24 @@ class Replica:
     def __getitem__(self, name: str) -> DataFrame:
         return self._tables[name].read()
 
+    def candidates(self, name: str, keys: DataFrame) -> DataFrame:
+        """At least the rows that match ``keys``. Only films go on to a join by their plain key."""
+        return self._tables[name].candidates(keys) if name == ROOT else thinned(self[name], keys)
+
     def start_from(self, catalogue: Catalogue) -> None:
         """Copy the tables that the replica does not have yet."""
         for name, table in self._tables.items():
             if not table.exists():
                 table.overwrite(catalogue[name])
 
-    def apply(self, edits: DataFrame) -> None:
-        """Insert or wholly replace the row of each of the `winning_edits`."""
+    def apply(self, edits: DataFrame) -> DataFrame:
+        """Insert or wholly replace the row of each of the `winning_edits`; return the change set.
+
+        It is read from each table's new rows, so Spark knows which tables had only a few edits.
+        """
+        changes = []
         for source in TRACKED:
-            columns = StructType.fromDDL(TABLE_SCHEMAS[source]).names
-            self._tables[source].upsert(edits.where(f"source = '{source}'").select(*columns))
+            table, columns = self._tables[source], StructType.fromDDL(TABLE_SCHEMAS[source]).names
+            version = table.upsert(edits.where(f"source = '{source}'").select(*columns))
+            changes.append(table.read(since=version).selectExpr(f"'{source}' AS source", "id"))
+        return union_all(changes)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelindex.files import Folder
+from reelindex.operators.frames import union_all
 from reelindex.operators.key_filter import KeyFilter
 from reelindex.operators.selection import fits_broadcast, thinned
 from reelindex.operators.skew import skew_join
@@ -114,6 +115,25 @@ class Table:
         rows = self._live_rows(manifest.schema, manifest.segments, keys).drop(VERSION)
         return rows.where(_on_days_of(keys)) if DAY in keys.columns else rows
 
+    def candidates(self, keys: DataFrame) -> DataFrame:
+        """At least the current rows with these keys, for a caller that then joins them by key.
+
+        `read` scans a much edited table three times, to spare most rows a shuffle. This scans it
+        once, and drops the replaced rows in a shuffle and sort that the caller's join shares.
+        """
+        manifest = self._existing_manifest()
+        schema, segments = manifest.schema, manifest.segments
+        is_edited = any(segment.replaces for segment in segments[1:])
+        if not is_edited or fits_broadcast(later := self._replaced_keys(schema, segments[1:])):
+            return thinned(self.read(), keys)
+        if fits_broadcast(keys):
+            return self.lookup(keys)
+        rows = self._scan(schema, [segment.rows for segment in segments], None)
+        upserts = later.dropna(subset=self.key).withColumnRenamed(VERSION, "_upsert")
+        last = F.expr(f"max(_upsert) OVER (PARTITION BY {', '.join(self.key)})")
+        both = thinned(union_all([rows, upserts]), keys).withColumn("_upsert", last)
+        return both.where(f"{VERSION} >= coalesce(_upsert, 0)").drop(VERSION, "_upsert")
+
     def overwrite(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table."""
         version = self._manifest().version + 1

@@ -23,7 +23,7 @@ def follow_commits(
         target.overwrite(film_documents(replica))
 
     def handle(winners: DataFrame, _: str) -> None:
-        replica.apply(winners)
-        target.upsert(documents_touched_by(replica, winners))
+        changes = replica.apply(winners)
+        target.upsert(documents_touched_by(replica, changes))
 
     return each_batch(winning_edits(edits), handle).outputMode("update")

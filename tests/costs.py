@@ -1,4 +1,4 @@
-"""What the Spark jobs of a piece of code shuffled."""
+"""What the Spark jobs of a piece of code shuffled and read."""
 
 import uuid
 from collections.abc import Iterator
@@ -12,11 +12,12 @@ from pyspark.sql import SparkSession
 class Shuffled:
     rows: int = 0
     size: int = 0
+    rows_read: int = 0
 
 
 @contextmanager
 def shuffled(spark: SparkSession) -> Iterator[Shuffled]:
-    """Count the rows and bytes that the block shuffles; the totals are set when it ends."""
+    """Count the rows and bytes that the block shuffles, and the rows it reads, when it ends."""
     context, tag, total = spark.sparkContext, uuid.uuid4().hex, Shuffled()
     context.addJobTag(tag)
     try:
@@ -32,3 +33,4 @@ def shuffled(spark: SparkSession) -> Iterator[Shuffled]:
             stage = status.statusStore().lastStageAttempt(number)
             total.rows += stage.shuffleWriteRecords()
             total.size += stage.shuffleWriteBytes()
+            total.rows_read += stage.inputRecords()

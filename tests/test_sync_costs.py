@@ -2,7 +2,11 @@
 
 import pytest
 
+from reelindex.model import TABLE_SCHEMAS
+from reelindex.operators.changes import changed_keys
 from reelindex.operators.documents import documents_touched_by, film_documents
+from reelindex.operators.selection import fits_broadcast
+from reelindex.sinks.replica import Replica
 from reelindex.sources.parquet import ParquetTables
 from reelindex.workspace import stored
 from tests.compare import assert_same_rows, rows_of
@@ -43,6 +47,54 @@ def test_few_films_with_many_credits_do_not_shuffle_all_people(spark, tables, co
     assert cost.rows < 4 * 8 * 500
 
 
+def test_films_that_credit_most_people_read_the_credits_once(spark, tables, configure):
+    expected = rows_of(film_documents(tables).where("int(substr(id, 2)) < 4000"))
+    ids = stored(spark.range(4000).selectExpr("'f' || id AS id"))
+    configure(LARGE_DATA_SETTINGS)
+    with shuffled(spark) as cost:
+        assert_same_rows(film_documents(tables, ids), expected)
+    # The credits, the people, and less than as much again for films and ids.
+    assert cost.rows_read < 3 * 8 * FILMS
+
+
+@pytest.fixture
+def replica(spark, tables, tmp_path):
+    copy = Replica(spark, tmp_path / "replica")
+    copy.start_from(tables)
+    return copy
+
+
+@pytest.fixture
+def edits(spark):
+    """New titles for a fifth of the films, and one new genre."""
+    rows = [{"source": "filmwork", "id": f"f{n}", "title": f"Cut {n}"} for n in range(0, FILMS, 5)]
+    rows.append({"source": "genre", "id": "g", "name": "Drama"})
+    return stored(spark.createDataFrame(rows, TABLE_SCHEMAS["catalogue_edits"]))
+
+
+@pytest.mark.parametrize("threshold", ["-1", "2k"], ids=["many ids", "few ids"])
+def test_a_rebuild_reads_the_films_of_an_edited_replica_once(
+    spark, replica, edits, configure, threshold
+):
+    replica.apply(edits)
+    expected = rows_of(film_documents(replica).where("int(substr(id, 2)) < 50"))
+    ids = stored(spark.range(0, 50, 1, 1).selectExpr("'f' || id AS id"))
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    documents = film_documents(replica, ids)
+    assert_same_rows(documents, expected)
+    with shuffled(spark) as cost:
+        assert sum(row.title.startswith("Cut") for row in documents.select("title").collect()) == 10
+    assert cost.rows_read < 2 * FILMS and cost.rows < 500
+
+
+def test_few_edits_of_one_table_are_broadcast_beside_many_of_another(replica, edits, configure):
+    changes = replica.apply(edits)
+    assert_same_rows(changes, edits.select("source", "id"))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "2k"})
+    assert fits_broadcast(changed_keys(changes, "genre"))
+    assert not fits_broadcast(changed_keys(changes, "filmwork"))
+
+
 def test_a_lookup_shuffles_little_more_than_it_finds(spark, target, configure):
     target.overwrite(spark.range(20_000).selectExpr("string(id div 10) AS id", "id AS term"))
     configure(LARGE_DATA_SETTINGS)

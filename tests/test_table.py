@@ -11,7 +11,8 @@ from reelindex.functions import literals
 from reelindex.sinks.journal import Journal
 from reelindex.sinks.table import Table
 from reelindex.workspace import scratch_scope, shared_root, stored
-from tests.compare import ids_of
+from tests.compare import assert_same_rows, ids_of
+from tests.settings import LARGE_DATA_SETTINGS
 
 
 def rows(spark, keys, value=0):
@@ -41,6 +42,21 @@ def test_random_writes_match_a_dict_through_compactions(spark, tmp_path):
     assert set(map(Path, table.obsolete_folders())) == set((tmp_path / "data").iterdir()) - in_use
 
 
+def test_candidates_equal_a_read_with_null_repeated_and_deleted_keys(spark, tmp_path, configure):
+    table = Table(spark, tmp_path, max_segments=3)
+    keyless = spark.sql("SELECT string(NULL) AS id, 0 AS value")
+    table.overwrite(rows(spark, "aabbcdefghijklmn").union(keyless))
+    table.upsert(rows(spark, "acc", 1).union(keyless))
+    table.upsert(rows(spark, "x", 2), replacing=rows(spark, "dx"))
+    table.append(rows(spark, "ae", 3))
+    table.upsert(rows(spark, ""))
+    configure(LARGE_DATA_SETTINGS)
+    keys = rows(spark, "aabcdefghijklmnxy").union(keyless).select("id")
+    assert_same_rows(table.candidates(keys), table.read())
+    assert table.candidates(keys).where("id IS NULL").count() == 2
+    assert table.candidates(keys.limit(0)).isEmpty()
+
+
 def test_reader_is_undisturbed_by_later_writes(spark, target):
     target.overwrite(rows(spark, "ab"))
     earlier = target.read()
