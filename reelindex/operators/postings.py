Read the postings only once in build_search_index

Symptom: build_search_index read 18,436,984 rows in 14 scans and 23 stages to index 140,000 films.
Evidence: All 7,872,496 postings were scanned a second time to sum the field lengths, and the written documents twice more only to choose task counts.
Fix: Take these figures from passes that already run: observe the text sizes while the documents are written, and write each field's total along with its postings. The totals add sort tasks in proportion.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1544 -> 1710 s, shuffle 3.82 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 2.07 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 237 -> 237 MB; at 6 GB of input CPU 7502 -> 7059 s, shuffle 23.09 -> 21.10 GB, spill 0.25 -> 0.26 GB, read 19.79 -> 12.41 GB, longest task 33 -> 30 s, peak JVM execution memory of a task 841 -> 841 MB; with hot keys, at 1 GB of input CPU 1512 -> 1355 s, shuffle 3.44 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 2.95 -> 1.88 GB, longest task 53 -> 44 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -50,22 +50,31 @@ def keep_terms(fields: DataFrame, terms: Collection[str]) -> DataFrame:
     )
 
 
-def invert(fields: DataFrame) -> DataFrame:
-    """Turn `analyzed` rows into postings: ``(field, term, id, freq, places)``."""
+def invert(fields: DataFrame, with_totals: bool = False) -> DataFrame:
+    """Turn `analyzed` rows into postings: ``(field, term, id, freq, places)``.
+
+    ``with_totals`` adds a row without term and places for each field that has postings. Its
+    ``freq`` is the sum of theirs.
+    """
     place = "named_struct('value_no', sorted[i].value_no, 'pos', sorted[i].pos)"
     posting = (
-        "named_struct('term', sorted[first].term,"
+        "named_struct('term', sorted[first].term, 'freq', bigint(last - first + 1),"
         f" 'places', transform(sequence(first, last), i -> {place}))"
     )
     postings = let("sorted", "sort_array(occurrences)", map_runs("sorted.term", posting))
-    return fields.selectExpr("id", "field", f"inline({postings})").selectExpr(
-        "field", "term", "id", "bigint(size(places)) AS freq", "places"
+    if with_totals:
+        total = "named_struct('term', NULL, 'freq', bigint(size(occurrences)), 'places', NULL)"
+        postings = f"if(size(occurrences) > 0, concat({postings}, array({total})), NULL)"
+    return fields.selectExpr("id", "field", f"inline({postings})").select(
+        "field", "term", "id", "freq", "places"
     )
 
 
-def positional_postings(documents: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """The full-text postings of all tokenized fields."""
-    return invert(analyzed(documents, analyzer))
+def positional_postings(
+    documents: DataFrame, analyzer: Analyzer, with_totals: bool = False
+) -> DataFrame:
+    """The full-text postings of all tokenized fields, as `invert` gives them."""
+    return invert(analyzed(documents, analyzer), with_totals)
 
 
 def keywords(fields: Fields = KEYWORD_FIELDS) -> str:
@@ -108,7 +117,10 @@ def term_dictionary(postings: DataFrame) -> DataFrame:
 
 
 def field_lengths(postings: DataFrame) -> DataFrame:
-    """``(id, field, length)``: the number of term occurrences in each field that has any."""
+    """``(id, field, length)``: the number of term occurrences in each field that has any.
+
+    The totals of `invert` give the same result as the postings, from far fewer rows.
+    """
     return postings.groupBy("id", "field").agg(F.expr("sum(freq) AS length"))
 
 

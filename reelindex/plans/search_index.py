@@ -1,8 +1,12 @@
 """Building an offline search index, and keeping postings current."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+from math import ceil
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from reelindex.files import Folder
 from reelindex.functions.text import Analyzer
 from reelindex.model import KEYWORD_FIELDS, TOKENIZED_FIELDS
 from reelindex.operators.analysis import Fields, changed_terms, documents_holding, vocabulary
@@ -21,13 +25,18 @@ from reelindex.workspace import checkpointed, stored
 # The text whose postings one task sorts. They take some twenty times as much memory as the text.
 _CHARACTERS_PER_TASK = 6_000_000
 
+# A field's total is sorted along with the postings, so it counts as one more long word.
+_CHARACTERS_PER_TOTAL = 10
+
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 class SearchIndex:
     """Documents, their postings and a term dictionary, published together as one build.
 
     The parts are ``documents``, ``text_postings``, ``keyword_postings``, ``terms`` and
-    ``field_lengths``. Postings are sorted within each file, so a search reads only the pages that
-    can hold its terms.
+    ``field_lengths``, which is summed from a working folder ``field_totals``. Postings are sorted
+    within each file, so a search reads only the pages that can hold its terms.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -42,12 +51,15 @@ class SearchIndex:
                 rows.write.parquet(f"{folder}/{part}")
                 return self.spark.read.schema(rows.schema).parquet(f"{folder}/{part}")
 
-            written = write("documents", documents)
-            keywords = exact_postings(_in_portions(written, KEYWORD_FIELDS))
+            sizes, keyword_size = Observation(), _characters(KEYWORD_FIELDS).alias("keywords")
+            written = write("documents", documents.observe(sizes, keyword_size, *_text_sizes()))
+            keywords = exact_postings(_in_portions(written, sizes.get["keywords"]))
             write("keyword_postings", keywords.sortWithinPartitions("value"))
-            postings = write("text_postings", sorted_postings(written, analyzer))
+            rows = sorted_postings(written, analyzer, sizes.get, with_totals=True)
+            postings, totals = _write_postings_and_totals(rows, folder)
             write("terms", term_dictionary(postings))
-            write("field_lengths", field_lengths(postings))
+            # Only a repeated id has totals to add up, so map-side sums would just fill memory.
+            write("field_lengths", field_lengths(_in_portions(totals, sizes.get["text"])))
 
     def read(self, *parts: str) -> list[DataFrame]:
         """Some parts of the current build."""
@@ -55,21 +67,60 @@ class SearchIndex:
         return [self.spark.read.parquet(f"{folder}/{part}") for part in parts]
 
 
-def _in_portions(documents: DataFrame, fields: Fields) -> DataFrame:
-    """Deal the documents out so that more text in these fields makes more tasks, not larger ones.
+def _characters(fields: Fields) -> Column:
+    """An aggregate for the amount of text in these fields."""
+    return F.expr(f"coalesce(sum(length(concat_ws(' ', {', '.join(fields.values())}))), 0)")
+
+
+def _text_sizes() -> list[Column]:
+    return [F.expr("count(*) AS documents"), _characters(TOKENIZED_FIELDS).alias("text")]
+
+
+def _in_portions(rows: DataFrame, characters: int, totals: int = 0) -> DataFrame:
+    """Deal rows out by id so that more text and more totals make more tasks, not larger ones.
 
     File splits are no such bound: the postings of one compressed split can fill gigabytes.
     """
-    text = f"concat_ws(' ', {', '.join(fields.values())})"
-    characters = documents.selectExpr(f"sum(length({text}))").first()[0] or 0
-    tasks = task_count(documents.sparkSession, characters, _CHARACTERS_PER_TASK)
-    return documents.repartition(tasks, "id")
+    tasks = task_count(rows.sparkSession, characters, _CHARACTERS_PER_TASK)
+    # Only a field with postings has a total, so totals at most double the rows.
+    growth = min(2, 1 + totals * _CHARACTERS_PER_TOTAL / max(characters, 1))
+    return rows.repartition(ceil(tasks * growth), "id")
 
 
-def sorted_postings(documents: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """Text postings in the order in which they are stored. The documents are read twice."""
-    portions = _in_portions(documents, TOKENIZED_FIELDS)
-    return positional_postings(portions, analyzer).sortWithinPartitions("term")
+def sorted_postings(
+    documents: DataFrame,
+    analyzer: Analyzer,
+    sizes: Mapping[str, int] | None = None,
+    with_totals: bool = False,
+) -> DataFrame:
+    """Text postings in the order in which they are stored.
+
+    The documents are read twice, unless the caller already has their `_text_sizes`.
+    """
+    sizes = sizes or documents.select(*_text_sizes()).first().asDict()
+    totals = sizes["documents"] * len(TOKENIZED_FIELDS) if with_totals else 0
+    portions = _in_portions(documents, sizes["text"], totals)
+    return positional_postings(portions, analyzer, with_totals).sortWithinPartitions("term")
+
+
+def _write_postings_and_totals(rows: DataFrame, path: str) -> list[DataFrame]:
+    """Write the postings and their totals to a folder each, in one pass, and read both back."""
+    spark, parts = rows.sparkSession, ("text_postings", "field_totals")
+    labelled = rows.withColumn("part", F.when(F.isnotnull("term"), parts[0]).otherwise(parts[1]))
+    # A task that reaches this many open files sorts its rows by folder, losing the order of terms.
+    configured = spark.conf.get(_OPEN_FILES)
+    spark.conf.set(_OPEN_FILES, len(parts) + 1)
+    try:
+        labelled.write.partitionBy("part").parquet(path, mode="append")
+    finally:
+        spark.conf.set(_OPEN_FILES, configured)
+    folder = Folder(spark, path)
+    for part in parts:
+        if folder.exists(f"part={part}"):
+            folder.rename(f"part={part}", part)
+        else:
+            rows.limit(0).write.parquet(f"{path}/{part}")
+    return [spark.read.schema(rows.schema).parquet(f"{path}/{part}") for part in parts]
 
 
 def update_postings(postings: Table, documents: DataFrame, analyzer: Analyzer) -> DataFrame:

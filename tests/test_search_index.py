@@ -3,10 +3,11 @@
 from collections import Counter
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 
 from reelindex.operators.documents import film_documents
-from reelindex.operators.postings import positional_postings
+from reelindex.operators.postings import field_lengths, positional_postings, term_dictionary
 from reelindex.plans.search_index import (
     SearchIndex,
     plan_reanalysis,
@@ -16,6 +17,7 @@ from reelindex.plans.search_index import (
 from reelindex.sources.parquet import ParquetTables
 from reelindex.sources.settings import read_analyzer
 from tests.compare import assert_same_rows, ids_of
+from tests.costs import shuffled
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +35,50 @@ def test_all_parts_describe_the_last_finished_build(spark, catalogue, analyzer,
     assert [sorted(set(ids_of(part))) for part in parts] == [["f1", "f2"]] * 4
 
 
+def test_a_build_reads_its_postings_once_and_keeps_them_sorted(
+    spark, make_tables, analyzer, tmp_path
+):
+    count, text = 200, " ".join(f"word{number}" for number in range(16))
+    folder = make_tables(movies=[{"id": f"f{n}", "description": text} for n in range(count)])
+    index = SearchIndex(spark, tmp_path)
+    with shuffled(spark) as cost:
+        index.build(ParquetTables(spark, folder)["movies"], analyzer)
+    # A document is read to copy it and for each kind of postings. It has 17 postings in 2 fields.
+    assert cost.rows_read == count * (3 + 17 + 2)
+
+    (postings,) = index.read("text_postings")
+    for file in postings.inputFiles():
+        terms = pq.read_table(file)["term"].to_pylist()
+        assert terms == sorted(terms)
+
+
+def test_parts_agree_on_null_and_repeated_ids_and_fields_without_terms(
+    spark, make_tables, analyzer, tmp_path
+):
+    movies = [
+        *[{"id": "twice", "title": "Dogs and the dog", "actors_names": [None, "Ann Lee"]}] * 2,
+        {"id": None, "title": "Cats"},
+        {"id": None, "title": "Mice", "description": ""},
+        {"id": "-", "title": "The", "actors": [None], "writers": []},
+    ]
+    documents = ParquetTables(spark, make_tables(movies=movies))["movies"]
+    index = SearchIndex(spark, tmp_path)
+    index.build(documents, analyzer)
+
+    postings, terms, lengths = index.read("text_postings", "terms", "field_lengths")
+    assert_same_rows(postings, positional_postings(documents, analyzer))
+    assert_same_rows(terms, term_dictionary(postings))
+    assert_same_rows(lengths, field_lengths(postings))
+    assert {("twice", "title", 4), (None, "title", 2)} <= set(lengths.collect())
+
+
+def test_an_empty_catalogue_gives_empty_parts(spark, make_tables, analyzer, tmp_path):
+    index = SearchIndex(spark, tmp_path)
+    index.build(film_documents(ParquetTables(spark, make_tables())), analyzer)
+    parts = index.read("documents", "text_postings", "keyword_postings", "terms", "field_lengths")
+    assert all(part.isEmpty() for part in parts)
+
+
 def test_updated_postings_equal_a_fresh_index(catalogue, analyzer, target):
     old = film_documents(catalogue)
     new = old.replace("The Running Dogs", "Dogs Sleeping", "title")
@@ -60,3 +106,14 @@ def test_more_text_is_sorted_by_more_tasks_not_larger_ones(
         postings = sorted_postings(ParquetTables(spark, folder)["movies"], analyzer)
         per_task = Counter(postings.selectExpr("spark_partition_id()").collect())
         assert per_task.total() == 17 * count and max(per_task.values()) < 1300
+
+
+def test_totals_make_more_tasks_not_larger_ones(spark, make_tables, analyzer):
+    text = " ".join(f"word{number}" for number in range(16))
+    folder = make_tables(movies=[{"id": f"f{n}", "description": text} for n in range(300)])
+
+    def largest_task(with_totals: bool) -> int:
+        rows = sorted_postings(ParquetTables(spark, folder)["movies"], analyzer, None, with_totals)
+        return max(Counter(rows.selectExpr("spark_partition_id()").collect()).values())
+
+    assert largest_task(with_totals=True) <= largest_task(with_totals=False)
